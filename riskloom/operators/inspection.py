@@ -1,0 +1,142 @@
+"""Looking inside a saved release by scoring a cohort in several ways at once.
+
+The records are complete screenings with bmi as a number or null, as ``cohort.usable`` gives them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskloom.functions import metrics
+from riskloom.functions.draws import SEED, lot, random_order
+from riskloom.functions.numbers import finite_or_null, truncated_int
+from riskloom.models.release import Release
+from riskloom.operators.cohort import is_complete, with_numeric_bmi
+from riskloom.operators.evaluation import model_quality, ranking_metrics, score_tallies
+from riskloom.operators.messages import SENDER_DEFAULTS
+from riskloom.operators.reshape import stacked
+from riskloom.schemas import LABEL, MODEL_INPUTS
+from riskloom.sources.workspace import small_frame
+
+_ROWS_PER_SHUFFLE_LOT = 2000
+
+
+def _for_each(results: DataFrame, column: str, kind: str, values: Sequence, counts: Sequence[str] = ()) -> DataFrame:
+    """One row per value even if there were no records to give it a result; its counts are then 0."""
+    wanted = small_frame(results.sparkSession, [{column: value} for value in values], {column: kind})
+    zeroed = {name: F.coalesce(name, F.lit(0)) for name in counts}
+    return wanted.join(results, column, "left").withColumns(zeroed)
+
+
+def partial_dependence_on_age(records: DataFrame, release: Release, ages: Sequence[int]) -> DataFrame:
+    """The cohort's mean risk, and how many would be at risk, if everybody had each of the ages in turn."""
+    aged = records.withColumn("set_age", F.explode(F.lit(list(ages))))
+    scored = aged.select("set_age", release.probability({"age": F.col("set_age")}).alias("probability"))
+    per_age = scored.groupBy("set_age").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col("probability") > metrics.DECISION_THRESHOLD).alias("n_at_risk"),
+    )
+    return _for_each(per_age, "set_age", "int", ages, ["n_rows", "n_at_risk"])
+
+
+def with_contributions(records: DataFrame, release: Release) -> DataFrame:
+    """Add ``probability``, and the ``base`` rate and one ``from_<input>`` credit per input that sum to it."""
+    titles = ["from_glucose" if name == "avg_glucose_level" else f"from_{name}" for name in MODEL_INPUTS]
+    parts = release.forest.explanation(release.preprocessing.features(), release.preprocessing.input_of_feature)
+    columns = {"probability": F.col("parts")[0], "base": F.lit(release.forest.base_rate)}
+    columns |= {title: F.col("parts")[place] for place, title in enumerate(titles, start=1)}
+    return records.withColumn("parts", parts).withColumns(columns).drop("parts")
+
+
+def quality_by_forest_size(records: DataFrame, release: Release) -> DataFrame:
+    """Quality on labelled records of the first 1, 2, ... trees, and how often they overrule the whole forest."""
+    running = records.select(LABEL, release.forest.running_probability(release.preprocessing.features()).alias("all"))
+    final = (F.element_at("all", -1) > metrics.DECISION_THRESHOLD).alias("final")
+    steps = running.select(LABEL, final, "all").select(LABEL, "final", F.posexplode("all").alias("place", "probability"))
+    predicted, error = F.col("probability") > metrics.DECISION_THRESHOLD, F.col("probability") - F.col(LABEL)
+    per_size = steps.groupBy((F.col("place") + 1).alias("n_trees")).agg(
+        *metrics.confusion_counts(predicted, F.col(LABEL) == 1),
+        F.avg(error * error).alias("squared_error"),
+        F.count_if(predicted != F.col("final")).alias("n_differing"),
+    )
+    sizes = range(1, len(release.forest.trees) + 1)
+    return _for_each(per_size, "n_trees", "int", sizes, [*metrics.CONFUSION_CELLS, "n_differing"])
+
+
+def compare_releases(records: DataFrame, releases: Sequence[Release]) -> DataFrame:
+    """Quality of each release on the same labelled records, and how many predictions it changes from the one before.
+
+    The releases come in rising order and are all applied in one scan.
+    """
+    ids = [release.release_id for release in releases]
+    probabilities = F.array(*[release.probability() for release in releases]).cast("array<double>")
+    scored = records.select(LABEL, probabilities.alias("all"))
+    scored = scored.select(LABEL, "all", F.posexplode("all").alias("place", "probability"))
+    previous = F.get("all", F.col("place") - 1)
+    changed = metrics.predicted_class(F.col("probability")) != metrics.predicted_class(previous)
+
+    tallies = score_tallies(scored, ["place"], F.count_if(changed).alias("n_changed"))
+    quality = model_quality(tallies, ["place"], F.sum("n_changed").alias("n_changed"))
+    quality = quality.withColumn("release_id", F.get(F.lit(ids).cast("array<bigint>"), F.col("place")))
+    return _for_each(quality, "release_id", "bigint", ids, [*metrics.CONFUSION_CELLS, "n_changed"]).select(
+        "release_id",
+        *metrics.CONFUSION_CELLS,
+        "squared_error",
+        "roc_area",
+        F.when(F.col("release_id") > min(ids, default=0), F.col("n_changed")).alias("n_changed"),
+    )
+
+
+def with_donor(records: DataFrame, key: str, columns: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add the struct ``donor``: the columns of a random other row, each row giving exactly once.
+
+    Rows fall at random into lots of a few thousand, stand in a random ring within their lot, and take from their
+    neighbour. Any row is as likely a donor as any other, yet no global order is needed.
+    """
+    n_lots = max(1, records.count() // _ROWS_PER_SHUFFLE_LOT)
+    ring = Window.partitionBy(lot(F.col(key), n_lots, "lot", seed)).orderBy(random_order(F.col(key), "ring", seed), key)
+    own = F.struct(*columns)
+    first_in_ring = F.first(own).over(ring.rowsBetween(Window.unboundedPreceding, 0))
+    return records.withColumn("donor", F.coalesce(F.lead(own).over(ring), first_in_ring))
+
+
+def importance_by_shuffling(records: DataFrame, release: Release, key: str, seed: int = SEED) -> DataFrame:
+    """How far the area under the ROC curve falls when one input at a time is shuffled across labelled records."""
+    variants = {"none": release.probability()}
+    variants |= {name: release.probability({name: F.col("donor")[name]}) for name in MODEL_INPUTS}
+    shuffled = with_donor(records.select(key, LABEL, *MODEL_INPUTS), key, MODEL_INPUTS, seed)
+    scored = shuffled.select(LABEL, stacked(variants, "feature", "probability"))
+    areas = ranking_metrics(score_tallies(scored, ["feature"]), ["feature"])
+
+    side_by_side = areas.agg(*[F.max(F.when(F.col("feature") == k, F.col("roc_area"))).alias(k) for k in variants])
+    per_input = side_by_side.select(
+        F.col("none").alias("base_roc_area"), stacked({k: F.col(k) for k in MODEL_INPUTS}, "feature", "shuffled_roc_area")
+    )
+    importance = (F.col("base_roc_area") - F.col("shuffled_roc_area")).alias("importance")
+    return per_input.select("feature", "base_roc_area", "shuffled_roc_area", importance)
+
+
+def batch_versus_stream(screenings: DataFrame, release: Release) -> DataFrame:
+    """How raw screenings fare when scored in batch and when published and scored as messages.
+
+    The batch path fills bmi and drops other gaps; the stream path does the opposite, because the publisher writes
+    defaults for nulls, and it sees age in whole years. Rows are counted by the pair of results.
+    """
+    sent = {name: F.coalesce(name, F.lit(default)) for name, default in SENDER_DEFAULTS.items() if name != "bmi"}
+    sent |= {"age": truncated_int(sent["age"]), "avg_glucose_level": finite_or_null(sent["avg_glucose_level"])}
+    streamable = sent["age"].isNotNull() & sent["avg_glucose_level"].isNotNull() & F.col("bmi").isNotNull()
+    scored = with_numeric_bmi(screenings).select(
+        F.when(is_complete(), release.probability()).alias("batch"),
+        F.when(streamable, release.probability(sent)).alias("stream"),
+    )
+
+    def result(path: str) -> Column:
+        predicted = metrics.predicted_class(F.col(path)).cast("int").cast("string")
+        return F.coalesce(predicted, F.lit("dropped")).alias(f"{path}_result")
+
+    gap = F.abs(F.col("batch") - F.col("stream"))
+    return scored.groupBy(result("batch"), result("stream")).agg(
+        F.count("*").alias("n_rows"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap")
+    )
