@@ -1,0 +1,201 @@
+"""The command line: ``python -m riskloom <command> ...``. Every location is an argument."""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+
+from riskloom.jobs import chain, cleaning, dashboard, intake, publishing, training
+from riskloom.models.release import Registry
+from riskloom.models.training import ForestSettings
+from riskloom.operators.cohort import CLASSES, Split
+from riskloom.operators.dashboard import DashboardFilter
+from riskloom.plans.catalog import named_queries
+from riskloom.session import build_session
+from riskloom.sources.database import Database, DatabaseTable
+from riskloom.sources.tables import AppendTarget, BatchTable
+from riskloom.sources.topics import open_topic
+from riskloom.streaming import monitor, preprocessing, scoring
+from riskloom.streaming.consumers import Consumers
+from riskloom.streaming.runner import DEFAULT_INTERVAL, DRAIN, Interval
+
+
+def _interval(text: str) -> Interval:
+    return DRAIN if text == "drain" else timedelta(seconds=float(text))
+
+
+# A command's options are its function's parameters after the session; this table says how each one is parsed.
+_OPTIONS = {
+    "deliveries": {"required": True, "help": "CSV files with header, or a .parquet archive of their lines"},
+    "output": {"required": True, "help": "folder to write to"},
+    "work": {"required": True, "help": "new folder for the outputs of all stages"},
+    "clean": {"required": True, "help": "output folder of the clean command"},
+    "model": {"required": True, "help": "folder of the trained forest"},
+    "registry": {"required": True, "help": "Parquet table of releases"},
+    "topic": {"required": True, "help": "kafka://host:port/name, or a folder of message files"},
+    "table": {"required": True, "help": "prediction table: a Parquet folder, or a table name with --database-url"},
+    "database_url": {"help": "JDBC address; RISKLOOM_DB_USER and RISKLOOM_DB_PASSWORD sign in"},
+    "checkpoint": {"required": True, "help": "folder in which the stream records its progress"},
+    "interval": {
+        "type": _interval,
+        "default": DEFAULT_INTERVAL,
+        "help": "seconds between batches (default 5), or 'drain' to stop once caught up",
+    },
+    "follow_releases": {"action": "store_true", "help": "use the release that was live when each message arrived"},
+    "trees": {"type": int, "default": ForestSettings.n_trees, "help": "number of trees (default %(default)s)"},
+    "depth": {"type": int, "default": ForestSettings.max_depth, "help": "greatest tree depth (default %(default)s)"},
+    "seed": {"type": int, "default": ForestSettings.seed, "help": "seed of split and forest (default %(default)s)"},
+    "ages": {"type": int, "nargs": 2, "default": (0, 100), "metavar": ("FROM", "TO"), "help": "default 0 100"},
+    "classes": {"type": int, "nargs": "+", "choices": CLASSES, "default": CLASSES, "help": "default both"},
+    "name": {"required": True, "choices": named_queries(), "metavar": "NAME", "help": "see the queries command"},
+    "data": {"required": True, "help": "data folder with the six Parquet tables"},
+    "save_to": {"help": "new folder for the whole result as Parquet"},
+}
+
+
+def validate(spark: SparkSession, deliveries: str, output: str) -> None:
+    """Type the good lines of CSV deliveries and quarantine the others."""
+    intake.validate_deliveries(spark, deliveries, output)
+
+
+def clean(spark: SparkSession, deliveries: str, output: str) -> None:
+    """Turn CSV deliveries into the feature table, and save the fitted preprocessing and a profile."""
+    cleaning.clean_deliveries(spark, deliveries, output)
+
+
+def train(spark: SparkSession, clean: str, model: str, trees: int, depth: int, seed: int) -> None:
+    """Train the class-weighted random forest on four fifths of the feature table."""
+    table = cleaning.CleanFolder(clean).table
+    training.train_model(spark, table, model, Split("line_id", seed=seed), ForestSettings(trees, depth, seed))
+
+
+def evaluate(spark: SparkSession, clean: str, model: str) -> None:
+    """Report accuracy, precision, recall, specificity and F1 on the held-out fifth."""
+    training.evaluate_model(spark, cleaning.CleanFolder(clean).table, model)
+
+
+def release(spark: SparkSession, clean: str, model: str, registry: str) -> None:
+    """Add the preprocessing and the forest to the registry as its newest release."""
+    chain.release_model(clean, model, Registry(spark, registry))
+
+
+def publish(spark: SparkSession, deliveries: str, topic: str) -> None:
+    """Send every accepted CSV record to the topic as a JSON message."""
+    publishing.publish_deliveries(spark, deliveries, open_topic(topic))
+
+
+def count(spark: SparkSession, topic: str, output: str, checkpoint: str, interval: Interval) -> None:
+    """Follow the topic and log how many records each batch brings."""
+    count_log = BatchTable(output, monitor.COUNT_LOG)
+    monitor.start_counting(spark, open_topic(topic), count_log, checkpoint, interval).awaitTermination()
+
+
+def preprocess(spark: SparkSession, topic: str, registry: str, output: str, checkpoint: str, interval: Interval) -> None:
+    """Follow the topic and store each message's encoded and scaled columns as Parquet."""
+    fitted, table = Registry(spark, registry).latest().preprocessing, BatchTable(output, preprocessing.PREPROCESSED)
+    preprocessing.start_preprocessing(spark, open_topic(topic), fitted, table, checkpoint, interval).awaitTermination()
+
+
+def predict(
+    spark: SparkSession,
+    topic: str,
+    registry: str,
+    table: str,
+    database_url: str | None,
+    checkpoint: str,
+    interval: Interval,
+    follow_releases: bool,
+) -> None:
+    """Follow the topic and append each message's prediction to the prediction table."""
+    releases = Registry(spark, registry)
+    target = _database_table(database_url, table) if database_url else BatchTable(table, scoring.LIVE_PREDICTIONS)
+    if follow_releases:
+        stream = scoring.start_scoring_across_releases(spark, open_topic(topic), releases, target, checkpoint, interval)
+    else:
+        stream = scoring.start_scoring(spark, open_topic(topic), releases.latest(), target, checkpoint, interval)
+    stream.awaitTermination()
+
+
+def consume(spark: SparkSession, topic: str, registry: str, output: str, interval: Interval) -> None:
+    """Run the count, preprocess and predict streams side by side."""
+    Consumers(output).run(spark, open_topic(topic), Registry(spark, registry).latest(), interval)
+
+
+def refresh(
+    spark: SparkSession, table: str, database_url: str | None, output: str, ages: Sequence[int], classes: Sequence[int]
+) -> None:
+    """Compute the dashboard's figures and panels from the prediction table."""
+    source = _database_table(database_url, table) if database_url else table
+    dashboard.refresh_dashboard(spark, source, output, DashboardFilter(*ages, classes))
+
+
+def run(spark: SparkSession, deliveries: str, work: str, trees: int, depth: int, seed: int) -> None:
+    """Run every stage from CSV deliveries to the dashboard."""
+    chain.run_chain(spark, deliveries, work, ForestSettings(trees, depth, seed)).show(truncate=False)
+
+
+def query(spark: SparkSession, name: str, data: str, save_to: str | None) -> None:
+    """Run a named query over a data folder, and show its first rows or save them all."""
+    result = named_queries()[name](spark, data)
+    if save_to:
+        result.write.parquet(save_to)
+    else:
+        result.show()
+
+
+def queries() -> None:
+    """List the named queries."""
+    for name, function in named_queries().items():
+        print(f"{name}: {_summary(function)}")
+
+
+_COMMANDS = (
+    validate,
+    clean,
+    train,
+    evaluate,
+    release,
+    publish,
+    count,
+    preprocess,
+    predict,
+    consume,
+    refresh,
+    run,
+    query,
+    queries,
+)
+
+
+def _database_table(url: str, name: str) -> AppendTarget:
+    return DatabaseTable(Database.signed_in_from(os.environ, url), name, scoring.LIVE_PREDICTIONS)
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskloom", description="Stroke-risk screening on Spark.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command in _COMMANDS:
+        subparser = subparsers.add_parser(command.__name__, help=_summary(command), description=_summary(command))
+        subparser.set_defaults(command=command)
+        for name in list(inspect.signature(command).parameters)[1:]:
+            subparser.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(build_parser().parse_args(arguments))
+    command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
+    if command is queries:
+        queries()
+    else:
+        command(build_session(f"riskloom {command.__name__}"), **options)

@@ -15,19 +15,25 @@ HEADER = ",".join(DELIVERY_FIELDS)
 
 # Fields are split as text and typed afterwards: the parser's own typing takes "NaN" and refuses padded numbers.
 # With text fields only, the parser fills the extra column exactly when a line has too few or too many of them.
-TEXT_FIELDS = ddl(dict.fromkeys([*DELIVERY_FIELDS, "misshapen"], "string"))
-CSV_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "columnPruning": "false"}
+_TEXT_FIELDS = ddl(dict.fromkeys([*DELIVERY_FIELDS, "misshapen"], "string"))
+
+# The parser fails the whole job at a line with more fields than this, so long lines are counted by pattern first.
+_PARSER_FIELD_LIMIT = 1000
+_TOO_MANY_FIELDS = f'^(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(DELIVERY_FIELDS)}}}'
+
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "maxColumns": str(_PARSER_FIELD_LIMIT)}
 
 # Each type can hold all values of the types before it.
 _WIDENING_TYPES = ["int", "bigint", "double", "string"]
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", evaluated_once(F.from_csv("line_text", TEXT_FIELDS, CSV_DIALECT)))
-
-
-def _is_blank() -> Column:
-    return F.coalesce(F.trim("line_text"), F.lit("")) == ""
+    """Add the struct ``fields``: a line's ten texts, empty ones as null. It is null unless there are ten."""
+    text = F.col("line_text")
+    safe_text = F.when((F.octet_length(text) < _PARSER_FIELD_LIMIT) | ~text.rlike(_TOO_MANY_FIELDS), text)
+    split = lines.withColumn("fields", evaluated_once(F.from_csv(safe_text, _TEXT_FIELDS, _DIALECT)))
+    has_ten = F.col("fields.misshapen").isNull() & (text != "")
+    return split.withColumn("fields", F.when(has_ten, F.col("fields")))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -36,30 +42,27 @@ def _typed(text: Column, kind: str) -> Column:
     return decimal_value(text) if kind == "double" else integer_value(text, kind)
 
 
-def type_fields(rows: DataFrame) -> DataFrame:
-    """Replace the struct ``fields`` of split text with ``status`` and the typed fields, null unless accepted."""
-    fields = F.col("fields")
-    record = F.struct(*[_typed(fields[name], kind).alias(name) for name, kind in DELIVERY_FIELDS.items()])
-    unreadable = [
-        fields[name].isNotNull() & F.col("record")[name].isNull()
-        for name, kind in DELIVERY_FIELDS.items()
-        if kind != "string"
-    ]
+def check_records(lines: DataFrame) -> DataFrame:
+    """Add to each ``line_text`` its status (blank, field_count, bad_number or ok) and, if ok, its typed fields."""
+    fields, record = F.col("fields"), F.col("record")
+    typed = F.struct(*[_typed(fields[name], kind).alias(name) for name, kind in DELIVERY_FIELDS.items()])
+    numbers = [name for name, kind in DELIVERY_FIELDS.items() if kind != "string"]
+    has_bad_number = reduce(operator.or_, [fields[name].isNotNull() & record[name].isNull() for name in numbers])
     status = (
-        F.when(fields.isNull(), "blank")
-        .when(fields["misshapen"].isNotNull(), "field_count")
-        .when(reduce(operator.or_, unreadable), "bad_number")
+        F.when(F.coalesce(F.trim("line_text"), F.lit("")) == "", "blank")
+        .when(fields.isNull(), "field_count")
+        .when(has_bad_number, "bad_number")
         .otherwise(ACCEPTED)
     )
-    checked = rows.withColumn("record", evaluated_once(record)).withColumn("status", status)
-    values = {name: F.when(F.col("status") == ACCEPTED, F.col("record")[name]) for name in DELIVERY_FIELDS}
+    checked = _with_fields(lines).withColumn("record", evaluated_once(typed)).withColumn("status", status)
+    is_accepted = F.col("status") == ACCEPTED
+    values = {name: F.when(is_accepted, record[name]) for name in DELIVERY_FIELDS}
     return checked.withColumns(values).drop("fields", "record")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with its typed fields and a status: blank, field_count, bad_number or ok."""
-    split = _with_fields(lines.where(F.col("line_no") != 1))
-    return type_fields(split.withColumn("fields", F.when(~_is_blank(), F.col("fields"))))
+    """``check_records`` for numbered lines. Line 1 of a file is its header and gives no row."""
+    return check_records(lines.where(F.col("line_no") != 1))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Each value is ranked by the narrowest type that fits it, so a column's type is a plain ``max`` over the file.
     """
     fields = F.col("fields")
-    complete = _with_fields(lines.where((F.col("line_no") != 1) & ~_is_blank())).where(fields["misshapen"].isNull())
+    complete = _with_fields(lines.where(F.col("line_no") != 1)).where(fields.isNotNull())
     ranks = complete.select(
         "file_name", stacked({name: _type_rank(fields[name]) for name in DELIVERY_FIELDS}, "column_name", "rank")
     )

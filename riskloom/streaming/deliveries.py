@@ -19,13 +19,20 @@ DELIVERY_STATISTICS = {
     **dict.fromkeys(["mean_value", "std_value", "min_value", "max_value"], "double"),
 }
 
+# Unicode reserves this code point never to be a character.
+_NO_SEPARATOR = "\uffff"
+
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The accepted records of the CSV files, each with a header, that are or will be below a folder."""
-    reader = spark.readStream.schema(csv_lines.TEXT_FIELDS).options(
-        header=True, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **csv_lines.CSV_DIALECT
-    )
-    return csv_lines.accepted(csv_lines.type_fields(reader.csv(folder).select(F.struct("*").alias("fields"))))
+    """The accepted records of the CSV files, each with a header, that are or will be below a folder.
+
+    The reader only skips the headers and passes whole lines on, so that the declared schema is applied by the same
+    code as in batch.
+    """
+    whole_lines = {"sep": _NO_SEPARATOR, "quote": ""}
+    reader = spark.readStream.schema("line_text string").option("maxFilesPerTrigger", files_per_batch)
+    lines = reader.csv(folder, header=True, recursiveFileLookup=True, **whole_lines)
+    return csv_lines.accepted(csv_lines.check_records(lines))
 
 
 def start_delivery_statistics(
