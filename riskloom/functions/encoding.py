@@ -18,8 +18,9 @@ def label_index(category: Column, labels: Sequence[str]) -> Column:
 
 def one_hot(index: Column, size: Column) -> Column:
     """``size`` slots with 1 at ``index`` and 0 elsewhere; all 0 if ``index`` equals ``size``."""
-    zero = F.lit(0.0)
-    return F.slice(F.concat(F.array_repeat(zero, index), F.lit([1.0]), F.array_repeat(zero, size - index)), 1, size)
+    # Every code is a slice of the one pattern 0..0 1 0..0, which is a constant whenever the size is.
+    zeros = F.array_repeat(F.lit(0.0), size)
+    return F.slice(F.concat(zeros, F.lit([1.0]), zeros), size + 1 - index, size)
 
 
 def standardised(value: Column, mean: float, std: float) -> Column:

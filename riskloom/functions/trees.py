@@ -9,7 +9,8 @@ None for ``feature``. The trees travel to the executors inside the function, lik
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ def running_mean_risk(trees: Sequence[Tree], features: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def running_forest_risk(vectors: pa.Array) -> pa.Array:
-        sums = np.cumsum([_risks(tree).take(leaves) for tree, leaves in _leaves(trees, vectors)], axis=0)
+        sums = np.cumsum(list(_leaf_risks(trees, vectors)), axis=0)
         return _as_lists(sums.T / np.arange(1, len(trees) + 1))
 
     return running_forest_risk(features)
@@ -64,36 +65,43 @@ def mean_leaf_values(trees: Sequence[Tree], node_values: Sequence[np.ndarray], f
 
     @F.arrow_udf("array<double>")
     def forest_leaf_values(vectors: pa.Array) -> pa.Array:
-        reached = (values.take(leaves, axis=0) for values, (_, leaves) in zip(node_values, _leaves(trees, vectors)))
+        reached = (values.take(leaves, axis=0) for values, leaves in zip(node_values, _leaves(trees, vectors)))
         return _as_lists(sum(reached) / len(trees))
 
     return forest_leaf_values(features)
 
 
 def _mean_risk(trees: Sequence[Tree], vectors: pa.Array) -> np.ndarray:
-    return sum(_risks(tree).take(leaves) for tree, leaves in _leaves(trees, vectors)) / len(trees)
+    return sum(_leaf_risks(trees, vectors)) / len(trees)
 
 
-def _risks(tree: Tree) -> np.ndarray:
-    return np.array([node[-1] for node in tree])
+def _leaf_risks(trees: Sequence[Tree], vectors: pa.Array) -> Iterator[np.ndarray]:
+    for tree, leaves in zip(trees, _leaves(trees, vectors)):
+        yield np.take([risk for *_, risk in tree], leaves, mode="clip")
 
 
-def _leaves(trees: Sequence[Tree], vectors: pa.Array) -> Iterator[tuple[Tree, np.ndarray]]:
-    """Each tree with the position of the leaf that every row reaches in it."""
+def _leaves(trees: Sequence[Tree], vectors: pa.Array) -> Iterator[np.ndarray]:
+    """For each tree, the position of the leaf that every row reaches in it."""
     by_feature = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).T.copy()
+
+    # The trees of a forest share a small set of splits, so each is tested once per batch.
+    @cache
+    def goes_left(feature: int, threshold: float) -> np.ndarray:
+        return (by_feature[feature] <= threshold).view(np.int8)
+
     for tree in trees:
-        leaves = _leaves_below(tree, 0, by_feature, np.min_scalar_type(-len(tree)).type)
-        yield tree, np.broadcast_to(leaves, len(vectors))
+        leaves = _leaves_below(tree, 0, goes_left, np.min_scalar_type(-len(tree)).type)
+        yield np.broadcast_to(leaves, len(vectors))
 
 
-def _leaves_below(tree: Tree, position: int, by_feature: np.ndarray, small_int: type) -> np.ndarray:
+def _leaves_below(tree: Tree, position: int, goes_left: Callable, small_int: type) -> np.ndarray:
     feature, threshold, left_pos, right_pos, _ = tree[position]
     if feature is None:
         return small_int(position)
-    left = _leaves_below(tree, left_pos, by_feature, small_int)
-    right = _leaves_below(tree, right_pos, by_feature, small_int)
+    left = _leaves_below(tree, left_pos, goes_left, small_int)
+    right = _leaves_below(tree, right_pos, goes_left, small_int)
     # Byte arithmetic runs in SIMD lanes, where np.where would branch on every row.
-    return right + (by_feature[feature] <= threshold).view(np.int8) * (left - right)
+    return right + goes_left(feature, threshold) * (left - right)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

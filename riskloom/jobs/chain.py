@@ -1,16 +1,14 @@
 """Every stage from CSV deliveries to the dashboard in one run. Each stage reads only what earlier ones stored."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs.cleaning import CleanFolder, clean_deliveries
 from riskloom.jobs.dashboard import refresh_dashboard
 from riskloom.jobs.publishing import publish_deliveries
-from riskloom.jobs.training import TrainedModel, evaluate_model, train_model
-from riskloom.models.preprocessing import Preprocessing
-from riskloom.models.release import Registry, Release
+from riskloom.jobs.releasing import release_model
+from riskloom.jobs.training import evaluate_model, train_model
+from riskloom.models.release import Registry
 from riskloom.models.training import ForestSettings
 from riskloom.operators.cohort import Split
 from riskloom.operators.dashboard import headline_figures
@@ -21,12 +19,6 @@ from riskloom.streaming.runner import DRAIN
 from riskloom.streaming.scoring import LIVE_PREDICTIONS, start_scoring
 
 
-def release_model(clean_folder: str, model_folder: str, registry: Registry) -> Release:
-    """Publish the cleaning job's preprocessing and the training job's forest together, live from now on."""
-    preprocessing = Preprocessing.load(registry.spark, CleanFolder(clean_folder).preprocessing)
-    return registry.publish(preprocessing, TrainedModel.load(registry.spark, model_folder).forest, datetime.now(UTC))
-
-
 def run_chain(
     spark: SparkSession, deliveries: str, work: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -39,7 +31,7 @@ def run_chain(
         raise FileExistsError(f"{work} holds an earlier run, whose messages would be sent twice; use a new folder")
 
     clean_deliveries(spark, deliveries, clean.root)
-    train_model(spark, clean.table, model, Split("line_id"), settings)
+    train_model(spark, clean.table, model, Split("line_id", seed=settings.seed), settings)
     hold_out = evaluate_model(spark, clean.table, model)
     registry = Registry(spark, f"{work}/releases")
     release_model(clean.root, model, registry)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import dashboard
 from riskloom.operators.dashboard import DAILY_SUMMARY_KEYS, DashboardFilter
 from riskloom.schemas import MESSAGE_FIELDS, PREDICTIONS
-from riskloom.sources.dataset import read_parquet
+from riskloom.session import in_parallel
 from riskloom.sources.tables import AppendTarget, SnapshotTable
 from riskloom.sources.workspace import write_table
 
@@ -21,6 +21,8 @@ DAILY_SUMMARY = {"scored_on": "date", **{name: PREDICTIONS[name] for name in DAI
 
 @dataclass(frozen=True)
 class Dashboard:
+    """One refresh: the headline as text, the selected rows, and the tables computed from them."""
+
     headline: str
     rows: DataFrame
     panels: DataFrame
@@ -29,23 +31,26 @@ class Dashboard:
 
     @property
     def points(self) -> DataFrame:
+        """The points of the age and glucose chart."""
         return dashboard.points(self.rows)
 
 
 def refresh_dashboard(
-    spark: SparkSession, table: str | AppendTarget, output: str, selection: DashboardFilter = DashboardFilter()
+    spark: SparkSession, table: AppendTarget, output: str, selection: DashboardFilter = DashboardFilter()
 ) -> Dashboard:
-    """Compute all panels for an age range and choice of classes, from a Parquet path or a table object.
+    """Compute all panels for an age range and choice of classes, from a Parquet or database table.
 
     The scoring stream keeps appending meanwhile. So the selected rows, which are also the scatter chart's points,
     are copied once, and every panel is computed from that copy.
     """
-    predictions = read_parquet(spark, table, PREDICTIONS) if isinstance(table, str) else table.read(spark)
-    selected = selection.apply(predictions).select("message_id", *MESSAGE_FIELDS, "prediction", "scored_at")
+    selected = selection.apply(table.read(spark)).select("message_id", *MESSAGE_FIELDS, "prediction", "scored_at")
     rows = write_table(selected, f"{output}/rows")
-    panels = write_table(dashboard.panels(rows), f"{output}/panels")
-    series = write_table(dashboard.risk_series(rows), f"{output}/series")
-    latest = write_table(dashboard.latest_rows(rows), f"{output}/latest")
+    panels, series, latest = in_parallel(
+        spark,
+        lambda: write_table(dashboard.panels(rows), f"{output}/panels"),
+        lambda: write_table(dashboard.risk_series(rows), f"{output}/series"),
+        lambda: write_table(dashboard.latest_rows(rows), f"{output}/latest"),
+    )
 
     overall = panels.where(F.col("panel") == "total").first()
     headline = "No predictions to show"

@@ -1,15 +1,17 @@
-"""Taking in CSV deliveries: validating them, and merging them into the cohort of current patient records."""
+"""Taking in CSV deliveries: archiving and validating them, and merging them into the cohort of current records."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.jobs.reporting import Report
 from riskloom.operators import csv_lines
 from riskloom.operators.keyed import latest_per_key
-from riskloom.schemas import DELIVERY_FIELDS
-from riskloom.sources.deliveries import read_deliveries
+from riskloom.schemas import DELIVERY_FIELDS, DELIVERY_LINES
+from riskloom.session import in_parallel
+from riskloom.sources import files
+from riskloom.sources.deliveries import read_csv_lines, read_deliveries
+from riskloom.sources.parquet import read_parquet
 from riskloom.sources.tables import SnapshotTable
 from riskloom.sources.workspace import materialize, write_table
 
@@ -21,18 +23,36 @@ PATIENT_FIELDS = {name: kind for name, kind in DELIVERY_FIELDS.items() if name n
 COHORT = {"patient_id": "bigint", "origin": "string", **PATIENT_FIELDS, "line_id": "bigint"}
 
 
+def archive_deliveries(spark: SparkSession, folder: str, archive: str) -> None:
+    """Append the lines of the folder's CSV files to the archive, skipping files that it already holds.
+
+    ``line_id`` goes on rising from the archive's last, so that a later delivery wins when patients are merged.
+    """
+    lines = read_csv_lines(spark, folder)
+    if files.exists(spark, archive):
+        archived = read_parquet(spark, archive, DELIVERY_LINES)
+        last_id = archived.agg(F.max("line_id")).first()[0] or 0
+        lines = lines.join(archived.select("file_name").distinct(), "file_name", "left_anti")
+        lines = lines.withColumn("line_id", F.col("line_id") + last_id)
+    lines.select([F.col(name).cast(kind) for name, kind in DELIVERY_LINES.items()]).write.parquet(archive, "append")
+
+
 def validate_deliveries(spark: SparkSession, deliveries: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Split deliveries into the tables ``accepted`` and ``quarantine`` below ``output``, and return both.
 
     Files whose header differs from the declared columns are listed in ``header_mismatches``.
     """
     lines = read_deliveries(spark, deliveries)
-    mismatches = write_table(csv_lines.header_mismatches(lines), f"{output}/header_mismatches")
-    Report().show("Files whose header differs from the declared columns", mismatches)
-
-    checked = materialize(csv_lines.without_accepted_text(csv_lines.check_lines(lines)), "checked-lines")
-    accepted = write_table(csv_lines.accepted(checked), f"{output}/accepted")
-    return accepted, write_table(csv_lines.rejected(checked), f"{output}/quarantine")
+    checked = csv_lines.check_lines(lines)
+    accepted, quarantine, mismatches = in_parallel(
+        spark,
+        lambda: write_table(csv_lines.accepted(checked), f"{output}/accepted"),
+        lambda: write_table(csv_lines.rejected(checked), f"{output}/quarantine"),
+        lambda: write_table(csv_lines.header_mismatches(lines), f"{output}/header_mismatches"),
+    )
+    if n_files := mismatches.count():
+        log.warning("%d files do not have the declared header; see %s/header_mismatches", n_files, output)
+    return accepted, quarantine
 
 
 def start_cohort(screenings: DataFrame, cohort_path: str) -> None:
@@ -50,16 +70,19 @@ def merge_deliveries(lines: DataFrame, cohort_path: str, quarantine_path: str) -
     ``origin`` says whether a patient's record was kept, replaced or added since the cohort was started.
     """
     spark, cohort = lines.sparkSession, SnapshotTable(cohort_path, COHORT)
-    checked = materialize(csv_lines.without_accepted_text(csv_lines.check_lines(lines)).drop("remark"), "checked-lines")
-    write_table(csv_lines.rejected(checked), quarantine_path)
-
-    offered = latest_per_key(csv_lines.accepted(checked).where(F.col("patient_id").isNotNull()), "patient_id", "line_id")
+    checked = csv_lines.check_lines(lines)
+    identified = csv_lines.accepted(checked).where(F.col("patient_id").isNotNull())
+    offered = latest_per_key(identified, "patient_id", "line_id")
     stored = cohort.read(spark).select("patient_id", "origin", F.col("line_id").alias("stored_line_id"))
     is_newer = F.col("stored_line_id").isNull() | (F.col("line_id") > F.col("stored_line_id"))
     origin = F.when(F.col("origin").isin("kept", "replaced"), "replaced").otherwise("added")
     newer = offered.join(stored, "patient_id", "left").where(is_newer).withColumn("origin", origin)
 
-    changes = materialize(newer.select(*COHORT), "cohort-changes")
+    changes, _ = in_parallel(
+        spark,
+        lambda: materialize(newer.select(*COHORT), "cohort-changes"),
+        lambda: write_table(csv_lines.rejected(checked), quarantine_path),
+    )
     n_changes = changes.count()
     if n_changes:
         cohort.upsert(changes, ["patient_id"])

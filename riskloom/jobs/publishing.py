@@ -23,7 +23,7 @@ class Published(NamedTuple):
 def publish_deliveries(
     spark: SparkSession, deliveries: str, topic: Topic, defaults: Mapping[str, Any] = SENDER_DEFAULTS
 ) -> Published:
-    """Send one JSON message per accepted line; its headers name the line. Pass ``defaults={}`` to send nulls as such."""
+    """Send one JSON message per accepted line; its headers name the line. ``defaults={}`` sends nulls as such."""
     lines = Observation()
     is_sent = F.col("status") == csv_lines.ACCEPTED
     checked = csv_lines.check_lines(read_deliveries(spark, deliveries)).observe(

@@ -2,30 +2,40 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.session import in_parallel
 from riskloom.sources import files
 
 log = logging.getLogger(__name__)
 
+_LOGGED_ROWS = 60
+
 
 class Report:
-    def __init__(self) -> None:
+    """Titled sections of rows. The log shows numbers to ``decimals`` places; the saved report has them in full."""
+
+    def __init__(self, spark: SparkSession, decimals: int = 4) -> None:
         self.sections: dict[str, list[Mapping[str, Any]]] = {}
+        self._spark = spark
+        self._as_text = f"{{:.{decimals}f}}".format
 
-    def add(self, title: str, rows: Sequence[Mapping[str, Any]], decimals: int = 4) -> None:
+    def add(self, title: str, rows: Sequence[Mapping[str, Any]]) -> None:
+        """Log the rows and keep them as a section."""
         self.sections[title] = list(rows)
-        table = pd.DataFrame(rows).to_string(index=False, float_format=f"{{:.{decimals}f}}".format)
+        table = pd.DataFrame(rows).to_string(index=False, max_rows=_LOGGED_ROWS, float_format=self._as_text)
         log.info("%s\n%s", title, table if rows else "(no rows)")
 
-    def show(self, title: str, frame: DataFrame, max_rows: int = 100, decimals: int = 4) -> list[dict[str, Any]]:
-        """Add the first rows of a summary as a section, and return them."""
-        rows = [row.asDict() for row in frame.take(max_rows)]
-        self.add(title, rows, decimals)
-        return rows
+    def add_summaries(self, summaries: Mapping[str, DataFrame], max_rows: int = 100) -> None:
+        """Compute small DataFrames side by side and add each under its title."""
+        results = in_parallel(self._spark, *[partial(frame.take, max_rows) for frame in summaries.values()])
+        for title, rows in zip(summaries, results):
+            self.add(title, [row.asDict() for row in rows])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        files.write_json(spark, f"{folder}/report.json", self.sections)
+    def save(self, folder: str) -> None:
+        """Write all sections to ``report.json`` in the folder."""
+        files.write_json(self._spark, f"{folder}/report.json", self.sections)

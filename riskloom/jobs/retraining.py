@@ -1,56 +1,20 @@
 """Training a new release on live messages whose outcomes have come in."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import metrics
 from riskloom.functions.times import micros, micros_between
 from riskloom.jobs.reporting import Report
-from riskloom.models.forest import Forest
-from riskloom.models.preprocessing import Preprocessing
-from riskloom.models.release import Registry, Release
-from riskloom.models.training import ForestSettings, grow_forest
-from riskloom.operators.cohort import with_class_weights
-from riskloom.operators.evaluation import model_quality, outcomes, score_tallies
+from riskloom.models.challenger import Challenger, old_and_new_quality
+from riskloom.models.release import Registry
+from riskloom.models.training import ForestSettings
+from riskloom.operators.evaluation import outcomes
 from riskloom.operators.messages import clean_messages
-from riskloom.operators.reshape import stacked
-from riskloom.schemas import LABEL, MODEL_INPUTS
+from riskloom.schemas import MODEL_INPUTS
 from riskloom.sources.workspace import materialize, write_table
 
-# Live categories include every misspelling that was ever sent. Those rarer than this share get no slot.
-LEAST_CATEGORY_SHARE = 0.001
-
-
-@dataclass(frozen=True)
-class Challenger:
-    """A freshly fitted preprocessing and forest that is not a release yet."""
-
-    preprocessing: Preprocessing
-    forest: Forest
-
-    @classmethod
-    def fit(cls, messages: DataFrame, settings: ForestSettings) -> Self:
-        """Fit vocabularies, scaler, class weights and forest on clean messages that have a label."""
-        weighted = with_class_weights(messages)
-        preprocessing = Preprocessing.fit(weighted, LEAST_CATEGORY_SHARE)
-        return cls(preprocessing, grow_forest(preprocessing.transform(weighted), "message_id", settings))
-
-    def score_against(self, deployed: Release, messages: DataFrame) -> DataFrame:
-        """Each labelled message's ``old_probability`` under the deployed release and ``new_probability``."""
-        new_probability = self.forest.probability(self.preprocessing.features()).alias("new_probability")
-        return messages.select("message_id", LABEL, deployed.probability().alias("old_probability"), new_probability)
-
-
-def old_and_new_quality(scores: DataFrame) -> DataFrame:
-    """Test metrics of both models from ``Challenger.score_against``; ``model`` is 'old' or 'new'."""
-    both = stacked({name: F.col(f"{name}_probability") for name in ("old", "new")}, "model", "probability")
-    quality = model_quality(score_tallies(scores.select(LABEL, both), ["model"]), ["model"])
-    return quality.withColumns(metrics.score_columns(*metrics.HEADLINE_METRICS))
-
 
 def retrain(
     messages: DataFrame,
@@ -73,9 +37,9 @@ def retrain(
 
     challenger = Challenger.fit(examples.where(~F.col("is_test")), settings)
     scores = write_table(challenger.score_against(deployed, examples.where("is_test")), f"{output}/test_scores")
-    report = Report()
-    report.show("Test metrics", old_and_new_quality(scores))
+    report = Report(messages.sparkSession)
+    report.add_summaries({"Test metrics": old_and_new_quality(scores)})
     release = registry.publish(challenger.preprocessing, challenger.forest, datetime.now(UTC))
     report.add("Releases", [{"old": deployed.release_id, "new": release.release_id}])
-    report.save(messages.sparkSession, output)
+    report.save(output)
     return scores

@@ -14,6 +14,7 @@ from riskloom.operators.evaluation import current_predictions
 from riskloom.operators.keyed import latest_per_key
 from riskloom.operators.messages import smoking_or_unknown
 from riskloom.schemas import PREDICTIONS
+from riskloom.session import in_parallel
 from riskloom.sources.tables import SnapshotTable
 from riskloom.sources.workspace import write_table
 
@@ -36,7 +37,12 @@ def compact(predictions: DataFrame, output: str) -> DataFrame:
     """
     latest = latest_per_key(predictions, "message_id", "scored_at", (F.count("*") - 1).alias("n_removed"))
     compacted = write_table(latest.withColumn("scored_on", utc_day(F.col("scored_at"))), output, ["scored_on"])
-    if _checksum(predictions, F.lit(1)) != _checksum(compacted, F.col("n_removed") + 1):
+    before, after = in_parallel(
+        predictions.sparkSession,
+        lambda: _checksum(predictions, F.lit(1)),
+        lambda: _checksum(compacted, F.col("n_removed") + 1),
+    )
+    if before != after:
         raise RuntimeError(f"{output} does not account for every row of the prediction table")
     return compacted.select(*predictions.columns, "scored_on", "n_removed")
 
@@ -47,10 +53,12 @@ def _checksum(rows: DataFrame, n_copies: Column) -> tuple:
     return tuple(rows.agg(total(n_copies), total(id_hash * n_copies)).first())
 
 
-def start_history(predictions: DataFrame, history_path: str) -> None:
-    """Store each message's latest prediction as the history that backfills keep up to date."""
-    untouched = {"old_prediction": F.col("prediction"), "rescored": F.lit(False)}
-    SnapshotTable(history_path, HISTORY).replace(current_predictions(predictions).withColumns(untouched))
+def extend_history(predictions: DataFrame, history_path: str) -> None:
+    """Add to the history, which backfills keep up to date, the latest prediction of each message that it lacks."""
+    table = SnapshotTable(history_path, HISTORY)
+    known = table.read(predictions.sparkSession)
+    new = current_predictions(predictions).join(known, "message_id", "left_anti")
+    table.replace(known.unionByName(new.withColumns({"old_prediction": F.col("prediction"), "rescored": F.lit(False)})))
 
 
 def backfill(spark: SparkSession, history_path: str, release: Release) -> DataFrame:

@@ -1,12 +1,14 @@
 """A random forest as plain lists of nodes, the form in which releases store it."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.functions import trees as tree_functions
 from riskloom.schemas import MODEL_INPUTS
@@ -24,28 +26,21 @@ class Node(NamedTuple):
 
 @dataclass(frozen=True)
 class Forest:
+    """Trees as lists of nodes with the root first. A row's probability is the mean risk of the leaves it reaches."""
+
     trees: list[list[Node]]
 
     @classmethod
     def from_rows(cls, trees: Iterable[Iterable[Mapping[str, Any]]]) -> Self:
-        return cls([[Node(*(node[name] for name in Node._fields)) for node in tree] for tree in trees])
+        """The forest in the ``trees`` column of a release."""
+        return cls([[Node(**node) for node in tree] for tree in trees])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a two-class ``RandomForestClassificationModel`` over continuous features as Spark ML saved it."""
-        node = F.col("nodeData")
-        is_inner, class_weights = node["leftChild"] >= 0, node["impurityStats"]
-        positive = F.coalesce(F.get(class_weights, 1), F.lit(0.0))
-        fields = F.struct(
-            node["id"].alias("position"),
-            F.when(is_inner, node["split"]["featureIndex"]).alias("feature"),
-            F.when(is_inner, F.get(node["split"]["leftCategoriesOrThreshold"], 0)).alias("threshold"),
-            F.when(is_inner, node["leftChild"]).alias("left_pos"),
-            F.when(is_inner, node["rightChild"]).alias("right_pos"),
-            F.coalesce(F.try_divide(positive, class_weights[0] + positive), F.lit(0.0)).alias("risk"),
-        )
-        per_tree = spark.read.parquet(f"{path}/data").groupBy("treeID").agg(F.sort_array(F.collect_list(fields)))
-        return cls.from_rows(nodes for _, nodes in sorted(per_tree.collect()))
+        """Read a two-class ``RandomForestClassificationModel`` as Spark ML saved it: one row per node."""
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toArrow()
+        nodes = saved.sort_by([("treeID", "ascending"), ("id", "ascending")]).to_pylist()
+        return cls([[_from_spark_ml(node) for node in tree] for _, tree in groupby(nodes, itemgetter("treeID"))])
 
     @property
     def base_rate(self) -> float:
@@ -57,6 +52,11 @@ class Forest:
         """The trees as built-in types, which unpickle on executors that do not have this package."""
         return [[tuple(node) for node in tree] for tree in self.trees]
 
+    def thresholds(self, feature: int) -> list[float]:
+        """The values at which some tree splits on the feature, in rising order."""
+        used = {node.threshold for tree in self.trees for node in tree if node.feature == feature}
+        return sorted(filter(math.isfinite, used))
+
     def probability(self, features: Column) -> Column:
         """The mean risk of the leaves that the features reach."""
         return tree_functions.mean_risk(self.plain_trees, features)
@@ -90,6 +90,20 @@ class Forest:
         return type(self)(trees)
 
 
+def _from_spark_ml(node: Mapping[str, Any]) -> Node:
+    class_weights, split = node["impurityStats"], node["split"]
+    risk = sum(class_weights[1:]) / sum(class_weights) if any(class_weights) else 0.0
+    if node["leftChild"] < 0:
+        return Node(None, None, None, None, risk)
+    children, [boundary, *_] = (node["leftChild"], node["rightChild"]), split["leftCategoriesOrThreshold"]
+    if split["numCategories"] < 0:
+        return Node(split["featureIndex"], boundary, *children, risk)
+    if split["numCategories"] > 2:
+        raise ValueError("the forest splits on a category index; only numbers and 0/1 slots are supported")
+    # Spark ML treats a one-hot slot as a category, and may send either of its two values to the left.
+    return Node(split["featureIndex"], 0.5, *(children if boundary == 0 else reversed(children)), risk)
+
+
 def _steps(tree: Sequence[Node], parent: int = 0, depth: int = 1) -> Iterable[tuple[int, int, int]]:
     """Parent position, child position and child depth of every edge, parents first."""
     if tree[parent].feature is not None:

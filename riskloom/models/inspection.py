@@ -10,35 +10,45 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import metrics
 from riskloom.functions.draws import SEED, lot, random_order
-from riskloom.functions.numbers import finite_or_null, truncated_int
+from riskloom.functions.numbers import finite_or_null, total, truncated_int
 from riskloom.models.release import Release
 from riskloom.operators.cohort import is_complete, with_numeric_bmi
-from riskloom.operators.evaluation import model_quality, ranking_metrics, score_tallies
+from riskloom.operators.evaluation import class_sizes, model_quality, ranking_metrics, score_tallies, tallied_quality
+from riskloom.operators.keyed import one_row_each
 from riskloom.operators.messages import SENDER_DEFAULTS
-from riskloom.operators.reshape import stacked
-from riskloom.schemas import LABEL, MODEL_INPUTS
-from riskloom.sources.workspace import small_frame
+from riskloom.operators.reshape import stacked, stacked_columns, with_bin
+from riskloom.schemas import CATEGORIES, FLAGS, LABEL, MODEL_INPUTS, NUMERIC_INPUTS
 
 _ROWS_PER_SHUFFLE_LOT = 2000
 
 
-def _for_each(results: DataFrame, column: str, kind: str, values: Sequence, counts: Sequence[str] = ()) -> DataFrame:
-    """One row per value even if there were no records to give it a result; its counts are then 0."""
-    wanted = small_frame(results.sparkSession, [{column: value} for value in values], {column: kind})
-    zeroed = {name: F.coalesce(name, F.lit(0)) for name in counts}
-    return wanted.join(results, column, "left").withColumns(zeroed)
+def grouped_alike(records: DataFrame, release: Release, *aggregates: Column) -> DataFrame:
+    """One record, with the aggregates, for each set of records that no tree of the release can tell apart.
+
+    A forest has few thresholds, so the number of such sets stops growing with the cohort. Work that multiplies
+    rows is done on them instead, with exactly the same result.
+    """
+    binned = release.preprocessing.with_bmi_filled(records)
+    for place, (name, scaled) in enumerate(release.preprocessing.scaled().items()):
+        binned = with_bin(binned, f"{name}_bin", scaled, release.forest.thresholds(place))
+    groups = binned.groupBy(*[f"{name}_bin" for name in NUMERIC_INPUTS], *FLAGS, *CATEGORIES)
+    members = groups.agg(*[F.min(name).alias(name) for name in NUMERIC_INPUTS], *aggregates)
+    # Few bytes are left, but much work per row: without this, adaptive execution would merge them into one task.
+    return members.repartition(records.sparkSession.sparkContext.defaultParallelism, *NUMERIC_INPUTS)
 
 
 def partial_dependence_on_age(records: DataFrame, release: Release, ages: Sequence[int]) -> DataFrame:
     """The cohort's mean risk, and how many would be at risk, if everybody had each of the ages in turn."""
-    aged = records.withColumn("set_age", F.explode(F.lit(list(ages))))
-    scored = aged.select("set_age", release.probability({"age": F.col("set_age")}).alias("probability"))
+    alike = grouped_alike(records.withColumn("age", F.lit(0.0)), release, F.count("*").alias("n"))
+    aged = alike.withColumn("set_age", F.explode(F.lit(list(ages))))
+    scored = aged.select("set_age", "n", release.probability({"age": F.col("set_age")}).alias("probability"))
+    n, probability = F.col("n"), F.col("probability")
     per_age = scored.groupBy("set_age").agg(
-        F.count("*").alias("n_rows"),
-        F.avg("probability").alias("mean_probability"),
-        F.count_if(F.col("probability") > metrics.DECISION_THRESHOLD).alias("n_at_risk"),
+        F.sum(n).alias("n_rows"),
+        (F.sum(n * probability) / F.sum(n)).alias("mean_probability"),
+        total(F.when(probability > metrics.DECISION_THRESHOLD, n)).alias("n_at_risk"),
     )
-    return _for_each(per_age, "set_age", "int", ages, ["n_rows", "n_at_risk"])
+    return one_row_each(per_age, "set_age", ages, ["n_rows", "n_at_risk"])
 
 
 def with_contributions(records: DataFrame, release: Release) -> DataFrame:
@@ -50,19 +60,23 @@ def with_contributions(records: DataFrame, release: Release) -> DataFrame:
     return records.withColumn("parts", parts).withColumns(columns).drop("parts")
 
 
+def _each_probability(name: str) -> Column:
+    # The inner form would make Catalyst add a filter on the array's size, and score every row again to apply it.
+    return F.posexplode_outer(name).alias("place", "probability")
+
+
 def quality_by_forest_size(records: DataFrame, release: Release) -> DataFrame:
     """Quality on labelled records of the first 1, 2, ... trees, and how often they overrule the whole forest."""
-    running = records.select(LABEL, release.forest.running_probability(release.preprocessing.features()).alias("all"))
-    final = (F.element_at("all", -1) > metrics.DECISION_THRESHOLD).alias("final")
-    steps = running.select(LABEL, final, "all").select(LABEL, "final", F.posexplode("all").alias("place", "probability"))
-    predicted, error = F.col("probability") > metrics.DECISION_THRESHOLD, F.col("probability") - F.col(LABEL)
+    alike = grouped_alike(records, release, *class_sizes())
+    running = alike.withColumn("all", release.forest.running_probability(release.preprocessing.features()))
+    decided = running.withColumn("final", metrics.predicted_class(F.element_at("all", -1)))
+    steps = decided.select("n_positive", "n_negative", "final", _each_probability("all"))
+    differs = metrics.predicted_class(F.col("probability")) != F.col("final")
     per_size = steps.groupBy((F.col("place") + 1).alias("n_trees")).agg(
-        *metrics.confusion_counts(predicted, F.col(LABEL) == 1),
-        F.avg(error * error).alias("squared_error"),
-        F.count_if(predicted != F.col("final")).alias("n_differing"),
+        *tallied_quality(), total(F.when(differs, F.col("n_positive") + F.col("n_negative"))).alias("n_differing")
     )
     sizes = range(1, len(release.forest.trees) + 1)
-    return _for_each(per_size, "n_trees", "int", sizes, [*metrics.CONFUSION_CELLS, "n_differing"])
+    return one_row_each(per_size, "n_trees", sizes, [*metrics.CONFUSION_CELLS, "n_differing"])
 
 
 def compare_releases(records: DataFrame, releases: Sequence[Release]) -> DataFrame:
@@ -72,15 +86,14 @@ def compare_releases(records: DataFrame, releases: Sequence[Release]) -> DataFra
     """
     ids = [release.release_id for release in releases]
     probabilities = F.array(*[release.probability() for release in releases]).cast("array<double>")
-    scored = records.select(LABEL, probabilities.alias("all"))
-    scored = scored.select(LABEL, "all", F.posexplode("all").alias("place", "probability"))
+    scored = records.select(LABEL, probabilities.alias("all")).select("*", _each_probability("all"))
     previous = F.get("all", F.col("place") - 1)
     changed = metrics.predicted_class(F.col("probability")) != metrics.predicted_class(previous)
 
     tallies = score_tallies(scored, ["place"], F.count_if(changed).alias("n_changed"))
     quality = model_quality(tallies, ["place"], F.sum("n_changed").alias("n_changed"))
     quality = quality.withColumn("release_id", F.get(F.lit(ids).cast("array<bigint>"), F.col("place")))
-    return _for_each(quality, "release_id", "bigint", ids, [*metrics.CONFUSION_CELLS, "n_changed"]).select(
+    return one_row_each(quality, "release_id", ids, [*metrics.CONFUSION_CELLS, "n_changed"]).select(
         "release_id",
         *metrics.CONFUSION_CELLS,
         "squared_error",
@@ -112,7 +125,7 @@ def importance_by_shuffling(records: DataFrame, release: Release, key: str, seed
 
     side_by_side = areas.agg(*[F.max(F.when(F.col("feature") == k, F.col("roc_area"))).alias(k) for k in variants])
     per_input = side_by_side.select(
-        F.col("none").alias("base_roc_area"), stacked({k: F.col(k) for k in MODEL_INPUTS}, "feature", "shuffled_roc_area")
+        F.col("none").alias("base_roc_area"), stacked_columns(MODEL_INPUTS, "feature", "shuffled_roc_area")
     )
     importance = (F.col("base_roc_area") - F.col("shuffled_roc_area")).alias("importance")
     return per_input.select("feature", "base_roc_area", "shuffled_roc_area", importance)

@@ -8,13 +8,15 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.encoding import label_index, one_hot, standardised
 from riskloom.operators.profile import category_counts, scaler_moments
 from riskloom.schemas import CATEGORIES, FLAGS, MODEL_INPUTS, NUMERIC_INPUTS, PREPROCESSING
-from riskloom.sources.dataset import read_parquet
+from riskloom.session import in_parallel
+from riskloom.sources.parquet import read_parquet
 from riskloom.sources.workspace import small_frame
 
 # Every category is a slot in every row's vector: beyond this many, a single vector would exceed half a megabyte.
@@ -34,15 +36,16 @@ class Preprocessing:
 
     @classmethod
     def fit(cls, records: DataFrame, least_share: float = 0.0) -> Self:
-        """Fit on complete records whose bmi is a number or null, reading each column once.
+        """Fit on complete records whose bmi is a number or null.
 
         Categories get their slots by falling frequency, then code point. Those rarer than ``least_share`` get none.
         """
-        moments = {row["feature"]: row for row in scaler_moments(records).take(len(NUMERIC_INPUTS))}
+        moments, labels = in_parallel(
+            records.sparkSession, lambda: _fit_moments(records), lambda: _fit_labels(records, least_share)
+        )
         age, glucose, bmi = (moments[name] for name in NUMERIC_INPUTS)
         if bmi["mean_value"] is None:
             raise ValueError("no record has a numeric bmi, so there is no mean to fill in")
-        labels = _fit_labels(records, least_share * bmi["n_rows"])
         return cls(
             smoking_labels=labels["smoking_status"],
             gender_labels=labels["gender"],
@@ -54,12 +57,23 @@ class Preprocessing:
             bmi_std=bmi["std_value"] or 0.0,
         )
 
+    @classmethod
+    def from_stages(cls, smoking: StringIndexerModel, gender: StringIndexerModel, scaler: StandardScalerModel) -> Self:
+        """Take over fitted Spark ML stages: indexers that keep unknown labels, and a scaler of age, glucose and bmi."""
+        if not (scaler.getWithMean() and scaler.getWithStd()):
+            raise ValueError("the scaler must both centre and scale")
+        (age_mean, glucose_mean, bmi_mean), (age_std, glucose_std, bmi_std) = scaler.mean.tolist(), scaler.std.tolist()
+        labels = [list(indexer.labelsArray[0]) for indexer in (smoking, gender)]
+        return cls(*labels, age_mean, age_std, glucose_mean, glucose_std, bmi_mean, bmi_std)
+
     @classmethod
     def from_row(cls, row: Mapping[str, Any]) -> Self:
+        """The preprocessing in a row that has the columns of ``schemas.PREPROCESSING``."""
         return cls(**{name: row[name] for name in PREPROCESSING})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` stored."""
         return cls.from_row(read_parquet(spark, path, PREPROCESSING).first())
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -73,6 +87,7 @@ class Preprocessing:
 
     @property
     def feature_names(self) -> list[str]:
+        """The name of each feature; a slot is called ``<column>=<category>``."""
         slots = [f"{name}={label}" for name, labels in self.labels.items() for label in labels]
         return [*NUMERIC_INPUTS, *FLAGS, *slots]
 
@@ -86,38 +101,53 @@ class Preprocessing:
 
         Inputs come from the columns of their names, except those that ``replacing`` gives another value.
         """
-        inputs = {name: F.col(name) for name in MODEL_INPUTS} | dict(replacing or {})
-        flags = F.array(*[inputs[name].cast("double") for name in FLAGS])
-        return F.concat(self._scaled(inputs), flags, *[self._encoded(name, inputs[name]) for name in CATEGORIES])
+        inputs = _inputs(replacing)
+        numbers = F.array(*self.scaled(replacing).values(), *[inputs[name].cast("double") for name in FLAGS])
+        return F.concat(numbers, *[self._encoded(name, inputs[name]) for name in CATEGORIES])
+
+    def scaled(self, replacing: Mapping[str, Column] | None = None) -> dict[str, Column]:
+        """The first three features by input: each number in standard deviations from its mean."""
+        age, glucose, bmi = map(_inputs(replacing).get, NUMERIC_INPUTS)
+        return {
+            "age": standardised(age, self.age_mean, self.age_std),
+            "avg_glucose_level": standardised(glucose, self.glucose_mean, self.glucose_std),
+            "bmi": standardised(F.coalesce(bmi, F.lit(self.bmi_mean)), self.bmi_mean, self.bmi_std),
+        }
+
+    def with_bmi_filled(self, records: DataFrame) -> DataFrame:
+        """The records with the fitted mean in place of a null bmi."""
+        return records.withColumn("bmi", F.coalesce("bmi", F.lit(self.bmi_mean)))
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The records with bmi filled and with their ``features``."""
-        return records.withColumns({"bmi": F.coalesce("bmi", F.lit(self.bmi_mean)), "features": self.features()})
+        return self.with_bmi_filled(records).withColumn("features", self.features())
 
     def intermediate_columns(self) -> dict[str, Column]:
         """Each step towards the feature vector as a column of its own."""
-        inputs = {name: F.col(name) for name in MODEL_INPUTS}
         columns = {}
         for name, labels in self.labels.items():
-            columns[f"{name}_idx"] = label_index(inputs[name], labels).cast("double")
-            columns[f"{name}_enc"] = self._encoded(name, inputs[name])
-        columns["num_features"] = F.array(*[inputs[name].cast("double") for name in NUMERIC_INPUTS])
-        columns["scaled_num_features"] = self._scaled(inputs)
+            columns[f"{name}_idx"] = label_index(F.col(name), labels).cast("double")
+            columns[f"{name}_enc"] = self._encoded(name, F.col(name))
+        columns["num_features"] = F.array(*[F.col(name).cast("double") for name in NUMERIC_INPUTS])
+        columns["scaled_num_features"] = F.array(*self.scaled().values())
         return columns
 
-    def _scaled(self, inputs: Mapping[str, Column]) -> Column:
-        return F.array(
-            standardised(inputs["age"], self.age_mean, self.age_std),
-            standardised(inputs["avg_glucose_level"], self.glucose_mean, self.glucose_std),
-            standardised(F.coalesce(inputs["bmi"], F.lit(self.bmi_mean)), self.bmi_mean, self.bmi_std),
-        )
-
     def _encoded(self, name: str, category: Column) -> Column:
         return one_hot(label_index(category, self.labels[name]), F.lit(len(self.labels[name])))
 
 
-def _fit_labels(records: DataFrame, least_rows: float) -> dict[str, list[str]]:
-    counts = category_counts(records).where(F.col("category").isNotNull() & (F.col("n_rows") >= least_rows))
+def _inputs(replacing: Mapping[str, Column] | None) -> dict[str, Column]:
+    return {name: F.col(name) for name in MODEL_INPUTS} | dict(replacing or {})
+
+
+def _fit_moments(records: DataFrame) -> dict[str, Row]:
+    return {row["feature"]: row for row in scaler_moments(records).take(len(NUMERIC_INPUTS))}
+
+
+def _fit_labels(records: DataFrame, least_share: float) -> dict[str, list[str]]:
+    counts = category_counts(records).where(F.col("category").isNotNull())
+    if least_share:
+        counts = counts.where(F.col("n_rows") >= least_share * records.count())
     ranked = counts.orderBy(F.desc("n_rows"), "category").take(MAX_SLOTS + 1)
     if len(ranked) > MAX_SLOTS:
         raise ValueError(f"more than {MAX_SLOTS} categories; set least_share to leave the rare ones without a slot")

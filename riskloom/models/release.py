@@ -13,7 +13,7 @@ from riskloom.models.forest import Forest
 from riskloom.models.preprocessing import Preprocessing
 from riskloom.schemas import RELEASES
 from riskloom.sources import files
-from riskloom.sources.dataset import read_parquet
+from riskloom.sources.parquet import read_parquet
 from riskloom.sources.workspace import small_frame
 
 # Releases travel inside tasks. At about 200 kB each, this many are still a modest load.
@@ -22,6 +22,8 @@ MAX_LOADED_RELEASES = 256
 
 @dataclass(frozen=True)
 class Release:
+    """Everything that scoring needs, and the time from which it is live."""
+
     release_id: int
     saved_at: datetime
     preprocessing: Preprocessing
@@ -39,7 +41,8 @@ class Release:
 
 def with_prediction(records: DataFrame, probability: Column) -> DataFrame:
     """Add the ``probability`` and the ``prediction`` that follows from it."""
-    return records.withColumn("probability", probability).withColumn("prediction", predicted_class(F.col("probability")))
+    scored = records.withColumn("probability", probability)
+    return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
 
 def score_as_of(records: DataFrame, releases: Sequence[Release], instant: Column) -> DataFrame:
@@ -63,6 +66,7 @@ class Registry:
     path: str
 
     def latest(self) -> Release:
+        """The release with the greatest id."""
         found = self._load(self._table().orderBy(F.desc("release_id")).limit(1))
         if not found:
             raise LookupError(f"{self.path} holds no release")

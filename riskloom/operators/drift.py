@@ -1,5 +1,6 @@
 """Whether live messages still look like the data that the model was trained on."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.encoding import label_index
 from riskloom.functions.times import utc_day
-from riskloom.models.preprocessing import Preprocessing
 from riskloom.operators.ordered import with_running_totals
 from riskloom.operators.reshape import stacked, stacked_columns
 from riskloom.schemas import NUMERIC_INPUTS
@@ -77,11 +77,11 @@ def stability_by_day(parsed: DataFrame, baseline: dict[str, Deciles]) -> DataFra
     return days.select("arrived_on", "feature", "n_values", index.alias("stability_index"))
 
 
-def unknown_categories(parsed: DataFrame, preprocessing: Preprocessing) -> DataFrame:
-    """Live categories that the model has no slot for and so encodes as all zeros: how often, from whom and when."""
+def unknown_categories(parsed: DataFrame, known: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Live categories outside a model's known labels, which it encodes as all zeros: how often, from whom and when."""
     unknown = {
         name: F.when(label_index(F.col(name), labels) == len(labels), F.col(name))
-        for name, labels in preprocessing.labels.items()
+        for name, labels in known.items()
     }
     sightings = parsed.select("clinic_id", "arrived_at", stacked(unknown, "column_name", "category"))
     return (

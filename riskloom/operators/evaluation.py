@@ -85,17 +85,19 @@ def ranking_metrics(tallies: DataFrame, keys: Sequence[str], *aggregates: Column
     )
 
 
-def model_quality(tallies: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """``ranking_metrics`` together with the confusion matrix at the decision threshold and the mean squared error."""
+def tallied_quality() -> list[Column]:
+    """Aggregates ``score_tallies`` into the confusion matrix at the decision threshold and the mean squared error."""
     probability, positives, negatives = F.col("probability"), F.col("n_positive"), F.col("n_negative")
-    squared_errors = positives * (probability - 1) ** 2 + negatives * probability**2
-    return ranking_metrics(
-        tallies,
-        keys,
+    squared_errors = positives * (probability - 1) * (probability - 1) + negatives * probability * probability
+    return [
         *metrics.tallied_confusion_counts(probability > metrics.DECISION_THRESHOLD, positives, negatives),
         F.try_divide(F.sum(squared_errors), F.sum(positives + negatives)).alias("squared_error"),
-        *aggregates,
-    )
+    ]
+
+
+def model_quality(tallies: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``ranking_metrics`` together with ``tallied_quality``."""
+    return ranking_metrics(tallies, keys, *tallied_quality(), *aggregates)
 
 
 def sweep_thresholds(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,6 +119,23 @@ def sweep_thresholds(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumns(metrics.score_columns("precision", "recall", "specificity"))
 
 
+def thresholds_for_recall(tallies: DataFrame, keys: Sequence[str], recall_pcts: Sequence[int]) -> DataFrame:
+    """Per group of ``score_tallies`` and wanted recall, the highest cut-off that reaches it, and what that costs.
+
+    A case is flagged if its probability is at least ``cut_off``. Groups without a positive case have no rows.
+    """
+    ranked = with_running_totals(tallies, keys, ["probability"], ["n_positive", "n_negative"])
+    missed, spared = F.col("n_positive_before"), F.col("n_negative_before")
+    found, false_alarms = F.col("n_positive_total") - missed, F.col("n_negative_total") - spared
+    targets = ranked.where(F.col("n_positive") > 0).withColumn("recall_pct", F.explode(F.lit(list(recall_pcts))))
+
+    needed = F.col("recall_pct") * F.col("n_positive_total")
+    is_highest_enough = (100 * found >= needed) & (100 * (found - F.col("n_positive")) < needed)
+    cells = [cell.alias(name) for name, cell in zip(metrics.CONFUSION_CELLS, [found, false_alarms, missed, spared])]
+    chosen = targets.where(is_highest_enough).select(*keys, "recall_pct", F.col("probability").alias("cut_off"), *cells)
+    return chosen.withColumns(metrics.score_columns("precision", "recall", "specificity"))
+
+
 def reliability_bins(cases: DataFrame, keys: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Mean probability against observed rate per group and equally wide bin of probabilities from 0 to 1."""
     probability = F.col("probability")

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.sources.workspace import small_frame
+
+_FEW_PLACES = 100
+_HEATS = 256
+
 
 def latest_per_key(rows: DataFrame, key: str, order: str, *aggregates: Column) -> DataFrame:
     """Per key, the row with the greatest ``order``, and any further aggregates over all the key's rows.
@@ -20,14 +25,21 @@ def latest_per_key(rows: DataFrame, key: str, order: str, *aggregates: Column) -
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered from 1 in ``place``.
 
-    Spark cuts each group to ``n`` rows in every task before the shuffle, but only up to a limit. Above it, the
-    same first cut is spelled out, so that a large group never reaches one task whole.
+    Spark cuts each group to ``n`` rows in every task before the shuffle. Many tasks times a large ``n`` are still
+    too much for one task, so their rows are first cut again in a few hundred separate heats.
     """
 
     def first_rows(frame: DataFrame, *keys: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return frame.withColumn("place", place).where(F.col("place") <= n)
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows.withColumn("salt", F.spark_partition_id()), group, "salt").drop("salt")
+    if n > _FEW_PLACES:
+        rows = first_rows(rows.withColumn("heat", F.spark_partition_id() % _HEATS), group, "heat").drop("heat")
     return first_rows(rows, group)
+
+
+def one_row_each(results: DataFrame, key: str, values: Sequence, counts: Sequence[str] = ()) -> DataFrame:
+    """Results with a row for each value of ``key``, even one that no record gave a result; its counts are then 0."""
+    layout = {key: results.schema[key].dataType.simpleString()}
+    wanted = small_frame(results.sparkSession, [{key: value} for value in values], layout)
+    return wanted.join(results, key, "left").withColumns({name: F.coalesce(name, F.lit(0)) for name in counts})

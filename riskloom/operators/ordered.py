@@ -42,7 +42,7 @@ def with_running_totals(
         *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"{name}_before") for name in amounts],
         *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
     )
-    return sliced.join(carried, [*keys, SLICE]).withColumns(
+    return _with_carried(sliced, carried, keys).withColumns(
         {
             f"{name}_before": F.col(f"{name}_before") + F.coalesce(F.sum(name).over(earlier_rows), F.lit(0))
             for name in amounts
@@ -60,4 +60,9 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     per_slice = sliced.groupBy(*keys, SLICE).agg(F.max_by(column, place_if_filled).alias("last_value"))
     carried = per_slice.select(*keys, SLICE, F.last("last_value", True).over(earlier_slices).alias("carried"))
     filled = F.coalesce(F.last(column, True).over(rows_so_far), "carried")
-    return sliced.join(carried, [*keys, SLICE]).withColumn(column, filled).select(*rows.columns)
+    return _with_carried(sliced, carried, keys).withColumn(column, filled).select(*rows.columns)
+
+
+def _with_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # The window that follows needs this very shuffle, so a merge join costs nothing and holds for any number of groups.
+    return sliced.join(carried.hint("merge"), [*keys, SLICE])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.encoding import one_hot
 from riskloom.functions.numbers import finite_or_null, percent, sample_std
 from riskloom.operators.cohort import age_band, is_complete, labelled, with_numeric_bmi
+from riskloom.operators.keyed import one_row_each
 from riskloom.operators.ordered import with_running_totals
 from riskloom.operators.reshape import stacked, stacked_columns
 from riskloom.schemas import CATEGORIES, FLAGS, LABEL, NUMERIC_INPUTS, PAYLOAD_FIELDS
@@ -140,27 +141,28 @@ def correlations(screenings: DataFrame) -> DataFrame:
     """Pearson's coefficient for each two of the numeric inputs, flags and label, over the rows that have both."""
     codes = {name: F.when(F.col(name).isin(0, 1), F.col(name).cast("double")) for name in (*FLAGS, LABEL)}
     valid = with_finite_numbers(screenings).withColumns(codes)
+    pairs = list(combinations([*NUMERIC_INPUTS, *codes], 2))
+    entries = [
+        F.struct(F.lit(number).alias("pair_no"), F.col(first).alias("a"), F.col(second).alias("b"))
+        for number, (first, second) in enumerate(pairs)
+    ]
+    paired = valid.select(F.inline(F.array(*entries))).dropna()
 
-    def correlated(first: str, second: str) -> Column:
-        a, b = F.when(F.col(second).isNotNull(), F.col(first)), F.when(F.col(first).isNotNull(), F.col(second))
-        # corr() fails on a constant column in ANSI mode, so the division is guarded here.
-        coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-        varying = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-        clamped = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
-        return F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            F.count(a).alias("n_rows"),
-            F.when(varying, clamped).alias("correlation"),
-        )
+    # corr() fails on a constant column in ANSI mode, so the division is guarded here.
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    clamped = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    found = paired.groupBy("pair_no").agg(F.count("*").alias("n_rows"), F.when(both_vary, clamped).alias("correlation"))
 
-    cells = [correlated(first, second) for first, second in combinations([*NUMERIC_INPUTS, *codes], 2)]
-    return valid.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+    names = F.lit([list(pair) for pair in pairs])[F.col("pair_no")]
+    every_pair = one_row_each(found, "pair_no", range(len(pairs)), ["n_rows"])
+    return every_pair.select(names[0].alias("column_a"), names[1].alias("column_b"), "n_rows", "correlation")
 
 
 def quantiles_by_label(screenings: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Percentiles of each numeric input per label, from mergeable sketches with a rank error of 0.01%."""
-    values = with_finite_numbers(labelled(screenings)).select(LABEL, stacked_columns(NUMERIC_INPUTS, "feature", "value"))
+    records = with_finite_numbers(labelled(screenings))
+    values = records.select(LABEL, stacked_columns(NUMERIC_INPUTS, "feature", "value"))
     sketched = values.groupBy(LABEL, "feature").agg(
         F.count("value").alias("n_values"),
         F.percentile_approx("value", [pct / 100 for pct in percents], 10_000).alias("estimates"),

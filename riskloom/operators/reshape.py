@@ -1,15 +1,13 @@
-"""Turning columns into rows, so that one aggregation serves many columns, and spreading small inputs over cores."""
+"""Changes of shape that let one aggregation serve many columns or many values."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import Any
-from urllib.parse import unquote
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources import files
-from riskloom.sources.feeds import BYTES_PER_TASK
-
 
 def stacked(values: Mapping[Any, Column], name_column: str, value_column: str) -> Column:
     """A generator for ``select``: one row per entry, with the entry's name and its value."""
@@ -17,7 +15,7 @@ def stacked(values: Mapping[Any, Column], name_column: str, value_column: str) -
     return F.inline(F.array(*entries))
 
 
-def stacked_columns(names: tuple[str, ...], name_column: str, value_column: str) -> Column:
+def stacked_columns(names: Sequence[str], name_column: str, value_column: str) -> Column:
     """``stacked`` for columns that keep their own names."""
     return stacked({name: F.col(name) for name in names}, name_column, value_column)
 
@@ -31,15 +29,12 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of rows that come from a few small files, ahead of work that is heavy per row.
-
-    Larger inputs already split into enough tasks and are returned as they are. Rows are placed and ordered by their
-    unique key, so a task that is run again sees the same rows in the same order.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    if not 0 < len(paths) < cores or sum(files.size_of(spark, path) for path in paths) > cores * BYTES_PER_TASK:
-        return rows
-    return rows.repartition(cores, key).sortWithinPartitions(key)
+def with_bin(rows: DataFrame, name: str, value: Column, cuts: Sequence[float]) -> DataFrame:
+    """Add the column ``name``: how many of the finite, rising cuts lie strictly below the value."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    # Bucketizer puts a value that equals a split into the bin above, so each split is the next double after its cut.
+    splits = [-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="unbinned", outputCol=name)
+    binned = bucketizer.transform(rows.withColumn("unbinned", value))
+    return binned.withColumn(name, F.col(name).cast("int")).drop("unbinned")

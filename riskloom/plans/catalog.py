@@ -2,21 +2,25 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans import cohort, dashboard, deliveries, evaluation, scoring, streams, topic, training
+from riskloom.plans import cohort, dashboard, deliveries, evaluation, quality, scoring, streams, topic, training
 
 NamedQuery = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, NamedQuery]:
-    """Every public function of the query modules that returns a DataFrame."""
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define for others to call, in the order in which they are written."""
     return {
-        name: function
-        for module in (deliveries, cohort, training, scoring, evaluation, dashboard, topic, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function).return_annotation is DataFrame
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, NamedQuery]:
+    """Every public function of the query modules."""
+    return public_functions(deliveries, cohort, training, scoring, evaluation, quality, dashboard, topic, streams)

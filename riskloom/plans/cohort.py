@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.encoding import rounded_for_display
-from riskloom.jobs.cleaning import clean_screenings
+from riskloom.jobs.cleaning import CleanFolder, fit_features
 from riskloom.operators import cohort, profile
 from riskloom.plans import shared_sql as sql
 from riskloom.schemas import LABEL
@@ -16,8 +16,9 @@ def cleaning_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty screenings as delivered, beside what cleaning makes of them: kept or not, and their bmi."""
     screenings = read_table(spark, data_dir, "screenings")
     fill = cohort.usable(screenings).select(F.avg("bmi")).scalar()
-    first = profile.preview(screenings, "record_id").withColumns({"bmi_text": F.col("bmi"), "kept": cohort.is_complete()})
-    return cohort.with_numeric_bmi(first).withColumn("bmi", F.when(F.col("kept"), F.coalesce("bmi", fill)))
+    first = profile.preview(screenings, "record_id")
+    judged = first.withColumns({"bmi_text": F.col("bmi"), "kept": cohort.is_complete()})
+    return cohort.with_numeric_bmi(judged).withColumn("bmi", F.when(F.col("kept"), F.coalesce("bmi", fill)))
 
 
 CLEANING_PREVIEW_SQL = f"""
@@ -31,7 +32,8 @@ FROM screenings AS s LEFT JOIN usable AS u USING (record_id) ORDER BY record_id
 
 def impute_bmi_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every screening's bmi as a number, with the mean of the whole table where it is missing."""
-    return cohort.impute_bmi(read_table(spark, data_dir, "screenings")).select("record_id", "bmi_text", "bmi", "imputed")
+    filled = cohort.impute_bmi(read_table(spark, data_dir, "screenings"))
+    return filled.select("record_id", "bmi_text", "bmi", "imputed")
 
 
 IMPUTE_BMI_MEAN_SQL = f"""
@@ -77,7 +79,7 @@ SCALER_STATISTICS_SQL = f"WITH {sql.USABLE}\n" + " UNION ALL ".join(
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete screening's feature vector, under a preprocessing that is fitted, saved and loaded again."""
-    clean = clean_screenings(read_table(spark, data_dir, "screenings"), ["record_id"], run_folder(spark, "features"))
+    clean = fit_features(read_table(spark, data_dir, "screenings"), CleanFolder(run_folder(spark, "features")))
     return clean.select("record_id", LABEL, rounded_for_display(F.col("features")).alias("features"))
 
 

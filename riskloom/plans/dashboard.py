@@ -12,10 +12,10 @@ from riskloom.operators import dashboard
 from riskloom.operators.dashboard import DashboardFilter
 from riskloom.operators.evaluation import current_predictions
 from riskloom.plans import shared_sql as sql
-from riskloom.schemas import MESSAGE_FIELDS, PREDICTIONS
+from riskloom.schemas import CATEGORIES, MESSAGE_FIELDS, NUMERIC_INPUTS, PREDICTIONS
 from riskloom.sources.database import Database, DatabaseTable, embedded_database
 from riskloom.sources.dataset import read_table, table_path
-from riskloom.sources.tables import Batch
+from riskloom.sources.tables import Batch, BatchTable
 from riskloom.sources.workspace import run_folder
 
 DATABASE_URL_SETTING = "spark.riskloom.database.url"
@@ -30,7 +30,8 @@ def _shown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job; the headline figures and every item of its five breakdown panels."""
-    return refresh_dashboard(spark, table_path(data_dir, "stored_predictions"), run_folder(spark, "dashboard")).panels
+    table = BatchTable(table_path(data_dir, "stored_predictions"), PREDICTIONS)
+    return refresh_dashboard(spark, table, run_folder(spark, "dashboard")).panels
 
 
 DASHBOARD_REFRESH_SQL = f"WITH {_SHOWN}\n" + " UNION ALL ".join(
@@ -120,9 +121,8 @@ FROM shown WHERE isfinite(avg_glucose_level) GROUP BY ALL
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable random sample of 1,000 messages from each predicted class, for the age and glucose chart."""
     candidates = DashboardFilter().apply(current_predictions(read_table(spark, data_dir, "stored_predictions")))
-    return dashboard.point_sample(candidates).select(
-        "prediction", "draw_no", "message_id", "age", "avg_glucose_level", "bmi", "smoking_status", "gender", "scored_at"
-    )
+    drawn = dashboard.point_sample(candidates)
+    return drawn.select("prediction", "draw_no", "message_id", *NUMERIC_INPUTS, *CATEGORIES, "scored_at")
 
 
 def database_append_and_read(spark: SparkSession, data_dir: str) -> DataFrame:

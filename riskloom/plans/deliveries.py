@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.jobs import intake
 from riskloom.operators import csv_lines
 from riskloom.plans import shared_sql as sql
+from riskloom.plans.inputs import spread_table
 from riskloom.schemas import DELIVERY_FIELDS
 from riskloom.sources.dataset import read_table, table_path
 from riskloom.sources.workspace import run_folder
@@ -27,7 +28,7 @@ SELECT line_id, status, accepted.* EXCLUDE (line_id) FROM checked LEFT JOIN acce
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference would give each column of each file, and where that departs from the declared one."""
-    return csv_lines.infer_types(read_table(spark, data_dir, "screening_lines"))
+    return csv_lines.infer_types(spread_table(spark, data_dir, "screening_lines"))
 
 
 CSV_INFER_TYPES_SQL = f"""
@@ -57,7 +58,7 @@ def merge_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per patient, after the deliveries have been merged into the earlier screenings."""
     folder = run_folder(spark, "cohort")
     intake.start_cohort(read_table(spark, data_dir, "screenings"), f"{folder}/cohort")
-    lines = read_table(spark, data_dir, "screening_lines")
+    lines = spread_table(spark, data_dir, "screening_lines")
     return intake.merge_deliveries(lines, f"{folder}/cohort", f"{folder}/quarantine").drop("line_id")
 
 

@@ -21,7 +21,8 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix and all metrics of each release."""
-    return evaluation.confusion(_cases(spark, data_dir), _BY_RELEASE).withColumns(metrics.score_columns(*metrics.scores()))
+    counts = evaluation.confusion(_cases(spark, data_dir), _BY_RELEASE)
+    return counts.withColumns(metrics.score_columns(*metrics.scores()))
 
 
 CLASSIFICATION_METRICS_SQL = f"""
@@ -84,6 +85,29 @@ SELECT *, {sql.RATES} FROM (
 """
 
 
+def recall_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact cut-off at which each release finds 80, 90 and 95% of strokes, and the false alarms it then raises."""
+    tallies = evaluation.score_tallies(_cases(spark, data_dir), _BY_RELEASE)
+    return evaluation.thresholds_for_recall(tallies, _BY_RELEASE, [80, 90, 95])
+
+
+RECALL_OPERATING_POINTS_SQL = f"""
+WITH {sql.CASES},
+finite AS (SELECT * FROM cases WHERE isfinite(probability)),
+strokes AS (
+    SELECT release_id, list(probability ORDER BY probability DESC) AS scores FROM finite WHERE stroke = 1 GROUP BY ALL
+),
+cut_offs AS (
+    SELECT release_id, recall_pct, scores[(recall_pct * len(scores) + 99) // 100] AS cut_off
+    FROM strokes, (VALUES (80), (90), (95)) AS targets(recall_pct)
+)
+SELECT *, {sql.RATES} FROM (
+    SELECT release_id, recall_pct, cut_off, {sql.confusion("probability >= cut_off")}
+    FROM cut_offs JOIN finite USING (release_id) GROUP BY ALL
+)
+"""
+
+
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated against observed risk in ten bins per release: how far class weighting inflates the risk shown."""
     return evaluation.reliability_bins(_cases(spark, data_dir), _BY_RELEASE)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import scoring
-from riskloom.models.release import Registry, Release
-from riskloom.operators import cohort, inspection
-from riskloom.operators.reshape import spread
+from riskloom.models import inspection
+from riskloom.operators import cohort
 from riskloom.plans import shared_sql as sql
+from riskloom.plans.inputs import deployed_release, saved_releases, spread_table
 from riskloom.schemas import LABEL, MODEL_INPUTS
 from riskloom.sources.dataset import read_table, table_path
 from riskloom.sources.workspace import run_folder
@@ -14,16 +14,8 @@ from riskloom.sources.workspace import run_folder
 _SCORED_COHORT = f"{sql.USABLE}, inputs AS (SELECT *, {sql.NEWEST_RELEASE} AS release_id FROM usable), {sql.SCORED}"
 
 
-def saved_releases(spark: SparkSession, data_dir: str) -> Registry:
-    return Registry(spark, table_path(data_dir, "saved_models"))
-
-
-def deployed_release(spark: SparkSession, data_dir: str) -> Release:
-    return saved_releases(spark, data_dir).latest()
-
-
 def _screenings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "screenings").select("record_id", LABEL, *MODEL_INPUTS), "record_id")
+    return spread_table(spark, data_dir, "screenings").select("record_id", LABEL, *MODEL_INPUTS)
 
 
 def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +51,7 @@ FROM scored JOIN steps USING (row_no) GROUP BY record_id, probability
 
 def age_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's mean risk if everybody were 0, 10, ... 100 years old and all else stayed as it is."""
-    records = cohort.usable(_screenings(spark, data_dir))
+    records = cohort.usable(read_table(spark, data_dir, "screenings"))
     return inspection.partial_dependence_on_age(records, deployed_release(spark, data_dir), range(0, 101, 10))
 
 
@@ -76,7 +68,7 @@ FROM ages LEFT JOIN scored USING (set_age) GROUP BY set_age
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forest's quality as its trees are added one by one, to see how many scoring really needs."""
-    records = cohort.labelled(cohort.usable(_screenings(spark, data_dir)))
+    records = cohort.labelled(cohort.usable(read_table(spark, data_dir, "screenings")))
     return inspection.quality_by_forest_size(records, deployed_release(spark, data_dir))
 
 
@@ -171,7 +163,7 @@ FROM latest JOIN (SELECT message_id, count(*) - 1 AS n_removed FROM predictions
 def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction history after the newest release has scored it again."""
     history = f"{run_folder(spark, 'backfill')}/history"
-    scoring.start_history(read_table(spark, data_dir, "stored_predictions"), history)
+    scoring.extend_history(read_table(spark, data_dir, "stored_predictions"), history)
     merged = scoring.backfill(spark, history, deployed_release(spark, data_dir))
     return merged.select("message_id", "release_id", "probability", "prediction", "old_prediction", "rescored")
 

@@ -25,7 +25,8 @@ def confusion(predicted: str) -> str:
     """SQL for the four confusion counts of a condition against the label."""
     return f"""
         count(*) FILTER (({predicted}) AND stroke = 1) AS tp, count(*) FILTER (({predicted}) AND stroke = 0) AS fp,
-        count(*) FILTER (NOT ({predicted}) AND stroke = 1) AS fn, count(*) FILTER (NOT ({predicted}) AND stroke = 0) AS tn
+        count(*) FILTER (NOT ({predicted}) AND stroke = 1) AS fn,
+        count(*) FILTER (NOT ({predicted}) AND stroke = 0) AS tn
     """
 
 
@@ -67,7 +68,8 @@ messages AS (
 
 
 def _json_int(name: str) -> str:
-    return f"CASE WHEN json_type(body, '$.{name}') IN ('BIGINT', 'UBIGINT') THEN try_cast(body ->> '$.{name}' AS INT) END"
+    is_integer = f"json_type(body, '$.{name}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN try_cast(body ->> '$.{name}' AS INT) END"
 
 
 PARSED = f"""{MESSAGES},

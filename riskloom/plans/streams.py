@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.encoding import rounded_for_display
 from riskloom.plans import shared_sql as sql
-from riskloom.plans.scoring import deployed_release, saved_releases
+from riskloom.plans.inputs import (
+    ARRIVAL_ORDER,
+    archived_topic,
+    deployed_release,
+    saved_releases,
+    spread_table,
+    topic_in_arrival_order,
+)
 from riskloom.schemas import MESSAGE_FIELDS, OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
 from riskloom.sources.dataset import read_table, table_path
 from riskloom.sources.feeds import Feed, replay
@@ -23,20 +30,12 @@ from riskloom.streaming.runner import DRAIN, await_all
 SCORED_MESSAGES = f"{sql.PARSED}, inputs AS (SELECT *, {sql.NEWEST_RELEASE} AS release_id FROM scorable), {sql.SCORED}"
 
 
-def archived_topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(table_path(data_dir, "topic_messages"))
-
-
-def topic_in_arrival_order(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return replay(spark, archived_topic(data_dir), ["arrived_at", "message_id"])
-
-
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and offsets per shard, added up from the log that the counting stream keeps of its batches."""
     folder = run_folder(spark, "counting")
     count_log = BatchTable(f"{folder}/count_log", monitor.COUNT_LOG)
     without_payloads = {name: kind for name, kind in TOPIC_MESSAGES.items() if name != "payload"}
-    topic = replay(spark, FolderTopic(archived_topic(data_dir).path, without_payloads), ["arrived_at", "message_id"])
+    topic = replay(spark, FolderTopic(archived_topic(data_dir).path, without_payloads), ARRIVAL_ORDER)
     monitor.start_counting(spark, topic, count_log, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return monitor.shard_totals(count_log.read(spark))
 
@@ -173,9 +172,9 @@ QUALIFY sent_at IS NULL OR coalesce(lag(arrived_at) OVER matches < arrived_at -
 
 def stream_clinic_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per clinic: volume, unusable and late messages, and last contact."""
-    folder = run_folder(spark, "clinic-status")
+    folder, topic = run_folder(spark, "clinic-status"), archived_topic(data_dir)
     status = SnapshotTable(f"{folder}/status", monitor.CLINIC_STATUS)
-    monitor.start_clinic_status(spark, archived_topic(data_dir), status, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    monitor.start_clinic_status(spark, topic, status, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return status.read(spark)
 
 
@@ -278,7 +277,7 @@ def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFram
     folder = run_folder(spark, "continuous-retraining")
     predictions = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
     retrainer = Retrainer(predictions, saved_releases(spark, data_dir).copy_to(f"{folder}/releases"), folder)
-    backtest(retrainer, read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "outcome_reports"))
+    backtest(retrainer, spread_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "outcome_reports"))
 
     use = predictions.read(spark).groupBy(F.col("release_id").alias("new_release_id")).count()
     decisions = retrainer.decisions.read(spark).join(use, "new_release_id", "left")

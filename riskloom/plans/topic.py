@@ -6,13 +6,13 @@ from riskloom.operators import drift, topic_audit
 from riskloom.operators.messages import parse_payloads
 from riskloom.operators.profile import with_finite_numbers
 from riskloom.plans import shared_sql as sql
-from riskloom.plans.scoring import deployed_release
+from riskloom.plans.inputs import deployed_release, spread_table
 from riskloom.schemas import MESSAGE_FIELDS
 from riskloom.sources.dataset import read_table
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_payloads(read_table(spark, data_dir, "topic_messages"))
+    return parse_payloads(spread_table(spark, data_dir, "topic_messages"))
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,9 @@ sorted AS (
     SELECT feature, list(number ORDER BY number) AS numbers
     FROM readings WHERE arrived_on IS NULL AND isfinite(number) GROUP BY feature
 ),
-cuts AS (SELECT feature, list_transform(range(1, 10), lambda k: numbers[(k * len(numbers) + 9) // 10]) AS cuts FROM sorted),
+cuts AS (
+    SELECT feature, list_transform(range(1, 10), lambda k: numbers[(k * len(numbers) + 9) // 10]) AS cuts FROM sorted
+),
 binned AS (
     SELECT arrived_on, feature, len(list_filter(cuts, lambda cut: cut < number)) AS own_bin, unnest(range(10)) AS bin_no
     FROM readings JOIN cuts USING (feature) WHERE isfinite(number)
@@ -58,7 +60,7 @@ WHERE q.arrived_on IS NOT NULL AND p.arrived_on IS NULL GROUP BY ALL
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live categories that the deployed release does not know and silently encodes as all zeros."""
-    return drift.unknown_categories(_parsed(spark, data_dir), deployed_release(spark, data_dir).preprocessing)
+    return drift.unknown_categories(_parsed(spark, data_dir), deployed_release(spark, data_dir).preprocessing.labels)
 
 
 UNSEEN_CATEGORIES_SQL = f"""

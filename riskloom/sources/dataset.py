@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import schemas
+from riskloom.sources.parquet import read_parquet
 
 LAYOUTS = {
     "screenings": schemas.SCREENINGS,
@@ -15,14 +16,10 @@ LAYOUTS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder under its declared layout."""
     return read_parquet(spark, table_path(data_dir, name), LAYOUTS[name])
-
-
-def read_parquet(spark: SparkSession, path: str, layout: schemas.Layout) -> DataFrame:
-    """Parquet files under a declared layout, without the partition columns that the layout does not name."""
-    return spark.read.schema(schemas.ddl(layout)).parquet(path).select(*layout)

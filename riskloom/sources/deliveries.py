@@ -7,16 +7,17 @@ its file, number and text. So files are read as text here and split into fields
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordered import with_running_totals
 from riskloom.schemas import DELIVERY_LINES
-from riskloom.sources.dataset import read_parquet
+from riskloom.sources.parquet import read_parquet, spread
 from riskloom.sources.workspace import materialize
 
+_BLOCK = ["file_name", "block_start"]
+
 
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Lines of the deliveries at a location: CSV files, or a ``.parquet`` archive of lines that were read before."""
     if location.rstrip("/").endswith(".parquet"):
-        return read_parquet(spark, location, DELIVERY_LINES)
+        return spread(read_parquet(spark, location, DELIVERY_LINES))
     return read_csv_lines(spark, location)
 
 
@@ -34,15 +35,22 @@ def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     # Blocks and positions can differ from one scan to the next, so both uses below read one stored scan.
     landed = materialize(scanned, "landed-lines")
-    block = ["file_name", "block_start"]
-    sizes = landed.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-    starts = with_running_totals(sizes, [], block, ["n_lines"]).withColumn(
-        "lines_in_earlier_files", F.min("n_lines_before").over(Window.partitionBy("file_name"))
-    )
-    line_id = F.col("n_lines_before") + F.col("position") - F.col("first_position") + 1
-    return landed.join(starts, block).select(
-        line_id.alias("line_id"),
+    place_in_block = F.col("position") - F.col("first_position") + 1
+    return landed.join(_blocks(landed), _BLOCK).select(
+        (F.col("n_before") + place_in_block).alias("line_id"),
         "file_name",
-        (line_id - F.col("lines_in_earlier_files")).alias("line_no"),
+        (F.col("n_before_in_file") + place_in_block).alias("line_no"),
         "line_text",
     )
+
+
+def _blocks(landed: DataFrame) -> DataFrame:
+    """One row per block, with the lines before it: no more rows than the scan has pieces to schedule.
+
+    Stored, the table has a known size, so Spark broadcasts it when it may and leaves the lines where they are.
+    """
+    sizes = landed.groupBy(_BLOCK).agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
+    n_before = F.sum("n_lines").over(Window.orderBy(_BLOCK)) - F.col("n_lines")
+    n_before_in_file = F.col("n_before") - F.min("n_before").over(Window.partitionBy("file_name"))
+    numbered = sizes.withColumn("n_before", n_before).withColumn("n_before_in_file", n_before_in_file)
+    return materialize(numbered, "blocks")

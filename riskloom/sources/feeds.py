@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schemas import Layout, ddl
 from riskloom.sources import files
-from riskloom.sources.dataset import read_parquet
+from riskloom.sources.parquet import SMALLEST_SHARE, read_parquet, spread
 from riskloom.sources.workspace import scratch_folder
 
 # What one core gets in one micro-batch. It bounds a batch, and so its state and its hot keys, at any backlog.
@@ -25,29 +25,27 @@ class Feed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All rows from the earliest file on. Without ``files_per_batch``, batches are cut by size."""
-        reader = spark.readStream.schema(ddl(self.layout))
+        reader = spark.readStream.schema(ddl(self.layout)).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_TASK * spark.sparkContext.defaultParallelism)
-        return reader.parquet(self._stream_location(spark)).select(*self.layout)
+        if files.is_file(spark, self.path):
+            # A stream source must be a folder or a pattern; this pattern matches the one file.
+            parent, separator, name = self.path.rpartition("/")
+            return spread(reader.parquet(f"{parent}{separator}{{{name}}}").select(*self.layout), [self.path])
+        if not files.exists(spark, self.path):
+            files.make_folder(spark, self.path)
+        return reader.parquet(self.path).select(*self.layout)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that are there now."""
         return read_parquet(spark, self.path, self.layout)
 
     def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files."""
         rows.select(*self.layout).write.parquet(self.path, mode="append")
 
-    def _stream_location(self, spark: SparkSession) -> str:
-        if files.is_file(spark, self.path):
-            # A stream source must be a folder or a pattern; this pattern matches the one file.
-            parent, separator, name = self.path.rpartition("/")
-            return f"{parent}{separator}{{{name}}}"
-        if not files.exists(spark, self.path):
-            files.make_folder(spark, self.path)
-        return self.path
-
 
 def replay(spark: SparkSession, table: Feed, order_by: Sequence[str], min_batches: int = 3) -> Feed:
     """Play a stored table again as a stream of several batches that follow ``order_by``.
@@ -56,8 +54,9 @@ def replay(spark: SparkSession, table: Feed, order_by: Sequence[str], min_batche
     range-partitioned into a scratch folder, and the files are dated in the order of their ranges. End ``order_by``
     with an id, so that rows with one and the same time still spread over many files.
     """
-    cores = spark.sparkContext.defaultParallelism
-    n_files = max(min_batches * cores, math.ceil(files.size_of(spark, table.path) / BYTES_PER_TASK))
+    cores, n_bytes = spark.sparkContext.defaultParallelism, files.size_of(spark, table.path)
+    busy_cores = min(cores, 1 + n_bytes // (min_batches * SMALLEST_SHARE))
+    n_files = max(min_batches * busy_cores, math.ceil(n_bytes / BYTES_PER_TASK))
     folder = f"{scratch_folder(spark, 'replay')}/rows"
     table.read(spark).repartitionByRange(n_files, *order_by).write.parquet(folder)
     n_written = _date_in_range_order(spark, folder)

@@ -2,14 +2,16 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
+    """An entry of a listing."""
+
     path: str
-    n_bytes: int
     modified_ms: int
 
 
@@ -19,20 +21,23 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def _info(status: Any) -> FileInfo:
-    return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+    return FileInfo(status.getPath().toString(), status.getModificationTime())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder or nothing."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder with its parents, unless it is there."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
@@ -50,6 +55,7 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 
 def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time. Object stores ignore this."""
     system, location = _locate(spark, path)
     system.setTimes(location, epoch_ms, -1)
 
@@ -57,20 +63,15 @@ def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document, replacing an earlier one."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(json.dumps(content, indent=2, ensure_ascii=False, default=str).encode())
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -90,7 +91,9 @@ class OwnFolder:
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Remove the folder and all in it now."""
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Remove the folder and all in it when the application ends."""
         self._system.deleteOnExit(self._location)

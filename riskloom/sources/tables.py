@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.schemas import Layout
 from riskloom.sources import files
-from riskloom.sources.dataset import read_parquet
+from riskloom.sources.parquet import read_parquet
 from riskloom.sources.workspace import small_frame
 
 BATCH_COLUMNS = {"writer_id": "string", "batch_id": "bigint"}
@@ -23,6 +23,7 @@ class Batch(NamedTuple):
     may_repeat: bool = True
 
     def stamp(self, rows: DataFrame) -> DataFrame:
+        """The rows with this batch's name as columns."""
         return rows.withColumns({"writer_id": F.lit(self.writer_id), "batch_id": F.lit(self.batch_id).cast("bigint")})
 
 
@@ -48,6 +49,7 @@ class BatchTable:
     layout: Layout
 
     def append(self, rows: DataFrame, batch: Batch) -> int:
+        """Store a batch and return its number of rows, which are counted as they are written."""
         written = Observation()
         counted = batch.stamp(rows.select(*self.layout).observe(written, F.count("*").alias("n_rows")))
         writer = counted.write.option("partitionOverwriteMode", "dynamic")
@@ -55,6 +57,7 @@ class BatchTable:
         return written.get["n_rows"]
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All stored rows; none before the first batch."""
         layout = {**self.layout, **BATCH_COLUMNS}
         if not files.exists(spark, self.path):
             return small_frame(spark, [], layout)
@@ -76,6 +79,7 @@ class SnapshotTable:
         self._written: list[files.OwnFolder] = []
 
     def exists(self, spark: SparkSession) -> bool:
+        """Whether any state has been written."""
         return self._marker(spark) is not None
 
     def read(self, spark: SparkSession) -> DataFrame:

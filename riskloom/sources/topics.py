@@ -4,6 +4,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,6 @@ from riskloom.schemas import TOPIC_MESSAGES, Layout
 from riskloom.sources import files
 from riskloom.sources.feeds import Feed
 
-_KAFKA_SCHEME = "kafka://"
-
 # A message id packs the shard above the offset: room for 8 million shards of a trillion records each.
 _OFFSET_BITS = 40
 
@@ -23,6 +22,8 @@ _ROW_IN_TASK_MASK = 2**33 - 1
 
 
 class Topic(Protocol):
+    """What the publisher and the streams need of a message log."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records from the earliest on, in the layout ``TOPIC_MESSAGES``."""
 
@@ -34,13 +35,13 @@ class Topic(Protocol):
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at that path."""
-    if address.startswith(_KAFKA_SCHEME):
-        servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-        if not servers or not name:
-            raise ValueError(f"expected kafka://host:port/topic, got {address}")
-        return KafkaTopic(servers, name)
-    return FolderTopic(address)
+    """The topic at ``kafka://host:port[,host:port]/name[?connector.option=value]``, or else the folder at that path."""
+    parts = urlsplit(address)
+    if parts.scheme != "kafka":
+        return FolderTopic(address)
+    if not parts.netloc or not parts.path.strip("/"):
+        raise ValueError("a Kafka address has the form kafka://host:port/topic")
+    return KafkaTopic(parts.netloc, parts.path.strip("/"), options=dict(parse_qsl(parts.query)))
 
 
 def _message_id(shard_no: Column, shard_offset: Column) -> Column:
@@ -68,6 +69,7 @@ class FolderTopic(Feed):
         records.write.parquet(self.path, mode="append")
 
     def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
+        """The records in the folder, counted from the files' footers, less those consumed."""
         return self.read(spark).count() - n_consumed
 
     def _next_shard(self, spark: SparkSession) -> int:
@@ -86,6 +88,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """All records from the earliest offsets on, in batches of bounded size."""
         reader = spark.readStream.format("kafka").options(
             subscribe=self.name,
             startingOffsets="earliest",
@@ -97,9 +100,11 @@ class KafkaTopic:
         return from_kafka_records(reader.options(**self._connection()).load())
 
     def publish(self, messages: DataFrame) -> None:
+        """Send from all tasks at once. Delivery is at least once: a task that is run again sends its rows again."""
         to_kafka_records(messages).write.format("kafka").options(topic=self.name, **self._connection()).save()
 
     def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
+        """The distance between the newest offsets and those reached, summed over shards."""
         newest, reached = (json.loads(offsets)[self.name] for offsets in (source.latestOffset, source.endOffset))
         return sum(offset - reached.get(shard, 0) for shard, offset in newest.items())
 

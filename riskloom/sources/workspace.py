@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from riskloom.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -34,12 +37,23 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for intermediate data. It is removed when the application ends."""
+    """A new folder for intermediate data. It lasts until the open ``scratch_scope``, or else the application, ends."""
     folder = OwnFolder(spark, shared_folder(spark), purpose)
-    folder.remove_at_exit()
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the block's scratch folders at its end, so that a stream which runs for months leaves nothing behind."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as a Parquet table, replacing an earlier one, and return the stored table."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
@@ -52,13 +66,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def briefly_stored(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a stream which runs for months leaves nothing behind."""
-    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), purpose)
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. What is lost with an executor is computed again."""
+    rows.persist()
     try:
-        yield write_table(rows, f"{folder.path}/rows")
+        yield rows
     finally:
-        folder.remove()
+        rows.unpersist()
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], layout: Layout) -> DataFrame:

@@ -25,14 +25,17 @@ class Consumers:
 
     @property
     def count_log(self) -> BatchTable:
+        """What the counting stream writes."""
         return BatchTable(f"{self.root}/count_log", COUNT_LOG)
 
     @property
     def preprocessed(self) -> BatchTable:
+        """What the preprocessing stream writes."""
         return BatchTable(f"{self.root}/preprocessed", PREPROCESSED)
 
     @property
     def predictions(self) -> BatchTable:
+        """What the scoring stream writes."""
         return BatchTable(f"{self.root}/predictions", LIVE_PREDICTIONS)
 
     def run(self, spark: SparkSession, topic: Topic, release: Release, interval: Interval = DEFAULT_INTERVAL) -> None:

@@ -20,6 +20,7 @@ from riskloom.streaming.runner import (
     DEFAULT_SHARD_LAG,
     Interval,
     appending_to,
+    replacing,
     start_stream,
     upserting_into,
 )
@@ -50,7 +51,7 @@ def start_totals(
         .groupBy(*PANEL_COLUMNS)
         .agg(F.count("*").alias("n_rows"), F.avg("age").alias("mean_age"), F.max("scored_at").alias("last_scored_at"))
     )
-    return start_stream("totals", combinations, lambda rows, _: totals.replace(rows), checkpoint, interval, "complete")
+    return start_stream("totals", combinations, replacing(totals), checkpoint, interval, "complete")
 
 
 def start_risk_windows(
@@ -81,7 +82,8 @@ def start_risk_windows(
         .withColumn("window_start", F.col("window.start"))
     )
     others = release.score(clean_messages(topic.stream(spark).where(~is_on_time)))
-    update_series, store_others = upserting_into(windows, ["window_start"]), appending_to(untimely, "untimely predictions")
+    update_series = upserting_into(windows, ["window_start"])
+    store_others = appending_to(untimely, "untimely predictions")
     return [
         start_stream("risk_windows", series, update_series, f"{checkpoints}/windows", interval, "update"),
         start_stream("untimely", others, store_others, f"{checkpoints}/untimely", interval),

@@ -10,7 +10,7 @@ from riskloom.operators.profile import numeric_statistics
 from riskloom.schemas import NUMERIC_INPUTS
 from riskloom.sources.tables import SnapshotTable
 from riskloom.sources.workspace import small_frame
-from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream
+from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, replacing, start_stream
 
 DELIVERY_STATISTICS = {
     "feature": "string",
@@ -50,4 +50,4 @@ def start_delivery_statistics(
     if not statistics.exists(spark):
         statistics.replace(numeric_statistics(small_frame(spark, [], dict.fromkeys(NUMERIC_INPUTS, "double"))))
     running = numeric_statistics(with_numeric_bmi(watch_deliveries(spark, folder, files_per_batch)))
-    return start_stream("deliveries", running, lambda rows, _: statistics.replace(rows), checkpoint, interval, "complete")
+    return start_stream("deliveries", running, replacing(statistics), checkpoint, interval, "complete")

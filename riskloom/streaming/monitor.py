@@ -37,6 +37,7 @@ CLINIC_STATUS = {
 
 
 def with_arrival_hour(messages: DataFrame) -> DataFrame:
+    """Add ``hour_start``, the UTC hour in which each message arrived."""
     return messages.withColumn("hour_start", floor_time(F.col("arrived_at"), timedelta(hours=1)))
 
 
@@ -88,4 +89,5 @@ def start_clinic_status(
             last["arrived_at"].alias("last_arrived_at"),
         )
     )
-    return start_stream("clinic_status", per_clinic, upserting_into(status, ["clinic_id"]), checkpoint, interval, "update")
+    upsert = upserting_into(status, ["clinic_id"])
+    return start_stream("clinic_status", per_clinic, upsert, checkpoint, interval, "update")

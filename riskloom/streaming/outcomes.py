@@ -79,6 +79,7 @@ def start_matching_outcomes(
     conditions = [F.col(f"p.{key}") == F.col(f"r.{key}") for key in ("message_id", "grid_row", "grid_column")]
     conditions += [F.col("reported_at") >= F.col("scored_at"), F.col("reported_at") <= deadline]
     verdict = confusion_cell(F.col("prediction") == 1, F.col(LABEL) == 1).alias("verdict")
-    matched = left.join(right, conditions).select("p.message_id", "scored_at", "reported_at", LABEL, "prediction", verdict)
+    pairs = left.join(right, conditions)
+    matched = pairs.select("p.message_id", "scored_at", "reported_at", LABEL, "prediction", verdict)
     store = appending_to(matches, "matches")
     return start_stream("outcomes", matched, store, checkpoint, interval, settings=STATE_ON_DISK)

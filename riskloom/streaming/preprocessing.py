@@ -9,6 +9,7 @@ from riskloom.operators.messages import clean_messages, parse_payloads, unusable
 from riskloom.schemas import MESSAGE_FIELDS, NUMERIC_INPUTS, TOPIC_MESSAGES
 from riskloom.sources.tables import AppendTarget, Batch
 from riskloom.sources.topics import Topic
+from riskloom.sources.workspace import cached
 from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, start_stream
 
 TYPED_MESSAGES = {"message_id": "bigint", "clinic_id": "bigint", "arrived_at": "timestamp", **MESSAGE_FIELDS}
@@ -56,15 +57,13 @@ def start_triage(
 
     The quarantine has the topic's columns, so repaired records can be played again from it.
     """
-    store_scorable, store_unusable = appending_to(scorable, "typed messages"), appending_to(quarantine, "unusable messages")
+    store_scorable = appending_to(scorable, "typed messages")
+    store_unusable = appending_to(quarantine, "unusable messages")
 
     def store(messages: DataFrame, batch: Batch) -> None:
-        messages.persist()
-        try:
+        with cached(messages):
             store_scorable(messages.where(F.col("reason").isNull()), batch)
             store_unusable(messages.where(F.col("reason").isNotNull()), batch)
-        finally:
-            messages.unpersist()
 
     judged = parse_payloads(topic.stream(spark)).withColumn("reason", unusable_reason())
     slim = judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))

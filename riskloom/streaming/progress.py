@@ -44,7 +44,8 @@ def record_progress(
             for progress in query.recentProgress:
                 if progress.batchId > last_batch and "addBatch" in progress.durationMs:
                     n_consumed, last_batch = n_consumed + progress.numInputRows, progress.batchId
-                    rows.append(_figures(progress) | {"n_backlog": topic.backlog(spark, progress.sources[0], n_consumed)})
+                    n_backlog = topic.backlog(spark, progress.sources[0], n_consumed)
+                    rows.append(_figures(progress) | {"n_backlog": n_backlog})
             if rows:
                 table.append(small_frame(spark, rows, BATCH_PROGRESS), Batch(writer_id, last_batch))
 

@@ -44,15 +44,18 @@ def without_resends(messages: DataFrame, span: timedelta = RESEND_SPAN) -> DataF
     )
     in_later_span = micros_between(F.col("window.start"), F.col("arrived_at")) >= micros(span)
     message = F.struct("arrived_at", "message_id", "shard_no", "shard_offset", "payload", "read_at")
-    groups = windowed.groupBy("window", "clinic_id", "sent_at", "digest", "unmatchable").agg(
+    # Groups are found by sorting, which is quickest with the most selective key in front.
+    groups = windowed.groupBy("digest", "clinic_id", "sent_at", "unmatchable", "window").agg(
         F.max(F.when(~in_later_span, F.col("arrived_at"))).alias("last_before"),
         F.min(F.when(in_later_span, message)).alias("first"),
         F.max("read_at").alias("last_read_at"),
     )
-    is_resend = F.coalesce(micros_between(F.col("last_before"), F.col("first.arrived_at")) <= micros(span), F.lit(False))
+    pause = micros_between(F.col("last_before"), F.col("first.arrived_at"))
+    is_resend = F.coalesce(pause <= micros(span), F.lit(False))
     # A group is emitted again whenever a resend touches it; its first message leaves only with its own batch.
     is_from_this_batch = F.col("first.read_at") == F.col("last_read_at")
-    return groups.where(is_from_this_batch & ~is_resend).select("clinic_id", "sent_at", "first.*").select(*TOPIC_MESSAGES)
+    kept = groups.where(is_from_this_batch & ~is_resend)
+    return kept.select("clinic_id", "sent_at", "first.*").select(*TOPIC_MESSAGES)
 
 
 def start_dropping_resends(

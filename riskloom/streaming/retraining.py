@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.jobs.retraining import Challenger, old_and_new_quality
+from riskloom.models.challenger import Challenger, old_and_new_quality
 from riskloom.models.release import Registry
 from riskloom.models.training import ForestSettings
 from riskloom.operators.cohort import Split
@@ -23,7 +23,7 @@ from riskloom.schemas import LABEL, MODEL_INPUTS, OUTCOME_REPORTS
 from riskloom.sources.feeds import Feed
 from riskloom.sources.tables import AppendTarget, Batch, BatchTable
 from riskloom.sources.topics import FolderTopic
-from riskloom.sources.workspace import materialize, scratch_folder, small_frame
+from riskloom.sources.workspace import materialize, scratch_folder, scratch_scope, small_frame
 from riskloom.streaming.runner import DRAIN, Interval, start_stream
 from riskloom.streaming.scoring import start_scoring_across_releases
 
@@ -62,10 +62,12 @@ class Retrainer:
 
     @property
     def labels(self) -> BatchTable:
+        """The outcomes seen so far."""
         return BatchTable(f"{self.root}/labels", {"message_id": "bigint", LABEL: "int"})
 
     @property
     def decisions(self) -> BatchTable:
+        """One row per attempt."""
         return BatchTable(f"{self.root}/decisions", DECISIONS)
 
     def start(
@@ -76,7 +78,8 @@ class Retrainer:
 
         def on_reports(new_reports: DataFrame, batch: Batch) -> None:
             if self.labels.append(outcomes(new_reports), batch):
-                decision = self._attempt(clock)
+                with scratch_scope():
+                    decision = self._attempt(clock)
                 self.decisions.append(small_frame(spark, [decision], DECISIONS), batch)
                 log.info("Batch %d: %s", batch.batch_id, decision)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.functions.times import interval_text
 from riskloom.session import fallback_settings, is_local
 from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
-from riskloom.sources.workspace import briefly_stored
+from riskloom.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -83,12 +83,17 @@ def upserting_into(table: SnapshotTable, keys: Sequence[str]) -> BatchHandler:
     """A handler for an aggregation in update mode. Its rows hold totals, not increments, so a replay is harmless."""
 
     def upsert(changed: DataFrame, _: Batch) -> None:
-        with briefly_stored(changed, "changes") as changes:
-            table.upsert(changes, keys)
+        with scratch_scope():
+            table.upsert(materialize(changed, "changes"), keys)
 
     return upsert
 
 
+def replacing(table: SnapshotTable) -> BatchHandler:
+    """A handler for an aggregation in complete mode, whose every batch is the whole result."""
+    return lambda rows, _: table.replace(rows)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for all streams to end. If one fails, stop the others and raise an error that names it."""
     running = list(queries)

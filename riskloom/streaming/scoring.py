@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.release import Registry, Release, score_as_of
-from riskloom.operators.messages import clean_messages
+from riskloom.operators.messages import NEEDED_TO_SCORE, clean_messages
 from riskloom.schemas import PREDICTIONS
 from riskloom.sources.tables import AppendTarget, Batch
 from riskloom.sources.topics import Topic
+from riskloom.sources.workspace import cached
 from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, start_stream
 
 LIVE_PREDICTIONS = {**PREDICTIONS, "arrived_at": "timestamp"}
@@ -17,9 +18,11 @@ LIVE_PREDICTIONS = {**PREDICTIONS, "arrived_at": "timestamp"}
 SCORED_METRIC = "scored"
 
 
-def _scorable(spark: SparkSession, topic: Topic) -> DataFrame:
+def _scorable(spark: SparkSession, topic: Topic, fill_bmi: bool) -> DataFrame:
+    needed = [name for name in NEEDED_TO_SCORE if not (fill_bmi and name == "bmi")]
     # In a streaming plan the clock is read once per batch and kept in the checkpoint, so a retry stamps alike.
-    return clean_messages(topic.stream(spark)).withColumn("scored_at", F.current_timestamp())
+    stamped = clean_messages(topic.stream(spark), needed).withColumn("scored_at", F.current_timestamp())
+    return stamped.observe(SCORED_METRIC, F.count("*").alias("n_rows"))
 
 
 def start_scoring(
@@ -29,11 +32,14 @@ def start_scoring(
     table: AppendTarget,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
+    fill_bmi: bool = False,
 ) -> StreamingQuery:
-    """Score every message that has age, glucose, bmi and both flags, and append it to a Parquet or database table."""
-    predictions = release.score(_scorable(spark, topic)).select(*LIVE_PREDICTIONS)
-    observed = predictions.observe(SCORED_METRIC, F.count("*").alias("n_rows"))
-    return start_stream("scoring", observed, appending_to(table, "predictions"), checkpoint, interval)
+    """Score every message that has age, glucose, bmi and both flags, and append it to a Parquet or database table.
+
+    With ``fill_bmi``, a message without a bmi is scored with the release's mean, as in batch, instead of being dropped.
+    """
+    predictions = release.score(_scorable(spark, topic, fill_bmi)).select(*LIVE_PREDICTIONS)
+    return start_stream("scoring", predictions, appending_to(table, "predictions"), checkpoint, interval)
 
 
 def start_scoring_across_releases(
@@ -43,6 +49,7 @@ def start_scoring_across_releases(
     table: AppendTarget,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
+    fill_bmi: bool = False,
 ) -> StreamingQuery:
     """Score each message with the release that was live when it arrived, so that a replay gives the same rows.
 
@@ -51,13 +58,10 @@ def start_scoring_across_releases(
     store = appending_to(table, "predictions")
 
     def score(messages: DataFrame, batch: Batch) -> None:
-        messages.persist()
-        try:
+        with cached(messages):
             arrivals = messages.agg(F.min("arrived_at").alias("start"), F.max("arrived_at").alias("end"))
             [span] = arrivals.toArrow().to_pylist()
             if span["start"] is not None:
                 store(score_as_of(messages, registry.live_between(**span), F.col("arrived_at")), batch)
-        finally:
-            messages.unpersist()
 
-    return start_stream("scoring_across_releases", _scorable(spark, topic), score, checkpoint, interval)
+    return start_stream("scoring_across_releases", _scorable(spark, topic, fill_bmi), score, checkpoint, interval)
