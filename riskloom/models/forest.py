@@ -3,12 +3,11 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions import trees as tree_functions
 from riskloom.schemas import MODEL_INPUTS
@@ -38,9 +37,9 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a two-class ``RandomForestClassificationModel`` as Spark ML saved it: one row per node."""
-        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toArrow()
-        nodes = saved.sort_by([("treeID", "ascending"), ("id", "ascending")]).to_pylist()
-        return cls([[_from_spark_ml(node) for node in tree] for _, tree in groupby(nodes, itemgetter("treeID"))])
+        nodes = F.sort_array(F.collect_list("nodeData")).alias("nodes")
+        saved = spark.read.parquet(f"{path}/data").groupBy("treeID").agg(nodes).toArrow().sort_by("treeID")
+        return cls([[_from_spark_ml(node) for node in tree] for tree in saved["nodes"].to_pylist()])
 
     @property
     def base_rate(self) -> float:

@@ -28,7 +28,11 @@ class Topic(Protocol):
         """All records from the earliest on, in the layout ``TOPIC_MESSAGES``."""
 
     def publish(self, messages: DataFrame) -> None:
-        """Append the binary ``payload`` of every row. Other columns travel beside it as headers."""
+        """Append the binary ``payload`` of every row. Other columns travel beside it as headers.
+
+        A bulk load has no clinic and no sending time. One shared time would make patients with equal inputs look
+        like resends of each other, and would put the whole load into one window of the live risk series.
+        """
 
     def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
         """How many records a consumer has yet to read, given its position and its count of records so far."""
@@ -61,7 +65,7 @@ class FolderTopic(Feed):
                 "shard_no": F.spark_partition_id() + self._next_shard(messages.sparkSession),
                 "shard_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK),
                 "clinic_id": F.lit(None).cast("bigint"),
-                "sent_at": F.current_timestamp(),
+                "sent_at": F.lit(None).cast("timestamp"),
                 "arrived_at": F.current_timestamp(),
             }
         )
@@ -113,7 +117,7 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's columns as topic messages: the key is the clinic, a header holds the sender's clock."""
+    """The connector's columns as topic messages. The key is the clinic; header sent_at is in epoch microseconds."""
     sent_at = F.get(F.filter("headers", lambda header: header["key"] == "sent_at"), 0)["value"]
     return records.select(
         _message_id(F.col("partition"), F.col("offset")).alias("message_id"),
@@ -128,10 +132,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Payloads and headers as the connector's columns. There is no key, so records spread over all shards."""
-    values = {name: F.col(name) for name in messages.columns if name != "payload"}
-    values["sent_at"] = F.unix_micros(F.current_timestamp())
-    headers = [
-        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
-        for name, value in values.items()
-    ]
-    return messages.select(F.col("payload").alias("value"), F.array(*headers).alias("headers"))
+    names = [name for name in messages.columns if name != "payload"]
+    entries = F.array(*[F.struct(F.lit(name), F.col(name).cast("string")) for name in names])
+    headers = entries.cast("array<struct<key: string, value: binary>>")
+    return messages.select(F.col("payload").alias("value"), headers.alias("headers"))

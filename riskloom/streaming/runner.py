@@ -26,6 +26,9 @@ DRAIN = None
 # How far the reading of one shard may fall behind the others before a watermark may pass its records by.
 DEFAULT_SHARD_LAG = timedelta(hours=1)
 
+# Only needed where a result waits for the watermark. Elsewhere, old state can go along with the next batch of data.
+BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 # For state with an entry per message, which outgrows the executors' heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,8 +61,7 @@ def start_stream(
         handle(batch_rows, Batch(writer_id, batch_id, may_repeat=just_started))
         just_started = False
 
-    # No result here waits for a watermark, so old state can be dropped along with the next batch of data.
-    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **(settings or {})}
+    defaults = {BATCHES_WITHOUT_DATA: "false", **(settings or {})}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
 

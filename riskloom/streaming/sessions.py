@@ -10,7 +10,14 @@ from riskloom.functions.times import interval_text, micros
 from riskloom.sources import files
 from riskloom.sources.tables import AppendTarget
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import DEFAULT_INTERVAL, DEFAULT_SHARD_LAG, Interval, appending_to, start_stream
+from riskloom.streaming.runner import (
+    BATCHES_WITHOUT_DATA,
+    DEFAULT_INTERVAL,
+    DEFAULT_SHARD_LAG,
+    Interval,
+    appending_to,
+    start_stream,
+)
 
 LONGEST_PAUSE = timedelta(minutes=5)
 
@@ -22,8 +29,11 @@ SESSIONS = {
     "payload_bytes": "bigint",
 }
 
-# Every task merges its own messages into sessions first; otherwise a large clinic's messages all go to one task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_SETTINGS = {
+    # Every task merges its own messages into sessions first; otherwise a large clinic's messages all go to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    BATCHES_WITHOUT_DATA: "true",
+}
 
 
 def _as_sessions(windows: DataFrame) -> DataFrame:
@@ -50,7 +60,7 @@ def start_sessions(
         .agg(F.count("*"), F.sum("n_bytes"))
     )
     store = appending_to(finished, "finished sessions")
-    return start_stream("sessions", _as_sessions(windows), store, checkpoint, interval, settings=_MERGE_BEFORE_SHUFFLE)
+    return start_stream("sessions", _as_sessions(windows), store, checkpoint, interval, settings=_SETTINGS)
 
 
 def all_sessions(spark: SparkSession, finished: AppendTarget, checkpoint: str) -> DataFrame:

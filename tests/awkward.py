@@ -72,7 +72,8 @@ def _lines(draw: random.Random) -> list[dict]:
         return text.getvalue()
 
     texts = [as_line(row | {"patient_id": row["patient_id"] and row["patient_id"] * 2}) for row in _screenings(draw)]
-    texts += [None, "", "   ", "\t", HEADER, "1", ",,,,,,,,,", ",,,,,,,,", ",,,,,,,,,,", "," * 30_000, "#1,m,3,0,0,4,5,s,0,"]
+    texts += [None, "", "   ", "\t", HEADER, "1", ",,,,,,,,,", ",,,,,,,,", ",,,,,,,,,,", "," * 30_000]
+    texts += ["#1,m,3,0,0,4,5,s,0,"]
     texts += [f"{patient},m,3,0,0,4,5,s,0," for patient in (" 7 ", "+8", "1.0", 2**63, -(2**63), " ", "1e2", "9L")]
     texts += [f"1,m,{age},0,0,4,5,s,0," for age in ("61y", " 1.5 ", "1e1", "2147483647.9", "-2147483648.9", "-0.9")]
     texts += [f"1,m,3,{flag},0,4,5,s,0," for flag in ("yes", "1.0", 2**31, "-0", "007")]
@@ -141,7 +142,7 @@ def _reports(draw: random.Random, predictions: list[dict]) -> list[dict]:
     return rows + rows[:20] + [{"message_id": 10**15, "stroke": 1, "reported_at": at()}]
 
 
-def _tree(draw: random.Random, n_features: int, depth: int) -> list[dict]:
+def random_tree(draw: random.Random, n_features: int, depth: int) -> list[dict]:
     nodes = []
 
     def grow(levels_left: int) -> int:
@@ -159,7 +160,7 @@ def _tree(draw: random.Random, n_features: int, depth: int) -> list[dict]:
 def _releases(draw: random.Random) -> list[dict]:
     def release(release_id: int, day: int, smoking: list, genders: list, depths: list, **changes: float) -> dict:
         scaler = {"age_mean": 50.0, "age_std": 10.0, "glucose_mean": 100.0, "glucose_std": 40.0}
-        trees = [_tree(draw, 5 + len(smoking) + len(genders), depth) for depth in depths]
+        trees = [random_tree(draw, 5 + len(smoking) + len(genders), depth) for depth in depths]
         identity = {"release_id": release_id, "saved_at": at(days=day), "bmi_mean": 28.0, "bmi_std": 6.0}
         return identity | scaler | changes | {"smoking_labels": smoking, "gender_labels": genders, "trees": trees}
 

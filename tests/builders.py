@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from riskloom.models.forest import Forest, Node
 from riskloom.models.preprocessing import Preprocessing
 from riskloom.models.release import Release
 from riskloom.operators.csv_lines import HEADER
+from riskloom.schemas import DELIVERY_FIELDS
 from riskloom.sources.workspace import small_frame
 
 START = datetime(2025, 3, 7, tzinfo=UTC)
@@ -57,6 +59,21 @@ def prediction(message_id: int, **changes) -> dict:
     return {"message_id": message_id, "clinic_id": 1, **FIELDS, "bmi": 25.0, **scores} | changes
 
 
+def report(message_id: int, stroke: int | None, reported_at: datetime | None = START) -> dict:
+    return {"message_id": message_id, "stroke": stroke, "reported_at": reported_at}
+
+
+def line(patient_id: int | str, **changes) -> str:
+    """One line of a CSV delivery."""
+    fields = {"patient_id": patient_id, **FIELDS, "stroke": 0, "remark": ""} | changes
+    return ",".join(str(fields[name]) for name in DELIVERY_FIELDS)
+
+
+def learnable_lines(n_lines: int = 200) -> list[str]:
+    """Lines in which exactly the patients of 70 and over had a stroke."""
+    return [line(number, age=number % 100, stroke=int(number % 100 >= 70)) for number in range(n_lines)]
+
+
 def send(spark, feed, *rows: dict) -> None:
     """Append the rows to a folder topic or feed as one file."""
     feed.append(small_frame(spark, rows, feed.layout).coalesce(1))
@@ -67,6 +84,14 @@ def write_delivery(path, *lines: str) -> None:
     path.write_text("".join(f"{line}\n" for line in (HEADER, *lines)))
 
 
+def read_report(folder) -> dict:
+    return json.loads(Path(folder, "report.json").read_text())
+
+
+def files_below(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def rows_of(frame: DataFrame, *order: str) -> list[dict]:
     return (frame.orderBy(*order) if order else frame).toArrow().to_pylist()
 

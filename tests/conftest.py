@@ -3,19 +3,23 @@ import os
 import pytest
 
 from riskloom.session import build_session
+from riskloom.sources.topics import FolderTopic
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone with daylight saving, so that any reliance on UTC being the default shows."""
+def spark(tmp_path_factory):
+    """A session that tries each task twice, in a zone with daylight saving so that any reliance on UTC shows."""
     session = build_session(
         "riskloom tests",
         {
-            "spark.master": "local[4]",
-            "spark.ui.enabled": "false",
+            "spark.master": "local[4, 2]",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which gain from a quick compiler and from fewer calls to the JVM.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
         },
@@ -25,14 +29,35 @@ def spark():
 
 
 @pytest.fixture
-def many_slices(spark):
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    earlier = {}
+
+    def change(name: str, value: str) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_slices(configure):
     """Keep small shuffles split, as they are on large data."""
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", "7")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.shuffle.partitions", before)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "7")
+
+
+@pytest.fixture
+def topic(tmp_path):
+    """An empty topic that delivers each ``send`` as a batch of its own."""
+    return FolderTopic(f"{tmp_path}/topic", files_per_batch=1)
+
+
+@pytest.fixture
+def checkpoint(tmp_path):
+    return f"{tmp_path}/checkpoint"
 
 
 @pytest.fixture(scope="session")
