@@ -28,11 +28,6 @@ from riskloom.sources.parquet import read_parquet
 from riskloom.sources.topics import Topic
 
 
-def archive(spark: SparkSession, folder: str, archive: str) -> None:
-    """Add the lines of new CSV files to the archive of deliveries."""
-    intake.archive_deliveries(spark, folder, archive)
-
-
 def validate(spark: SparkSession, deliveries: str, output: str) -> None:
     """Type the good lines of CSV deliveries and quarantine the others."""
     intake.validate_deliveries(spark, deliveries, output)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from riskloom.cli.options import Settings, prediction_table
 from riskloom.models.release import Registry
 from riskloom.models.training import ForestSettings
-from riskloom.schemas import OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
+from riskloom.schemas import DELIVERY_LINES, OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
 from riskloom.sources.feeds import Feed
 from riskloom.sources.tables import BatchTable, SnapshotTable
 from riskloom.sources.topics import Topic
@@ -27,6 +27,12 @@ from riskloom.streaming.retraining import Retrainer
 from riskloom.streaming.runner import Interval, await_all
 
 
+def archive(spark: SparkSession, folder: str, archive: str, checkpoint: str, interval: Interval) -> None:
+    """Add the lines of CSV files to the archive of deliveries as the files land."""
+    lines = BatchTable(archive, DELIVERY_LINES)
+    deliveries.start_archiving(spark, folder, lines, checkpoint, interval).awaitTermination()
+
+
 def count(spark: SparkSession, topic: Topic, output: str, checkpoint: str, interval: Interval) -> None:
     """Follow the topic and log how many records each batch brings."""
     monitor.start_counting(spark, topic, BatchTable(output, monitor.COUNT_LOG), checkpoint, interval).awaitTermination()

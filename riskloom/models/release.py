@@ -67,10 +67,11 @@ class Registry:
 
     def latest(self) -> Release:
         """The release with the greatest id."""
-        found = self._load(self._table().orderBy(F.desc("release_id")).limit(1))
-        if not found:
-            raise LookupError(f"{self.path} holds no release")
-        return found[0]
+        return self._first_by(F.desc("release_id"))
+
+    def earliest(self) -> Release:
+        """The release with the least id."""
+        return self._first_by(F.asc("release_id"))
 
     def all(self) -> list[Release]:
         """Every release, oldest first."""
@@ -87,14 +88,18 @@ class Registry:
         return next(reversed(self.live_between(instant, instant)), None)
 
     def publish(self, preprocessing: Preprocessing, forest: Forest, saved_at: datetime) -> Release:
-        """Append a release with the next id, leaving earlier ones as they are. The table must be a folder."""
+        """Add a release with the next id, and return it. One publisher at a time is assumed."""
         last_id = self._table().agg(F.max("release_id")).first()[0] if files.exists(self.spark, self.path) else None
         release = Release((last_id or 0) + 1, saved_at, preprocessing, forest)
-        trees = [[node._asdict() for node in tree] for tree in forest.trees]
-        row = {"release_id": release.release_id, "saved_at": saved_at, **asdict(preprocessing), "trees": trees}
-        small_frame(self.spark, [row], RELEASES).write.parquet(self.path, mode="append")
+        self.add(release)
         return release
 
+    def add(self, release: Release) -> None:
+        """Append a release, leaving earlier ones as they are. The table must be a folder."""
+        trees = [[node._asdict() for node in tree] for tree in release.forest.trees]
+        row = {"release_id": release.release_id, "saved_at": release.saved_at, **asdict(release.preprocessing)}
+        small_frame(self.spark, [row | {"trees": trees}], RELEASES).write.parquet(self.path, mode="append")
+
     def copy_to(self, path: str) -> "Registry":
         """A writable copy at a new path, for trying out releases without touching the table in use."""
         self._table().write.parquet(path)
@@ -103,6 +108,12 @@ class Registry:
     def _table(self) -> DataFrame:
         return read_parquet(self.spark, self.path, RELEASES)
 
+    def _first_by(self, order: Column) -> Release:
+        found = self._load(self._table().orderBy(order).limit(1))
+        if not found:
+            raise LookupError(f"{self.path} holds no release")
+        return found[0]
+
     def _load(self, chosen: DataFrame) -> list[Release]:
         rows = chosen.limit(MAX_LOADED_RELEASES + 1).toArrow().sort_by("release_id").to_pylist()
         if len(rows) > MAX_LOADED_RELEASES:

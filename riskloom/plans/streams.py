@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.encoding import rounded_for_display
+from riskloom.models.release import Registry
 from riskloom.plans import shared_sql as sql
 from riskloom.plans.inputs import (
     ARRIVAL_ORDER,
@@ -273,10 +274,12 @@ WHERE stroke IN (0, 1) AND reported_at BETWEEN scored_at AND scored_at + INTERVA
 
 
 def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What continuous retraining would have decided as the archive came in, and what its releases went on to score."""
-    folder = run_folder(spark, "continuous-retraining")
+    """What continuous retraining would have made of the first release, and what its own releases went on to score."""
+    folder, first = run_folder(spark, "continuous-retraining"), saved_releases(spark, data_dir).earliest()
     predictions = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
-    retrainer = Retrainer(predictions, saved_releases(spark, data_dir).copy_to(f"{folder}/releases"), folder)
+    registry = Registry(spark, f"{folder}/releases")
+    registry.add(first)
+    retrainer = Retrainer(predictions, registry, folder)
     backtest(retrainer, spread_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "outcome_reports"))
 
     use = predictions.read(spark).groupBy(F.col("release_id").alias("new_release_id")).count()

@@ -4,8 +4,9 @@ Spark's CSV reader skips blank lines and forgets where a record stood, but a rej
 its file, number and text. So files are read as text here and split into fields by ``operators.csv_lines``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schemas import DELIVERY_LINES
 from riskloom.sources.parquet import read_parquet, spread
@@ -22,19 +23,27 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line of the files below a location: line_id, file_name, line_no (from 1) and line_text.
+    """Every line of the files below a location, numbered."""
+    return numbered(scan_lines(spark.read, location))
 
-    ``line_id`` rises with the file's path and then the line. A large file is read in blocks by many tasks; a line's
-    number is its place in its block plus the lines in the blocks before it, so no file passes through one task.
-    """
-    scanned = spark.read.text(location, recursiveFileLookup=True).select(
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """The lines of the files below a location, each with the block of its file that it was read from."""
+    return reader.text(location, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+
+
+def numbered(scanned: DataFrame) -> DataFrame:
+    """Freshly scanned lines as line_id, file_name, line_no (from 1) and line_text.
+
+    ``line_id`` rises with the file's path and then the line. A large file is read in blocks by many tasks; a line's
+    number is its place in its block plus the lines in the blocks before it, so no file passes through one task.
+    """
     # Blocks and positions can differ from one scan to the next, so both uses below read one stored scan.
-    landed = materialize(scanned, "landed-lines")
+    landed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "landed-lines")
     place_in_block = F.col("position") - F.col("first_position") + 1
     return landed.join(_blocks(landed), _BLOCK).select(
         (F.col("n_before") + place_in_block).alias("line_id"),
@@ -52,5 +61,5 @@ def _blocks(landed: DataFrame) -> DataFrame:
     sizes = landed.groupBy(_BLOCK).agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
     n_before = F.sum("n_lines").over(Window.orderBy(_BLOCK)) - F.col("n_lines")
     n_before_in_file = F.col("n_before") - F.min("n_before").over(Window.partitionBy("file_name"))
-    numbered = sizes.withColumn("n_before", n_before).withColumn("n_before_in_file", n_before_in_file)
-    return materialize(numbered, "blocks")
+    counted = sizes.withColumn("n_before", n_before).withColumn("n_before_in_file", n_before_in_file)
+    return materialize(counted, "blocks")

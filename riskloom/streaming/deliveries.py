@@ -1,4 +1,4 @@
-"""The cohort's numeric profile, kept current as CSV files land in a folder."""
+"""Streams over a folder in which CSV files land: an archive of their lines, and their running numeric profile."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from riskloom.operators import csv_lines
 from riskloom.operators.cohort import with_numeric_bmi
 from riskloom.operators.profile import numeric_statistics
 from riskloom.schemas import NUMERIC_INPUTS
-from riskloom.sources.tables import SnapshotTable
-from riskloom.sources.workspace import small_frame
-from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, replacing, start_stream
+from riskloom.sources.deliveries import numbered, scan_lines
+from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
+from riskloom.sources.workspace import scratch_scope, small_frame
+from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, replacing, start_stream
 
 DELIVERY_STATISTICS = {
     "feature": "string",
@@ -22,6 +23,23 @@ DELIVERY_STATISTICS = {
 # Unicode reserves this code point never to be a character.
 _NO_SEPARATOR = "\uffff"
 
+# An archived line's id packs its batch above its number within the batch.
+_IDS_PER_BATCH = 2**40
+
+
+def start_archiving(
+    spark: SparkSession, folder: str, archive: AppendTarget, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
+) -> StreamingQuery:
+    """Store the numbered lines of each file once. Later files get higher ids, and so win when patients are merged."""
+    store = appending_to(archive, "lines")
+
+    def number(scanned: DataFrame, batch: Batch) -> None:
+        ids = {"line_id": F.col("line_id") + batch.batch_id * _IDS_PER_BATCH, "line_no": F.col("line_no").cast("int")}
+        with scratch_scope():
+            store(numbered(scanned).withColumns(ids), batch)
+
+    return start_stream("archiving", scan_lines(spark.readStream, folder), number, checkpoint, interval)
+
 
 def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The accepted records of the CSV files, each with a header, that are or will be below a folder.

@@ -26,7 +26,7 @@ def site(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("site")
     write_delivery(root / "inbox" / "a.csv", *learnable_lines(N_SCORABLE), line(999, bmi="N/A"), "junk")
     for command in (
-        "archive --folder {0}/inbox --archive {0}/lines.parquet",
+        "archive --folder {0}/inbox --archive {0}/lines.parquet --checkpoint {0}/archiving --interval drain",
         "clean --deliveries {0}/lines.parquet --output {0}/clean",
         "train --clean {0}/clean --model {0}/model --trees 1 --depth 3",
         "evaluate --clean {0}/clean --model {0}/model",

@@ -15,7 +15,10 @@ from riskloom.operators.csv_lines import HEADER
 from riskloom.operators.messages import SENDER_DEFAULTS
 from riskloom.schemas import DELIVERY_LINES, SCREENINGS
 from riskloom.sources.deliveries import read_csv_lines, read_deliveries
+from riskloom.sources.tables import BatchTable
 from riskloom.sources.workspace import small_frame
+from riskloom.streaming.deliveries import start_archiving
+from riskloom.streaming.runner import DRAIN
 from tests.builders import FIELDS, column, files_below, line, read_report, rows_of, screening, write_delivery
 
 
@@ -38,14 +41,13 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, inbox, con
     assert lines.orderBy("line_id").select("line_no", "line_text").collect() == numbered
 
 
-def test_the_archive_takes_each_file_once_and_later_ones_get_higher_ids(spark, inbox, tmp_path):
-    archive = f"{tmp_path}/lines.parquet"
+def test_the_archive_takes_each_file_once_and_later_ones_get_higher_ids(spark, inbox, checkpoint, tmp_path):
+    archive = BatchTable(f"{tmp_path}/lines.parquet", DELIVERY_LINES)
     for name, patient_id in (("z.csv", 1), ("a.csv", 2)):
         write_delivery(inbox / name, line(patient_id))
-        intake.archive_deliveries(spark, str(inbox), archive)
-    intake.archive_deliveries(spark, str(inbox), archive)
-    texts = [row["line_text"] for row in rows_of(read_deliveries(spark, archive), "line_id")]
-    assert texts == [HEADER, line(1), HEADER, line(2)]
+        start_archiving(spark, str(inbox), archive, checkpoint, DRAIN).awaitTermination()
+    lines = read_deliveries(spark, archive.path).orderBy("line_id").select("line_no", "line_text")
+    assert lines.collect() == [(1, HEADER), (2, line(1)), (1, HEADER), (2, line(2))]
 
 
 def test_rejected_lines_and_foreign_headers_are_reported(spark, inbox, tmp_path, caplog):
