@@ -187,3 +187,14 @@ GROUP BY a.name, b.name
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians and tails of age, glucose and bmi per label, which means and extremes hide."""
     return profile.quantiles_by_label(read_table(spark, data_dir, "screenings"))
+
+
+# The values whose quantiles approx_feature_quantiles estimates.
+FEATURE_VALUES_BY_LABEL_SQL = f"""
+SELECT stroke, feature, list(number) AS numbers FROM (
+    SELECT stroke, unnest(['age', 'avg_glucose_level', 'bmi']) AS feature,
+        unnest([age, avg_glucose_level, {sql.decimal("bmi")}]) AS number
+    FROM screenings WHERE stroke IN (0, 1)
+)
+WHERE isfinite(number) GROUP BY ALL
+"""

@@ -130,6 +130,14 @@ def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_isotonic(tallies.select("release_id", "probability", n_cases, "n_positive"), steps)
 
 
+# All of isotonic_calibration except the fitted value.
+CASES_PER_SCORE_SQL = f"""
+WITH {sql.CASES}
+SELECT release_id, probability, count(*) AS n_cases, count(*) FILTER (stroke = 1) AS n_positive
+FROM cases WHERE isfinite(probability) GROUP BY ALL ORDER BY ALL
+"""
+
+
 def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's current score beside the stroke rate that such scores have turned out to mean."""
     tallies = evaluation.score_tallies(_cases(spark, data_dir), _BY_RELEASE)
@@ -138,11 +146,19 @@ def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_isotonic(current.select("message_id", "release_id", "probability"), steps)
 
 
+# All of calibrated_predictions except the calibrated value.
+CURRENT_SCORES_SQL = f"WITH {sql.LATEST} SELECT message_id, release_id, probability FROM latest"
+
+
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five headline metrics over all cases, with 95% confidence intervals."""
     return evaluation.bootstrap_intervals(_cases(spark, data_dir))
 
 
+# The cases that bootstrap_metric_intervals resamples.
+CASE_CLASSES_SQL = f"WITH {sql.CASES} SELECT prediction = 1 AS flagged, stroke = 1 AS positive FROM cases ORDER BY ALL"
+
+
 def highest_risk_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's ten highest-risk predictions that still have no reported outcome."""
     predictions = read_table(spark, data_dir, "stored_predictions")

@@ -1,12 +1,17 @@
 """The parts of a data folder in the forms that the named queries need them in."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.release import Registry, Release
+from riskloom.session import SHUFFLE_PARTITIONS, fallback_settings
 from riskloom.sources.dataset import read_table, table_path
 from riskloom.sources.feeds import replay
 from riskloom.sources.parquet import spread
 from riskloom.sources.topics import FolderTopic
+from riskloom.sources.workspace import scratch_scope
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
@@ -34,3 +39,10 @@ def archived_topic(data_dir: str) -> FolderTopic:
 def topic_in_arrival_order(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The folder's messages as a topic that delivers them in several batches, as they once arrived."""
     return replay(spark, archived_topic(data_dir), ARRIVAL_ORDER)
+
+
+@contextmanager
+def playback(spark: SparkSession) -> Iterator[None]:
+    """A block whose streams end with it: state is sized to the cores there are now, and replayed copies are removed."""
+    with scratch_scope(), fallback_settings(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}):
+        yield

@@ -177,3 +177,5 @@ scored AS (
     FROM vectors JOIN (SELECT row_no, avg(risk::DECIMAL(38, 24))::DOUBLE AS probability
         FROM visits WHERE feature IS NULL GROUP BY ALL) USING (row_no)
 )"""
+
+SCORED_MESSAGES = f"{PARSED}, inputs AS (SELECT *, {NEWEST_RELEASE} AS release_id FROM scorable), {SCORED}"

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.encoding import rounded_for_display
 from riskloom.models.release import Registry
+from riskloom.operators.dashboard import PANEL_COLUMNS
 from riskloom.plans import shared_sql as sql
 from riskloom.plans.inputs import (
     ARRIVAL_ORDER,
     archived_topic,
     deployed_release,
+    playback,
     saved_releases,
     spread_table,
     topic_in_arrival_order,
 )
 from riskloom.schemas import MESSAGE_FIELDS, OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
+from riskloom.session import in_parallel
 from riskloom.sources.dataset import read_table, table_path
 from riskloom.sources.feeds import Feed, replay
 from riskloom.sources.tables import BatchTable, SnapshotTable
@@ -28,7 +31,9 @@ from riskloom.streaming.consumers import Consumers
 from riskloom.streaming.retraining import DECISIONS, Retrainer, backtest
 from riskloom.streaming.runner import DRAIN, await_all
 
-SCORED_MESSAGES = f"{sql.PARSED}, inputs AS (SELECT *, {sql.NEWEST_RELEASE} AS release_id FROM scorable), {sql.SCORED}"
+
+def _stored_predictions(data_dir: str, *columns: str) -> Feed:
+    return Feed(table_path(data_dir, "stored_predictions"), {name: PREDICTIONS[name] for name in columns})
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +41,9 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "counting")
     count_log = BatchTable(f"{folder}/count_log", monitor.COUNT_LOG)
     without_payloads = {name: kind for name, kind in TOPIC_MESSAGES.items() if name != "payload"}
-    topic = replay(spark, FolderTopic(archived_topic(data_dir).path, without_payloads), ARRIVAL_ORDER)
-    monitor.start_counting(spark, topic, count_log, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    with playback(spark):
+        topic = replay(spark, FolderTopic(archived_topic(data_dir).path, without_payloads), ARRIVAL_ORDER)
+        monitor.start_counting(spark, topic, count_log, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return monitor.shard_totals(count_log.read(spark))
 
 
@@ -80,7 +86,7 @@ def stream_predict_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # All of stream_predict_store except scored_at, which is the time of the run.
-MESSAGE_PREDICTIONS_SQL = f"WITH {SCORED_MESSAGES} SELECT message_id, {sql.SEVEN_FIELDS}, prediction FROM scored"
+MESSAGE_PREDICTIONS_SQL = f"WITH {sql.SCORED_MESSAGES} SELECT message_id, {sql.SEVEN_FIELDS}, prediction FROM scored"
 
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +94,10 @@ def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "progress")
     predictions = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
     batches = BatchTable(f"{folder}/batches", progress.BATCH_PROGRESS)
-    topic, release = topic_in_arrival_order(spark, data_dir), deployed_release(spark, data_dir)
-    query = scoring.start_scoring(spark, topic, release, predictions, f"{folder}/checkpoint", DRAIN)
-    progress.record_progress(spark, query, topic, batches)
+    with playback(spark):
+        topic, release = topic_in_arrival_order(spark, data_dir), deployed_release(spark, data_dir)
+        query = scoring.start_scoring(spark, topic, release, predictions, f"{folder}/checkpoint", DRAIN)
+        progress.record_progress(spark, query, topic, batches)
     return batches.read(spark).select(*progress.BATCH_PROGRESS)
 
 
@@ -123,7 +130,7 @@ def stream_consumers_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_CONSUMERS_RECONCILE_SQL = f"""
-WITH {SCORED_MESSAGES}
+WITH {sql.SCORED_MESSAGES}
 SELECT date_trunc('hour', parsed.arrived_at) AS hour_start, count(*) AS n_received,
     count(measured.age) AS n_preprocessed, count(prediction) AS n_scored, count(*) FILTER (prediction = 1) AS n_at_risk
 FROM parsed LEFT JOIN measured USING (message_id) LEFT JOIN scored USING (message_id) GROUP BY ALL
@@ -157,9 +164,11 @@ FROM parsed ANTI JOIN scorable USING (message_id)
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain once repeats within 24 hours are dropped."""
-    folder, topic = run_folder(spark, "resends"), topic_in_arrival_order(spark, data_dir)
+    folder = run_folder(spark, "resends")
     kept = BatchTable(f"{folder}/kept", TOPIC_MESSAGES)
-    resends.start_dropping_resends(spark, topic, kept, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    with playback(spark):
+        topic = topic_in_arrival_order(spark, data_dir)
+        resends.start_dropping_resends(spark, topic, kept, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return kept.read(spark).select("message_id", "clinic_id", "sent_at", "arrived_at")
 
 
@@ -175,7 +184,8 @@ def stream_clinic_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per clinic: volume, unusable and late messages, and last contact."""
     folder, topic = run_folder(spark, "clinic-status"), archived_topic(data_dir)
     status = SnapshotTable(f"{folder}/status", monitor.CLINIC_STATUS)
-    monitor.start_clinic_status(spark, topic, status, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    with playback(spark):
+        monitor.start_clinic_status(spark, topic, status, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return status.read(spark)
 
 
@@ -191,9 +201,11 @@ FROM parsed GROUP BY clinic_id
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's upload runs, the open ones included, with their messages and bytes."""
-    folder, topic = run_folder(spark, "sessions"), topic_in_arrival_order(spark, data_dir)
+    folder = run_folder(spark, "sessions")
     finished, checkpoint = BatchTable(f"{folder}/finished", sessions.SESSIONS), f"{folder}/checkpoint"
-    sessions.start_sessions(spark, topic, finished, checkpoint, DRAIN).awaitTermination()
+    with playback(spark):
+        topic = topic_in_arrival_order(spark, data_dir)
+        sessions.start_sessions(spark, topic, finished, checkpoint, DRAIN).awaitTermination()
     return write_table(sessions.all_sessions(spark, finished, checkpoint), f"{folder}/sessions")
 
 
@@ -215,13 +227,14 @@ def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "risk-windows")
     windows = SnapshotTable(f"{folder}/windows", dashboard.RISK_WINDOWS)
     untimely = BatchTable(f"{folder}/untimely", dashboard.UNTIMELY_PREDICTIONS)
-    topic, release = topic_in_arrival_order(spark, data_dir), deployed_release(spark, data_dir)
-    await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, f"{folder}/checkpoints", DRAIN))
+    with playback(spark):
+        topic, release = topic_in_arrival_order(spark, data_dir), deployed_release(spark, data_dir)
+        await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, f"{folder}/checkpoint", DRAIN))
     return windows.read(spark)
 
 
 STREAM_RISK_WINDOWS_SQL = f"""
-WITH {SCORED_MESSAGES}
+WITH {sql.SCORED_MESSAGES}
 SELECT time_bucket(INTERVAL 5 MINUTES, sent_at) AS window_start, count(*) AS n_rows,
     100 * avg(prediction) AS risk_pct, avg(age) AS mean_age
 FROM scored WHERE arrived_at BETWEEN sent_at AND sent_at + INTERVAL 10 MINUTES GROUP BY ALL
@@ -232,8 +245,10 @@ def stream_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's counts as a stream over the prediction table keeps them."""
     folder = run_folder(spark, "totals")
     totals = SnapshotTable(f"{folder}/totals", dashboard.DASHBOARD_TOTALS)
-    feed = replay(spark, Feed(table_path(data_dir, "stored_predictions"), PREDICTIONS), ["scored_at", "message_id"])
-    dashboard.start_totals(feed.stream(spark), totals, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    with playback(spark):
+        predictions = _stored_predictions(data_dir, "scored_at", "age", *PANEL_COLUMNS)
+        appended = replay(spark, predictions, ["scored_at"]).stream(spark)
+        dashboard.start_totals(appended, totals, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return totals.read(spark)
 
 
@@ -249,17 +264,17 @@ def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction matched with the outcomes reported within seven days of it, as a hit or a miss."""
     folder = run_folder(spark, "outcomes")
     matches = BatchTable(f"{folder}/matches", outcomes.MATCHES)
-    needed = {name: PREDICTIONS[name] for name in ("message_id", "scored_at", "prediction")}
-    predictions = Feed(table_path(data_dir, "stored_predictions"), needed)
+    predictions = _stored_predictions(data_dir, "message_id", "scored_at", "prediction")
     reports = Feed(table_path(data_dir, "outcome_reports"), OUTCOME_REPORTS)
-    outcomes.start_matching_outcomes(
-        replay(spark, predictions, ["scored_at", "message_id"]).stream(spark),
-        replay(spark, reports, ["reported_at", "message_id"]).stream(spark),
-        matches,
-        f"{folder}/checkpoint",
-        DRAIN,
-        busy=outcomes.busy_messages(predictions.read(spark), reports.read(spark)),
-    ).awaitTermination()
+    with playback(spark):
+        scored, reported, busy = in_parallel(
+            spark,
+            lambda: replay(spark, predictions, ["scored_at"]).stream(spark),
+            lambda: replay(spark, reports, ["reported_at"]).stream(spark),
+            lambda: outcomes.busy_messages(predictions.read(spark), reports.read(spark)),
+        )
+        query = outcomes.start_matching_outcomes(scored, reported, matches, f"{folder}/checkpoint", DRAIN, busy=busy)
+        query.awaitTermination()
     return matches.read(spark).select(*outcomes.MATCHES)
 
 

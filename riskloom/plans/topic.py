@@ -95,6 +95,24 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.daily_distinct_counts(read_table(spark, data_dir, "topic_messages"))
 
 
+# The figures that approx_distinct_counts estimates.
+EXACT_DISTINCT_COUNTS_SQL = f"""
+WITH {sql.MESSAGES},
+dated AS (SELECT arrived_at::DATE AS arrived_on, clinic_id, nullif(payload, '') AS payload FROM messages)
+SELECT arrived_on, count(*) AS n_messages, count(DISTINCT clinic_id) AS n_clinics,
+    count(DISTINCT payload) AS n_payloads,
+    (SELECT count(DISTINCT payload) FROM dated WHERE arrived_on <= today.arrived_on) AS n_payloads_to_date
+FROM dated AS today GROUP BY arrived_on ORDER BY arrived_on
+"""
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's delivery delay percentiles, to choose how long streams should wait for late messages."""
     return topic_audit.delay_percentiles(read_table(spark, data_dir, "topic_messages"))
+
+
+# The values whose percentiles approx_delay_percentiles estimates.
+DELAYS_BY_CLINIC_SQL = """
+SELECT clinic_id, list(epoch_us(arrived_at) - epoch_us(sent_at)) AS delays
+FROM topic_messages WHERE sent_at IS NOT NULL GROUP BY ALL
+"""

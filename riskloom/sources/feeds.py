@@ -51,14 +51,14 @@ def replay(spark: SparkSession, table: Feed, order_by: Sequence[str], min_batche
     """Play a stored table again as a stream of several batches that follow ``order_by``.
 
     Watermarks only work if time advances from batch to batch, and a stored table has no order. It is therefore
-    range-partitioned into a scratch folder, and the files are dated in the order of their ranges. End ``order_by``
-    with an id, so that rows with one and the same time still spread over many files.
+    range-partitioned into a scratch folder, and the files are dated in the order of their ranges. Ties are broken by
+    a row's place in its file, so that even copies of one row spread over many tasks.
     """
     cores, n_bytes = spark.sparkContext.defaultParallelism, files.size_of(spark, table.path)
     busy_cores = min(cores, 1 + n_bytes // (min_batches * SMALLEST_SHARE))
     n_files = max(min_batches * busy_cores, math.ceil(n_bytes / BYTES_PER_TASK))
     folder = f"{scratch_folder(spark, 'replay')}/rows"
-    table.read(spark).repartitionByRange(n_files, *order_by).write.parquet(folder)
+    table.read(spark).repartitionByRange(n_files, *order_by, "_metadata.row_index").write.parquet(folder)
     n_written = _date_in_range_order(spark, folder)
     return dataclasses.replace(table, path=folder, files_per_batch=max(1, min(cores, n_written // min_batches)))
 

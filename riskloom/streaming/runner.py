@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import interval_text
-from riskloom.session import fallback_settings, is_local
+from riskloom.session import fallback_settings
 from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
 from riskloom.sources.workspace import materialize, scratch_scope
 
@@ -62,13 +62,9 @@ def start_stream(
         handle(batch_rows, Batch(writer_id, batch_id, may_repeat=just_started))
         just_started = False
 
-    defaults = {BATCHES_WITHOUT_DATA: "false", **(settings or {})}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": interval_text(interval)}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with fallback_settings(spark, defaults):
+    with fallback_settings(spark, {BATCHES_WITHOUT_DATA: "false", **(settings or {})}):
         return writer.start(queryName=f"{name}_{zlib.crc32(checkpoint.encode()):08x}", checkpointLocation=checkpoint)
 
 

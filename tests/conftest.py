@@ -79,3 +79,9 @@ def awkward_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     tables = {name: rows if name == "saved_models" else [] for name, rows in awkward.tables().items()}
     return awkward.write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def filled_dir(request):
+    """Ordinary tables that are large enough for statistics, and awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -12,7 +12,6 @@ from riskloom.operators.cohort import labelled, usable
 from riskloom.operators.dashboard import DashboardFilter, point_sample
 from riskloom.operators.evaluation import current_predictions
 from riskloom.plans import cohort, dashboard, evaluation, scoring, topic
-from riskloom.plans import shared_sql as sql
 from riskloom.plans.inputs import deployed_release
 from riskloom.schemas import MODEL_INPUTS, NUMERIC_INPUTS
 from riskloom.sources.dataset import read_table
@@ -36,11 +35,7 @@ def assert_near_in_rank(estimate: float, values: list, share: float, error: floa
 
 
 def test_feature_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
-    numbers = f"SELECT * REPLACE ({sql.decimal('bmi')} AS bmi) FROM screenings WHERE stroke IN (0, 1)"
-    values = {}
-    for name in NUMERIC_INPUTS:
-        per_label = f"SELECT stroke, list({name}) FROM ({numbers}) WHERE isfinite({name}) GROUP BY ALL"
-        values |= {(label, name): found for label, found in exact(per_label, data_dir)}
+    values = {(label, name): found for label, name, found in exact(cohort.FEATURE_VALUES_BY_LABEL_SQL, data_dir)}
     rows = cohort.approx_feature_quantiles(spark, data_dir).collect()
     assert len(rows) == 7 * len(values)
     for row in rows:
@@ -49,11 +44,8 @@ def test_feature_quantiles_are_within_a_thousandth_in_rank(spark, data_dir):
 
 
 def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    per_clinic = """
-        SELECT clinic_id, list(epoch_us(arrived_at) - epoch_us(sent_at)) FROM topic_messages
-        WHERE sent_at IS NOT NULL GROUP BY ALL
-    """
-    delays, rows = dict(exact(per_clinic, data_dir)), topic.approx_delay_percentiles(spark, data_dir).collect()
+    delays = dict(exact(topic.DELAYS_BY_CLINIC_SQL, data_dir))
+    rows = topic.approx_delay_percentiles(spark, data_dir).collect()
     assert len(rows) == len(delays)
     for row in rows:
         assert (row.n_messages, row.max_delay_us) == (len(delays[row.clinic_id]), max(delays[row.clinic_id]))
@@ -62,15 +54,8 @@ def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    per_day = f"""
-        WITH {sql.MESSAGES},
-        dated AS (SELECT arrived_at::DATE AS day, clinic_id, nullif(payload, '') AS payload FROM messages)
-        SELECT day, count(*), count(DISTINCT clinic_id), count(DISTINCT payload),
-            (SELECT count(DISTINCT payload) FROM dated AS earlier WHERE earlier.day <= dated.day)
-        FROM dated GROUP BY day ORDER BY day
-    """
     estimated = sorted(topic.approx_distinct_counts(spark, data_dir).collect())
-    for estimate, truth in zip(estimated, exact(per_day, data_dir), strict=True):
+    for estimate, truth in zip(estimated, exact(topic.EXACT_DISTINCT_COUNTS_SQL, data_dir), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
@@ -91,8 +76,8 @@ def test_the_scatter_sample_is_fair_and_independent_of_layout(spark, data_dir):
             assert np.mean([row["age"] for row in drawn]) == pytest.approx(np.mean([*ages.values()]), abs=5 * error)
 
 
-def test_bootstrap_intervals_match_those_of_resampled_rows(spark, medium_dir):
-    cases = np.array(exact(f"WITH {sql.CASES} SELECT prediction = 1, stroke = 1 FROM cases ORDER BY ALL", medium_dir))
+def test_bootstrap_intervals_match_those_of_resampled_rows(spark, filled_dir):
+    cases = np.array(exact(evaluation.CASE_CLASSES_SQL, filled_dir))
     flagged, positive = cases[np.random.default_rng(0).integers(len(cases), size=(len(cases), 2000))].transpose(2, 0, 1)
     resampled = {
         "accuracy": (flagged == positive).mean(axis=0),
@@ -100,7 +85,7 @@ def test_bootstrap_intervals_match_those_of_resampled_rows(spark, medium_dir):
         "recall": flagged.mean(axis=0, where=positive),
         "specificity": (~flagged).mean(axis=0, where=~positive),
     }
-    intervals = {row.metric: row for row in evaluation.bootstrap_metric_intervals(spark, medium_dir).collect()}
+    intervals = {row.metric: row for row in evaluation.bootstrap_metric_intervals(spark, filled_dir).collect()}
     assert all(0 <= row.ci_low < row.score < row.ci_high <= 1 for row in intervals.values())
     for metric, scores in resampled.items():
         bounds = [intervals[metric].ci_low, intervals[metric].ci_high]
@@ -117,19 +102,24 @@ def test_every_row_donates_exactly_once_and_to_a_stranger(spark):
     assert abs(np.corrcoef(takers, givers)[0, 1]) < 0.05
 
 
-def test_importance_matches_a_plain_shuffle(spark, medium_dir):
-    records = labelled(usable(read_table(spark, medium_dir, "screenings"))).select("stroke", *MODEL_INPUTS).toArrow()
+def test_importance_matches_a_plain_shuffle(spark, filled_dir):
+    records = labelled(usable(read_table(spark, filled_dir, "screenings"))).select("stroke", *MODEL_INPUTS).toArrow()
     donors = records.take(np.random.default_rng(0).permutation(len(records))).to_struct_array()
-    frame, release = spark.createDataFrame(records.append_column("donor", donors)), deployed_release(spark, medium_dir)
+    frame, release = spark.createDataFrame(records.append_column("donor", donors)), deployed_release(spark, filled_dir)
     variants = {name: release.probability({name: frame["donor"][name]}) for name in MODEL_INPUTS}
     scores = frame.withColumns(variants | {"base": release.probability()}).toArrow()
 
-    rows = scoring.permutation_importance(spark, medium_dir).collect()
+    rows = scoring.permutation_importance(spark, filled_dir).collect()
+    # Two shuffles differ by chance, the less the more rows the smaller class has.
+    noise = 0.8 / math.sqrt(np.bincount(scores["stroke"]).min())
     assert sorted(row.feature for row in rows) == sorted(MODEL_INPUTS)
     for row in rows:
         assert row.base_roc_area == pytest.approx(roc_area(scores["stroke"], scores["base"]))
-        assert row.shuffled_roc_area == pytest.approx(roc_area(scores["stroke"], scores[row.feature]), abs=0.04)
-    assert max(rows, key=lambda row: row.importance).feature == "age"
+        assert row.shuffled_roc_area == pytest.approx(roc_area(scores["stroke"], scores[row.feature]), abs=noise)
+
+
+def test_age_is_the_most_important_input(spark, medium_dir):
+    assert scoring.permutation_importance(spark, medium_dir).orderBy("shuffled_roc_area").first().feature == "age"
 
 
 def test_importance_is_null_without_both_classes(spark, empty_dir):
@@ -150,12 +140,8 @@ def minimax_fit(n_cases: list[int], n_positive: list[int]) -> list[float]:
 def test_calibration_is_the_least_squares_monotone_fit(spark, request, monkeypatch, many_slices, folder):
     data_dir = request.getfixturevalue(folder)
     monkeypatch.setattr(calibration, "_SLICES_MERGED_AT_ONCE", 2)
-    tallies = f"""
-        WITH {sql.CASES} SELECT release_id, probability, count(*), count(*) FILTER (stroke = 1) FROM cases
-        WHERE isfinite(probability) GROUP BY ALL ORDER BY ALL
-    """
     fitted = sorted(evaluation.isotonic_calibration(spark, data_dir).collect())
-    assert [row[:4] for row in fitted] == exact(tallies, data_dir)
+    assert [row[:4] for row in fitted] == exact(evaluation.CASES_PER_SCORE_SQL, data_dir)
     curves = defaultdict(list)
     for row in fitted:
         curves[row.release_id].append(row)
@@ -169,6 +155,6 @@ def test_calibration_is_the_least_squares_monotone_fit(spark, request, monkeypat
         curve = curves[release_id]
         return max((row.calibrated for row in curve if row.probability <= score), default=curve[0].calibrated)
 
-    current = exact(f"WITH {sql.LATEST} SELECT message_id, release_id, probability FROM latest", data_dir)
+    current = exact(evaluation.CURRENT_SCORES_SQL, data_dir)
     applied = evaluation.calibrated_predictions(spark, data_dir).select("message_id", "calibrated").collect()
     assert Counter(applied) == Counter((message_id, looked_up(*score)) for message_id, *score in current)
