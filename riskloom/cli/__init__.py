@@ -33,7 +33,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or else in a new one."""
     options = vars(build_parser().parse_args(arguments))
-    command, settings = options.pop("command"), dict(options.pop("conf"))
+    command = options.pop("command")
+    settings = dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     if "spark" in inspect.signature(command).parameters:

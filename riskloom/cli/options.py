@@ -12,6 +12,7 @@ from riskloom.plans.catalog import named_queries
 from riskloom.sources.database import Database, DatabaseTable
 from riskloom.sources.tables import AppendTarget, BatchTable
 from riskloom.sources.topics import open_topic
+from riskloom.streaming.outcomes import DEFAULT_DISORDER
 from riskloom.streaming.runner import DEFAULT_INTERVAL, DEFAULT_SHARD_LAG, DRAIN, Interval
 from riskloom.streaming.scoring import LIVE_PREDICTIONS
 
@@ -106,6 +107,12 @@ OPTIONS = {
         "default": DEFAULT_SHARD_LAG,
         "help": "seconds by which the reading of one shard may trail the others (default 3600)",
     },
+    "disorder": {
+        "type": seconds,
+        "default": DEFAULT_DISORDER,
+        "help": "seconds by which a row may trail the latest one of its stream (default 86400)",
+    },
+    "busy": {"type": int, "nargs": "+", "default": (), "help": "ids of messages with too many rows for one task"},
     "follow_releases": {"action": "store_true", "help": "use the release that was live when each message arrived"},
     "fill_bmi": {"action": "store_true", "help": "score messages without a bmi with the mean instead of dropping them"},
     "progress_log": {"help": "folder for each batch's rows, duration, throughput and backlog"},

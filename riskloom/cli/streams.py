@@ -1,5 +1,6 @@
 """Commands that run a stream until it is stopped or, with ``--interval drain``, until it has caught up."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -42,7 +43,8 @@ def preprocess(
     spark: SparkSession, topic: Topic, registry: str, output: str, checkpoint: str, interval: Interval
 ) -> None:
     """Follow the topic and store each message's encoded and scaled columns as Parquet."""
-    fitted, table = Registry(spark, registry).latest().preprocessing, BatchTable(output, preprocessing.PREPROCESSED)
+    fitted = Registry(spark, registry).latest().preprocessing
+    table = BatchTable(output, preprocessing.PREPROCESSED)
     preprocessing.start_preprocessing(spark, topic, fitted, table, checkpoint, interval).awaitTermination()
 
 
@@ -60,7 +62,8 @@ def predict(
     progress_log: str | None,
 ) -> None:
     """Follow the topic and append each message's prediction to the prediction table."""
-    releases, target = Registry(spark, registry), prediction_table(table, database_url, database_option)
+    releases = Registry(spark, registry)
+    target = prediction_table(table, database_url, database_option)
     if follow_releases:
         stream = scoring.start_scoring_across_releases(spark, topic, releases, target, checkpoint, interval, fill_bmi)
     else:
@@ -122,17 +125,26 @@ def risk_windows(
 
 def totals(spark: SparkSession, predictions: str, output: str, checkpoint: str, interval: Interval) -> None:
     """Keep the dashboard's counts current as predictions are appended."""
-    appended, table = Feed(predictions, PREDICTIONS).stream(spark), SnapshotTable(output, dashboard.DASHBOARD_TOTALS)
+    appended = Feed(predictions, PREDICTIONS).stream(spark)
+    table = SnapshotTable(output, dashboard.DASHBOARD_TOTALS)
     dashboard.start_totals(appended, table, checkpoint, interval).awaitTermination()
 
 
 def match_outcomes(
-    spark: SparkSession, predictions: str, reports: str, output: str, checkpoint: str, interval: Interval
+    spark: SparkSession,
+    predictions: str,
+    reports: str,
+    output: str,
+    checkpoint: str,
+    interval: Interval,
+    disorder: timedelta,
+    busy: Sequence[int],
 ) -> None:
     """Match predictions with outcome reports as both arrive, and store each hit and miss."""
-    scored, reported = Feed(predictions, PREDICTIONS).stream(spark), Feed(reports, OUTCOME_REPORTS).stream(spark)
+    scored = Feed(predictions, PREDICTIONS).stream(spark)
+    reported = Feed(reports, OUTCOME_REPORTS).stream(spark)
     matches = BatchTable(output, outcomes.MATCHES)
-    outcomes.start_matching_outcomes(scored, reported, matches, checkpoint, interval).awaitTermination()
+    outcomes.start_matching_outcomes(scored, reported, matches, checkpoint, interval, disorder, busy).awaitTermination()
 
 
 def watch(spark: SparkSession, folder: str, output: str, checkpoint: str, interval: Interval) -> None:

@@ -26,7 +26,9 @@ def run_chain(
 
     Returns the dashboard's figures by gender and smoking status, with the hold-out recall and specificity.
     """
-    clean, model, topic = CleanFolder(f"{work}/clean"), f"{work}/model", FolderTopic(f"{work}/topic")
+    clean = CleanFolder(f"{work}/clean")
+    model = f"{work}/model"
+    topic = FolderTopic(f"{work}/topic")
     if files.exists(spark, topic.path):
         raise FileExistsError(f"{work} holds an earlier run, whose messages would be sent twice; use a new folder")
 

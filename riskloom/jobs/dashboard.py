@@ -66,7 +66,8 @@ def merge_increment(increment: DataFrame, increment_id: str, summary_path: str)
     Rows count towards the day on which they were scored, however late they come. The summary and the ids of the
     increments in it change together, so an increment that is delivered again is recognised and skipped.
     """
-    spark, summary = increment.sparkSession, SnapshotTable(summary_path, DAILY_SUMMARY)
+    spark = increment.sparkSession
+    summary = SnapshotTable(summary_path, DAILY_SUMMARY)
     merged_ids = summary.tags(spark)
     if increment_id in merged_ids:
         log.info("Increment %s is already in %s", increment_id, summary_path)

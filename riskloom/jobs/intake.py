@@ -53,7 +53,8 @@ def merge_deliveries(lines: DataFrame, cohort_path: str, quarantine_path: str) -
     The cohort remembers the winning line, so deliveries may be merged in any order and any number of times.
     ``origin`` says whether a patient's record was kept, replaced or added since the cohort was started.
     """
-    spark, cohort = lines.sparkSession, SnapshotTable(cohort_path, COHORT)
+    spark = lines.sparkSession
+    cohort = SnapshotTable(cohort_path, COHORT)
     checked = csv_lines.check_lines(lines)
     identified = csv_lines.accepted(checked).where(F.col("patient_id").isNotNull())
     offered = latest_per_key(identified, "patient_id", "line_id")

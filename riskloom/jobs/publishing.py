@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 
 class Published(NamedTuple):
+    """How many lines became messages, and how many failed validation."""
+
     n_sent: int
     n_rejected: int
 

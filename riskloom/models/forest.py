@@ -90,11 +90,13 @@ class Forest:
 
 
 def _from_spark_ml(node: Mapping[str, Any]) -> Node:
-    class_weights, split = node["impurityStats"], node["split"]
+    class_weights = node["impurityStats"]
+    split = node["split"]
     risk = sum(class_weights[1:]) / sum(class_weights) if any(class_weights) else 0.0
     if node["leftChild"] < 0:
         return Node(None, None, None, None, risk)
-    children, [boundary, *_] = (node["leftChild"], node["rightChild"]), split["leftCategoriesOrThreshold"]
+    children = (node["leftChild"], node["rightChild"])
+    [boundary, *_] = split["leftCategoriesOrThreshold"]
     if split["numCategories"] < 0:
         return Node(split["featureIndex"], boundary, *children, risk)
     if split["numCategories"] > 2:

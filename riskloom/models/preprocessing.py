@@ -25,6 +25,8 @@ MAX_SLOTS = 65_536
 
 @dataclass(frozen=True)
 class Preprocessing:
+    """Labels in slot order, and each number's mean and sample deviation. ``bmi_mean`` is also the fill value."""
+
     smoking_labels: list[str]
     gender_labels: list[str]
     age_mean: float
@@ -62,7 +64,8 @@ class Preprocessing:
         """Take over fitted Spark ML stages: indexers that keep unknown labels, and a scaler of age, glucose and bmi."""
         if not (scaler.getWithMean() and scaler.getWithStd()):
             raise ValueError("the scaler must both centre and scale")
-        (age_mean, glucose_mean, bmi_mean), (age_std, glucose_std, bmi_std) = scaler.mean.tolist(), scaler.std.tolist()
+        age_mean, glucose_mean, bmi_mean = scaler.mean.tolist()
+        age_std, glucose_std, bmi_std = scaler.std.tolist()
         labels = [list(indexer.labelsArray[0]) for indexer in (smoking, gender)]
         return cls(*labels, age_mean, age_std, glucose_mean, glucose_std, bmi_mean, bmi_std)
 

@@ -79,7 +79,8 @@ class Registry:
 
     def live_between(self, start: datetime, end: datetime) -> list[Release]:
         """The releases that were live at some time from ``start`` to ``end``, oldest first."""
-        table, saved_at = self._table(), F.col("saved_at")
+        table = self._table()
+        saved_at = F.col("saved_at")
         first_live_since = table.where(saved_at <= F.lit(start)).select(F.max(saved_at)).scalar()
         return self._load(table.where(saved_at.between(F.coalesce(first_live_since, F.lit(start)), F.lit(end))))
 

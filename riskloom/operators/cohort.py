@@ -83,10 +83,13 @@ class Split:
     seed: int = SEED
 
     def side(self) -> Column:
+        """'train' or 'test'."""
         return F.when(uniform(F.col(self.key), "split", self.seed) < self.test_share, "test").otherwise("train")
 
     def train(self, records: DataFrame) -> DataFrame:
+        """The records to learn from."""
         return records.where(self.side() == "train")
 
     def test(self, records: DataFrame) -> DataFrame:
+        """The records that are held out."""
         return records.where(self.side() == "test")

@@ -60,7 +60,8 @@ def scaler_moments(records: DataFrame) -> DataFrame:
     """
 
     def moments(value: Column) -> Column:
-        n_rows, n_values = F.count("*"), F.count(value)
+        n_rows = F.count("*")
+        n_values = F.count(value)
         squared_deviations = F.when(n_values == 1, 0.0).otherwise(sample_std(value) ** 2 * (n_values - 1))
         return F.struct(
             n_rows.alias("n_rows"),
@@ -107,7 +108,8 @@ def vocabulary(records: DataFrame) -> DataFrame:
     counts = category_counts(records).withColumn("n_labels", F.col("category").isNotNull().cast("int"))
     order = [F.desc("n_labels"), F.desc("n_rows"), F.asc("category")]
     ranked = with_running_totals(counts, ["column_name"], order, ["n_labels"])
-    index, size = F.col("n_labels_before").cast("int"), F.col("n_labels_total").cast("int")
+    index = F.col("n_labels_before").cast("int")
+    size = F.col("n_labels_total").cast("int")
     return ranked.select("column_name", "category", "n_rows", index.alias("idx"), one_hot(index, size).alias("encoded"))
 
 

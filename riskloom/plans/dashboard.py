@@ -10,7 +10,6 @@ from riskloom.functions.draws import lot
 from riskloom.jobs.dashboard import refresh_dashboard
 from riskloom.operators import dashboard
 from riskloom.operators.dashboard import DashboardFilter
-from riskloom.operators.evaluation import current_predictions
 from riskloom.plans import shared_sql as sql
 from riskloom.schemas import CATEGORIES, MESSAGE_FIELDS, NUMERIC_INPUTS, PREDICTIONS
 from riskloom.sources.database import Database, DatabaseTable, embedded_database
@@ -120,8 +119,7 @@ FROM shown WHERE isfinite(avg_glucose_level) GROUP BY ALL
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stable random sample of 1,000 messages from each predicted class, for the age and glucose chart."""
-    candidates = DashboardFilter().apply(current_predictions(read_table(spark, data_dir, "stored_predictions")))
-    drawn = dashboard.point_sample(candidates)
+    drawn = dashboard.point_sample(read_table(spark, data_dir, "stored_predictions"))
     return drawn.select("prediction", "draw_no", "message_id", *NUMERIC_INPUTS, *CATEGORIES, "scored_at")
 
 
@@ -131,14 +129,18 @@ def database_append_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
     The database is the one at ``spark.riskloom.database.url``. Without that setting, an embedded one stands in,
     which only a local session can use.
     """
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    database = Database.signed_in_from(os.environ, url) if url else embedded_database(spark, "riskloom")
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        database = Database.signed_in_from(os.environ, url)
+    else:
+        database = embedded_database(spark, run_folder(spark, "embedded"))
     columns = ["message_id", *MESSAGE_FIELDS, "prediction", "scored_at"]
     table = DatabaseTable(database, f"predictions_{uuid.uuid4().hex}", {name: PREDICTIONS[name] for name in columns})
 
-    predictions, n_appends = read_table(spark, data_dir, "stored_predictions"), 3
+    predictions = read_table(spark, data_dir, "stored_predictions")
+    n_appends = 3
     for number in range(1, n_appends + 1):
-        table.append(predictions.where(lot(F.col("message_id"), n_appends, "append") == number), Batch("load", number))
+        part = predictions.where(lot(F.col("message_id"), n_appends, "append") == number)
+        table.append(part, Batch("load", number, may_repeat=False))
     return DashboardFilter().apply(table.read(spark)).select(*columns)
 
 

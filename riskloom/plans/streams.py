@@ -57,7 +57,8 @@ def stream_preprocess_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the preprocessing stream: cleaned fields, category codes and scaled numbers per message."""
     folder = run_folder(spark, "preprocessing")
     table = BatchTable(f"{folder}/preprocessed", preprocessing.PREPROCESSED)
-    topic, fitted = archived_topic(data_dir), deployed_release(spark, data_dir).preprocessing
+    topic = archived_topic(data_dir)
+    fitted = deployed_release(spark, data_dir).preprocessing
     preprocessing.start_preprocessing(spark, topic, fitted, table, f"{folder}/checkpoint", DRAIN).awaitTermination()
     stored = table.read(spark).select("message_id", *MESSAGE_FIELDS, *preprocessing.INTERMEDIATE_COLUMNS)
     return stored.withColumn("scaled_num_features", rounded_for_display(F.col("scaled_num_features")))
@@ -80,7 +81,8 @@ def stream_predict_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the scoring stream: each scorable message with its prediction and its batch's time."""
     folder = run_folder(spark, "scoring")
     table = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
-    topic, release = archived_topic(data_dir), deployed_release(spark, data_dir)
+    topic = archived_topic(data_dir)
+    release = deployed_release(spark, data_dir)
     scoring.start_scoring(spark, topic, release, table, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return table.read(spark).select("message_id", *MESSAGE_FIELDS, "prediction", "scored_at")
 
@@ -95,7 +97,8 @@ def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
     batches = BatchTable(f"{folder}/batches", progress.BATCH_PROGRESS)
     with playback(spark):
-        topic, release = topic_in_arrival_order(spark, data_dir), deployed_release(spark, data_dir)
+        topic = topic_in_arrival_order(spark, data_dir)
+        release = deployed_release(spark, data_dir)
         query = scoring.start_scoring(spark, topic, release, predictions, f"{folder}/checkpoint", DRAIN)
         progress.record_progress(spark, query, topic, batches)
     return batches.read(spark).select(*progress.BATCH_PROGRESS)
@@ -105,7 +108,8 @@ def stream_release_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorable message as scored by the release that was live when it arrived."""
     folder = run_folder(spark, "releases")
     table = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
-    topic, registry = archived_topic(data_dir), saved_releases(spark, data_dir)
+    topic = archived_topic(data_dir)
+    registry = saved_releases(spark, data_dir)
     query = scoring.start_scoring_across_releases(spark, topic, registry, table, f"{folder}/checkpoint", DRAIN)
     query.awaitTermination()
     return table.read(spark).select("message_id", "release_id", "probability", "prediction")
@@ -139,7 +143,8 @@ FROM parsed LEFT JOIN measured USING (message_id) LEFT JOIN scored USING (messag
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that scoring would silently drop, each with the reason."""
-    folder, topic = run_folder(spark, "triage"), archived_topic(data_dir)
+    folder = run_folder(spark, "triage")
+    topic = archived_topic(data_dir)
     scorable = BatchTable(f"{folder}/scorable", preprocessing.TYPED_MESSAGES)
     quarantine = BatchTable(f"{folder}/quarantine", preprocessing.QUARANTINE)
     preprocessing.start_triage(spark, topic, scorable, quarantine, f"{folder}/checkpoint", DRAIN).awaitTermination()
@@ -182,7 +187,8 @@ QUALIFY sent_at IS NULL OR coalesce(lag(arrived_at) OVER matches < arrived_at -
 
 def stream_clinic_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per clinic: volume, unusable and late messages, and last contact."""
-    folder, topic = run_folder(spark, "clinic-status"), archived_topic(data_dir)
+    folder = run_folder(spark, "clinic-status")
+    topic = archived_topic(data_dir)
     status = SnapshotTable(f"{folder}/status", monitor.CLINIC_STATUS)
     with playback(spark):
         monitor.start_clinic_status(spark, topic, status, f"{folder}/checkpoint", DRAIN).awaitTermination()
@@ -202,7 +208,8 @@ FROM parsed GROUP BY clinic_id
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's upload runs, the open ones included, with their messages and bytes."""
     folder = run_folder(spark, "sessions")
-    finished, checkpoint = BatchTable(f"{folder}/finished", sessions.SESSIONS), f"{folder}/checkpoint"
+    finished = BatchTable(f"{folder}/finished", sessions.SESSIONS)
+    checkpoint = f"{folder}/checkpoint"
     with playback(spark):
         topic = topic_in_arrival_order(spark, data_dir)
         sessions.start_sessions(spark, topic, finished, checkpoint, DRAIN).awaitTermination()
@@ -228,7 +235,8 @@ def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = SnapshotTable(f"{folder}/windows", dashboard.RISK_WINDOWS)
     untimely = BatchTable(f"{folder}/untimely", dashboard.UNTIMELY_PREDICTIONS)
     with playback(spark):
-        topic, release = topic_in_arrival_order(spark, data_dir), deployed_release(spark, data_dir)
+        topic = topic_in_arrival_order(spark, data_dir)
+        release = deployed_release(spark, data_dir)
         await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, f"{folder}/checkpoint", DRAIN))
     return windows.read(spark)
 
@@ -290,7 +298,8 @@ WHERE stroke IN (0, 1) AND reported_at BETWEEN scored_at AND scored_at + INTERVA
 
 def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What continuous retraining would have made of the first release, and what its own releases went on to score."""
-    folder, first = run_folder(spark, "continuous-retraining"), saved_releases(spark, data_dir).earliest()
+    folder = run_folder(spark, "continuous-retraining")
+    first = saved_releases(spark, data_dir).earliest()
     predictions = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
     registry = Registry(spark, f"{folder}/releases")
     registry.add(first)

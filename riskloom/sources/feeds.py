@@ -54,7 +54,8 @@ def replay(spark: SparkSession, table: Feed, order_by: Sequence[str], min_batche
     range-partitioned into a scratch folder, and the files are dated in the order of their ranges. Ties are broken by
     a row's place in its file, so that even copies of one row spread over many tasks.
     """
-    cores, n_bytes = spark.sparkContext.defaultParallelism, files.size_of(spark, table.path)
+    cores = spark.sparkContext.defaultParallelism
+    n_bytes = files.size_of(spark, table.path)
     busy_cores = min(cores, 1 + n_bytes // (min_batches * SMALLEST_SHARE))
     n_files = max(min_batches * busy_cores, math.ceil(n_bytes / BYTES_PER_TASK))
     folder = f"{scratch_folder(spark, 'replay')}/rows"

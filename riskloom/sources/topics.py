@@ -1,6 +1,6 @@
 """The message topic: a Kafka topic in production, or a folder of Parquet files with the same records."""
 
-import json
+import ast
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -14,6 +14,8 @@ from riskloom.schemas import TOPIC_MESSAGES, Layout
 from riskloom.sources import files
 from riskloom.sources.feeds import Feed
 
+_CONNECTOR = "kafka"
+
 # A message id packs the shard above the offset: room for 8 million shards of a trillion records each.
 _OFFSET_BITS = 40
 
@@ -93,7 +95,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All records from the earliest offsets on, in batches of bounded size."""
-        reader = spark.readStream.format("kafka").options(
+        reader = spark.readStream.format(_CONNECTOR).options(
             subscribe=self.name,
             startingOffsets="earliest",
             includeHeaders=True,
@@ -105,11 +107,14 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Send from all tasks at once. Delivery is at least once: a task that is run again sends its rows again."""
-        to_kafka_records(messages).write.format("kafka").options(topic=self.name, **self._connection()).save()
+        writer = to_kafka_records(messages).write.format(_CONNECTOR).mode("append")
+        writer.options(topic=self.name, **self._connection()).save()
 
     def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
         """The distance between the newest offsets and those reached, summed over shards."""
-        newest, reached = (json.loads(offsets)[self.name] for offsets in (source.latestOffset, source.endOffset))
+        # PySpark hands offsets over as JSON to a listener, but as a printed dict in a query's recent progress.
+        newest = ast.literal_eval(source.latestOffset)[self.name]
+        reached = ast.literal_eval(source.endOffset)[self.name]
         return sum(offset - reached.get(shard, 0) for shard, offset in newest.items())
 
     def _connection(self) -> dict[str, str]:

@@ -18,6 +18,9 @@ from riskloom.streaming.runner import DEFAULT_INTERVAL, STATE_ON_DISK, Interval,
 # A report speaks for a prediction if it is made at most this long after it.
 FOLLOW_UP_HOURS = 7 * 24
 
+# How far a row may trail the latest one of its own stream and still be matched.
+DEFAULT_DISORDER = timedelta(days=1)
+
 MATCHES = {
     "message_id": "bigint",
     "scored_at": "timestamp",
@@ -60,7 +63,7 @@ def start_matching_outcomes(
     matches: AppendTarget,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
-    disorder: timedelta = timedelta(days=1),
+    disorder: timedelta = DEFAULT_DISORDER,
     busy: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append each distinct match of a prediction and a report, with its verdict: 'tp', 'fp', 'fn' or 'tn'.

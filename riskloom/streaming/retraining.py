@@ -86,11 +86,13 @@ class Retrainer:
         return start_stream("retraining", reports, on_reports, f"{self.root}/checkpoint", interval)
 
     def _attempt(self, clock: Callable[[], datetime]) -> dict[str, Any]:
-        spark, split = self.registry.spark, Split("message_id")
+        spark = self.registry.spark
+        split = Split("message_id")
         known = labelled_cases(self.predictions.read(spark), self.labels.read(spark))
         cases = materialize(known.select("message_id", LABEL, *MODEL_INPUTS), "labelled-messages")
         sizes = {side: counts for side, *counts in cases.groupBy(split.side()).agg(*class_sizes()).take(2)}
-        train, test = sizes.get("train", [0]), sizes.get("test", [0])
+        train = sizes.get("train", [0])
+        test = sizes.get("test", [0])
         result = {"decided_at": clock(), "decision": "too_few_cases", "n_train": sum(train), "n_test": sum(test)}
         if min(*train, *test) < self.least_cases_per_class:
             return result
@@ -112,7 +114,9 @@ def backtest(retrainer: Retrainer, messages: DataFrame, reports: DataFrame, n_pe
     The messages' time span is cut into equal periods. At the end of each, the retrainer sees the reports made up to
     then, and a release goes live at that moment of the archive's time. The last period takes all that remains.
     """
-    spark, arrived_at, reported_at = messages.sparkSession, F.col("arrived_at"), F.col("reported_at")
+    spark = messages.sparkSession
+    arrived_at = F.col("arrived_at")
+    reported_at = F.col("reported_at")
     last_event = F.greatest(F.col("last"), reports.select(F.max(reported_at)).scalar())
     bounds = messages.agg(F.min(arrived_at).alias("first"), F.max(arrived_at).alias("last"))
     [span] = bounds.withColumn("end", last_event).toArrow().to_pylist()
@@ -124,7 +128,8 @@ def backtest(retrainer: Retrainer, messages: DataFrame, reports: DataFrame, n_pe
         return sum((F.when(instant >= F.lit(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
 
     inputs = scratch_folder(spark, "backtest")
-    topic, report_feed = FolderTopic(f"{inputs}/topic"), Feed(f"{inputs}/reports", OUTCOME_REPORTS)
+    topic = FolderTopic(f"{inputs}/topic")
+    report_feed = Feed(f"{inputs}/reports", OUTCOME_REPORTS)
     scoring = start_scoring_across_releases(
         spark, topic, retrainer.registry, retrainer.predictions, f"{inputs}/checkpoint", timedelta(milliseconds=200)
     )

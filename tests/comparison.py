@@ -49,7 +49,8 @@ def _kind(kind: pa.DataType) -> str:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Both have the same columns and types, and the same rows in any order."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual = result.toArrow()
+    expected = run_sql(statement, data_dir)
     columns = [[(field.name, _kind(field.type)) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)

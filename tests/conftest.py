@@ -1,8 +1,12 @@
 import os
+import uuid
+from functools import partial
 
 import pytest
 
 from riskloom.session import build_session
+from riskloom.sources.database import DatabaseTable, embedded_database
+from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
 from tests import awkward
 
@@ -85,3 +89,16 @@ def empty_dir(spark, tmp_path_factory):
 def filled_dir(request):
     """Ordinary tables that are large enough for statistics, and awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def database(spark, tmp_path_factory):
+    return embedded_database(spark, str(tmp_path_factory.mktemp("embedded")))
+
+
+@pytest.fixture(params=["parquet", "database"])
+def new_table(request, database, tmp_path):
+    """A function from a layout to a table that is not there yet, once as a Parquet folder and once in a database."""
+    if request.param == "parquet":
+        return partial(BatchTable, f"{tmp_path}/table")
+    return partial(DatabaseTable, database, f"t_{uuid.uuid4().hex}")

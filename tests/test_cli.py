@@ -1,7 +1,6 @@
 """Every command, run the way an operator would: each one picks up what the commands before it stored."""
 
 import shutil
-import uuid
 
 import pytest
 
@@ -10,7 +9,6 @@ from riskloom.jobs.dashboard import DAILY_SUMMARY
 from riskloom.models.release import Registry
 from riskloom.plans.catalog import named_queries
 from riskloom.schemas import OUTCOME_REPORTS
-from riskloom.sources.database import embedded_database
 from riskloom.sources.dataset import table_path
 from riskloom.sources.feeds import Feed
 from riskloom.sources.tables import SnapshotTable
@@ -83,8 +81,8 @@ def test_a_command_writes_its_table(spark, run, tmp_path, command, table, n_rows
     assert count_rows(spark, tmp_path / "out" / table) == n_rows
 
 
-def test_predictions_reach_the_dashboard_through_a_database(spark, run, tmp_path):
-    table = f"--table t_{uuid.uuid4().hex} --database-url {embedded_database(spark, 'tests').url}"
+def test_predictions_reach_the_dashboard_through_a_database(spark, run, database, tmp_path):
+    table = f"--table predictions --database-url {database.url}"
     options = "--follow-releases --fill-bmi --progress-log {new}/progress --database-option batchsize=50"
     run(f"predict --topic {{site}}/topic --registry {{site}}/releases {table} {options} {DRAINING}")
     run(f"refresh {table} --output {{new}}/out")
@@ -109,7 +107,8 @@ def test_a_tuned_forest_can_be_released_and_then_challenged(spark, run, tmp_path
 
 def test_archived_tables_can_be_scored_retrained_on_and_cut_into_sessions(spark, run, site, small_dir, tmp_path):
     screenings = table_path(small_dir, "screenings")
-    messages, reports = table_path(small_dir, "topic_messages"), table_path(small_dir, "outcome_reports")
+    messages = table_path(small_dir, "topic_messages")
+    reports = table_path(small_dir, "outcome_reports")
     shutil.copytree(site / "releases", tmp_path / "releases")
     run(f"retrain --messages {messages} --reports {reports} --registry {{new}}/releases --output {{new}}/out --trees 2")
     run(f"score --screenings {screenings} --registry {{new}}/releases --output {{new}}/scores")

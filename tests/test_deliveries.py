@@ -72,7 +72,8 @@ def test_merging_is_independent_of_order_and_repetition(spark, tmp_path):
     start = small_frame(spark, [screening(1), screening(2), screening(3, patient_id=1, age=51)], SCREENINGS)
     deliveries = [delivery(10, line(2, age=60), line(5, age=61), "junk"), delivery(20, line(2, age=""), line(5))]
     for number, order in enumerate(permutations(deliveries)):
-        cohort, quarantine = f"{tmp_path}/cohort-{number}", f"{tmp_path}/quarantine"
+        cohort = f"{tmp_path}/cohort-{number}"
+        quarantine = f"{tmp_path}/quarantine"
         intake.start_cohort(start, cohort)
         for lines in order:
             intake.merge_deliveries(lines, cohort, quarantine)
@@ -97,7 +98,8 @@ def test_cleaning_accounts_for_every_line_and_replaces_an_earlier_run(spark, inb
     assert reasons == ["field_count", "missing_age", "missing_heart_disease"]
     assert Preprocessing.load(spark, folder.preprocessing).bmi_mean == 25.0
     report = read_report(folder.root)
-    before, after = report["First rows before cleaning"], report["First rows after cleaning"]
+    before = report["First rows before cleaning"]
+    after = report["First rows after cleaning"]
     assert (len(before), before[0]["bmi"], len(after), after[0]["bmi"]) == (20, "N/A", 20, 25.0)
     assert report["Shape"] == [{"n_rows": 25, "n_columns": len(clean.columns)}]
     assert [row["n_rows"] for row in report["Category counts"]] == [24, 1, 25]

@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.functions.draws import uniform
 from riskloom.models.inspection import with_donor
 from riskloom.operators import calibration
 from riskloom.operators.cohort import labelled, usable
@@ -13,9 +15,10 @@ from riskloom.operators.dashboard import DashboardFilter, point_sample
 from riskloom.operators.evaluation import current_predictions
 from riskloom.plans import cohort, dashboard, evaluation, scoring, topic
 from riskloom.plans.inputs import deployed_release
-from riskloom.schemas import MODEL_INPUTS, NUMERIC_INPUTS
+from riskloom.schemas import MODEL_INPUTS, PREDICTIONS
 from riskloom.sources.dataset import read_table
-from tests.builders import column, roc_area, rows_of
+from riskloom.sources.workspace import small_frame
+from tests.builders import column, prediction, roc_area, rows_of
 from tests.comparison import run_sql
 
 
@@ -65,7 +68,8 @@ def test_the_scatter_sample_is_fair_and_independent_of_layout(spark, data_dir):
     sample = dashboard.scatter_sample(spark, data_dir)
     assert column(point_sample(candidates.repartition(5)), "message_id") == column(sample, "message_id")
 
-    every_drawn, every_candidate = rows_of(sample, "message_id"), rows_of(candidates)
+    every_drawn = rows_of(sample, "message_id")
+    every_candidate = rows_of(candidates)
     for predicted in (0, 1):
         drawn = [row for row in every_drawn if row["prediction"] == predicted]
         ages = {row["message_id"]: row["age"] for row in every_candidate if row["prediction"] == predicted}
@@ -76,6 +80,14 @@ def test_the_scatter_sample_is_fair_and_independent_of_layout(spark, data_dir):
             assert np.mean([row["age"] for row in drawn]) == pytest.approx(np.mean([*ages.values()]), abs=5 * error)
 
 
+def test_the_lowest_tickets_win_even_when_copies_inflate_the_classes(spark):
+    rows = [prediction(number, prediction=number % 2.0) for number in range(400)]
+    stored = small_frame(spark, rows + rows[:2] * 2000, PREDICTIONS)
+    by_ticket = stored.distinct().orderBy(uniform(F.col("message_id"), "sample")).collect()
+    winners = [[row.message_id for row in by_ticket if row.prediction == label][:10] for label in (0, 1)]
+    assert column(point_sample(stored, per_class=10), "message_id") == sorted(winners[0] + winners[1])
+
+
 def test_bootstrap_intervals_match_those_of_resampled_rows(spark, filled_dir):
     cases = np.array(exact(evaluation.CASE_CLASSES_SQL, filled_dir))
     flagged, positive = cases[np.random.default_rng(0).integers(len(cases), size=(len(cases), 2000))].transpose(2, 0, 1)
@@ -105,7 +117,8 @@ def test_every_row_donates_exactly_once_and_to_a_stranger(spark):
 def test_importance_matches_a_plain_shuffle(spark, filled_dir):
     records = labelled(usable(read_table(spark, filled_dir, "screenings"))).select("stroke", *MODEL_INPUTS).toArrow()
     donors = records.take(np.random.default_rng(0).permutation(len(records))).to_struct_array()
-    frame, release = spark.createDataFrame(records.append_column("donor", donors)), deployed_release(spark, filled_dir)
+    frame = spark.createDataFrame(records.append_column("donor", donors))
+    release = deployed_release(spark, filled_dir)
     variants = {name: release.probability({name: frame["donor"][name]}) for name in MODEL_INPUTS}
     scores = frame.withColumns(variants | {"base": release.probability()}).toArrow()
 
@@ -128,7 +141,8 @@ def test_importance_is_null_without_both_classes(spark, empty_dir):
 
 def minimax_fit(n_cases: list[int], n_positive: list[int]) -> list[float]:
     """The isotonic fit by its closed form: the greatest, over starts, of the least rate of a run around a point."""
-    cases, positives = np.cumsum([0, *n_cases]), np.cumsum([0, *n_positive])
+    cases = np.cumsum([0, *n_cases])
+    positives = np.cumsum([0, *n_positive])
 
     def least_rate(start: int, point: int) -> float:
         return ((positives[point + 1 :] - positives[start]) / (cases[point + 1 :] - cases[start])).min()

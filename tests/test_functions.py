@@ -44,17 +44,20 @@ def test_truncation_goes_toward_zero_and_gives_null_beyond_32_bits(spark, either
 
 
 def test_multiples_are_rounded_down_on_both_sides_of_zero(spark):
-    assert_maps(spark, "double", numbers.floor_to_multiple(F.col("x"), 10), {19.9: 10, 20.0: 20, -0.1: -10, -10.0: -10})
+    tens = {19.9: 10, 20.0: 20, -0.1: -10, -10.0: -10}
+    assert_maps(spark, "double", numbers.floor_to_multiple(F.col("x"), 10), tens)
 
 
 def test_deviation_is_exactly_zero_for_a_constant_and_ignores_a_large_offset(spark):
-    assert results(spark, "double", [0.1] * 999, numbers.sample_std(F.col("x"))) == [0.0]
-    assert results(spark, "double", [5.0], numbers.sample_std(F.col("x"))) == [None]
-    assert results(spark, "double", [1e12 + 1, 1e12 + 2, 1e12 + 3], numbers.sample_std(F.col("x"))) == [pytest.approx(1.0)]
+    deviation = numbers.sample_std(F.col("x"))
+    assert results(spark, "double", [0.1] * 999, deviation) == [0.0]
+    assert results(spark, "double", [5.0], deviation) == [None]
+    assert results(spark, "double", [1e12 + 1, 1e12 + 2, 1e12 + 3], deviation) == [pytest.approx(1.0)]
 
 
 def test_time_buckets_are_in_utc_whatever_the_session_zone(spark):
-    midnight, before_epoch = datetime(2025, 3, 9, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 1, tzinfo=UTC)
+    midnight = datetime(2025, 3, 9, tzinfo=UTC)
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 1, tzinfo=UTC)
     days = {midnight: date(2025, 3, 9), before_epoch: date(1969, 12, 31)}
     assert_maps(spark, "timestamp", times.utc_day(F.col("x")), days)
     buckets = {midnight: midnight, before_epoch: datetime(1969, 12, 31, 23, 55, tzinfo=UTC)}

@@ -64,7 +64,8 @@ def test_compaction_notices_a_lost_message(spark, tmp_path, monkeypatch):
 
 
 def test_a_backfill_updates_each_stale_row_once(spark, tmp_path):
-    history, release = str(tmp_path), dataclasses.replace(RELEASE, release_id=2)
+    history = str(tmp_path)
+    release = dataclasses.replace(RELEASE, release_id=2)
     rows = [prediction(1, age=70), prediction(2, age=70, bmi=None), prediction(3, age=70, release_id=2)]
     scoring.extend_history(predictions(spark, *rows[:2]), history)
     scoring.backfill(spark, history, release)

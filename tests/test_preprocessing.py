@@ -33,7 +33,8 @@ def cohort(spark, small_dir):
 @pytest.fixture(scope="module")
 def stock_pipeline(cohort):
     """The same features and a forest, from nothing but Spark ML's stock stages."""
-    indexes, slots = [f"{name}_no" for name in CATEGORIES], [f"{name}_slots" for name in CATEGORIES]
+    indexes = [f"{name}_no" for name in CATEGORIES]
+    slots = [f"{name}_slots" for name in CATEGORIES]
     stages = [
         *[StringIndexer(inputCol=name, outputCol=f"{name}_no", handleInvalid="keep") for name in CATEGORIES],
         OneHotEncoder(inputCols=indexes, outputCols=slots),

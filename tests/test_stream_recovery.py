@@ -1,14 +1,12 @@
 """Every stream carries on from its checkpoint, after a stop or a crash, as if nothing had happened."""
 
 import logging
-import uuid
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.schemas import OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
-from riskloom.sources.database import DatabaseTable, embedded_database
 from riskloom.sources.feeds import Feed
 from riskloom.sources.tables import BatchTable, SnapshotTable
 from riskloom.streaming import dashboard, deliveries, monitor, outcomes, preprocessing, resends, scoring, sessions
@@ -40,11 +38,8 @@ def tuples(frame, *names: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows_of(frame.select(*names), *names)]
 
 
-@pytest.mark.parametrize("store", ["parquet", "database"])
-def test_scoring_recovers_from_a_half_written_batch(spark, topic, checkpoint, tmp_path, store):
-    table = BatchTable(f"{tmp_path}/predictions", scoring.LIVE_PREDICTIONS)
-    if store == "database":
-        table = DatabaseTable(embedded_database(spark, "tests"), f"t_{uuid.uuid4().hex}", table.layout)
+def test_scoring_recovers_from_a_half_written_batch(spark, topic, checkpoint, new_table):
+    table = new_table(scoring.LIVE_PREDICTIONS)
     send(spark, topic, message(1), message(2))
     send(spark, topic, message(3), message(4), message(5))
 
@@ -125,7 +120,7 @@ def test_an_open_session_grows_after_a_restart_and_is_stored_once_it_is_over(spa
         for minutes in batches:
             send(spark, topic, *[message(minute, at(minutes=minute)) for minute in minutes])
         sessions.start_sessions(spark, topic, finished, checkpoint, DRAIN).awaitTermination()
-    over = [(at(), at(minutes=10), 3), (at(minutes=16), at(minutes=16), 1)]
+    over = [(at(), at(minutes=10), 3), (at(minutes=16), at(minutes=16), 1), (at(minutes=300), at(minutes=300), 1)]
     assert tuples(finished.read(spark), "started_at", "ended_at", "n_messages") == over
     assert column(sessions.all_sessions(spark, finished, checkpoint), "n_messages") == [1, 1, 1, 3]
 
@@ -154,7 +149,8 @@ def test_totals_follow_the_scoring_streams_table_across_restarts(spark, topic, c
 
 
 def test_rows_wait_for_their_partner_across_a_restart(spark, checkpoint, tmp_path):
-    scored, reported = Feed(f"{tmp_path}/scored", PREDICTIONS), Feed(f"{tmp_path}/reported", OUTCOME_REPORTS)
+    scored = Feed(f"{tmp_path}/scored", PREDICTIONS)
+    reported = Feed(f"{tmp_path}/reported", OUTCOME_REPORTS)
     matches = BatchTable(f"{tmp_path}/matches", outcomes.MATCHES)
     many_reports = [report(1, 0, at(minutes=minutes)) for minutes in range(20)]
     first = [prediction(1)], [report(2, 1, at(days=7))]
@@ -168,7 +164,8 @@ def test_rows_wait_for_their_partner_across_a_restart(spark, checkpoint, tmp_pat
 
 
 def test_delivery_statistics_read_only_new_files_after_a_restart(spark, checkpoint, tmp_path):
-    statistics, inbox = SnapshotTable(f"{tmp_path}/statistics", deliveries.DELIVERY_STATISTICS), tmp_path / "inbox"
+    statistics = SnapshotTable(f"{tmp_path}/statistics", deliveries.DELIVERY_STATISTICS)
+    inbox = tmp_path / "inbox"
     write_delivery(inbox / "a.csv", line(1, age=10), "junk")
     deliveries.start_delivery_statistics(spark, str(inbox), statistics, checkpoint, DRAIN).awaitTermination()
     write_delivery(inbox / "a.csv", line(1, age=99))
@@ -180,7 +177,8 @@ def test_delivery_statistics_read_only_new_files_after_a_restart(spark, checkpoi
 
 def test_one_failing_stream_stops_the_others_and_is_named(spark, topic, checkpoint, tmp_path):
     send(spark, topic, message(1))
-    often, count_log = timedelta(milliseconds=100), BatchTable(f"{tmp_path}/counts", monitor.COUNT_LOG)
+    often = timedelta(milliseconds=100)
+    count_log = BatchTable(f"{tmp_path}/counts", monitor.COUNT_LOG)
     failing = FailingTarget(BatchTable(f"{tmp_path}/predictions", scoring.LIVE_PREDICTIONS), 0, n_stored=1)
     queries = [
         monitor.start_counting(spark, topic, count_log, f"{checkpoint}/counting", often),

@@ -1,7 +1,6 @@
 """Stored tables stay right when writes are repeated or die."""
 
 import math
-import uuid
 from pathlib import Path
 
 import pytest
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.session import in_parallel
 from riskloom.sources import workspace
-from riskloom.sources.database import Database, DatabaseTable, embedded_database
-from riskloom.sources.tables import Batch, BatchTable, SnapshotTable
+from riskloom.sources.database import Database, DatabaseTable
+from riskloom.sources.tables import Batch, SnapshotTable
 from riskloom.sources.workspace import scratch_folder, scratch_scope, shared_folder, small_frame
 from tests.builders import at, column, files_below, rows_of
 from tests.faults import FAULT, losing_first_attempts
@@ -23,13 +22,9 @@ def notes(spark, note: str, *ids: int | None):
     return small_frame(spark, [{"id": number, "note": note} for number in ids], LAYOUT)
 
 
-def database_table(spark, layout):
-    return DatabaseTable(embedded_database(spark, "tests"), f"t_{uuid.uuid4().hex}", layout)
-
-
-@pytest.fixture(params=["parquet", "database"])
-def target(request, spark, tmp_path):
-    return BatchTable(f"{tmp_path}/table", LAYOUT) if request.param == "parquet" else database_table(spark, LAYOUT)
+@pytest.fixture
+def target(new_table):
+    return new_table(LAYOUT)
 
 
 def test_a_repeated_batch_replaces_only_its_own_rows(spark, target):
@@ -54,11 +49,11 @@ def test_tasks_that_die_and_run_again_double_no_row(spark, target, tmp_path):
     assert len(list(tmp_path.glob("died-*"))) == 3
 
 
-def test_a_database_keeps_text_and_microseconds_and_nulls_what_is_not_finite(spark):
+def test_a_database_keeps_text_and_microseconds_and_nulls_what_is_not_finite(spark, database):
     layout = {**LAYOUT, "number": "double", "instant": "timestamp"}
     values = zip([" Féminin ", "", None, "x" * 40_000], [0.1, math.nan, -math.inf, None])
     rows = [dict(zip(layout, (n, *pair, at(microseconds=n)))) for n, pair in enumerate(values)]
-    table = database_table(spark, layout)
+    table = DatabaseTable(database, "round_trip", layout)
     table.append(small_frame(spark, rows, layout), Batch("a", 0))
     assert rows_of(table.read(spark).select(*layout), "id") == rows[:1] + [row | {"number": None} for row in rows[1:]]
 

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 
 from riskloom.plans.inputs import archived_topic, topic_in_arrival_order
 from riskloom.schemas import TOPIC_MESSAGES
+from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from riskloom.sources.workspace import small_frame
+from riskloom.streaming.progress import BATCH_PROGRESS, record_progress
 from riskloom.streaming.runner import DRAIN, start_stream
-from tests.builders import START, at, payload, rows_of
+from riskloom.streaming.scoring import LIVE_PREDICTIONS, start_scoring
+from tests.builders import RELEASE, START, at, payload, rows_of
+from tests.fake_kafka import FakeKafka
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder():
@@ -33,17 +37,34 @@ def test_a_message_survives_the_connectors_record_layout(spark, key, clinic_id):
     assert list(row.values()) == [3 * 2**40 + 2**35, 3, 2**35, clinic_id, at(seconds=-1), START, payload()]
 
 
-def test_the_kafka_backlog_sums_over_shards(spark):
-    newest, reached = {"live": {"0": 10, "1": 5, "2": 1}}, {"live": {"0": 4, "1": 5}}
-    position = SimpleNamespace(latestOffset=json.dumps(newest), endOffset=json.dumps(reached))
+@pytest.mark.parametrize("as_text", [json.dumps, str])
+def test_the_kafka_backlog_sums_over_shards(spark, as_text):
+    newest = {"live": {"0": 10, "1": 5, "2": 1}}
+    reached = {"live": {"0": 4, "1": 5}}
+    position = SimpleNamespace(latestOffset=as_text(newest), endOffset=as_text(reached))
     assert KafkaTopic("a:1", "live").backlog(spark, position, 9) == 7
 
 
+def test_messages_are_published_and_scored_through_the_connector(spark, checkpoint, tmp_path, monkeypatch):
+    spark.dataSource.register(FakeKafka)
+    monkeypatch.setattr("riskloom.sources.topics._CONNECTOR", FakeKafka.name())
+    topic = KafkaTopic(str(tmp_path), "live")
+    messages = [{"payload": payload(age=age)} for age in (70, None, 20)]
+    topic.publish(small_frame(spark, messages, {"payload": "binary"}).coalesce(1))
+
+    table = BatchTable(f"{tmp_path}/predictions", LIVE_PREDICTIONS)
+    progress = BatchTable(f"{tmp_path}/progress", BATCH_PROGRESS)
+    record_progress(spark, start_scoring(spark, topic, RELEASE, table, checkpoint, DRAIN), topic, progress)
+    assert sorted(table.read(spark).select("message_id", "prediction").collect()) == [(0, 1.0), (2, 0.0)]
+    assert progress.read(spark).select("n_in", "n_scored", "n_backlog").collect() == [(3, 2, 0)]
+
+
 def test_a_replay_delivers_every_row_in_several_batches_that_follow_each_other(spark, awkward_dir, checkpoint):
     def places(messages):
         return sorted(messages.select(F.unix_micros("arrived_at"), "message_id").collect())
 
-    batches, stream = [], topic_in_arrival_order(spark, awkward_dir).stream(spark)
+    batches = []
+    stream = topic_in_arrival_order(spark, awkward_dir).stream(spark)
     start_stream("replay", stream, lambda rows, _: batches.append(places(rows)), checkpoint, DRAIN).awaitTermination()
     assert len(batches) >= 3
     assert [place for batch in batches for place in batch] == places(archived_topic(awkward_dir).read(spark))
