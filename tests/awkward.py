@@ -20,6 +20,9 @@ from riskloom.schemas import DELIVERY_FIELDS, ddl
 from riskloom.sources.dataset import LAYOUTS
 from tests.builders import at, message, payload
 
+# Settings that keep small shuffles split, as they are on large data.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 FLAGS = [0, 0, 0, 0, 0, 1, 1, 1, 2, 9, -1, None]
 BMI_TEXTS = [None, "", "N/A", "NaN", "Infinity", " 27.1 ", "2.71E+01", "27,4", "1e999", "5d", "0x1p4", ".5", "7.", "+3"]

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from riskloom.models.forest import Forest, Node
@@ -101,6 +102,16 @@ def column(frame: DataFrame, name: str) -> list:
     return [row[name] for row in rows_of(frame.select(name), name)]
 
 
+def as_pandas(frame: DataFrame, key="record_id") -> pd.DataFrame:
+    return frame.toArrow().to_pandas().set_index(key).sort_index()
+
+
+def cells_of(cases: pd.DataFrame) -> dict[str, int]:
+    """The confusion matrix of rows with a prediction and a label."""
+    pairs = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
+    return {name: ((cases.prediction == a) & (cases.stroke == b)).sum() for name, (a, b) in pairs.items()}
+
+
 def roc_area(labels, scores) -> float:
     """The share of all pairs of a positive and a negative row that are ranked right, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

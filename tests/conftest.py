@@ -1,5 +1,6 @@
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -20,9 +21,11 @@ def spark(tmp_path_factory):
             "spark.master": "local[4, 2]",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which gain from a quick compiler and from fewer calls to the JVM.
+            # The tests run thousands of tiny jobs, which gain from quick, shared compilation and fewer JVM calls.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
@@ -48,9 +51,15 @@ def configure(spark):
 
 @pytest.fixture
 def many_slices(configure):
-    """Keep small shuffles split, as they are on large data."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "7")
+    for name, value in awkward.MANY_SLICES.items():
+        configure(name, value)
+
+
+@pytest.fixture(scope="module")
+def pool():
+    """Tiny queries spend their time planning and waiting, so a module's queries finish much sooner side by side."""
+    with ThreadPoolExecutor(5) as threads:
+        yield threads
 
 
 @pytest.fixture

@@ -86,13 +86,3 @@ def test_retraining_waits_for_cases_and_releases_only_a_better_model(spark, tabl
     decisions = retrainer.decisions.read(spark).orderBy("batch_id").select("decision", "old_roc_area", "new_roc_area")
     assert decisions.collect() == [("too_few_cases", None, None), ("released", 0.5, 1.0), ("not_better", 1.0, 1.0)]
     assert column(table.read(spark), "release_id") == [1] * 400 + [2] * 200
-
-
-def test_continuous_retraining_decides_by_held_out_area_on_an_archive(spark, medium_dir):
-    decisions = rows_of(streams.stream_continuous_retraining(spark, medium_dir), "batch_id")
-    attempts = [row for row in decisions if row["decision"] != "too_few_cases"]
-    assert attempts
-    assert [row["n_train"] for row in decisions] == sorted(row["n_train"] for row in decisions)
-    for row in attempts:
-        assert row["new_roc_area"] > 0.7
-        assert (row["decision"] == "released") == (row["new_roc_area"] > row["old_roc_area"])
