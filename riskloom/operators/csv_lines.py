@@ -82,10 +82,11 @@ def without_accepted_text(checked: DataFrame) -> DataFrame:
 
 def header_mismatches(lines: DataFrame) -> DataFrame:
     """The files whose first line is absent or does not name the declared columns in order, with that line."""
-    names = lines.select("file_name").distinct()
-    headers = lines.where(F.col("line_no") == 1).select("file_name", "line_text")
+    first_line = F.when(F.col("line_no") == 1, F.col("line_text"))
+    # Finding the distinct pairs first keeps the pass over all lines a hash aggregation.
+    candidates = lines.select("file_name", first_line.alias("line_text")).distinct()
+    split = _with_fields(candidates.groupBy("file_name").agg(F.max("line_text").alias("line_text")))
     declared = F.struct(*map(F.lit, DELIVERY_FIELDS), F.lit(None).cast("string"))
-    split = _with_fields(names.join(headers, "file_name", "left"))
     return split.where(~F.col("fields").eqNullSafe(declared)).select("file_name", F.col("line_text").alias("header"))
 
 

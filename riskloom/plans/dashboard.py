@@ -133,15 +133,15 @@ def database_append_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
         database = Database.signed_in_from(os.environ, url)
     else:
         database = embedded_database(spark, run_folder(spark, "embedded"))
-    columns = ["message_id", *MESSAGE_FIELDS, "prediction", "scored_at"]
-    table = DatabaseTable(database, f"predictions_{uuid.uuid4().hex}", {name: PREDICTIONS[name] for name in columns})
+    layout = {name: PREDICTIONS[name] for name in ("message_id", *MESSAGE_FIELDS, "prediction", "scored_at")}
+    table = DatabaseTable(database, f"predictions_{uuid.uuid4().hex}", layout, indexed=False)
 
     predictions = read_table(spark, data_dir, "stored_predictions")
     n_appends = 3
     for number in range(1, n_appends + 1):
         part = predictions.where(lot(F.col("message_id"), n_appends, "append") == number)
         table.append(part, Batch("load", number, may_repeat=False))
-    return DashboardFilter().apply(table.read(spark)).select(*columns)
+    return DashboardFilter().apply(table.read(spark)).select(*layout)
 
 
 DATABASE_APPEND_AND_READ_SQL = f"""

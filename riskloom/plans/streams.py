@@ -304,7 +304,9 @@ def stream_continuous_retraining(spark: SparkSession, data_dir: str) -> DataFram
     registry = Registry(spark, f"{folder}/releases")
     registry.add(first)
     retrainer = Retrainer(predictions, registry, folder)
-    backtest(retrainer, spread_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "outcome_reports"))
+    with playback(spark):
+        messages = spread_table(spark, data_dir, "topic_messages")
+        backtest(retrainer, messages, read_table(spark, data_dir, "outcome_reports"))
 
     use = predictions.read(spark).groupBy(F.col("release_id").alias("new_release_id")).count()
     decisions = retrainer.decisions.read(spark).join(use, "new_release_id", "left")

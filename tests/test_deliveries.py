@@ -11,9 +11,10 @@ from riskloom.jobs import intake
 from riskloom.jobs.cleaning import CleanFolder, clean_deliveries
 from riskloom.jobs.publishing import publish_deliveries
 from riskloom.models.preprocessing import Preprocessing
-from riskloom.operators.csv_lines import HEADER
+from riskloom.operators.csv_lines import HEADER, header_mismatches
 from riskloom.operators.messages import SENDER_DEFAULTS
 from riskloom.schemas import DELIVERY_LINES, SCREENINGS
+from riskloom.sources.dataset import read_table
 from riskloom.sources.deliveries import read_csv_lines, read_deliveries
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.workspace import small_frame
@@ -64,6 +65,12 @@ def test_rejected_lines_and_foreign_headers_are_reported(spark, inbox, tmp_path,
     assert "1 files do not have the declared header" in caplog.text
 
 
+def test_an_absent_or_null_header_is_a_mismatch_too(spark, awkward_dir):
+    mismatches = header_mismatches(read_table(spark, awkward_dir, "screening_lines"))
+    expected = {"_hidden.csv": "1,m,3,0,0,4,5,s,0,", "a folder/é:*.csv": None, "whole.csv": None}
+    assert dict(mismatches.collect()) == expected
+
+
 def test_merging_is_independent_of_order_and_repetition(spark, tmp_path):
     def delivery(first_id: int, *texts: str):
         rows = [{"line_id": n, "file_name": "f", "line_no": n, "line_text": t} for n, t in enumerate(texts, first_id)]
@@ -91,6 +98,7 @@ def test_cleaning_accounts_for_every_line_and_replaces_an_earlier_run(spark, inb
 
     complete = [line(1, bmi="N/A", gender=""), *[line(n, bmi=20 + n % 2 * 10) for n in range(24)]]
     write_delivery(inbox / "a.csv", *complete, line(4, age=""), line(5, heart_disease=""), "junk")
+    (inbox / "b.csv").write_text("id,sex\n")
     clean = clean_deliveries(spark, str(inbox), folder.root)
 
     assert column(clean, "bmi") == [20.0] * 12 + [25.0] + [30.0] * 12
@@ -101,6 +109,7 @@ def test_cleaning_accounts_for_every_line_and_replaces_an_earlier_run(spark, inb
     before = report["First rows before cleaning"]
     after = report["First rows after cleaning"]
     assert (len(before), before[0]["bmi"], len(after), after[0]["bmi"]) == (20, "N/A", 20, 25.0)
+    assert report["Files without the declared header"] == [{"n_files": 1}]
     assert report["Shape"] == [{"n_rows": 25, "n_columns": len(clean.columns)}]
     assert [row["n_rows"] for row in report["Category counts"]] == [24, 1, 25]
     assert [row["n_missing"] for row in report["Missing values"]] == [0, 0, 0]
