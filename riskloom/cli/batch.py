@@ -23,9 +23,11 @@ from riskloom.models.training import ForestSettings
 from riskloom.operators.cohort import Split
 from riskloom.operators.dashboard import DashboardFilter
 from riskloom.operators.evaluation import labelled_cases, score_tallies
+from riskloom.operators.messages import repaired
 from riskloom.plans.catalog import named_queries
 from riskloom.sources.parquet import read_parquet
 from riskloom.sources.topics import Topic
+from riskloom.streaming.preprocessing import QUARANTINE
 
 
 def validate(spark: SparkSession, deliveries: str, output: str) -> None:
@@ -81,6 +83,11 @@ def publish(spark: SparkSession, deliveries: str, topic: Topic) -> None:
     publishing.publish_deliveries(spark, deliveries, topic)
 
 
+def repair(spark: SparkSession, quarantine: str, output: str) -> None:
+    """Mend what quarantined messages can be mended into a new folder, which predict can take as its topic."""
+    repaired(read_parquet(spark, quarantine, QUARANTINE)).write.parquet(output)
+
+
 def score(spark: SparkSession, screenings: str, registry: str, output: str) -> None:
     """Score a table of screenings with the newest release."""
     records = read_parquet(spark, screenings, schemas.SCREENINGS)

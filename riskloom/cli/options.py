@@ -67,6 +67,7 @@ OPTIONS = {
     "predictions": _required("Parquet table of predictions"),
     "reports": _required("Parquet table of outcome reports"),
     "messages": _required("Parquet table of topic messages"),
+    "quarantine": _required("quarantine table of the triage command"),
     "topic": {"type": open_topic, **_required("kafka://host:port/name, or a folder of message files")},
     "data": _required("data folder with the six Parquet tables"),
     # Models

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import decimal_value, finite_or_null, truncated_int
 from riskloom.operators.reshape import evaluated_once
-from riskloom.schemas import BMI_NOT_MEASURED, FLAGS, NUMERIC_INPUTS, PAYLOAD_FIELDS, UNKNOWN_CATEGORY, ddl
+from riskloom.schemas import BMI_NOT_MEASURED, CATEGORIES, FLAGS, NUMERIC_INPUTS, PAYLOAD_FIELDS, UNKNOWN_CATEGORY, ddl
 
 # What the publisher sends in place of a null.
 SENDER_DEFAULTS = {
@@ -26,6 +26,9 @@ SENDER_DEFAULTS = {
 
 NEEDED_TO_SCORE = NUMERIC_INPUTS + FLAGS
 
+# A comma before the last one or two digits. Before three, it could as well separate thousands.
+_DECIMAL_COMMA = r",(?=[0-9]{1,2} *\z)"
+
 
 def payload_of(defaults: Mapping[str, Any] = SENDER_DEFAULTS) -> Column:
     """A screening's seven inputs as UTF-8 JSON, with age in whole years. The patient and the label are never sent."""
@@ -73,3 +76,31 @@ def unusable_reason() -> Column:
         .when(~F.col("is_object"), "not_object")
         .otherwise(first_missing(NEEDED_TO_SCORE))
     )
+
+
+def repaired(quarantine: DataFrame) -> DataFrame:
+    """The unusable messages that can be mended without guessing, with a rewritten payload that can be scored.
+
+    Numbers sent as text, decimal commas, fractions of a year and flags such as ``true`` or ``1.0`` are mended. A
+    value that is missing stays missing.
+    """
+    as_text = F.from_json(F.col("payload").cast("string"), ddl(dict.fromkeys(PAYLOAD_FIELDS, "string")))
+    objects = quarantine.where(F.col("reason").isin(*NEEDED_TO_SCORE)).withColumn("sent", evaluated_once(as_text))
+    sent = F.col("sent")
+
+    def number(name: str) -> Column:
+        return decimal_value(F.regexp_replace(sent[name], _DECIMAL_COMMA, "."))
+
+    def flag(name: str) -> Column:
+        code = F.when(sent[name] == "true", 1).when(sent[name] == "false", 0).otherwise(number(name))
+        return F.when(code.isin(0, 1), code.cast("int"))
+
+    values = {
+        "age": truncated_int(number("age")),
+        "avg_glucose_level": number("avg_glucose_level"),
+        "bmi": number("bmi").cast("string"),
+        **{name: flag(name) for name in FLAGS},
+        **{name: sent[name] for name in CATEGORIES},
+    }
+    mended = objects.withColumns(values).dropna(subset=list(NEEDED_TO_SCORE))
+    return mended.withColumn("payload", payload_of(defaults={})).select(*quarantine.columns)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.release import Registry, Release
-from riskloom.session import SHUFFLE_PARTITIONS, fallback_settings
+from riskloom.session import SHUFFLE_PARTITIONS, temporary_settings
 from riskloom.sources.dataset import read_table, table_path
 from riskloom.sources.feeds import replay
 from riskloom.sources.parquet import spread
@@ -44,5 +44,5 @@ def topic_in_arrival_order(spark: SparkSession, data_dir: str) -> FolderTopic:
 @contextmanager
 def playback(spark: SparkSession) -> Iterator[None]:
     """A block whose streams end with it: state is sized to the cores there are now, and replayed copies are removed."""
-    with scratch_scope(), fallback_settings(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}):
+    with scratch_scope(), temporary_settings(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}):
         yield

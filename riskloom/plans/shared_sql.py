@@ -94,6 +94,19 @@ measured AS (
 ),
 scorable AS (SELECT * FROM measured WHERE hypertension IS NOT NULL AND heart_disease IS NOT NULL)"""
 
+UNUSABLE = """
+unusable AS (
+    SELECT *, CASE
+        WHEN coalesce(octet_length(payload), 0) = 0 THEN 'no_payload'
+        WHEN NOT is_object THEN 'not_object'
+        WHEN age IS NULL THEN 'age'
+        WHEN avg_glucose_level IS NULL THEN 'avg_glucose_level'
+        WHEN bmi IS NULL THEN 'bmi'
+        WHEN hypertension IS NULL THEN 'hypertension'
+        ELSE 'heart_disease' END AS reason
+    FROM parsed ANTI JOIN scorable USING (message_id)
+)"""
+
 _QUOTE = "'\"'"
 _FIELD_PATTERN = '("(?:[^"]|"")*"|[^,]*),'
 

@@ -153,17 +153,8 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_QUARANTINE_SQL = f"""
-WITH {sql.PARSED}
-SELECT message_id, clinic_id, CASE
-        WHEN coalesce(octet_length(payload), 0) = 0 THEN 'no_payload'
-        WHEN NOT is_object THEN 'not_object'
-        WHEN age IS NULL THEN 'age'
-        WHEN avg_glucose_level IS NULL THEN 'avg_glucose_level'
-        WHEN bmi IS NULL THEN 'bmi'
-        WHEN hypertension IS NULL THEN 'hypertension'
-        ELSE 'heart_disease' END AS reason,
-    octet_length(payload)::INT AS payload_bytes
-FROM parsed ANTI JOIN scorable USING (message_id)
+WITH {sql.PARSED}, {sql.UNUSABLE}
+SELECT message_id, clinic_id, reason, octet_length(payload)::INT AS payload_bytes FROM unusable
 """
 
 

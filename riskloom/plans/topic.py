@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import drift, topic_audit
-from riskloom.operators.messages import parse_payloads
+from riskloom.operators.messages import parse_payloads, repaired, unusable_reason
 from riskloom.operators.profile import with_finite_numbers
 from riskloom.plans import shared_sql as sql
 from riskloom.plans.inputs import deployed_release, spread_table
@@ -23,6 +23,30 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_MESSAGES_SQL = f"WITH {sql.PARSED} SELECT message_id, is_object, {sql.SEVEN_FIELDS} FROM parsed"
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusable messages that mending makes scorable: what was wrong first, and the fields that they now have."""
+    quarantine = _parsed(spark, data_dir).select("message_id", "payload", unusable_reason().alias("reason"))
+    return parse_payloads(repaired(quarantine)).select("message_id", "reason", *MESSAGE_FIELDS)
+
+
+QUARANTINE_REPAIR_SQL = rf"""
+WITH {sql.PARSED}, {sql.UNUSABLE},
+spelled AS (
+    SELECT *, list_transform(
+        decode(payload) ->> ['$.age', '$.avg_glucose_level', '$.bmi', '$.hypertension', '$.heart_disease'],
+        lambda x, i: CASE WHEN i > 3 AND x = 'true' THEN '1' WHEN i > 3 AND x = 'false' THEN '0'
+            ELSE regexp_replace(x, ',([0-9][0-9]? *)$', '.\1') END
+    ) AS sent
+    FROM unusable WHERE is_object
+),
+numbers AS (SELECT *, list_transform(sent, lambda x: {sql.decimal("x")}) AS n FROM spelled)
+SELECT message_id, reason, trunc(n[1])::INT AS age, n[4]::INT AS hypertension, n[5]::INT AS heart_disease,
+    n[2] AS avg_glucose_level, n[3] AS bmi, smoking_status, gender
+FROM numbers
+WHERE list_count(n) = 5 AND try_cast(trunc(n[1]) AS INT) IS NOT NULL AND n[4] IN (0, 1) AND n[5] IN (0, 1)
+"""
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's live age, glucose and bmi have moved from the training cohort."""
     baseline = drift.baseline_deciles(with_finite_numbers(read_table(spark, data_dir, "screenings")))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -38,14 +38,20 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in started]
 
 
+def not_yet_chosen(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the user has not chosen a value for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block. A stream that starts in it keeps them."""
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            earlier = spark.conf.get(name, None)
+            if earlier is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -136,6 +136,8 @@ def backtest(retrainer: Retrainer, messages: DataFrame, reports: DataFrame, n_pe
     try:
         for number, end in enumerate([*cuts, span["end"]]):
             topic.append(messages.where(period_of(arrived_at) == number))
+            # The first wait may be ended by a look at the folder that began before the files were there.
+            scoring.processAllAvailable()
             scoring.processAllAvailable()
             report_feed.append(reports.where(period_of(reported_at) == number))
             retrainer.start(report_feed.stream(spark), DRAIN, clock=lambda now=end: now).awaitTermination()

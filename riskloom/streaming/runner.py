@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import interval_text
-from riskloom.session import fallback_settings
+from riskloom.session import not_yet_chosen, temporary_settings
 from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
 from riskloom.sources.workspace import materialize, scratch_scope
 
@@ -64,7 +64,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if interval is DRAIN else {"processingTime": interval_text(interval)}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with fallback_settings(spark, {BATCHES_WITHOUT_DATA: "false", **(settings or {})}):
+    with temporary_settings(spark, not_yet_chosen(spark, {BATCHES_WITHOUT_DATA: "false", **(settings or {})})):
         return writer.start(queryName=f"{name}_{zlib.crc32(checkpoint.encode()):08x}", checkpointLocation=checkpoint)
 
 

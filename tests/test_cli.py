@@ -12,7 +12,18 @@ from riskloom.schemas import OUTCOME_REPORTS
 from riskloom.sources.dataset import table_path
 from riskloom.sources.feeds import Feed
 from riskloom.sources.tables import SnapshotTable
-from tests.builders import column, learnable_lines, line, read_report, report, rows_of, send, write_delivery
+from tests.builders import (
+    column,
+    learnable_lines,
+    line,
+    message,
+    payload,
+    read_report,
+    report,
+    rows_of,
+    send,
+    write_delivery,
+)
 
 N_SCORABLE = 200
 DRAINING = "--interval drain --checkpoint {new}/checkpoint"
@@ -90,6 +101,17 @@ def test_predictions_reach_the_dashboard_through_a_database(spark, run, database
     assert spark.read.parquet(f"{tmp_path}/progress").select("n_in", "n_dropped").collect() == [(N_SCORABLE + 1, 0)]
 
 
+def test_quarantined_messages_can_be_repaired_and_scored(spark, run, topic, tmp_path):
+    # The payloads are mistyped on purpose; only the first can be mended without guessing.
+    faults = [{"age": "81.5", "bmi": "27,4", "hypertension": True}, {"bmi": "1,234"}, {"heart_disease": "maybe"}]
+    send(spark, topic, *[message(number, payload=payload(**fault)) for number, fault in enumerate(faults)])
+    run("triage --topic {new}/topic --output {new} --checkpoint {new}/triaging --interval drain")
+    run("repair --quarantine {new}/quarantine --output {new}/mended")
+    run("predict --topic {new}/mended --registry {site}/releases --table {new}/predictions " + DRAINING)
+    scored = spark.read.parquet(f"{tmp_path}/predictions").select("message_id", "age", "bmi", "hypertension")
+    assert scored.collect() == [(0, 81, 27.4, 1)]
+
+
 def test_summaries_and_calibration_cover_every_prediction(spark, run, tmp_path):
     run("summarise --predictions {site}/predictions --increment-id first --output {new}/summary")
     run("calibrate --predictions {site}/predictions --reports {site}/reports --output {new}/steps")
