@@ -4,15 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from riskloom.llm.odds import sigmoid
+
 _MAX_CUTS = 32
 _L2 = 1.0
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """Log odds as probabilities."""
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """Complete binary trees in heap order: a row goes to the right child if its feature exceeds the node's cut."""

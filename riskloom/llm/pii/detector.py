@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.pii.boosting import BoostedTrees, fit_calibration, fit_trees, sigmoid
+from riskloom.llm.odds import sigmoid
+from riskloom.llm.pii.boosting import BoostedTrees, fit_calibration, fit_trees
 from riskloom.llm.pii.candidates import KINDS, Candidate, propose
 from riskloom.llm.pii.examples import labelled_sentence
 from riskloom.llm.pii.features import describe

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import mixing, pii, quality, simhash
+from riskloom.llm import classifier, licenses, mixing, pii, quality, simhash
 from riskloom.llm.corpus import read_table
 from riskloom.llm.pieces import PieceCodec
 from riskloom.llm.quality.rules import RESULTS as QUALITY_RESULTS
@@ -14,6 +14,9 @@ MIX_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MIX_MAX_EPOCHS = 2
 
+# The score from which a document is predicted to be of good quality.
+QUALITY_CUT_OFF = 0.3
+
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of its certain personal data, and all spans as ``kind:start:end``."""
@@ -47,6 +50,54 @@ FROM (SELECT *, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+'))
 """
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the classifier's score and prediction. It learns no label of the fifth that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = classifier.fit_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_CUT_OFF).cast("int")
+    return model.with_score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names the three commonest licenses, and the labels of all its license detections."""
+    scanned = licenses.with_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda detection: detection["pinned"])
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+LICENSE_PHRASES_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), places AS (
+    SELECT row_no, place, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER text = 'license' THEN word
+        WHEN word = 'general' AND lead(word) OVER text = 'public' AND lead(word, 2) OVER text = 'license' THEN 'gpl'
+    END AS label
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts)
+    WINDOW text AS (PARTITION BY row_no ORDER BY place)
+    QUALIFY label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""
+
+
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SentencePiece ids, and whether decoding them gives the text back."""
     codec = PieceCodec(spark)
