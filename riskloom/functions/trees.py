@@ -24,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Tree = Sequence[tuple]
 
+# Up to this many nodes, testing every split for every row is quicker than following each row down its own path.
+_FEW_NODES = 128
+
 
 def mean_risk(trees: Sequence[Tree], features: Column) -> Column:
     """The mean risk of the leaves that a feature vector reaches, one leaf per tree."""
@@ -90,16 +93,30 @@ def _leaves(trees: Sequence[Tree], vectors: pa.Array) -> Iterator[np.ndarray]:
         return (by_feature[feature] <= threshold).view(np.int8)
 
     for tree in trees:
-        leaves = _leaves_below(tree, 0, goes_left, np.min_scalar_type(-len(tree)).type)
-        yield np.broadcast_to(leaves, len(vectors))
+        if len(tree) <= _FEW_NODES:
+            yield np.broadcast_to(_leaves_below(tree, 0, goes_left), len(vectors))
+        else:
+            yield _descend(tree, by_feature)
+
+
+def _descend(tree: Tree, by_feature: np.ndarray) -> np.ndarray:
+    """Move all rows down one level at a time, so that the cost follows the tree's depth and not its size."""
+    features, thresholds, left, right, _ = np.array(tree, float).T
+    is_inner = ~np.isnan(features)
+    features, left, right = (np.where(is_inner, column, 0).astype(np.intp) for column in (features, left, right))
+    positions = np.zeros(by_feature.shape[1], np.intp)
+    while len(rows := np.flatnonzero(is_inner[positions])):
+        nodes = positions[rows]
+        positions[rows] = np.where(by_feature[features[nodes], rows] <= thresholds[nodes], left[nodes], right[nodes])
+    return positions
 
 
-def _leaves_below(tree: Tree, position: int, goes_left: Callable, small_int: type) -> np.ndarray:
+def _leaves_below(tree: Tree, position: int, goes_left: Callable) -> np.ndarray:
     feature, threshold, left_pos, right_pos, _ = tree[position]
     if feature is None:
-        return small_int(position)
-    left = _leaves_below(tree, left_pos, goes_left, small_int)
-    right = _leaves_below(tree, right_pos, goes_left, small_int)
+        return np.int8(position)
+    left = _leaves_below(tree, left_pos, goes_left)
+    right = _leaves_below(tree, right_pos, goes_left)
     # Byte arithmetic runs in SIMD lanes, where np.where would branch on every row.
     return right + goes_left(feature, threshold) * (left - right)
 

@@ -73,21 +73,12 @@ class Forest:
         node_values = []
         for tree in self.trees:
             credits = np.zeros((len(tree), len(MODEL_INPUTS)))
-            for parent, child, _ in _steps(tree):
+            for parent, child in _steps(tree):
                 credits[child] = credits[parent]
                 credits[child, input_of_feature[tree[parent].feature]] += tree[child].risk - tree[parent].risk
             node_values.append(np.column_stack([[node.risk for node in tree], credits]))
         return tree_functions.mean_leaf_values(self.plain_trees, node_values, features)
 
-    def pruned(self, n_trees: int, max_depth: int) -> Self:
-        """The first trees, with the nodes at ``max_depth`` (1 or more) turned into leaves."""
-        trees = [list(tree) for tree in self.trees[:n_trees]]
-        for tree in trees:
-            for _, child, depth in _steps(tree):
-                if depth == max_depth:
-                    tree[child] = Node(None, None, None, None, tree[child].risk)
-        return type(self)(trees)
-
 
 def _from_spark_ml(node: Mapping[str, Any]) -> Node:
     class_weights = node["impurityStats"]
@@ -105,9 +96,9 @@ def _from_spark_ml(node: Mapping[str, Any]) -> Node:
     return Node(split["featureIndex"], 0.5, *(children if boundary == 0 else reversed(children)), risk)
 
 
-def _steps(tree: Sequence[Node], parent: int = 0, depth: int = 1) -> Iterable[tuple[int, int, int]]:
-    """Parent position, child position and child depth of every edge, parents first."""
+def _steps(tree: Sequence[Node], parent: int = 0) -> Iterable[tuple[int, int]]:
+    """Parent and child position of every edge, parents first."""
     if tree[parent].feature is not None:
         for child in (tree[parent].left_pos, tree[parent].right_pos):
-            yield parent, child, depth
-            yield from _steps(tree, child, depth + 1)
+            yield parent, child
+            yield from _steps(tree, child)

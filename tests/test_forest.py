@@ -17,11 +17,10 @@ from tests.awkward import random_tree
 from tests.builders import PREPROCESSING, RELEASE, at, rows_of
 
 
-def walk(tree: list[Node], features: list[float], max_depth: int = 99) -> float:
+def walk(tree: list[Node], features: list[float]) -> float:
     node = tree[0]
-    for _ in range(max_depth):
-        if node.feature is not None:
-            node = tree[node.left_pos if features[node.feature] <= node.threshold else node.right_pos]
+    while node.feature is not None:
+        node = tree[node.left_pos if features[node.feature] <= node.threshold else node.right_pos]
     return node.risk
 
 
@@ -49,11 +48,6 @@ def test_scores_equal_a_walk_down_every_tree(forest, vectors):
         assert row["running"] == pytest.approx([fmean(risks[:n]) for n in range(1, len(risks) + 1)])
 
 
-def test_a_pruned_forest_stops_early_in_its_first_trees(forest, vectors):
-    for row in rows_of(vectors.withColumn("score", forest.pruned(5, 2).probability(F.col("features")))):
-        assert row["score"] == pytest.approx(fmean(walk(tree, row["features"], 2) for tree in forest.trees[:5]))
-
-
 def test_contributions_add_up_to_the_score(forest, vectors):
     for row in rows_of(vectors.withColumn("parts", forest.explanation(F.col("features"), [0, 1, 2, 5, 5, 5]))):
         probability, *contributions = row["parts"]
