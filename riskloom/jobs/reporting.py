@@ -31,9 +31,11 @@ class Report:
         log.info("%s\n%s", title, table if rows else "(no rows)")
 
     def add_summaries(self, summaries: Mapping[str, DataFrame], max_rows: int = 100) -> None:
-        """Compute small DataFrames side by side and add each under its title."""
-        results = in_parallel(self._spark, *[partial(frame.take, max_rows) for frame in summaries.values()])
+        """Compute small DataFrames side by side and add each under its title. A longer one is an error, not cut."""
+        results = in_parallel(self._spark, *[partial(frame.take, max_rows + 1) for frame in summaries.values()])
         for title, rows in zip(summaries, results):
+            if len(rows) > max_rows:
+                raise ValueError(f"the section '{title}' has more than {max_rows} rows")
             self.add(title, [row.asDict() for row in rows])
 
     def save(self, folder: str) -> None:

@@ -82,7 +82,7 @@ def repaired(quarantine: DataFrame) -> DataFrame:
     """The unusable messages that can be mended without guessing, with a rewritten payload that can be scored.
 
     Numbers sent as text, decimal commas, fractions of a year and flags such as ``true`` or ``1.0`` are mended. A
-    value that is missing stays missing.
+    whole number stays as it is, even an odd code such as 9, which scoring accepts; a missing value stays missing.
     """
     as_text = F.from_json(F.col("payload").cast("string"), ddl(dict.fromkeys(PAYLOAD_FIELDS, "string")))
     objects = quarantine.where(F.col("reason").isin(*NEEDED_TO_SCORE)).withColumn("sent", evaluated_once(as_text))
@@ -93,7 +93,7 @@ def repaired(quarantine: DataFrame) -> DataFrame:
 
     def flag(name: str) -> Column:
         code = F.when(sent[name] == "true", 1).when(sent[name] == "false", 0).otherwise(number(name))
-        return F.when(code.isin(0, 1), code.cast("int"))
+        return F.when(code == truncated_int(code), truncated_int(code))
 
     values = {
         "age": truncated_int(number("age")),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.numbers import percent, total
 from riskloom.functions.times import micros, micros_between, utc_day
 from riskloom.operators.cohort import Split, labelled
-from riskloom.operators.evaluation import current_predictions
 from riskloom.operators.reshape import stacked_columns
+from riskloom.sources.workspace import materialize
 
 # What a living patient can have, both ends included. Glucose is in mg/dL: a reading in mmol/L falls below its range,
 # and so does the 0 that senders write for a missing one.
@@ -54,22 +54,38 @@ def patients_on_both_sides(records: DataFrame, split: Split) -> DataFrame:
 
 
 def reporting_by_day(predictions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per day of scoring and predicted class, how many messages had an outcome within a day, a week, and at all.
+    """Per day and class of first scoring, how many messages had an outcome within a day, a week, and at all.
 
     Recent days show how long an evaluation has to wait. A gap between the classes means that outcomes are sought
-    more for one of them, which biases every metric.
+    more for one of them, which biases every metric. A report dated before the scoring says nothing about the wait:
+    ``n_early`` counts the messages that have one, and their wait is that for their first report after the scoring.
     """
-    first_reports = labelled(reports).groupBy("message_id").agg(F.min("reported_at").alias("reported_at"))
-    known = first_reports.withColumn("is_reported", F.lit(True))
-    followed = current_predictions(predictions).join(known, "message_id", "left")
+    keys = ["scored_on", "at_risk"]
+    firsts = predictions.groupBy("message_id").agg(
+        F.min("scored_at").alias("scored_at"), F.min_by(F.col("prediction") == 1, "scored_at").alias("at_risk")
+    )
+    firsts = materialize(firsts, "first-scorings").withColumn("scored_on", utc_day(F.col("scored_at")))
     wait = micros_between(F.col("scored_at"), F.col("reported_at"))
-    days = followed.groupBy(utc_day(F.col("scored_at")).alias("scored_on"), (F.col("prediction") == 1).alias("at_risk"))
-    return days.agg(
-        F.count("*").alias("n_messages"),
-        F.count_if(wait <= micros(timedelta(days=1))).alias("n_within_day"),
-        F.count_if(wait <= micros(timedelta(weeks=1))).alias("n_within_week"),
-        F.count("is_reported").alias("n_reported"),
-        percent(F.count("is_reported"), F.count("*")).alias("reported_pct"),
+    # Grouping by a struct does not rely on the join's partitions, so Spark is free to split a hot message's.
+    followed = (
+        labelled(reports)
+        .join(firsts, "message_id")
+        .groupBy(F.struct("message_id", *keys).alias("message"))
+        .agg(F.min(F.when(wait >= 0, wait)).alias("wait"), F.max(wait < 0).alias("is_early"))
+    )
+    counts = {
+        "n_early": F.count_if("is_early"),
+        "n_within_day": F.count_if(F.col("wait") <= micros(timedelta(days=1))),
+        "n_within_week": F.count_if(F.col("wait") <= micros(timedelta(weeks=1))),
+        "n_reported": F.count("*"),
+    }
+    days = followed.select("message.*", "wait", "is_early").groupBy(keys)
+    return (
+        firsts.groupBy(keys)
+        .agg(F.count("*").alias("n_messages"))
+        .join(days.agg(*[count.alias(name) for name, count in counts.items()]), keys, "left")
+        .fillna(0, list(counts))
+        .withColumn("reported_pct", percent(F.col("n_reported"), F.col("n_messages")))
     )
 
 

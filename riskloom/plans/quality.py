@@ -39,19 +39,22 @@ def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon and how completely outcomes are reported, per day of scoring and predicted class."""
+    """How soon and how completely outcomes are reported, per day and predicted class of the first scoring."""
     predictions = read_table(spark, data_dir, "stored_predictions")
     return quality.reporting_by_day(predictions, read_table(spark, data_dir, "outcome_reports"))
 
 
 OUTCOME_COVERAGE_SQL = f"""
-WITH {sql.LATEST},
+WITH {sql.PREDICTIONS},
+earliest AS (FROM predictions QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY scored_at) = 1),
+reports AS (SELECT * REPLACE (make_timestamp(epoch_us(reported_at)) AS reported_at) FROM outcome_reports),
 followed AS (
     SELECT message_id, scored_at, prediction, count(stroke) > 0 AS is_reported,
-        min(make_timestamp(epoch_us(reported_at))) AS first_at
-    FROM latest LEFT JOIN (FROM outcome_reports WHERE stroke IN (0, 1)) USING (message_id) GROUP BY ALL
+        bool_or(reported_at < scored_at) AS is_early, min(reported_at) FILTER (reported_at >= scored_at) AS first_at
+    FROM earliest LEFT JOIN (FROM reports WHERE stroke IN (0, 1)) USING (message_id) GROUP BY ALL
 )
 SELECT scored_at::DATE AS scored_on, prediction = 1 AS at_risk, count(*) AS n_messages,
+    count(*) FILTER (is_early) AS n_early,
     count(*) FILTER (first_at <= scored_at + INTERVAL 1 DAY) AS n_within_day,
     count(*) FILTER (first_at <= scored_at + INTERVAL 7 DAYS) AS n_within_week,
     count(*) FILTER (is_reported) AS n_reported, 100 * avg(is_reported::INT) AS reported_pct

@@ -43,7 +43,8 @@ numbers AS (SELECT *, list_transform(sent, lambda x: {sql.decimal("x")}) AS n FR
 SELECT message_id, reason, trunc(n[1])::INT AS age, n[4]::INT AS hypertension, n[5]::INT AS heart_disease,
     n[2] AS avg_glucose_level, n[3] AS bmi, smoking_status, gender
 FROM numbers
-WHERE list_count(n) = 5 AND try_cast(trunc(n[1]) AS INT) IS NOT NULL AND n[4] IN (0, 1) AND n[5] IN (0, 1)
+WHERE list_count(n) = 5 AND try_cast(trunc(n[1]) AS INT) IS NOT NULL
+    AND n[4] = try_cast(n[4] AS INT) AND n[5] = try_cast(n[5] AS INT)
 """
 
 

@@ -8,15 +8,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.sources.dataset import LAYOUTS, table_path
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement).arrow())
 
 
