@@ -4,8 +4,9 @@ Pooling adjacent violators gives the same result in whatever order the pools are
 scores are pooled in parallel, and then the few surviving steps are pooled across ever wider runs of slices.
 """
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import is_finite
@@ -22,6 +23,9 @@ CALIBRATION_STEPS = {
 
 _SLICES_MERGED_AT_ONCE = 64
 
+# Up to this many steps travel with the tasks. A map from n cases has about the cube root of n.
+MAX_SHIPPED_STEPS = 2**15
+
 
 def _pool_within_slices(steps: DataFrame) -> DataFrame:
     def pool(group: pa.Table) -> pa.Table:
@@ -61,12 +65,41 @@ def fit_isotonic(tallies: DataFrame) -> DataFrame:
     return steps.withColumn("calibrated", F.col("n_positive") / F.col("n_cases")).select(*CALIBRATION_STEPS)
 
 
-def apply_isotonic(scores: DataFrame, steps: DataFrame) -> DataFrame:
+def apply_isotonic(scores: DataFrame, steps: DataFrame, max_shipped_steps: int = MAX_SHIPPED_STEPS) -> DataFrame:
     """Add ``calibrated`` to rows that have a ``release_id`` and a ``probability``.
 
     A score below a release's first step gets that step. The result is null for a release without steps and for a
-    probability that is not finite. Steps and scores are sorted into one sequence instead of being range-joined.
+    probability that is not finite. Each row looks its step up where it lies; only if there are more steps than may be
+    shipped are steps and scores sorted into one sequence.
     """
+    few = steps.select("release_id", "probability_from", "calibrated").limit(max_shipped_steps + 1).toArrow()
+    if len(few) > max_shipped_steps:
+        return _merged_with_steps(scores, steps)
+    return scores.withColumn("calibrated", F.when(is_finite(F.col("probability")), _looked_up(few)))
+
+
+def _looked_up(steps: pa.Table) -> Column:
+    """A binary search for the last step at or before the row's release and probability."""
+    ordered = steps.sort_by([("release_id", "ascending"), ("probability_from", "ascending")])
+    releases, starts, values = (column.to_numpy().copy() for column in ordered.columns)
+    starts[np.unique(releases, return_index=True)[1]] = -np.inf
+    releases, starts, values = F.lit(releases), F.lit(starts), F.lit(values)
+
+    def advance(place: Column, stride: Column) -> Column:
+        release, start = F.get(releases, place + stride), F.get(starts, place + stride)
+        is_reached = F.when(release == F.col("release_id"), start <= F.col("probability"))
+        return F.when(is_reached.otherwise(release < F.col("release_id")), place + stride).otherwise(place)
+
+    strides = F.lit([2**power for power in range(len(steps).bit_length(), -1, -1)])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        advance,
+        lambda place: F.when(F.get(releases, place) == F.col("release_id"), F.get(values, place)),
+    )
+
+
+def _merged_with_steps(scores: DataFrame, steps: DataFrame) -> DataFrame:
     lowest = steps.groupBy("release_id").agg(
         F.lit(float("-inf")).alias("probability"), F.min("calibrated").alias("calibrated")
     )

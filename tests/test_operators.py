@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators.calibration import CALIBRATION_STEPS, apply_isotonic
 from riskloom.operators.cohort import EmptyClassError, Split, with_class_weights
 from riskloom.operators.keyed import latest_per_key, top_per_group
 from riskloom.operators.ordered import SLICE, carry_forward, range_slices, with_running_totals
@@ -74,6 +75,18 @@ def test_a_value_on_a_cut_falls_into_the_bin_below(spark, cuts):
     assert [row["bin"] for row in rows_of(binned)] == [bisect_left(cuts, x) for x in values]
 
 
+@pytest.mark.parametrize("max_shipped_steps", [4, 3])
+def test_calibration_is_the_same_whether_steps_are_shipped_or_merged(spark, max_shipped_steps):
+    steps = [(1, 0.2, 0.01), (1, 0.5, 0.1), (1, 0.8, 0.3), (3, 0.4, 0.2)]
+    expected = {(1, 0.1): 0.01, (1, 0.5): 0.1, (1, 0.79): 0.1, (1, 2.0): 0.3, (3, 0.0): 0.2}
+    expected |= dict.fromkeys([(0, 0.5), (2, 0.5), (4, 0.5), (1, None), (1, math.inf)])
+    step_rows = [dict(zip(("release_id", "probability_from", "calibrated"), step)) for step in steps]
+    layout = {"release_id": "bigint", "probability": "double"}
+    scores = small_frame(spark, [dict(zip(layout, score)) for score in expected], layout)
+    applied = apply_isotonic(scores, small_frame(spark, step_rows, CALIBRATION_STEPS), max_shipped_steps)
+    assert {row[:2]: row.calibrated for row in applied.collect()} == expected
+
+
 def test_weights_give_each_class_half_of_the_labelled_rows(spark):
     rows = [screening(n, stroke=label) for n, label in enumerate([0, 0, 0, 1, None, 9])]
     assert column(with_class_weights(small_frame(spark, rows, SCREENINGS)), "weight") == [4 / 6] * 3 + [2.0]
