@@ -141,6 +141,7 @@ def database_append_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
     for number in range(1, n_appends + 1):
         part = predictions.where(lot(F.col("message_id"), n_appends, "append") == number)
         table.append(part, Batch("load", number, may_repeat=False))
+    table.create_indexes(spark)
     return DashboardFilter().apply(table.read(spark)).select(*layout)
 
 
