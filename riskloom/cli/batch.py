@@ -26,6 +26,7 @@ from riskloom.operators.evaluation import labelled_cases, score_tallies
 from riskloom.operators.messages import repaired
 from riskloom.plans.catalog import named_queries
 from riskloom.sources.parquet import read_parquet
+from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.topics import Topic
 from riskloom.streaming.preprocessing import QUARANTINE
 
@@ -102,10 +103,13 @@ def refresh(
     output: str,
     ages: Sequence[int],
     classes: Sequence[int],
+    points: str | None,
 ) -> None:
     """Compute the dashboard's figures and panels from the prediction table."""
     source = prediction_table(table, database_url, database_option)
-    dashboard.refresh_dashboard(spark, source, output, DashboardFilter(*ages, classes))
+    shown = dashboard.refresh_dashboard(spark, source, output, DashboardFilter(*ages, classes))
+    if points:
+        shown.points.write.parquet(points)
 
 
 def summarise(spark: SparkSession, predictions: str, increment_id: str, output: str) -> None:
@@ -124,6 +128,12 @@ def backfill(spark: SparkSession, predictions: str, registry: str, output: str)
     scoring.backfill(spark, output, Registry(spark, registry).latest())
 
 
+def superseded(spark: SparkSession, snapshots: str) -> None:
+    """List the folders of a snapshot table that no recent state needs and that may be cleared."""
+    for path in SnapshotTable(snapshots, {}).superseded(spark):
+        print(path)
+
+
 def calibrate(spark: SparkSession, predictions: str, reports: str, output: str) -> None:
     """Save, per release, the map from its scores to the stroke rates that they have turned out to mean."""
     scored = read_parquet(spark, predictions, schemas.PREDICTIONS)

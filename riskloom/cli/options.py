@@ -12,8 +12,8 @@ from riskloom.plans.catalog import named_queries
 from riskloom.sources.database import Database, DatabaseTable
 from riskloom.sources.tables import AppendTarget, BatchTable
 from riskloom.sources.topics import open_topic
-from riskloom.streaming.outcomes import DEFAULT_DISORDER
-from riskloom.streaming.runner import DEFAULT_INTERVAL, DEFAULT_SHARD_LAG, DRAIN, Interval
+from riskloom.streaming.resends import DEFAULT_SHARD_LAG
+from riskloom.streaming.runner import DEFAULT_INTERVAL, DRAIN, Interval
 from riskloom.streaming.scoring import LIVE_PREDICTIONS
 
 Settings = Sequence[tuple[str, str]]
@@ -68,6 +68,7 @@ OPTIONS = {
     "reports": _required("Parquet table of outcome reports"),
     "messages": _required("Parquet table of topic messages"),
     "quarantine": _required("quarantine table of the triage command"),
+    "snapshots": _required("folder of a table that merges keep, such as the cohort or the history"),
     "topic": {"type": open_topic, **_required("kafka://host:port/name, or a folder of message files")},
     "data": _required("data folder with the six Parquet tables"),
     # Models
@@ -87,6 +88,7 @@ OPTIONS = {
     "output": _required("folder to write to"),
     "work": _required("new folder for the outputs of all stages"),
     "save_to": {"help": "new folder for the whole result as Parquet"},
+    "points": {"help": "new folder for every point of the age and glucose chart as Parquet"},
     "table": _required("prediction table: a Parquet folder, or a table name with --database-url"),
     "database_url": {"help": "JDBC address; RISKLOOM_DB_USER and RISKLOOM_DB_PASSWORD sign in"},
     "database_option": _settings("an option of Spark's JDBC source"),
@@ -108,12 +110,6 @@ OPTIONS = {
         "default": DEFAULT_SHARD_LAG,
         "help": "seconds by which the reading of one shard may trail the others (default 3600)",
     },
-    "disorder": {
-        "type": seconds,
-        "default": DEFAULT_DISORDER,
-        "help": "seconds by which a row may trail the latest one of its stream (default 86400)",
-    },
-    "busy": {"type": int, "nargs": "+", "default": (), "help": "ids of messages with too many rows for one task"},
     "follow_releases": {"action": "store_true", "help": "use the release that was live when each message arrived"},
     "fill_bmi": {"action": "store_true", "help": "score messages without a bmi with the mean instead of dropping them"},
     "progress_log": {"help": "folder for each batch's rows, duration, throughput and backlog"},

@@ -1,6 +1,5 @@
 """Commands that run a stream until it is stopped or, with ``--interval drain``, until it has caught up."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -10,7 +9,8 @@ from riskloom.models.release import Registry
 from riskloom.models.training import ForestSettings
 from riskloom.schemas import DELIVERY_LINES, OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
 from riskloom.sources.feeds import Feed
-from riskloom.sources.tables import BatchTable, SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import Topic
 from riskloom.streaming import (
     dashboard,
@@ -88,39 +88,33 @@ def triage(spark: SparkSession, topic: Topic, output: str, checkpoint: str, inte
 def drop_resends(
     spark: SparkSession, topic: Topic, output: str, checkpoint: str, interval: Interval, shard_lag: timedelta
 ) -> None:
-    """Copy the topic without repeated messages into a folder, which other streams can take as their topic."""
-    kept = BatchTable(output, TOPIC_MESSAGES)
-    resends.start_dropping_resends(spark, topic, kept, checkpoint, interval, shard_lag).awaitTermination()
+    """Copy the topic without repeated messages into a folder, which other streams can take as their topic.
+
+    Messages that are read too late to be judged go to a folder beside it, whose name ends in -late.
+    """
+    kept, late = BatchTable(output, TOPIC_MESSAGES), BatchTable(f"{output.rstrip('/')}-late", TOPIC_MESSAGES)
+    resends.start_dropping_resends(spark, topic, kept, late, checkpoint, interval, shard_lag).awaitTermination()
 
 
 def clinic_status(spark: SparkSession, topic: Topic, output: str, checkpoint: str, interval: Interval) -> None:
     """Keep one row per clinic with its volume, unusable and late messages, and last contact."""
-    status = SnapshotTable(output, monitor.CLINIC_STATUS)
+    status = monitor.status_table(output)
     monitor.start_clinic_status(spark, topic, status, checkpoint, interval).awaitTermination()
 
 
-def upload_sessions(
-    spark: SparkSession, topic: Topic, output: str, checkpoint: str, interval: Interval, shard_lag: timedelta
-) -> None:
-    """Store each clinic's upload runs as they finish."""
-    finished = BatchTable(output, sessions.SESSIONS)
-    sessions.start_sessions(spark, topic, finished, checkpoint, interval, shard_lag).awaitTermination()
+def upload_sessions(spark: SparkSession, topic: Topic, output: str, checkpoint: str, interval: Interval) -> None:
+    """Keep each clinic's upload runs, the open ones included."""
+    sessions.start_sessions(spark, topic, sessions.sessions_table(output), checkpoint, interval).awaitTermination()
 
 
 def risk_windows(
-    spark: SparkSession,
-    topic: Topic,
-    registry: str,
-    output: str,
-    checkpoint: str,
-    interval: Interval,
-    shard_lag: timedelta,
+    spark: SparkSession, topic: Topic, registry: str, output: str, checkpoint: str, interval: Interval
 ) -> None:
     """Keep the five-minute risk series by sending time, and a side table of messages that were not on time."""
-    windows = SnapshotTable(f"{output}/windows", dashboard.RISK_WINDOWS)
+    windows = dashboard.windows_table(f"{output}/windows")
     untimely = BatchTable(f"{output}/untimely", dashboard.UNTIMELY_PREDICTIONS)
     release = Registry(spark, registry).latest()
-    await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, checkpoint, interval, shard_lag))
+    await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, checkpoint, interval))
 
 
 def totals(spark: SparkSession, predictions: str, output: str, checkpoint: str, interval: Interval) -> None:
@@ -131,20 +125,13 @@ def totals(spark: SparkSession, predictions: str, output: str, checkpoint: str,
 
 
 def match_outcomes(
-    spark: SparkSession,
-    predictions: str,
-    reports: str,
-    output: str,
-    checkpoint: str,
-    interval: Interval,
-    disorder: timedelta,
-    busy: Sequence[int],
+    spark: SparkSession, predictions: str, reports: str, output: str, checkpoint: str, interval: Interval
 ) -> None:
     """Match predictions with outcome reports as both arrive, and store each hit and miss."""
     scored = Feed(predictions, PREDICTIONS).stream(spark)
     reported = Feed(reports, OUTCOME_REPORTS).stream(spark)
     matches = BatchTable(output, outcomes.MATCHES)
-    outcomes.start_matching_outcomes(scored, reported, matches, checkpoint, interval, disorder, busy).awaitTermination()
+    outcomes.start_matching_outcomes(scored, reported, matches, checkpoint, interval).awaitTermination()
 
 
 def watch(spark: SparkSession, folder: str, output: str, checkpoint: str, interval: Interval) -> None:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.jobs.cleaning import CleanFolder, clean_deliveries
+from riskloom.jobs.cleaning import CleanFolder, clean_lines
 from riskloom.jobs.dashboard import refresh_dashboard
-from riskloom.jobs.publishing import publish_deliveries
+from riskloom.jobs.intake import typed_deliveries
+from riskloom.jobs.publishing import publish_lines
 from riskloom.jobs.releasing import release_model
 from riskloom.jobs.training import evaluate_model, train_model
 from riskloom.models.release import Registry
@@ -32,13 +33,14 @@ def run_chain(
     if files.exists(spark, topic.path):
         raise FileExistsError(f"{work} holds an earlier run, whose messages would be sent twice; use a new folder")
 
-    clean_deliveries(spark, deliveries, clean.root)
+    lines = typed_deliveries(spark, deliveries)
+    clean_lines(lines, clean.root)
     train_model(spark, clean.table, model, Split("line_id", seed=settings.seed), settings)
     hold_out = evaluate_model(spark, clean.table, model)
     registry = Registry(spark, f"{work}/releases")
     release_model(clean.root, model, registry)
 
-    publish_deliveries(spark, deliveries, topic)
+    publish_lines(lines, topic)
     predictions = BatchTable(f"{work}/predictions", LIVE_PREDICTIONS)
     start_scoring(spark, topic, registry.latest(), predictions, f"{work}/checkpoint", DRAIN).awaitTermination()
 

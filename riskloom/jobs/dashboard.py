@@ -1,5 +1,6 @@
 """The dashboard jobs. They write small tables that any front end can draw without touching the predictions."""
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -10,8 +11,10 @@ from riskloom.operators import dashboard
 from riskloom.operators.dashboard import DAILY_SUMMARY_KEYS, DashboardFilter
 from riskloom.schemas import MESSAGE_FIELDS, PREDICTIONS
 from riskloom.session import in_parallel
-from riskloom.sources.tables import AppendTarget, SnapshotTable
-from riskloom.sources.workspace import write_table
+from riskloom.sources import files
+from riskloom.sources.snapshots import ByPeriod, SnapshotTable
+from riskloom.sources.tables import AppendTarget, BatchTable
+from riskloom.sources.workspace import materialize, scratch_scope, write_table
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +43,12 @@ def refresh_dashboard(
 ) -> Dashboard:
     """Compute all panels for an age range and choice of classes, from a Parquet or database table.
 
-    The scoring stream keeps appending meanwhile. So the selected rows, which are also the scatter chart's points,
-    are copied once, and every panel is computed from that copy.
+    The scoring stream keeps appending meanwhile, yet all panels and the points show one state. A Parquet table's
+    files are listed once and never change, so only the small panels are written. A database gives no such promise
+    across connections, so its selected rows are copied first.
     """
     selected = selection.apply(table.read(spark)).select("message_id", *MESSAGE_FIELDS, "prediction", "scored_at")
-    rows = write_table(selected, f"{output}/rows")
+    rows = selected if isinstance(table, BatchTable) else write_table(selected, f"{output}/rows")
     panels, series, latest = in_parallel(
         spark,
         lambda: write_table(dashboard.panels(rows), f"{output}/panels"),
@@ -63,16 +67,25 @@ def refresh_dashboard(
 def merge_increment(increment: DataFrame, increment_id: str, summary_path: str) -> DataFrame:
     """Add new predictions to the stored daily summary, and return the summary.
 
-    Rows count towards the day on which they were scored, however late they come. The summary and the ids of the
-    increments in it change together, so an increment that is delivered again is recognised and skipped.
+    Rows count towards the day on which they were scored, however late they come, and only those days are rewritten.
+    An increment that is delivered again is skipped: the summary changes together with the id of its latest increment,
+    and the next merge first files a receipt for that id.
     """
     spark = increment.sparkSession
-    summary = SnapshotTable(summary_path, DAILY_SUMMARY)
-    merged_ids = summary.tags(spark)
-    if increment_id in merged_ids:
+    summary = SnapshotTable(summary_path, DAILY_SUMMARY, ByPeriod("scored_on"))
+
+    def receipt(merged_id: str) -> str:
+        return f"{summary_path}/receipts/{hashlib.sha256(merged_id.encode()).hexdigest()}.json"
+
+    for merged_id in summary.tags(spark):
+        files.write_json(spark, receipt(merged_id), merged_id)
+    if files.exists(spark, receipt(increment_id)):
         log.info("Increment %s is already in %s", increment_id, summary_path)
-    else:
-        both = summary.read(spark).unionByName(dashboard.daily_summary(DashboardFilter().apply(increment)))
+        return summary.read(spark)
+    with scratch_scope():
+        added = materialize(dashboard.daily_summary(DashboardFilter().apply(increment)), "increment")
+        days = summary.parts_of(added)
+        both = summary.read(spark, days).unionByName(added)
         merged = both.groupBy(*DAILY_SUMMARY_KEYS).agg(*[F.sum(name).alias(name) for name in DAILY_COUNTS])
-        summary.replace(merged, [*merged_ids, increment_id])
+        summary.replace(merged, [increment_id], parts=days)
     return summary.read(spark)

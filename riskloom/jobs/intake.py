@@ -2,15 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import csv_lines
 from riskloom.operators.keyed import latest_per_key
 from riskloom.schemas import DELIVERY_FIELDS
 from riskloom.session import in_parallel
-from riskloom.sources.deliveries import read_deliveries
-from riskloom.sources.tables import SnapshotTable
+from riskloom.sources import files
+from riskloom.sources.deliveries import is_archive, numbered, read_deliveries, scan_lines
+from riskloom.sources.snapshots import ByBucket, SnapshotTable
 from riskloom.sources.workspace import materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,26 @@ PATIENT_FIELDS = {name: kind for name, kind in DELIVERY_FIELDS.items() if name n
 COHORT = {"patient_id": "bigint", "origin": "string", **PATIENT_FIELDS, "line_id": "bigint"}
 
 
+def typed_deliveries(spark: SparkSession, deliveries: str, record_id: Column | None = None) -> DataFrame:
+    """Every delivered line, headers included, numbered and with its status and the typed fields that models use.
+
+    Lines are parsed as they are scanned and stored once, without the text of accepted ones; cleaning and publishing
+    both read that copy. CSV files are numbered afresh by every run. Where senders number their records themselves,
+    ``record_id`` says how to get that number from the ten fields, and it then serves as a stable ``line_id``.
+    """
+
+    def typed(lines: DataFrame) -> DataFrame:
+        own_id = (F.lit(None) if record_id is None else record_id).cast("bigint")
+        checked = csv_lines.check_records(lines).withColumn("own_id", own_id)
+        return csv_lines.without_accepted_text(checked).drop("patient_id", "remark")
+
+    if is_archive(deliveries):
+        stored = materialize(typed(read_deliveries(spark, deliveries)), "typed-lines")
+    else:
+        stored = numbered(typed(scan_lines(spark.read, deliveries)))
+    return stored.withColumn("line_id", F.coalesce("own_id", "line_id")).drop("own_id")
+
+
 def validate_deliveries(spark: SparkSession, deliveries: str, output: str) -> tuple[DataFrame, DataFrame]:
     """Split deliveries into the tables ``accepted`` and ``quarantine`` below ``output``, and return both.
 
@@ -39,22 +60,28 @@ def validate_deliveries(spark: SparkSession, deliveries: str, output: str) -> tu
     return accepted, quarantine
 
 
+def cohort_table(path: str) -> SnapshotTable:
+    """The table of current patient records, in buckets of patients."""
+    return SnapshotTable(path, COHORT, ByBucket("patient_id"))
+
+
 def start_cohort(screenings: DataFrame, cohort_path: str) -> None:
     """Store each known patient's latest screening as the cohort."""
     known = screenings.where(F.col("patient_id").isNotNull())
     current = latest_per_key(known, "patient_id", "record_id")
     unchanged = {"origin": F.lit("kept"), "line_id": F.lit(None).cast("bigint")}
-    SnapshotTable(cohort_path, COHORT).replace(current.withColumns(unchanged))
+    cohort_table(cohort_path).replace(current.withColumns(unchanged))
 
 
 def merge_deliveries(lines: DataFrame, cohort_path: str, quarantine_path: str) -> DataFrame:
     """Upsert the accepted lines into the cohort, the greatest ``line_id`` per patient winning, and return the cohort.
 
     The cohort remembers the winning line, so deliveries may be merged in any order and any number of times.
-    ``origin`` says whether a patient's record was kept, replaced or added since the cohort was started.
+    ``origin`` says whether a patient's record was kept, replaced or added since the cohort was started. Only the
+    buckets of changed patients are rewritten. The quarantine gains each rejected line once, and keeps earlier ones.
     """
     spark = lines.sparkSession
-    cohort = SnapshotTable(cohort_path, COHORT)
+    cohort = cohort_table(cohort_path)
     checked = csv_lines.check_lines(lines)
     identified = csv_lines.accepted(checked).where(F.col("patient_id").isNotNull())
     offered = latest_per_key(identified, "patient_id", "line_id")
@@ -66,10 +93,17 @@ def merge_deliveries(lines: DataFrame, cohort_path: str, quarantine_path: str) -
     changes, _ = in_parallel(
         spark,
         lambda: materialize(newer.select(*COHORT), "cohort-changes"),
-        lambda: write_table(csv_lines.rejected(checked), quarantine_path),
+        lambda: _add_to_quarantine(csv_lines.rejected(checked), quarantine_path),
     )
     n_changes = changes.count()
     if n_changes:
         cohort.upsert(changes, ["patient_id"])
     log.info("Merged %d patient records into %s", n_changes, cohort_path)
     return cohort.read(spark)
+
+
+def _add_to_quarantine(rejected: DataFrame, path: str) -> None:
+    spark, unknown = rejected.sparkSession, rejected
+    if files.exists(spark, path):
+        unknown = rejected.join(spark.read.schema(rejected.schema).parquet(path), ["file_name", "line_no"], "left_anti")
+    unknown.select(*rejected.columns).write.parquet(path, mode="append")

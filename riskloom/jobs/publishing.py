@@ -4,12 +4,12 @@ import logging
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.jobs.intake import typed_deliveries
 from riskloom.operators import csv_lines
 from riskloom.operators.messages import SENDER_DEFAULTS, payload_of
-from riskloom.sources.deliveries import read_deliveries
 from riskloom.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -23,15 +23,25 @@ class Published(NamedTuple):
 
 
 def publish_deliveries(
-    spark: SparkSession, deliveries: str, topic: Topic, defaults: Mapping[str, Any] = SENDER_DEFAULTS
+    spark: SparkSession,
+    deliveries: str,
+    topic: Topic,
+    defaults: Mapping[str, Any] = SENDER_DEFAULTS,
+    record_id: Column | None = None,
 ) -> Published:
+    """``publish_lines`` for the CSV deliveries at a location, read as by ``typed_deliveries``."""
+    return publish_lines(typed_deliveries(spark, deliveries, record_id), topic, defaults)
+
+
+def publish_lines(lines: DataFrame, topic: Topic, defaults: Mapping[str, Any] = SENDER_DEFAULTS) -> Published:
     """Send one JSON message per accepted line; its headers name the line. ``defaults={}`` sends nulls as such."""
-    lines = Observation()
+    counts = Observation()
     is_sent = F.col("status") == csv_lines.ACCEPTED
-    checked = csv_lines.check_lines(read_deliveries(spark, deliveries)).observe(
-        lines, F.count_if(is_sent).alias("n_sent"), F.count_if(~is_sent).alias("n_rejected")
+    records = csv_lines.without_headers(lines).observe(
+        counts, F.count_if(is_sent).alias("n_sent"), F.count_if(~is_sent).alias("n_rejected")
     )
-    topic.publish(csv_lines.accepted(checked).select("file_name", "line_no", payload_of(defaults).alias("payload")))
-    published = Published(*(lines.get.get(name, 0) for name in Published._fields))
+    payload = payload_of(defaults).alias("payload")
+    topic.publish(csv_lines.accepted(records).select("line_id", "file_name", "line_no", payload))
+    published = Published(*(counts.get.get(name, 0) for name in Published._fields))
     log.info("Sent %d lines and rejected %d", *published)
     return published

@@ -15,7 +15,7 @@ from riskloom.operators.keyed import latest_per_key
 from riskloom.operators.messages import smoking_or_unknown
 from riskloom.schemas import PREDICTIONS
 from riskloom.session import in_parallel
-from riskloom.sources.tables import SnapshotTable
+from riskloom.sources.snapshots import ByPeriod, SnapshotTable
 from riskloom.sources.workspace import write_table
 
 log = logging.getLogger(__name__)
@@ -53,28 +53,33 @@ def _checksum(rows: DataFrame, n_copies: Column) -> tuple:
     return tuple(rows.agg(total(n_copies), total(id_hash * n_copies)).first())
 
 
+def history_table(path: str) -> SnapshotTable:
+    """The history that backfills keep up to date, by day of scoring."""
+    return SnapshotTable(path, HISTORY, ByPeriod("scored_at"))
+
+
 def extend_history(predictions: DataFrame, history_path: str) -> None:
-    """Add to the history, which backfills keep up to date, the latest prediction of each message that it lacks."""
-    table = SnapshotTable(history_path, HISTORY)
-    known = table.read(predictions.sparkSession)
-    new = current_predictions(predictions).join(known, "message_id", "left_anti")
-    table.replace(known.unionByName(new.withColumns({"old_prediction": F.col("prediction"), "rescored": F.lit(False)})))
+    """Add to the history the latest prediction of each message that it lacks. No stored row is written again."""
+    table = history_table(history_path)
+    new = current_predictions(predictions).join(table.read(predictions.sparkSession), "message_id", "left_anti")
+    table.append(new.withColumns({"old_prediction": F.col("prediction"), "rescored": F.lit(False)}))
 
 
 def backfill(spark: SparkSession, history_path: str, release: Release) -> DataFrame:
     """Score again the messages that an older release scored, merge the new scores in, and return the history.
 
     The history has one row per message and holds the model's inputs, so each new score replaces the old one in its
-    own row and the merge needs no join. It takes effect as a whole, so a stopped backfill is simply run again.
+    own row and the merge needs no join. Only days with such rows are rewritten. The merge takes effect as a whole,
+    so a stopped backfill is simply run again.
     """
-    table = SnapshotTable(history_path, HISTORY)
-    history = table.read(spark)
+    table = history_table(history_path)
     is_stale = (F.col("release_id") < release.release_id) & is_complete() & is_finite(F.col("bmi"))
-    if history.where(is_stale).isEmpty():
-        log.info("Nothing in %s needs release %d", history_path, release.release_id)
-        return history
-    rescored = release.score(history.where(is_stale), {"smoking_status": smoking_or_unknown()})
-    table.replace(rescored.withColumn("rescored", F.lit(True)).unionByName(history.where(~is_stale)))
+    if days := table.parts_of(table.read(spark).where(is_stale)):
+        history = table.read(spark, days)
+        rescored = release.score(history.where(is_stale), {"smoking_status": smoking_or_unknown()})
+        merged = rescored.withColumn("rescored", F.lit(True)).unionByName(history.where(~is_stale))
+        table.replace(merged, parts=days, regroup=False)
+    log.info("Release %d scored %d days of %s again", release.release_id, len(days), history_path)
     return table.read(spark)
 
 

@@ -88,10 +88,19 @@ class Registry:
         """The release that was live at the instant; None before the first one."""
         return next(reversed(self.live_between(instant, instant)), None)
 
+    def next_id(self) -> int:
+        """The id that the next release gets."""
+        last_id = self._table().agg(F.max("release_id")).first()[0] if files.exists(self.spark, self.path) else None
+        return (last_id or 0) + 1
+
+    def holds(self, release_id: int, saved_at: datetime) -> bool:
+        """Whether this very release has been added."""
+        is_it = (F.col("release_id") == release_id) & (F.col("saved_at") == F.lit(saved_at))
+        return not self._table().where(is_it).isEmpty()
+
     def publish(self, preprocessing: Preprocessing, forest: Forest, saved_at: datetime) -> Release:
         """Add a release with the next id, and return it. One publisher at a time is assumed."""
-        last_id = self._table().agg(F.max("release_id")).first()[0] if files.exists(self.spark, self.path) else None
-        release = Release((last_id or 0) + 1, saved_at, preprocessing, forest)
+        release = Release(self.next_id(), saved_at, preprocessing, forest)
         self.add(release)
         return release
 

@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import decimal_value, integer_value
 from riskloom.operators.reshape import evaluated_once, stacked
-from riskloom.schemas import DELIVERY_FIELDS, DELIVERY_LINES, ddl
+from riskloom.schemas import DELIVERY_FIELDS, DELIVERY_LINES
 
 ACCEPTED = "ok"
 HEADER = ",".join(DELIVERY_FIELDS)
 
-# Fields are split as text and typed afterwards: the parser's own typing takes "NaN" and refuses padded numbers.
-# With text fields only, the parser fills the extra column exactly when a line has too few or too many of them.
-_TEXT_FIELDS = ddl(dict.fromkeys([*DELIVERY_FIELDS, "misshapen"], "string"))
-
-# The parser fails the whole job at a line with more fields than this, so long lines are counted by pattern first.
-_PARSER_FIELD_LIMIT = 1000
-_TOO_MANY_FIELDS = f'^(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,){{{len(DELIVERY_FIELDS)}}}'
-
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misshapen", "maxColumns": str(_PARSER_FIELD_LIMIT)}
+# The one splitting rule. A field is quoted if its opening quote is closed right before a comma or the line's end.
+# Any other field runs to the next comma, stray quotes and all. Spark's own CSV parser is no use here: it fails the
+# whole job at a line with very many fields, takes "NaN" for a number and refuses padded ones.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = f"({_QUOTED}|[^,]*+),"
 
 # Each type can hold all values of the types before it.
 _WIDENING_TYPES = ["int", "bigint", "double", "string"]
@@ -30,10 +26,16 @@ _WIDENING_TYPES = ["int", "bigint", "double", "string"]
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add the struct ``fields``: a line's ten texts, empty ones as null. It is null unless there are ten."""
     text = F.col("line_text")
-    safe_text = F.when((F.octet_length(text) < _PARSER_FIELD_LIMIT) | ~text.rlike(_TOO_MANY_FIELDS), text)
-    split = lines.withColumn("fields", evaluated_once(F.from_csv(safe_text, _TEXT_FIELDS, _DIALECT)))
-    has_ten = F.col("fields.misshapen").isNull() & (text != "")
-    return split.withColumn("fields", F.when(has_ten, F.col("fields")))
+    split = lines.withColumn("parts", evaluated_once(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD))))
+    texts = F.struct(*[_field_text(F.get("parts", place)).alias(name) for place, name in enumerate(DELIVERY_FIELDS)])
+    has_ten = F.size("parts") == len(DELIVERY_FIELDS)
+    return split.withColumn("fields", evaluated_once(F.when(has_ten, texts))).drop("parts")
+
+
+def _field_text(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED}\z")
+    return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -60,9 +62,14 @@ def check_records(lines: DataFrame) -> DataFrame:
     return checked.withColumns(values).drop("fields", "record")
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Numbered lines without line 1 of each file, which is its header."""
+    return lines.where(F.col("line_no") != 1)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
-    """``check_records`` for numbered lines. Line 1 of a file is its header and gives no row."""
-    return check_records(lines.where(F.col("line_no") != 1))
+    """``check_records`` for numbered lines. Headers give no row."""
+    return check_records(without_headers(lines))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -86,7 +93,7 @@ def header_mismatches(lines: DataFrame) -> DataFrame:
     # Finding the distinct pairs first keeps the pass over all lines a hash aggregation.
     candidates = lines.select("file_name", first_line.alias("line_text")).distinct()
     split = _with_fields(candidates.groupBy("file_name").agg(F.max("line_text").alias("line_text")))
-    declared = F.struct(*map(F.lit, DELIVERY_FIELDS), F.lit(None).cast("string"))
+    declared = F.struct(*map(F.lit, DELIVERY_FIELDS))
     return split.where(~F.col("fields").eqNullSafe(declared)).select("file_name", F.col("line_text").alias("header"))
 
 
@@ -96,7 +103,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Each value is ranked by the narrowest type that fits it, so a column's type is a plain ``max`` over the file.
     """
     fields = F.col("fields")
-    complete = _with_fields(lines.where(F.col("line_no") != 1)).where(fields.isNotNull())
+    complete = _with_fields(without_headers(lines)).where(fields.isNotNull())
     ranks = complete.select(
         "file_name", stacked({name: _type_rank(fields[name]) for name in DELIVERY_FIELDS}, "column_name", "rank")
     )

@@ -10,6 +10,9 @@ from riskloom.sources.workspace import small_frame
 _FEW_PLACES = 100
 _HEATS = 256
 
+# So many 64-bit keys make a hash table of some 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def latest_per_key(rows: DataFrame, key: str, order: str, *aggregates: Column) -> DataFrame:
     """Per key, the row with the greatest ``order``, and any further aggregates over all the key's rows.
@@ -38,6 +41,15 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], n: int)
     return first_rows(rows, group)
 
 
+def among(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
+    """The rows whose integer ``key`` is that of one of the ``n_wanted`` rows of ``wanted``.
+
+    Few keys are sent to the rows, which are then filtered as they are scanned. Only very many make both sides move.
+    """
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys) if n_wanted <= MAX_BROADCAST_KEYS else keys, key, "left_semi")
+
+
 def one_row_each(results: DataFrame, key: str, values: Sequence, counts: Sequence[str] = ()) -> DataFrame:
     """Results with a row for each value of ``key``, even one that no record gave a result; its counts are then 0."""
     layout = {key: results.schema[key].dataType.simpleString()}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.release import Registry, Release
 from riskloom.session import SHUFFLE_PARTITIONS, temporary_settings
 from riskloom.sources.dataset import read_table, table_path
-from riskloom.sources.feeds import replay
+from riskloom.sources.feeds import in_batches, replay
 from riskloom.sources.parquet import spread
 from riskloom.sources.topics import FolderTopic
 from riskloom.sources.workspace import scratch_scope
@@ -36,8 +36,13 @@ def archived_topic(data_dir: str) -> FolderTopic:
     return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
-def topic_in_arrival_order(spark: SparkSession, data_dir: str) -> FolderTopic:
-    """The folder's messages as a topic that delivers them in several batches, as they once arrived."""
+def topic_in_batches(spark: SparkSession, data_dir: str) -> FolderTopic:
+    """The folder's messages as a topic that delivers them in several batches."""
+    return in_batches(spark, archived_topic(data_dir))
+
+
+def topic_in_arrival_order(spark: SparkSession, data_dir: str) -> Iterator[FolderTopic]:
+    """A topic that gains, with each step, the next of the folder's messages as they once arrived."""
     return replay(spark, archived_topic(data_dir), ARRIVAL_ORDER)
 
 

@@ -1,8 +1,11 @@
 """The streaming jobs run over archived tables until they have caught up; each query returns what its job stored.
 
-A table is streamed where it lies unless the job needs time order or several batches; then it is replayed.
+A table is streamed where it lies unless the job is meant to see it in time order. Then it is replayed range by range,
+and the job is started again on its checkpoint for each.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +14,21 @@ from riskloom.models.release import Registry
 from riskloom.operators.dashboard import PANEL_COLUMNS
 from riskloom.plans import shared_sql as sql
 from riskloom.plans.inputs import (
-    ARRIVAL_ORDER,
     archived_topic,
     deployed_release,
     playback,
     saved_releases,
     spread_table,
     topic_in_arrival_order,
+    topic_in_batches,
 )
 from riskloom.schemas import MESSAGE_FIELDS, OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
-from riskloom.session import in_parallel
 from riskloom.sources.dataset import read_table, table_path
-from riskloom.sources.feeds import Feed, replay
-from riskloom.sources.tables import BatchTable, SnapshotTable
+from riskloom.sources.feeds import Feed, in_batches, replay
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
-from riskloom.sources.workspace import run_folder, write_table
+from riskloom.sources.workspace import run_folder
 from riskloom.streaming import dashboard, monitor, outcomes, preprocessing, progress, resends, scoring, sessions
 from riskloom.streaming.consumers import Consumers
 from riskloom.streaming.retraining import DECISIONS, Retrainer, backtest
@@ -42,7 +45,7 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     count_log = BatchTable(f"{folder}/count_log", monitor.COUNT_LOG)
     without_payloads = {name: kind for name, kind in TOPIC_MESSAGES.items() if name != "payload"}
     with playback(spark):
-        topic = replay(spark, FolderTopic(archived_topic(data_dir).path, without_payloads), ARRIVAL_ORDER)
+        topic = in_batches(spark, FolderTopic(archived_topic(data_dir).path, without_payloads))
         monitor.start_counting(spark, topic, count_log, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return monitor.shard_totals(count_log.read(spark))
 
@@ -97,7 +100,7 @@ def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = BatchTable(f"{folder}/predictions", scoring.LIVE_PREDICTIONS)
     batches = BatchTable(f"{folder}/batches", progress.BATCH_PROGRESS)
     with playback(spark):
-        topic = topic_in_arrival_order(spark, data_dir)
+        topic = topic_in_batches(spark, data_dir)
         release = deployed_release(spark, data_dir)
         query = scoring.start_scoring(spark, topic, release, predictions, f"{folder}/checkpoint", DRAIN)
         progress.record_progress(spark, query, topic, batches)
@@ -162,9 +165,10 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain once repeats within 24 hours are dropped."""
     folder = run_folder(spark, "resends")
     kept = BatchTable(f"{folder}/kept", TOPIC_MESSAGES)
+    late = BatchTable(f"{folder}/late", TOPIC_MESSAGES)
     with playback(spark):
-        topic = topic_in_arrival_order(spark, data_dir)
-        resends.start_dropping_resends(spark, topic, kept, f"{folder}/checkpoint", DRAIN).awaitTermination()
+        for topic in topic_in_arrival_order(spark, data_dir):
+            resends.start_dropping_resends(spark, topic, kept, late, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return kept.read(spark).select("message_id", "clinic_id", "sent_at", "arrived_at")
 
 
@@ -180,7 +184,7 @@ def stream_clinic_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """One status row per clinic: volume, unusable and late messages, and last contact."""
     folder = run_folder(spark, "clinic-status")
     topic = archived_topic(data_dir)
-    status = SnapshotTable(f"{folder}/status", monitor.CLINIC_STATUS)
+    status = monitor.status_table(f"{folder}/status")
     with playback(spark):
         monitor.start_clinic_status(spark, topic, status, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return status.read(spark)
@@ -199,12 +203,11 @@ FROM parsed GROUP BY clinic_id
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clinic's upload runs, the open ones included, with their messages and bytes."""
     folder = run_folder(spark, "sessions")
-    finished = BatchTable(f"{folder}/finished", sessions.SESSIONS)
-    checkpoint = f"{folder}/checkpoint"
+    table = sessions.sessions_table(f"{folder}/sessions")
     with playback(spark):
-        topic = topic_in_arrival_order(spark, data_dir)
-        sessions.start_sessions(spark, topic, finished, checkpoint, DRAIN).awaitTermination()
-    return write_table(sessions.all_sessions(spark, finished, checkpoint), f"{folder}/sessions")
+        for topic in topic_in_arrival_order(spark, data_dir):
+            sessions.start_sessions(spark, topic, table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    return table.read(spark)
 
 
 STREAM_UPLOAD_SESSIONS_SQL = f"""
@@ -223,12 +226,12 @@ FROM numbered GROUP BY clinic_id, session_no
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean risk and age of the on-time messages per five minutes of sending time."""
     folder = run_folder(spark, "risk-windows")
-    windows = SnapshotTable(f"{folder}/windows", dashboard.RISK_WINDOWS)
+    windows = dashboard.windows_table(f"{folder}/windows")
     untimely = BatchTable(f"{folder}/untimely", dashboard.UNTIMELY_PREDICTIONS)
+    release, checkpoints = deployed_release(spark, data_dir), f"{folder}/checkpoints"
     with playback(spark):
-        topic = topic_in_arrival_order(spark, data_dir)
-        release = deployed_release(spark, data_dir)
-        await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, f"{folder}/checkpoint", DRAIN))
+        for topic in topic_in_arrival_order(spark, data_dir):
+            await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, checkpoints, DRAIN))
     return windows.read(spark)
 
 
@@ -246,7 +249,7 @@ def stream_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = SnapshotTable(f"{folder}/totals", dashboard.DASHBOARD_TOTALS)
     with playback(spark):
         predictions = _stored_predictions(data_dir, "scored_at", "age", *PANEL_COLUMNS)
-        appended = replay(spark, predictions, ["scored_at"]).stream(spark)
+        appended = in_batches(spark, predictions).stream(spark)
         dashboard.start_totals(appended, totals, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return totals.read(spark)
 
@@ -266,14 +269,12 @@ def stream_outcome_join(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = _stored_predictions(data_dir, "message_id", "scored_at", "prediction")
     reports = Feed(table_path(data_dir, "outcome_reports"), OUTCOME_REPORTS)
     with playback(spark):
-        scored, reported, busy = in_parallel(
-            spark,
-            lambda: replay(spark, predictions, ["scored_at"]).stream(spark),
-            lambda: replay(spark, reports, ["reported_at"]).stream(spark),
-            lambda: outcomes.busy_messages(predictions.read(spark), reports.read(spark)),
-        )
-        query = outcomes.start_matching_outcomes(scored, reported, matches, f"{folder}/checkpoint", DRAIN, busy=busy)
-        query.awaitTermination()
+        feeds = [None, None]
+        for grown in zip_longest(replay(spark, predictions, ["scored_at"]), replay(spark, reports, ["reported_at"])):
+            feeds = [feed or earlier for feed, earlier in zip(grown, feeds)]
+            if all(feeds):
+                streams = [feed.stream(spark) for feed in feeds]
+                outcomes.start_matching_outcomes(*streams, matches, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return matches.read(spark).select(*outcomes.MATCHES)
 
 

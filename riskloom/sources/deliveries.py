@@ -15,9 +15,14 @@ from riskloom.sources.workspace import materialize
 _BLOCK = ["file_name", "block_start"]
 
 
+def is_archive(location: str) -> bool:
+    """Whether the location names a table of numbered lines rather than CSV files."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Lines of the deliveries at a location: CSV files, or a ``.parquet`` archive of lines that were read before."""
-    if location.rstrip("/").endswith(".parquet"):
+    if is_archive(location):
         return spread(read_parquet(spark, location, DELIVERY_LINES))
     return read_csv_lines(spark, location)
 
@@ -37,7 +42,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, location: str) -> Dat
 
 
 def numbered(scanned: DataFrame) -> DataFrame:
-    """Freshly scanned lines as line_id, file_name, line_no (from 1) and line_text.
+    """Freshly scanned lines as line_id, file_name, line_no (from 1) and whatever else they hold, such as line_text.
 
     ``line_id`` rises with the file's path and then the line. A large file is read in blocks by many tasks; a line's
     number is its place in its block plus the lines in the blocks before it, so no file passes through one task.
@@ -49,7 +54,7 @@ def numbered(scanned: DataFrame) -> DataFrame:
         (F.col("n_before") + place_in_block).alias("line_id"),
         "file_name",
         (F.col("n_before_in_file") + place_in_block).alias("line_no"),
-        "line_text",
+        *scanned.drop(*_BLOCK).columns,
     )
 
 

@@ -2,9 +2,10 @@
 
 import dataclasses
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.schemas import Layout, ddl
 from riskloom.sources import files
@@ -47,32 +48,43 @@ class Feed:
         rows.select(*self.layout).write.parquet(self.path, mode="append")
 
 
-def replay(spark: SparkSession, table: Feed, order_by: Sequence[str], min_batches: int = 3) -> Feed:
-    """Play a stored table again as a stream of several batches that follow ``order_by``.
+def in_batches(spark: SparkSession, table: Feed, min_batches: int = 3) -> Feed:
+    """A stored table as a stream of several batches in no particular order. Nothing is shuffled.
 
-    Watermarks only work if time advances from batch to batch, and a stored table has no order. It is therefore
-    range-partitioned into a scratch folder, and the files are dated in the order of their ranges. Ties are broken by
-    a row's place in its file, so that even copies of one row spread over many tasks.
+    A batch is made of whole files, so a table of fewer files than batches is first cut into more.
     """
     cores = spark.sparkContext.defaultParallelism
+    n_files = 1 if files.is_file(spark, table.path) else files.count_below(spark, table.path)
+    if n_files < min_batches:
+        rows, n_files = table.read(spark), _n_files(spark, table, min_batches)
+        folder = f"{scratch_folder(spark, 'batches')}/rows"
+        rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / n_files))).parquet(folder)
+        table = dataclasses.replace(table, path=folder)
+    return dataclasses.replace(table, files_per_batch=min(cores, n_files // min_batches))
+
+
+def replay(spark: SparkSession, table: Feed, order_by: Sequence[str], min_batches: int = 3) -> Iterator[Feed]:
+    """Play a stored table again in the order of ``order_by``: yields one feed, each time with the next range added.
+
+    The caller drains the feed before asking for more, so no file's date has a say in the order. Ties are broken by a
+    row's place in its file, so that even copies of one row spread over many tasks.
+    """
+    n_files = _n_files(spark, table, min_batches)
+    files_per_range = min(spark.sparkContext.defaultParallelism, n_files // min_batches)
+    folder = scratch_folder(spark, "replay")
+    ordered = table.read(spark).repartitionByRange(n_files, *order_by, "_metadata.row_index")
+    range_no = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_range))
+    ordered.withColumn("range", range_no).write.parquet(f"{folder}/waiting", partitionBy="range")
+
+    feed = dataclasses.replace(table, path=f"{folder}/played", files_per_batch=files_per_range)
+    files.make_folder(spark, feed.path)
+    for waiting in files.matching(spark, f"{folder}/waiting/range=*"):
+        files.rename(spark, waiting, f"{feed.path}/{waiting.rpartition('/')[2]}")
+        yield feed
+
+
+def _n_files(spark: SparkSession, table: Feed, min_batches: int) -> int:
+    """Enough files to keep the cores busy in every batch, none of them tiny or more than a task should read."""
     n_bytes = files.size_of(spark, table.path)
-    busy_cores = min(cores, 1 + n_bytes // (min_batches * SMALLEST_SHARE))
-    n_files = max(min_batches * busy_cores, math.ceil(n_bytes / BYTES_PER_TASK))
-    folder = f"{scratch_folder(spark, 'replay')}/rows"
-    table.read(spark).repartitionByRange(n_files, *order_by, "_metadata.row_index").write.parquet(folder)
-    n_written = _date_in_range_order(spark, folder)
-    return dataclasses.replace(table, path=folder, files_per_batch=max(1, min(cores, n_written // min_batches)))
-
-
-def _date_in_range_order(spark: SparkSession, folder: str) -> int:
-    def parts() -> list[files.FileInfo]:
-        found = files.matching(spark, f"{folder}/part-*")
-        return sorted(found, key=lambda part: int(part.path.rpartition("/")[2].split("-")[1]))
-
-    written = parts()
-    for place, part in enumerate(written):
-        files.set_modified(spark, part.path, written[0].modified_ms + place)
-    dates = [part.modified_ms for part in parts()]
-    if any(earlier >= later for earlier, later in zip(dates, dates[1:])):
-        raise RuntimeError(f"replay needs a file system that can set modification times, which {folder} cannot")
-    return len(written)
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_bytes // (min_batches * SMALLEST_SHARE))
+    return max(min_batches * busy_cores, math.ceil(n_bytes / BYTES_PER_TASK))

@@ -3,27 +3,16 @@
 import json
 import uuid
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """An entry of a listing."""
-
-    path: str
-    modified_ms: int
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _info(status: Any) -> FileInfo:
-    return FileInfo(status.getPath().toString(), status.getModificationTime())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -42,10 +31,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The entries that match a glob pattern, in path order."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
     system, location = _locate(spark, pattern)
-    return sorted(_info(status) for status in system.globStatus(location) or ())
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -54,10 +43,9 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set a file's modification time. Object stores ignore this."""
-    system, location = _locate(spark, path)
-    system.setTimes(location, epoch_ms, -1)
+def count_below(spark: SparkSession, path: str, name_pattern: str = "*") -> int:
+    """How many data files there are at or below a path."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern).count()
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -75,7 +63,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file its final name, which must be free."""
+    """Give a finished file or folder its final name, which must be free."""
     system, location = _locate(spark, source)
     if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
         raise FileExistsError(f"could not rename {source} to {target}")
@@ -94,6 +82,10 @@ class OwnFolder:
         """Remove the folder and all in it now."""
         self._system.delete(self._location, True)
 
+    def remove_child(self, relative_path: str) -> None:
+        """Remove a folder that this process wrote below this one."""
+        self._system.delete(self._location.suffix(f"/{relative_path}"), True)
+
     def remove_at_exit(self) -> None:
         """Remove the folder and all in it when the application ends."""
         self._system.deleteOnExit(self._location)

@@ -1,16 +1,18 @@
-"""Parquet tables that stay right when a write is repeated or dies halfway."""
+"""Append-only tables that stay right when a write is repeated or dies halfway."""
 
-from collections.abc import Iterable, Sequence
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schemas import Layout
 from riskloom.sources import files
 from riskloom.sources.parquet import read_parquet
-from riskloom.sources.workspace import small_frame
+from riskloom.sources.workspace import materialize, scratch_scope, small_frame
+
+log = logging.getLogger(__name__)
 
 BATCH_COLUMNS = {"writer_id": "string", "batch_id": "bigint"}
 
@@ -26,6 +28,10 @@ class Batch(NamedTuple):
         """The rows with this batch's name as columns."""
         return rows.withColumns({"writer_id": F.lit(self.writer_id), "batch_id": F.lit(self.batch_id).cast("bigint")})
 
+    def is_stamped(self) -> Column:
+        """Whether a stored row bears this batch's name."""
+        return (F.col("writer_id") == self.writer_id) & (F.col("batch_id") == self.batch_id)
+
 
 class AppendTarget(Protocol):
     """A table that stores each batch once, however often it is offered."""
@@ -41,20 +47,28 @@ class AppendTarget(Protocol):
 class BatchTable:
     """An append-only Parquet folder with one partition per batch.
 
-    A repeated batch overwrites its own partition and no other; an empty batch writes no partition. Batch numbers
-    restart with a new checkpoint, so the writer's id is part of the partition and older rows are never overwritten.
+    A repeated batch adds only the rows that its earlier attempts did not store. Files therefore never change once
+    they can be seen, and a stream that follows the folder gets every row exactly once. Only if a repeat lacks a row
+    that is already stored does it overwrite its partition. An empty batch writes no partition. Batch numbers restart
+    with a new checkpoint, so the writer's id is part of the partition and older rows are never overwritten.
     """
 
     path: str
     layout: Layout
 
     def append(self, rows: DataFrame, batch: Batch) -> int:
-        """Store a batch and return its number of rows, which are counted as they are written."""
-        written = Observation()
-        counted = batch.stamp(rows.select(*self.layout).observe(written, F.count("*").alias("n_rows")))
-        writer = counted.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(BATCH_COLUMNS))
-        return written.get["n_rows"]
+        """Store a batch and return its number of rows."""
+        spark, rows = rows.sparkSession, rows.select(*self.layout)
+        partition = f"{self.path}/writer_id={batch.writer_id}/batch_id={batch.batch_id}"
+        if not (batch.may_repeat and files.exists(spark, partition)):
+            return self._write(rows, batch, "overwrite")
+        with scratch_scope():
+            offered, stored = materialize(rows, "repeated-batch"), read_parquet(spark, partition, self.layout)
+            if not stored.exceptAll(offered).isEmpty():
+                log.warning("%s differs from its earlier attempt, which readers of %s may have seen", batch, self.path)
+                return self._write(offered, batch, "overwrite")
+            self._write(offered.exceptAll(stored), batch, "append")
+            return offered.count()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored rows; none before the first batch."""
@@ -63,61 +77,8 @@ class BatchTable:
             return small_frame(spark, [], layout)
         return read_parquet(spark, self.path, layout)
 
-
-class SnapshotTable:
-    """A Parquet table that is replaced as a whole, for merges that have to read the table they rewrite.
-
-    Each state is written to a new folder and becomes current when a numbered marker file names it, so readers never
-    see half a merge and a failed merge changes nothing. One writer at a time is assumed. A writer removes its own
-    superseded states except the latest few, which slow readers may still be using.
-    """
-
-    def __init__(self, path: str, layout: Layout, states_kept: int = 12) -> None:
-        self.path = path
-        self.layout = layout
-        self._states_kept = states_kept
-        self._written: list[files.OwnFolder] = []
-
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether any state has been written."""
-        return self._marker(spark) is not None
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current state; no rows before the first write."""
-        marker = self._marker(spark)
-        if marker is None:
-            return small_frame(spark, [], self.layout)
-        return read_parquet(spark, f"{self.path}/{marker['folder']}/rows", self.layout)
-
-    def tags(self, spark: SparkSession) -> list[str]:
-        """The tags stored with the current state, such as the names of the increments it contains."""
-        marker = self._marker(spark)
-        return marker["tags"] if marker else []
-
-    def replace(self, rows: DataFrame, tags: Iterable[str] = ()) -> None:
-        """Make the rows and the tags the current state, in one step."""
-        spark = rows.sparkSession
-        marker = self._marker(spark)
-        version = marker["version"] + 1 if marker else 1
-        folder = files.OwnFolder(spark, self.path, f"state-{version:012d}")
-        rows.select(*self.layout).write.parquet(f"{folder.path}/rows")
-        draft = f"{folder.path}/marker.draft"
-        files.write_json(spark, draft, {"version": version, "folder": folder.name, "tags": sorted(tags)})
-        files.rename(spark, draft, f"{folder.path}/marker.json")
-        self._written.append(folder)
-        if len(self._written) > self._states_kept:
-            self._written.pop(0).remove()
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace or add one row per key; a null key is a key like any other.
-
-        The changes are read twice, so pass stored or cached rows. Their size is then known, and Spark leaves the
-        table unshuffled whenever they are small enough to broadcast.
-        """
-        current = self.read(changes.sparkSession)
-        untouched = current.join(changes, [current[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-        self.replace(untouched.unionByName(changes.select(*self.layout)))
-
-    def _marker(self, spark: SparkSession) -> dict | None:
-        markers = files.matching(spark, f"{self.path}/state-*/marker.json")
-        return files.read_json(spark, markers[-1].path) if markers else None
+    def _write(self, rows: DataFrame, batch: Batch, mode: str) -> int:
+        written = Observation()
+        writer = batch.stamp(rows.observe(written, F.count("*").alias("n_rows"))).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=list(BATCH_COLUMNS))
+        return written.get["n_rows"]

@@ -1,9 +1,10 @@
 """The message topic: a Kafka topic in production, or a folder of Parquet files with the same records."""
 
 import ast
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple, Protocol
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,21 @@ _OFFSET_BITS = 40
 # monotonically_increasing_id keeps the row's number within its task in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
+# A file is dated when it is written but shows only when its job commits, which is taken to be within this time.
+_LONGEST_PUBLISHING = timedelta(hours=6)
+
+
+class Position(NamedTuple):
+    """Where a consumer stood after a batch: when that began, its source's offsets, and the records read so far."""
+
+    started_at: datetime
+    source: SourceProgress
+    n_consumed: int
+
+
+# For a consumer's next positions in turn, how many of the records there at the batch's start it had yet to read.
+BacklogMeter = Callable[[Sequence[Position]], list[int]]
+
 
 class Topic(Protocol):
     """What the publisher and the streams need of a message log."""
@@ -36,8 +52,8 @@ class Topic(Protocol):
         like resends of each other, and would put the whole load into one window of the live risk series.
         """
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
-        """How many records a consumer has yet to read, given its position and its count of records so far."""
+    def backlog_meter(self, spark: SparkSession) -> BacklogMeter:
+        """A meter for one consumer."""
 
 
 def open_topic(address: str) -> Topic:
@@ -74,9 +90,21 @@ class FolderTopic(Feed):
         records = placed.withColumn("message_id", _message_id(F.col("shard_no"), F.col("shard_offset")))
         records.write.parquet(self.path, mode="append")
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
-        """The records in the folder, counted from the files' footers, less those consumed."""
-        return self.read(spark).count() - n_consumed
+    def backlog_meter(self, spark: SparkSession) -> BacklogMeter:
+        """Counts records by the dates of their files, for many batches in one pass. Old files are counted only once."""
+        written_at = F.col("_metadata.file_modification_time")
+        settled_until, n_settled = datetime.fromtimestamp(-1, UTC), 0
+
+        def measure(positions: Sequence[Position]) -> list[int]:
+            nonlocal settled_until, n_settled
+            recent = self.read(spark).where(written_at > F.lit(settled_until))
+            settled_until = max(settled_until, positions[-1].started_at - _LONGEST_PUBLISHING)
+            instants = [settled_until, *(position.started_at for position in positions)]
+            counts = recent.agg(*[F.count_if(written_at <= F.lit(instant)) for instant in instants]).first()
+            n_settled, *n_written = (n_settled + count for count in counts)
+            return [max(n - position.n_consumed, 0) for n, position in zip(n_written, positions)]
+
+        return measure
 
     def _next_shard(self, spark: SparkSession) -> int:
         if not files.exists(spark, self.path):
@@ -110,7 +138,11 @@ class KafkaTopic:
         writer = to_kafka_records(messages).write.format(_CONNECTOR).mode("append")
         writer.options(topic=self.name, **self._connection()).save()
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, n_consumed: int) -> int:
+    def backlog_meter(self, spark: SparkSession) -> BacklogMeter:
+        """Reads the backlog off the offsets that each batch reports."""
+        return lambda positions: [self.backlog(position.source) for position in positions]
+
+    def backlog(self, source: SourceProgress) -> int:
         """The distance between the newest offsets and those reached, summed over shards."""
         # PySpark hands offsets over as JSON to a listener, but as a printed dict in a query's recent progress.
         newest = ast.literal_eval(source.latestOffset)[self.name]

@@ -1,7 +1,5 @@
 """Dashboard figures kept current by streams, so that a refresh reads a small table instead of all predictions."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,19 +9,12 @@ from riskloom.models.release import Release
 from riskloom.operators.dashboard import PANEL_COLUMNS, SERIES_STEP, DashboardFilter, headline_figures
 from riskloom.operators.messages import clean_messages
 from riskloom.schemas import PREDICTIONS
-from riskloom.sources.tables import AppendTarget, SnapshotTable
+from riskloom.sources.snapshots import ByPeriod, SnapshotTable
+from riskloom.sources.tables import AppendTarget
 from riskloom.sources.topics import Topic
 from riskloom.streaming.monitor import ON_TIME_DELAY
 from riskloom.streaming.preprocessing import TYPED_MESSAGES
-from riskloom.streaming.runner import (
-    DEFAULT_INTERVAL,
-    DEFAULT_SHARD_LAG,
-    Interval,
-    appending_to,
-    replacing,
-    start_stream,
-    upserting_into,
-)
+from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, replacing, start_stream, upserting_into
 
 DASHBOARD_TOTALS = {
     **{name: PREDICTIONS[name] for name in PANEL_COLUMNS},
@@ -54,6 +45,11 @@ def start_totals(
     return start_stream("totals", combinations, replacing(totals), checkpoint, interval, "complete")
 
 
+def windows_table(path: str) -> SnapshotTable:
+    """The table of the risk series, in which a batch rewrites only the days that it touches."""
+    return SnapshotTable(path, RISK_WINDOWS, ByPeriod("window_start"))
+
+
 def start_risk_windows(
     spark: SparkSession,
     topic: Topic,
@@ -62,13 +58,12 @@ def start_risk_windows(
     untimely: AppendTarget,
     checkpoints: str,
     interval: Interval = DEFAULT_INTERVAL,
-    shard_lag: timedelta = DEFAULT_SHARD_LAG,
 ) -> list[StreamingQuery]:
     """Keep the five-minute risk series by sending time; messages that are not on time go to a side table.
 
-    Timeliness is judged from a message's own two clocks and not by the watermark, so it does not depend on batch
-    cuts, and a sender's clock that runs ahead cannot push the watermark. The two streams part before parsing, so
-    each message is parsed and scored once.
+    Timeliness is judged from a message's own two clocks, so it does not depend on batch cuts. There is no watermark:
+    an on-time message counts however late it is read, and the state is only 288 rows per day at any volume. The two
+    streams part before parsing, so each message is parsed and scored once.
     """
     delay = micros_between(F.col("sent_at"), F.col("arrived_at"))
     is_on_time = F.coalesce(delay.between(0, micros(ON_TIME_DELAY)), F.lit(False))
@@ -76,7 +71,6 @@ def start_risk_windows(
     series = (
         release.score(clean_messages(topic.stream(spark).where(is_on_time)))
         .select("sent_at", "prediction", "age")
-        .withWatermark("sent_at", interval_text(ON_TIME_DELAY + shard_lag))
         .groupBy(F.window("sent_at", interval_text(SERIES_STEP)))
         .agg(*headline_figures())
         .withColumn("window_start", F.col("window.start"))

@@ -9,7 +9,8 @@ from riskloom.operators.cohort import with_numeric_bmi
 from riskloom.operators.profile import numeric_statistics
 from riskloom.schemas import NUMERIC_INPUTS
 from riskloom.sources.deliveries import numbered, scan_lines
-from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import AppendTarget, Batch
 from riskloom.sources.workspace import scratch_scope, small_frame
 from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, replacing, start_stream
 
@@ -20,8 +21,8 @@ DELIVERY_STATISTICS = {
     **dict.fromkeys(["mean_value", "std_value", "min_value", "max_value"], "double"),
 }
 
-# Unicode reserves this code point never to be a character.
-_NO_SEPARATOR = "\uffff"
+# A carriage return ends a line, so no line holds one.
+_NO_SEPARATOR = "\r"
 
 # An archived line's id packs its batch above its number within the batch.
 _IDS_PER_BATCH = 2**40

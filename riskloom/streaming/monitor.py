@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import floor_time, micros, micros_between
 from riskloom.operators.messages import parse_payloads, unusable_reason
-from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
+from riskloom.sources.snapshots import ByBucket, SnapshotTable
+from riskloom.sources.tables import AppendTarget, Batch
 from riskloom.sources.topics import Topic
 from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream, upserting_into
 
@@ -69,6 +70,11 @@ def shard_totals(count_log: DataFrame) -> DataFrame:
     )
 
 
+def status_table(path: str) -> SnapshotTable:
+    """The table of clinic statuses, in which a batch rewrites only the buckets of the clinics that it heard from."""
+    return SnapshotTable(path, CLINIC_STATUS, ByBucket("clinic_id"))
+
+
 def start_clinic_status(
     spark: SparkSession, topic: Topic, status: SnapshotTable, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:

@@ -1,25 +1,31 @@
-"""Matching predictions with outcome reports as both arrive, for a live view of hits and misses."""
+"""Matching predictions with outcome reports as both arrive, for a live view of hits and misses.
 
-from collections.abc import Iterator, Sequence
+Spark's stream-to-stream join would drop rows behind its watermark, and can neither combine copies before its shuffle
+nor split a hot key. So the rows that wait for a partner are kept as slim Parquet files by day, and each batch is
+joined with them as a batch query, in which Spark does both. A batch scans only the days within its reach and picks its
+own messages out of them, so what it shuffles follows its own size.
+"""
+
+from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.metrics import confusion_cell
-from riskloom.functions.times import interval_text
+from riskloom.functions.times import micros, micros_between, utc_day
 from riskloom.operators.cohort import labelled
-from riskloom.schemas import LABEL, OUTCOME_REPORTS
-from riskloom.sources.tables import AppendTarget
-from riskloom.streaming.runner import DEFAULT_INTERVAL, STATE_ON_DISK, Interval, appending_to, start_stream
+from riskloom.operators.keyed import among
+from riskloom.schemas import LABEL, ddl
+from riskloom.session import in_parallel
+from riskloom.sources import files
+from riskloom.sources.tables import AppendTarget, Batch
+from riskloom.sources.workspace import materialize, scratch_scope, small_frame
+from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, start_stream
 
 # A report speaks for a prediction if it is made at most this long after it.
-FOLLOW_UP_HOURS = 7 * 24
-
-# How far a row may trail the latest one of its own stream and still be matched.
-DEFAULT_DISORDER = timedelta(days=1)
+FOLLOW_UP = timedelta(days=7)
 
 MATCHES = {
     "message_id": "bigint",
@@ -30,31 +36,41 @@ MATCHES = {
     "verdict": "string",
 }
 
-# A busy message's rows are spread over a square grid with this many cells a side.
-_GRID_SIDE = 8
+# A scoring with its prediction, or a report with its label.
+_EVENT = {"message_id": "bigint", "is_report": "boolean", "instant": "timestamp", "value": "double"}
+
 
+def _day() -> Column:
+    return F.unix_date(utc_day(F.col("instant")))
 
-def busy_messages(*samples: DataFrame, least_share: float = 0.02) -> list[int]:
-    """Ids that include every message with ``least_share`` of the rows of one of the tables; at most 50 per table."""
-    found = (table.freqItems(["message_id"], least_share).first()[0] for table in samples)
-    return sorted({message_id for message_ids in found for message_id in message_ids})
 
+@dataclass(frozen=True)
+class _SeenEvents:
+    """Every distinct event so far, in a folder per day and batch."""
 
-def _distinct(rows: DataFrame, time: str, disorder: timedelta) -> DataFrame:
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+    path: str
 
-    # Streaming deduplication has no map side, so copies are thinned out before they all travel to one task.
-    return rows.mapInArrow(thin_out, rows.schema).withWatermark(time, interval_text(disorder)).dropDuplicates()
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        placed = events.withColumns({"day": _day(), "batch_id": F.lit(batch_id)}).hint("rebalance", "day")
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=["day", "batch_id"])
 
+    def before(self, spark: SparkSession, batch_id: int, days: set[int]) -> DataFrame:
+        stored = files.matching(spark, f"{self.path}/day=*")
+        folders = [folder for folder in stored if int(folder.rpartition("=")[2]) in days]
+        if not folders:
+            return small_frame(spark, [], _EVENT)
+        reader = spark.read.schema(ddl(_EVENT | {"batch_id": "bigint"})).option("basePath", self.path)
+        return reader.parquet(*folders).where(F.col("batch_id") < batch_id).select(*_EVENT)
 
-def _on_grid(rows: DataFrame, time: str, own_axis: str, other_axis: str, busy: Sequence[int]) -> DataFrame:
-    """Place a row by its time on one axis and copy it along the other, so that two rows meet in exactly one cell."""
-    side = F.when(F.col("message_id").isin(list(busy)), _GRID_SIDE).otherwise(1)
-    placed = rows.withColumn(own_axis, F.pmod(F.hash(time), side))
-    return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), side - 1)))
+
+def _matches(scorings: DataFrame, reports: DataFrame) -> DataFrame:
+    """The matches of the scorings among some events with the reports among others."""
+    left = scorings.where(~F.col("is_report")).drop("is_report").toDF("message_id", "scored_at", "prediction")
+    right = reports.where("is_report").drop("is_report").toDF("message_id", "reported_at", LABEL)
+    in_time = micros_between(F.col("scored_at"), F.col("reported_at")).between(0, micros(FOLLOW_UP))
+    verdict = confusion_cell(F.col("prediction") == 1, F.col(LABEL) == 1)
+    return left.join(right, "message_id").where(in_time).withColumns({LABEL: F.col(LABEL).cast("int"), "verdict": verdict})
 
 
 def start_matching_outcomes(
@@ -63,26 +79,30 @@ def start_matching_outcomes(
     matches: AppendTarget,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
-    disorder: timedelta = DEFAULT_DISORDER,
-    busy: Sequence[int] = (),
 ) -> StreamingQuery:
     """Append each distinct match of a prediction and a report, with its verdict: 'tp', 'fp', 'fn' or 'tn'.
 
-    Each stream must follow its own time to within ``disorder``; either may run ahead of the other, as the slower
-    one holds the watermark back. Rows wait in the state store for as long as a partner can still come. The rows of
-    ``busy`` messages are spread over many tasks; keep that list fixed for the life of the checkpoint.
+    Either stream may run ahead of the other, and a row finds its partners however late it is read. The waiting rows
+    lie in the folder ``seen`` of the checkpoint.
     """
-    scorings = _distinct(predictions.select("message_id", "scored_at", "prediction"), "scored_at", disorder)
-    verdicts = _distinct(labelled(reports).select(*OUTCOME_REPORTS).dropna(), "reported_at", disorder)
-    left = _on_grid(scorings, "scored_at", "grid_row", "grid_column", busy).alias("p")
-    right = _on_grid(verdicts, "reported_at", "grid_column", "grid_row", busy).alias("r")
-
-    # Hours are fixed spans, where days would stretch with daylight saving in the session's time zone.
-    deadline = F.col("scored_at") + F.make_interval(hours=F.lit(FOLLOW_UP_HOURS))
-    conditions = [F.col(f"p.{key}") == F.col(f"r.{key}") for key in ("message_id", "grid_row", "grid_column")]
-    conditions += [F.col("reported_at") >= F.col("scored_at"), F.col("reported_at") <= deadline]
-    verdict = confusion_cell(F.col("prediction") == 1, F.col(LABEL) == 1).alias("verdict")
-    pairs = left.join(right, conditions)
-    matched = pairs.select("p.message_id", "scored_at", "reported_at", LABEL, "prediction", verdict)
+    seen = _SeenEvents(f"{checkpoint}/seen")
     store = appending_to(matches, "matches")
-    return start_stream("outcomes", matched, store, checkpoint, interval, settings=STATE_ON_DISK)
+
+    def match(events: DataFrame, batch: Batch) -> None:
+        spark = events.sparkSession
+        with scratch_scope():
+            arrived = materialize(events.distinct(), "arrived-events")
+            n_by_day = dict(arrived.groupBy(_day()).count().collect())
+            in_reach = {day + shift for day in n_by_day for shift in range(-FOLLOW_UP.days, FOLLOW_UP.days + 1)}
+            earlier = among(seen.before(spark, batch.batch_id, in_reach), arrived, "message_id", sum(n_by_day.values()))
+            earlier = materialize(earlier, "earlier-events")
+            new = materialize(arrived.join(earlier, list(_EVENT), "left_anti"), "new-events")
+            new_matches = _matches(new, earlier.unionByName(new)).unionByName(_matches(earlier, new))
+            in_parallel(spark, lambda: store(new_matches, batch), lambda: seen.add(new, batch.batch_id))
+
+    def as_events(rows: DataFrame, is_report: bool, instant: str, value: str) -> DataFrame:
+        return rows.select("message_id", F.lit(is_report), instant, F.col(value).cast("double")).toDF(*_EVENT).dropna()
+
+    scorings = as_events(predictions, False, "scored_at", "prediction")
+    events = scorings.unionByName(as_events(labelled(reports), True, "reported_at", LABEL))
+    return start_stream("outcomes", events, match, checkpoint, interval)

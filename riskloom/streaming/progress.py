@@ -9,7 +9,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from riskloom.functions.numbers import total
 from riskloom.sources.tables import AppendTarget, Batch
-from riskloom.sources.topics import Topic
+from riskloom.sources.topics import Position, Topic
 from riskloom.sources.workspace import small_frame
 from riskloom.streaming.scoring import SCORED_METRIC
 
@@ -30,23 +30,30 @@ def record_progress(
 ) -> None:
     """Follow a scoring stream until it ends, storing each batch's rows, duration, throughput and backlog.
 
-    Runs beside the stream rather than inside its batches, so measuring does not slow what is measured.
+    Runs beside the stream rather than inside its batches, so measuring does not slow what is measured. It is an
+    error if Spark forgets a batch between two polls; poll more often, or raise its ``numRecentProgressUpdates``.
     """
     writer_id = str(query.id)
     earlier = table.read(spark).where(F.col("writer_id") == writer_id)
     n_consumed, last_batch = earlier.agg(total(F.col("n_in")), F.coalesce(F.max("batch_no"), F.lit(-1))).first()
+    measure_backlogs = topic.backlog_meter(spark)
+    n_remembered = int(spark.conf.get("spark.sql.streaming.numRecentProgressUpdates"))
     ended = False
     while not ended:
         try:
             ended = query.awaitTermination(poll_seconds)
         finally:
-            rows = []
-            for progress in query.recentProgress:
+            recent = query.recentProgress
+            if len(recent) >= n_remembered - 1 and recent and recent[0].batchId > last_batch + 1:
+                raise RuntimeError(f"the progress of batches {last_batch + 1} to {recent[0].batchId - 1} is lost")
+            rows, positions = [], []
+            for progress in recent:
                 if progress.batchId > last_batch and "addBatch" in progress.durationMs:
                     n_consumed, last_batch = n_consumed + progress.numInputRows, progress.batchId
-                    n_backlog = topic.backlog(spark, progress.sources[0], n_consumed)
-                    rows.append(_figures(progress) | {"n_backlog": n_backlog})
+                    rows.append(_figures(progress))
+                    positions.append(Position(rows[-1]["started_at"], progress.sources[0], n_consumed))
             if rows:
+                rows = [row | {"n_backlog": n} for row, n in zip(rows, measure_backlogs(positions))]
                 table.append(small_frame(spark, rows, BATCH_PROGRESS), Batch(writer_id, last_batch))
 
 

@@ -8,6 +8,9 @@ all copies to one task. This is a plain windowed aggregation instead. Cut time i
 but the first are resends, and the first is one too only if the previous span's last match is near enough. A window
 of two spans, sliding by one, sees both facts. They are a minimum and a maximum, so copies collapse before the
 shuffle, and the watermark drops the state of windows that have passed.
+
+Only digests, times and ids enter the aggregation and its state. The messages themselves pass beside it, and meet
+its verdicts when the batch is written.
 """
 
 from datetime import timedelta
@@ -18,55 +21,66 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import interval_text, micros, micros_between
 from riskloom.schemas import TOPIC_MESSAGES
-from riskloom.sources.tables import AppendTarget
+from riskloom.sources.tables import AppendTarget, Batch
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import (
-    DEFAULT_INTERVAL,
-    DEFAULT_SHARD_LAG,
-    STATE_ON_DISK,
-    Interval,
-    appending_to,
-    start_stream,
-)
+from riskloom.sources.workspace import materialize, scratch_scope
+from riskloom.streaming.runner import DEFAULT_INTERVAL, STATE_ON_DISK, Interval, appending_to, start_stream
 
 RESEND_SPAN = timedelta(hours=24)
 
+# How far the reading of one shard may fall behind the others with all its messages still sure to be judged.
+DEFAULT_SHARD_LAG = timedelta(hours=1)
+
 
-def without_resends(messages: DataFrame, span: timedelta = RESEND_SPAN) -> DataFrame:
-    """The messages that are no resends. A stream must come in arrival order and be written in update mode."""
-    windowed = messages.select(
-        "*",
+def first_arrivals(messages: DataFrame, span: timedelta = RESEND_SPAN) -> DataFrame:
+    """Per group of matches and span from ``judged_from`` on, the ``first_id`` in it that is no resend, if any."""
+    identity = F.to_json(F.struct("clinic_id", F.unix_micros("sent_at").alias("sent_at"), "payload"))
+    windowed = messages.where(F.col("sent_at").isNotNull()).select(
+        "message_id",
+        "arrived_at",
+        F.unhex(F.sha2(identity, 224)).alias("digest"),
         F.window("arrived_at", interval_text(2 * span), interval_text(span)).alias("window"),
-        F.unhex(F.sha2("payload", 256)).alias("digest"),
-        # Without a sending time a message matches nothing, so it gets a group to itself.
-        F.when(F.col("sent_at").isNull(), F.col("message_id")).alias("unmatchable"),
-        F.current_timestamp().alias("read_at"),
     )
-    in_later_span = micros_between(F.col("window.start"), F.col("arrived_at")) >= micros(span)
-    message = F.struct("arrived_at", "message_id", "shard_no", "shard_offset", "payload", "read_at")
-    # Groups are found by sorting, which is quickest with the most selective key in front.
-    groups = windowed.groupBy("digest", "clinic_id", "sent_at", "unmatchable", "window").agg(
+    later_span_start = F.timestamp_micros(F.unix_micros("window.start") + micros(span))
+    in_later_span = F.col("arrived_at") >= later_span_start
+    groups = windowed.groupBy("digest", "window").agg(
         F.max(F.when(~in_later_span, F.col("arrived_at"))).alias("last_before"),
-        F.min(F.when(in_later_span, message)).alias("first"),
-        F.max("read_at").alias("last_read_at"),
+        F.min(F.when(in_later_span, F.struct("arrived_at", "message_id"))).alias("first"),
     )
     pause = micros_between(F.col("last_before"), F.col("first.arrived_at"))
     is_resend = F.coalesce(pause <= micros(span), F.lit(False))
-    # A group is emitted again whenever a resend touches it; its first message leaves only with its own batch.
-    is_from_this_batch = F.col("first.read_at") == F.col("last_read_at")
-    kept = groups.where(is_from_this_batch & ~is_resend)
-    return kept.select("clinic_id", "sent_at", "first.*").select(*TOPIC_MESSAGES)
+    first_id = F.when(~is_resend, F.col("first.message_id"))
+    return groups.select(later_span_start.alias("judged_from"), first_id.alias("first_id"))
 
 
 def start_dropping_resends(
     spark: SparkSession,
     topic: Topic,
-    table: AppendTarget,
+    kept: AppendTarget,
+    late: AppendTarget,
     checkpoint: str,
     interval: Interval = DEFAULT_INTERVAL,
     shard_lag: timedelta = DEFAULT_SHARD_LAG,
 ) -> StreamingQuery:
-    """Append each message that is no resend to a table, payload included, in the batch in which it arrives."""
-    kept = without_resends(topic.stream(spark).withWatermark("arrived_at", interval_text(shard_lag)))
-    store = appending_to(table, "first messages")
-    return start_stream("resends", kept, store, checkpoint, interval, "update", STATE_ON_DISK)
+    """Append each message that is no resend to ``kept``, payload included, in the batch in which it arrives.
+
+    A message is put into ``late`` instead if it is read so far behind the others that the state which could tell is
+    gone. One without a sending time matches nothing, and is always kept.
+    """
+    store_kept, store_late = appending_to(kept, "first messages"), appending_to(late, "messages too late to judge")
+
+    def store(rows: DataFrame, batch: Batch) -> None:
+        with scratch_scope():
+            rows = materialize(rows, "judged-messages")
+            # The watermark closes whole spans, so a message is late exactly if its span gave no verdict at all.
+            judged_from = F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min("judged_from"))).first()[0]))
+            messages = rows.where(F.col("judged_from").isNull()).select(*TOPIC_MESSAGES)
+            is_matchable = F.col("sent_at").isNotNull()
+            first_ids = rows.select(F.col("first_id").alias("message_id")).dropna()
+            store_kept(messages.join(first_ids, "message_id", "left_semi").union(messages.where(~is_matchable)), batch)
+            store_late(messages.where(is_matchable & F.coalesce(F.col("arrived_at") < judged_from, F.lit(True))), batch)
+
+    records = topic.stream(spark)
+    verdicts = first_arrivals(records.withWatermark("arrived_at", interval_text(shard_lag)))
+    both = records.unionByName(verdicts, allowMissingColumns=True)
+    return start_stream("resends", both, store, checkpoint, interval, "update", STATE_ON_DISK)

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.models.challenger import Challenger, old_and_new_quality
-from riskloom.models.release import Registry
+from riskloom.models.release import Registry, Release
 from riskloom.models.training import ForestSettings
 from riskloom.operators.cohort import Split
-from riskloom.operators.evaluation import class_sizes, labelled_cases, outcomes
-from riskloom.schemas import LABEL, MODEL_INPUTS, OUTCOME_REPORTS
+from riskloom.operators.evaluation import class_sizes, current_predictions, outcomes
+from riskloom.operators.keyed import among
+from riskloom.schemas import LABEL, MESSAGE_FIELDS, OUTCOME_REPORTS
 from riskloom.sources.feeds import Feed
 from riskloom.sources.tables import AppendTarget, Batch, BatchTable
 from riskloom.sources.topics import FolderTopic
@@ -51,6 +52,9 @@ class Retrainer:
 
     Messages are held out by a hash of their id, so no release from here is ever tested on a message that it was
     trained on. Each attempt is recorded as 'released', 'not_better' or 'too_few_cases'.
+
+    The decision is recorded before the release is added. A batch that is run again after a crash keeps its decision
+    if that has taken effect and otherwise starts over, so no release is doubled or left without its decision.
     """
 
     predictions: AppendTarget
@@ -65,6 +69,11 @@ class Retrainer:
         """The outcomes seen so far."""
         return BatchTable(f"{self.root}/labels", {"message_id": "bigint", LABEL: "int"})
 
+    @property
+    def inputs(self) -> BatchTable:
+        """The model inputs of each message that has an outcome, copied from the predictions once."""
+        return BatchTable(f"{self.root}/inputs", {"message_id": "bigint", **MESSAGE_FIELDS})
+
     @property
     def decisions(self) -> BatchTable:
         """One row per attempt."""
@@ -77,38 +86,59 @@ class Retrainer:
         spark = reports.sparkSession
 
         def on_reports(new_reports: DataFrame, batch: Batch) -> None:
-            if self.labels.append(outcomes(new_reports), batch):
-                with scratch_scope():
-                    decision = self._attempt(clock)
-                self.decisions.append(small_frame(spark, [decision], DECISIONS), batch)
-                log.info("Batch %d: %s", batch.batch_id, decision)
+            if batch.may_repeat and self._is_decided(batch) or not self.labels.append(outcomes(new_reports), batch):
+                return
+            with scratch_scope():
+                decision, release = self._attempt(self._cases(batch), clock)
+            self.decisions.append(small_frame(spark, [decision], DECISIONS), batch)
+            if release:
+                self.registry.add(release)
+            log.info("Batch %d: %s", batch.batch_id, decision)
 
         return start_stream("retraining", reports, on_reports, f"{self.root}/checkpoint", interval)
 
-    def _attempt(self, clock: Callable[[], datetime]) -> dict[str, Any]:
+    def _is_decided(self, batch: Batch) -> bool:
+        recorded = self.decisions.read(self.registry.spark).where(batch.is_stamped()).limit(1).toArrow().to_pylist()
+        return any(
+            row["decision"] != "released" or self.registry.holds(row["new_release_id"], row["decided_at"])
+            for row in recorded
+        )
+
+    def _cases(self, batch: Batch) -> DataFrame:
+        """All labelled messages. Only those whose inputs are not yet known are looked for among the predictions.
+
+        A report that comes before its message is scored thus waits, and is looked for again with the next batch.
+        """
         spark = self.registry.spark
+        labels = outcomes(self.labels.read(spark))
+        known = self.inputs.read(spark).where(~batch.is_stamped())
+        wanted = materialize(labels.select("message_id").join(known, "message_id", "left_anti"), "wanted-messages")
+        found = among(self.predictions.read(spark), wanted, "message_id", wanted.count())
+        self.inputs.append(current_predictions(found), batch)
+        cases = self.inputs.read(spark).select(*self.inputs.layout).join(labels, "message_id")
+        return materialize(cases, "labelled-messages")
+
+    def _attempt(self, cases: DataFrame, clock: Callable[[], datetime]) -> tuple[dict[str, Any], Release | None]:
         split = Split("message_id")
-        known = labelled_cases(self.predictions.read(spark), self.labels.read(spark))
-        cases = materialize(known.select("message_id", LABEL, *MODEL_INPUTS), "labelled-messages")
         sizes = {side: counts for side, *counts in cases.groupBy(split.side()).agg(*class_sizes()).take(2)}
         train = sizes.get("train", [0])
         test = sizes.get("test", [0])
         result = {"decided_at": clock(), "decision": "too_few_cases", "n_train": sum(train), "n_test": sum(test)}
         if min(*train, *test) < self.least_cases_per_class:
-            return result
+            return result, None
 
         deployed = self.registry.live_at(clock()) or self.registry.latest()
         challenger = Challenger.fit(split.train(cases), self.settings)
         quality = old_and_new_quality(challenger.score_against(deployed, split.test(cases)))
         result |= {f"{model}_roc_area": area for model, area in quality.select("model", "roc_area").take(2)}
         result |= {"decided_at": clock(), "decision": "not_better", "old_release_id": deployed.release_id}
-        if result["new_roc_area"] > result["old_roc_area"] + self.least_gain:
-            release = self.registry.publish(challenger.preprocessing, challenger.forest, result["decided_at"])
-            result |= {"decision": "released", "new_release_id": release.release_id}
-        return result
+        if result["new_roc_area"] <= result["old_roc_area"] + self.least_gain:
+            return result, None
+        release = Release(self.registry.next_id(), result["decided_at"], challenger.preprocessing, challenger.forest)
+        return result | {"decision": "released", "new_release_id": release.release_id}, release
 
 
-def backtest(retrainer: Retrainer, messages: DataFrame, reports: DataFrame, n_periods: int = 3) -> None:
+def backtest(retrainer: Retrainer, messages: DataFrame, reports: DataFrame, n_periods: int = 7) -> None:
     """Play archived messages and reports through a running scoring stream and the retrainer, period by period.
 
     The messages' time span is cut into equal periods. At the end of each, the retrainer sees the reports made up to

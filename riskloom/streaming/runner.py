@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import interval_text
 from riskloom.session import not_yet_chosen, temporary_settings
-from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import BATCH_COLUMNS, AppendTarget, Batch
 from riskloom.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -23,10 +24,7 @@ Interval = timedelta | None
 DEFAULT_INTERVAL = timedelta(seconds=5)
 DRAIN = None
 
-# How far the reading of one shard may fall behind the others before a watermark may pass its records by.
-DEFAULT_SHARD_LAG = timedelta(hours=1)
-
-# Only needed where a result waits for the watermark. Elsewhere, old state can go along with the next batch of data.
+# No result here waits for a watermark, so old state can go along with the next batch of data.
 BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # For state with an entry per message, which outgrows the executors' heap.
@@ -78,6 +76,23 @@ def appending_to(table: AppendTarget, what: str) -> BatchHandler:
     return append
 
 
+def completing(table: AppendTarget, key: str, what: str) -> BatchHandler:
+    """``appending_to``, except that a row which an earlier attempt at the batch has stored stands as it is.
+
+    Others may have read it already, and a stream that restarts with a newer model would store it differently.
+    """
+    append = appending_to(table, what)
+
+    def complete(rows: DataFrame, batch: Batch) -> None:
+        with scratch_scope():
+            if batch.may_repeat and not (stored := table.read(rows.sparkSession).where(batch.is_stamped())).isEmpty():
+                stored = materialize(stored.drop(*BATCH_COLUMNS).dropDuplicates([key]), "earlier-attempt")
+                rows = stored.unionByName(rows.join(stored.select(key), key, "left_anti").select(*stored.columns))
+            append(rows, batch)
+
+    return complete
+
+
 def upserting_into(table: SnapshotTable, keys: Sequence[str]) -> BatchHandler:
     """A handler for an aggregation in update mode. Its rows hold totals, not increments, so a replay is harmless."""
 

@@ -10,7 +10,7 @@ from riskloom.schemas import PREDICTIONS
 from riskloom.sources.tables import AppendTarget, Batch
 from riskloom.sources.topics import Topic
 from riskloom.sources.workspace import cached
-from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, appending_to, start_stream
+from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, completing, start_stream
 
 LIVE_PREDICTIONS = {**PREDICTIONS, "arrived_at": "timestamp"}
 
@@ -39,7 +39,7 @@ def start_scoring(
     With ``fill_bmi``, a message without a bmi is scored with the release's mean, as in batch, instead of being dropped.
     """
     predictions = release.score(_scorable(spark, topic, fill_bmi)).select(*LIVE_PREDICTIONS)
-    return start_stream("scoring", predictions, appending_to(table, "predictions"), checkpoint, interval)
+    return start_stream("scoring", predictions, completing(table, "message_id", "predictions"), checkpoint, interval)
 
 
 def start_scoring_across_releases(
@@ -55,7 +55,7 @@ def start_scoring_across_releases(
 
     The registry is consulted for every batch: a new release takes over without a restart or a new checkpoint.
     """
-    store = appending_to(table, "predictions")
+    store = completing(table, "message_id", "predictions")
 
     def score(messages: DataFrame, batch: Batch) -> None:
         with cached(messages):

@@ -1,4 +1,9 @@
-"""Upload runs: stretches in which a clinic sends without a pause of more than five minutes."""
+"""Upload runs: stretches in which a clinic sends without a pause of more than five minutes.
+
+A streaming session window would need a watermark, which drops a message that is read too late. Here the table of
+sessions is itself the state: each batch is merged with the stored sessions that it could touch, so a late message
+extends or joins old sessions just as it would have on time.
+"""
 
 from datetime import timedelta
 
@@ -6,18 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.times import interval_text, micros
-from riskloom.sources import files
-from riskloom.sources.tables import AppendTarget
+from riskloom.functions.times import floor_time, micros, micros_between
+from riskloom.sources.snapshots import ByPeriod, SnapshotTable
+from riskloom.sources.tables import Batch
 from riskloom.sources.topics import Topic
-from riskloom.streaming.runner import (
-    BATCHES_WITHOUT_DATA,
-    DEFAULT_INTERVAL,
-    DEFAULT_SHARD_LAG,
-    Interval,
-    appending_to,
-    start_stream,
-)
+from riskloom.sources.workspace import materialize, scratch_scope
+from riskloom.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream
 
 LONGEST_PAUSE = timedelta(minutes=5)
 
@@ -29,47 +28,59 @@ SESSIONS = {
     "payload_bytes": "bigint",
 }
 
-_SETTINGS = {
-    # Every task merges its own messages into sessions first; otherwise a large clinic's messages all go to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    BATCHES_WITHOUT_DATA: "true",
-}
+_PART_SPAN = timedelta(hours=6)
+
+# Every task merges its own messages into sessions first; otherwise a large clinic's messages all go to one task.
+_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
+def sessions_table(path: str) -> SnapshotTable:
+    """The table of sessions, by when they end. A batch of current messages rewrites only the last hours."""
+    return SnapshotTable(path, SESSIONS, ByPeriod("ended_at", _PART_SPAN))
 
-def _as_sessions(windows: DataFrame) -> DataFrame:
-    named = windows.toDF("clinic_id", "session", "n_messages", "payload_bytes")
-    ended_at = F.timestamp_micros(F.unix_micros("session.end") - micros(LONGEST_PAUSE))
-    return named.withColumns({"started_at": F.col("session.start"), "ended_at": ended_at}).select(*SESSIONS)
+
+def merged_sessions(sessions: DataFrame) -> DataFrame:
+    """Join those of a clinic's sessions that overlap or are at most the longest pause apart."""
+    length = micros_between(F.col("started_at"), F.col("ended_at")) + micros(LONGEST_PAUSE)
+    reach = F.make_interval(secs=length.cast("decimal(18, 0)") / 1_000_000)
+    return (
+        sessions.groupBy("clinic_id", F.session_window("started_at", reach))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("n_messages").alias("n_messages"),
+            F.sum("payload_bytes").alias("payload_bytes"),
+        )
+        .select(*SESSIONS)
+    )
 
 
 def start_sessions(
-    spark: SparkSession,
-    topic: Topic,
-    finished: AppendTarget,
-    checkpoint: str,
-    interval: Interval = DEFAULT_INTERVAL,
-    shard_lag: timedelta = DEFAULT_SHARD_LAG,
+    spark: SparkSession, topic: Topic, table: SnapshotTable, checkpoint: str, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append each session to a table once no message can extend it. Only open sessions are kept as state."""
-    windows = (
+    """Keep every session, open or over, in a ``sessions_table``. It names its last batch, so a replay counts once."""
+
+    def merge(single_messages: DataFrame, batch: Batch) -> None:
+        session, name = single_messages.sparkSession, f"{batch.writer_id}/{batch.batch_id}"
+        if name in table.tags(session):
+            return
+        with scratch_scope():
+            new = materialize(merged_sessions(single_messages), "new-sessions")
+            earliest_end = F.timestamp_micros(F.unix_micros(F.min("started_at")) - micros(LONGEST_PAUSE))
+            first_part = new.agg(F.unix_seconds(floor_time(earliest_end, _PART_SPAN))).first()[0]
+            if first_part is not None:
+                parts = range(first_part, 2**63 - 1)
+                table.replace(merged_sessions(table.read(session, parts).unionByName(new)), [name], parts)
+
+    single_messages = (
         topic.stream(spark)
         .where(F.col("clinic_id").isNotNull())
-        .select("clinic_id", "arrived_at", F.coalesce(F.octet_length("payload"), F.lit(0)).alias("n_bytes"))
-        .withWatermark("arrived_at", interval_text(shard_lag))
-        .groupBy("clinic_id", F.session_window("arrived_at", interval_text(LONGEST_PAUSE)))
-        .agg(F.count("*"), F.sum("n_bytes"))
+        .select(
+            "clinic_id",
+            F.col("arrived_at").alias("started_at"),
+            F.col("arrived_at").alias("ended_at"),
+            F.lit(1).cast("bigint").alias("n_messages"),
+            F.coalesce(F.octet_length("payload"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+        )
     )
-    store = appending_to(finished, "finished sessions")
-    return start_stream("sessions", _as_sessions(windows), store, checkpoint, interval, settings=_SETTINGS)
-
-
-def all_sessions(spark: SparkSession, finished: AppendTarget, checkpoint: str) -> DataFrame:
-    """The finished sessions from their table, and the open ones from the stream's last committed state."""
-    commits = [int(commit.path.rpartition("/")[2]) for commit in files.matching(spark, f"{checkpoint}/commits/[0-9]*")]
-    stored = finished.read(spark).select(*SESSIONS)
-    if not commits:
-        return stored
-    state = spark.read.format("statestore").load(checkpoint, batchId=max(commits))
-    # While the stream runs, a session may have been finished and stored since that commit.
-    still_open = _as_sessions(state.select("value.*")).join(stored, ["clinic_id", "started_at"], "left_anti")
-    return stored.unionByName(still_open)
+    return start_stream("sessions", single_messages, merge, checkpoint, interval, settings=_SETTINGS)

@@ -6,7 +6,8 @@ from pathlib import Path
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.tables import AppendTarget, Batch, SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import AppendTarget, Batch
 
 FAULT = "made-up failure"
 
@@ -32,8 +33,11 @@ class FailingTarget:
 class FailingSnapshots(SnapshotTable):
     """Dies after each write has taken effect, so that the stream never learns that it did."""
 
-    def replace(self, rows: DataFrame, tags=()) -> None:
-        super().replace(rows, tags)
+    def __init__(self, table: SnapshotTable) -> None:
+        super().__init__(table.path, table.layout, table.parted)
+
+    def replace(self, *arguments, **options) -> None:
+        super().replace(*arguments, **options)
         raise OSError(FAULT)
 
 

@@ -11,7 +11,7 @@ from riskloom.plans.catalog import named_queries
 from riskloom.schemas import OUTCOME_REPORTS
 from riskloom.sources.dataset import table_path
 from riskloom.sources.feeds import Feed
-from riskloom.sources.tables import SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable
 from tests.builders import (
     column,
     learnable_lines,
@@ -72,7 +72,7 @@ def test_the_stages_learn_and_serve_the_rule_in_the_data(spark, site):
     [
         ("validate --deliveries {site}/inbox", "quarantine", 1),
         ("merge --archive {site}/lines.parquet", "cohort", N_SCORABLE + 1),
-        ("refresh --table {site}/predictions --ages 10 19 --classes 0", "rows", 20),
+        ("refresh --table {site}/predictions --ages 10 19 --classes 0 --points {new}/out/points", "points", 20),
         ("compact --predictions {site}/predictions", "", N_SCORABLE),
         ("backfill --predictions {site}/predictions --registry {site}/releases", "", N_SCORABLE),
         ("count --topic {site}/topic " + DRAINING, "", 1),
@@ -145,7 +145,8 @@ def test_archived_tables_can_be_scored_retrained_on_and_cut_into_sessions(spark,
 def test_the_whole_chain_runs_once_per_folder(spark, run, tmp_path):
     command = "run --deliveries {site}/inbox --work {new}/work --trees 1"
     run(command)
-    assert count_rows(spark, tmp_path / "work" / "dashboard" / "rows") == N_SCORABLE
+    panels = spark.read.parquet(f"{tmp_path}/work/dashboard/panels")
+    assert column(panels.where("panel = 'total'"), "n_rows") == [N_SCORABLE]
     with pytest.raises(FileExistsError, match="sent twice"):
         run(command)
 

@@ -11,7 +11,7 @@ from riskloom.jobs import intake
 from riskloom.jobs.cleaning import CleanFolder, clean_deliveries
 from riskloom.jobs.publishing import publish_deliveries
 from riskloom.models.preprocessing import Preprocessing
-from riskloom.operators.csv_lines import HEADER, header_mismatches
+from riskloom.operators.csv_lines import HEADER, check_records, header_mismatches
 from riskloom.operators.messages import SENDER_DEFAULTS
 from riskloom.schemas import DELIVERY_LINES, SCREENINGS
 from riskloom.sources.dataset import read_table
@@ -91,6 +91,36 @@ def test_merging_is_independent_of_order_and_repetition(spark, tmp_path):
         assert column(spark.read.parquet(quarantine), "line_text") == ["junk"]
 
 
+def test_merging_file_by_file_keeps_every_rejected_line_and_the_untouched_buckets(spark, inbox, tmp_path):
+    cohort, quarantine = f"{tmp_path}/cohort", f"{tmp_path}/quarantine"
+    intake.start_cohort(small_frame(spark, [screening(n) for n in range(100)], SCREENINGS), cohort)
+    before = set(intake.cohort_table(cohort).read(spark).inputFiles())
+    for name in "aba":
+        write_delivery(inbox / name / "lines.csv", line(1, age=60), f"junk of {name}")
+        merged = intake.merge_deliveries(read_csv_lines(spark, f"{inbox}/{name}"), cohort, quarantine)
+    assert column(spark.read.parquet(quarantine), "line_text") == ["junk of a", "junk of b"]
+    assert len(before - set(merged.inputFiles())) == 1 < len(before)
+
+
+@pytest.mark.parametrize(
+    ("remark", "status"),
+    [('"a, {}"', "ok"), ('a "b {}', "ok"), ("\uffff{}", "ok"), ('"open, {}', "field_count"), ("\uffff,{}", "field_count")],
+)
+def test_a_long_line_is_split_like_a_short_one(spark, remark, status):
+    remarks = [remark.format("x" * length) for length in (1, 1200, 300_000)]
+    lines = small_frame(spark, [{"line_text": line(1, remark=text)} for text in remarks], {"line_text": "string"})
+    expected = [(status, text.strip('"') if status == "ok" else None) for text in remarks]
+    assert check_records(lines).select("status", "remark").collect() == expected
+
+
+def test_typing_stores_the_lines_once_and_can_take_their_ids_from_a_field(spark, inbox):
+    write_delivery(inbox / "a.csv", line(70), line(50))
+    lines = intake.typed_deliveries(spark, str(inbox), record_id=F.col("patient_id"))
+    assert sorted(lines.where("status = 'ok'").select("line_no", "line_id").collect()) == [(2, 70), (3, 50)]
+    stored = {path.split("/")[-3].rpartition("-")[0] for path in lines.inputFiles()}
+    assert stored == {"landed-lines", "blocks"}
+
+
 def test_cleaning_accounts_for_every_line_and_replaces_an_earlier_run(spark, inbox, tmp_path):
     folder = CleanFolder(f"{tmp_path}/clean")
     write_delivery(inbox / "a.csv", line(9))

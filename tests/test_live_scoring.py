@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskloom.models.forest import Forest
 from riskloom.models.release import Registry
@@ -13,13 +14,15 @@ from riskloom.operators.messages import clean_messages
 from riskloom.plans import streams
 from riskloom.schemas import OUTCOME_REPORTS, TOPIC_MESSAGES
 from riskloom.sources.dataset import read_table
-from riskloom.sources.tables import BatchTable
+from riskloom.sources.feeds import Feed
+from riskloom.sources.tables import Batch, BatchTable
 from riskloom.sources.workspace import small_frame
 from riskloom.streaming.progress import BATCH_PROGRESS, record_progress
 from riskloom.streaming.retraining import Retrainer, backtest
 from riskloom.streaming.runner import DRAIN
 from riskloom.streaming.scoring import LIVE_PREDICTIONS, start_scoring, start_scoring_across_releases
-from tests.builders import PREPROCESSING, RELEASE, at, column, leaf, message, payload, report, rows_of, send
+from tests.builders import PREPROCESSING, RELEASE, at, column, leaf, message, payload, prediction, report, rows_of, send
+from tests.faults import FAULT
 
 
 @pytest.fixture
@@ -81,8 +84,45 @@ def test_retraining_waits_for_cases_and_releases_only_a_better_model(spark, tabl
     messages = [message(number, at(minutes=number), payload=payload(age=age)) for number, age in enumerate(ages)]
     reports = [report(number, int(age > 50), at(minutes=number + 195)) for number, age in enumerate(ages)]
     retrainer = Retrainer(table, registry, str(tmp_path), ForestSettings(n_trees=10, max_depth=2))
-    backtest(retrainer, small_frame(spark, messages, TOPIC_MESSAGES), small_frame(spark, reports, OUTCOME_REPORTS))
+    archive = small_frame(spark, messages, TOPIC_MESSAGES), small_frame(spark, reports, OUTCOME_REPORTS)
+    backtest(retrainer, *archive, n_periods=3)
 
     decisions = retrainer.decisions.read(spark).orderBy("batch_id").select("decision", "old_roc_area", "new_roc_area")
     assert decisions.collect() == [("too_few_cases", None, None), ("released", 0.5, 1.0), ("not_better", 1.0, 1.0)]
     assert column(table.read(spark), "release_id") == [1] * 400 + [2] * 200
+
+
+@pytest.mark.parametrize("dies_after_adding", [False, True])
+def test_a_crash_around_publishing_leaves_one_release_and_its_decision(
+    spark, table, registry, tmp_path, monkeypatch, dies_after_adding
+):
+    scored = [prediction(number, age=20 + 60 * (number % 2)) for number in range(200)]
+    table.append(small_frame(spark, scored, LIVE_PREDICTIONS), Batch("scoring", 0))
+    reports = Feed(f"{tmp_path}/reports", OUTCOME_REPORTS)
+    send(spark, reports, *[report(number, number % 2) for number in range(200)])
+    retrainer = Retrainer(table, registry, str(tmp_path), ForestSettings(n_trees=10, max_depth=2))
+    add = Registry.add
+
+    def add_and_die(*arguments) -> None:
+        if dies_after_adding:
+            add(*arguments)
+        raise OSError(FAULT)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=FAULT):
+        patch.setattr(Registry, "add", add_and_die)
+        retrainer.start(reports.stream(spark), DRAIN).awaitTermination()
+    retrainer.start(reports.stream(spark), DRAIN).awaitTermination()
+
+    assert [release.release_id for release in registry.all()] == [1, 2]
+    assert retrainer.decisions.read(spark).select("decision", "new_release_id").collect() == [("released", 2)]
+    assert retrainer.inputs.read(spark).count() == 200
+
+
+def test_each_message_is_fetched_once_even_if_its_report_came_first(spark, table, registry, tmp_path):
+    reports = Feed(f"{tmp_path}/reports", OUTCOME_REPORTS)
+    retrainer = Retrainer(table, registry, str(tmp_path))
+    for batch_id, reported in enumerate([(0, 1), (0,)]):
+        table.append(small_frame(spark, [prediction(batch_id)], LIVE_PREDICTIONS), Batch("scoring", batch_id))
+        send(spark, reports, *[report(number, 0) for number in reported])
+        retrainer.start(reports.stream(spark), DRAIN).awaitTermination()
+    assert sorted(retrainer.inputs.read(spark).select("message_id", "batch_id").collect()) == [(0, 0), (1, 1)]

@@ -59,9 +59,14 @@ def test_scoring_parses_and_scores_each_message_once_without_a_shuffle(spark, sm
     assert [plan.count(part) for part in ("from_json(", "forest_risk(", "Exchange", "BatchEvalPython")] == [1, 1, 0, 0]
 
 
+def test_calibration_shuffles_predictions_only_to_pick_the_latest(plan_of):
+    plan = plan_of("calibrated_predictions")
+    assert (plan.count("Exchange"), plan.count("Join"), plan.count("stored_predictions")) == (1, 0, 1)
+
+
 def test_each_csv_line_is_split_once(spark, small_dir, plan_of):
     lines = read_table(spark, small_dir, "screening_lines")
-    assert plan_of(csv_lines.accepted(csv_lines.check_lines(lines))).count("from_csv(") == 1
+    assert plan_of(csv_lines.accepted(csv_lines.check_lines(lines))).count("regexp_extract_all(") == 1
 
 
 @pytest.mark.parametrize("name", ["age_partial_dependence", "forest_size_curve"])

@@ -23,12 +23,14 @@ def test_all_panels_show_the_table_as_it_was_at_the_refresh(spark, tmp_path):
     rows = [prediction(age, age=age, prediction=float(age > 41), scored_at=at(hours=-age)) for age in (39, 40, 41, 43)]
     table.append(predictions(spark, *rows), Batch("a", 0))
     shown = refresh_dashboard(spark, table, f"{tmp_path}/out", DashboardFilter(age_from=40, age_to=43))
+    table.append(predictions(spark, *rows), Batch("a", 0))
     table.append(predictions(spark, *rows), Batch("a", 1))
 
     assert shown.headline == "3 predictions, mean risk 33.33%, mean age 41.3"
     assert column(shown.points, "age") == [row["age"] for row in rows_of(shown.latest)] == [40, 41, 43]
     assert [row["mean_age"] for row in rows_of(shown.series)] == [43, 41, 40]
     assert column(shown.panels.groupBy("panel").sum("n_rows"), "sum(n_rows)") == [3] * 6
+    assert {folder.name for folder in (tmp_path / "out").iterdir()} == {"panels", "series", "latest"}
 
 
 @pytest.mark.parametrize(("classes", "ids"), [((0, 1), [0, 1]), ((1,), [1]), ((), [])])
@@ -75,3 +77,15 @@ def test_a_backfill_updates_each_stale_row_once(spark, tmp_path):
     merged = scoring.backfill(spark, history, release).select("message_id", "release_id", "prediction", "rescored")
     assert sorted(merged.collect()) == [(1, 2, 1.0, True), (2, 1, 0.0, False), (3, 2, 0.0, False)]
     assert files_below(history) == stored
+
+
+def test_a_backfill_and_a_summary_rewrite_only_the_days_that_change(spark, tmp_path):
+    rows = predictions(spark, prediction(1), prediction(2, scored_at=at(days=1), release_id=2))
+    scoring.extend_history(rows, f"{tmp_path}/history")
+    before = scoring.history_table(f"{tmp_path}/history").read(spark).inputFiles()
+    after = scoring.backfill(spark, f"{tmp_path}/history", dataclasses.replace(RELEASE, release_id=2)).inputFiles()
+    assert (len(before), len(after), len({*before} & {*after})) == (2, 2, 1)
+
+    before = merge_increment(rows, "both days", f"{tmp_path}/summary").inputFiles()
+    after = merge_increment(predictions(spark, prediction(3)), "first day", f"{tmp_path}/summary").inputFiles()
+    assert (len(before), len(after), len({*before} & {*after})) == (2, 2, 1)

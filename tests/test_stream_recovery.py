@@ -1,14 +1,17 @@
 """Every stream carries on from its checkpoint, after a stop or a crash, as if nothing had happened."""
 
+import dataclasses
 import logging
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.models.forest import Forest
 from riskloom.schemas import OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
 from riskloom.sources.feeds import Feed
-from riskloom.sources.tables import BatchTable, SnapshotTable
+from riskloom.sources.snapshots import SnapshotTable
+from riskloom.sources.tables import BatchTable
 from riskloom.streaming import dashboard, deliveries, monitor, outcomes, preprocessing, resends, scoring, sessions
 from riskloom.streaming.runner import DRAIN, await_all
 from tests.builders import (
@@ -17,6 +20,7 @@ from tests.builders import (
     at,
     column,
     files_below,
+    leaf,
     line,
     message,
     payload,
@@ -95,38 +99,56 @@ def test_counting_logs_each_batch_with_records_once(spark, topic, checkpoint, tm
 
 
 def test_clinic_status_counts_a_replayed_batch_once(spark, topic, checkpoint, tmp_path):
-    status = SnapshotTable(f"{tmp_path}/status", monitor.CLINIC_STATUS)
+    status = monitor.status_table(f"{tmp_path}/status")
     send(spark, topic, message(1, at(hours=5)), message(2, clinic_id=None))
-    crashes(monitor.start_clinic_status(spark, topic, FailingSnapshots(status.path, status.layout), checkpoint, DRAIN))
+    crashes(monitor.start_clinic_status(spark, topic, FailingSnapshots(status), checkpoint, DRAIN))
     send(spark, topic, message(3, at(hours=1), sent_at=at(), payload=None))
     monitor.start_clinic_status(spark, topic, status, checkpoint, DRAIN).awaitTermination()
     assert tuples(status.read(spark), *status.layout) == [(None, 1, 0, 0, 2, at()), (1, 2, 1, 1, 1, at(hours=5))]
 
 
 def test_resends_are_recognised_across_restarts_and_chain_up(spark, topic, checkpoint, tmp_path):
-    kept = BatchTable(f"{tmp_path}/kept", TOPIC_MESSAGES)
+    kept, late = (BatchTable(f"{tmp_path}/{name}", TOPIC_MESSAGES) for name in ("kept", "late"))
     copies = [message(n, at(hours=hours), sent_at=at()) for n, hours in enumerate([1, 1, 2, 26, 50, 74.1])]
     send(spark, topic, *copies[:2])
-    crashes(resends.start_dropping_resends(spark, topic, FailingTarget(kept, 0, n_stored=9), checkpoint, DRAIN))
+    crashes(resends.start_dropping_resends(spark, topic, FailingTarget(kept, 0, n_stored=9), late, checkpoint, DRAIN))
     for batch in (copies[2:4], copies[4:]):
         send(spark, topic, *batch)
-        resends.start_dropping_resends(spark, topic, kept, checkpoint, DRAIN).awaitTermination()
+        resends.start_dropping_resends(spark, topic, kept, late, checkpoint, DRAIN).awaitTermination()
     assert rows_of(kept.read(spark).select(*TOPIC_MESSAGES), "message_id") == [copies[0], copies[5]]
 
 
-def test_an_open_session_grows_after_a_restart_and_is_stored_once_it_is_over(spark, topic, checkpoint, tmp_path):
-    finished = BatchTable(f"{tmp_path}/sessions", sessions.SESSIONS)
-    for batches in ([[0, 5]], [[10, 16], [300], [600]]):
-        for minutes in batches:
-            send(spark, topic, *[message(minute, at(minutes=minute)) for minute in minutes])
-        sessions.start_sessions(spark, topic, finished, checkpoint, DRAIN).awaitTermination()
-    over = [(at(), at(minutes=10), 3), (at(minutes=16), at(minutes=16), 1), (at(minutes=300), at(minutes=300), 1)]
-    assert tuples(finished.read(spark), "started_at", "ended_at", "n_messages") == over
-    assert column(sessions.all_sessions(spark, finished, checkpoint), "n_messages") == [1, 1, 1, 3]
+def test_a_message_too_late_to_judge_is_kept_aside_and_no_payload_enters_the_state(spark, topic, checkpoint, tmp_path):
+    kept, late = (BatchTable(f"{tmp_path}/{name}", TOPIC_MESSAGES) for name in ("kept", "late"))
+    send(spark, topic, message(1, at(days=5, hours=9)))
+    send(spark, topic, message(2, at(days=5, hours=10)))
+    send(spark, topic, message(3), message(4, sent_at=None))
+    send(spark, topic, message(5, at(days=4, hours=23)), message(6, at(days=5)))
+    resends.start_dropping_resends(spark, topic, kept, late, checkpoint, DRAIN).awaitTermination()
+    assert (column(kept.read(spark), "message_id"), column(late.read(spark), "message_id")) == ([1, 2, 4, 6], [3, 5])
+    assert "payload" not in spark.read.format("statestore").load(checkpoint).schema.simpleString()
+
+
+def test_an_open_session_grows_after_a_restart_and_a_replayed_batch_counts_once(spark, topic, checkpoint, tmp_path):
+    table = sessions.sessions_table(f"{tmp_path}/sessions")
+    for minutes in ([0, 5], [10, 16], [300], [600]):
+        send(spark, topic, *[message(minute, at(minutes=minute)) for minute in minutes])
+    crashes(sessions.start_sessions(spark, topic, FailingSnapshots(table), checkpoint, DRAIN))
+    sessions.start_sessions(spark, topic, table, checkpoint, DRAIN).awaitTermination()
+    singles = [(at(minutes=minute), at(minutes=minute), 1) for minute in (16, 300, 600)]
+    assert tuples(table.read(spark), "started_at", "ended_at", "n_messages") == [(at(), at(minutes=10), 3), *singles]
+
+
+def test_a_message_that_is_read_days_late_joins_the_sessions_around_it(spark, topic, checkpoint, tmp_path):
+    table = sessions.sessions_table(f"{tmp_path}/sessions")
+    for minutes in ([-4, 6], [9000], [1]):
+        send(spark, topic, *[message(minute, at(minutes=minute)) for minute in minutes])
+    sessions.start_sessions(spark, topic, table, checkpoint, DRAIN).awaitTermination()
+    assert tuples(table.read(spark), "started_at", "n_messages") == [(at(minutes=-4), 3), (at(minutes=9000), 1)]
 
 
 def test_an_open_window_grows_after_a_restart_and_untimely_messages_go_aside(spark, topic, checkpoint, tmp_path):
-    windows = SnapshotTable(f"{tmp_path}/windows", dashboard.RISK_WINDOWS)
+    windows = dashboard.windows_table(f"{tmp_path}/windows")
     untimely = BatchTable(f"{tmp_path}/untimely", dashboard.UNTIMELY_PREDICTIONS)
     first = [message(1), message(2, sent_at=at(days=400)), message(3, sent_at=None)]
     second = [message(4, at(minutes=10), sent_at=at(), payload=payload(age=70)), message(5, at(hours=1), sent_at=at())]
@@ -137,6 +159,36 @@ def test_an_open_window_grows_after_a_restart_and_untimely_messages_go_aside(spa
     assert column(untimely.read(spark), "message_id") == [2, 3, 5]
 
 
+def test_an_on_time_message_counts_however_late_it_is_read_and_rewrites_only_its_day(spark, topic, checkpoint, tmp_path):
+    windows = dashboard.windows_table(f"{tmp_path}/windows")
+    untimely = BatchTable(f"{tmp_path}/untimely", dashboard.UNTIMELY_PREDICTIONS)
+    stored = []
+    for days in ([0, 30, 31], [0]):
+        for day in days:
+            send(spark, topic, message(day, at(days=day)))
+        await_all(dashboard.start_risk_windows(spark, topic, RELEASE, windows, untimely, checkpoint, DRAIN))
+        stored.append(set(windows.read(spark).inputFiles()))
+    assert tuples(windows.read(spark), "window_start", "n_rows") == [(at(), 2), (at(days=30), 1), (at(days=31), 1)]
+    assert len(stored[0] & stored[1]) == 2
+
+
+def test_totals_equal_the_table_after_a_scoring_batch_is_retried_with_a_new_release(spark, topic, checkpoint, tmp_path):
+    table = BatchTable(f"{tmp_path}/predictions", scoring.LIVE_PREDICTIONS)
+    totals = SnapshotTable(f"{tmp_path}/totals", dashboard.DASHBOARD_TOTALS)
+
+    def follow() -> list[tuple]:
+        appended = Feed(table.path, PREDICTIONS).stream(spark)
+        dashboard.start_totals(appended, totals, f"{checkpoint}/totals", DRAIN).awaitTermination()
+        return tuples(totals.read(spark), "prediction", "n_rows")
+
+    send(spark, topic, message(1), message(2), message(3))
+    crashes(scoring.start_scoring(spark, topic, RELEASE, FailingTarget(table, 0, 2), f"{checkpoint}/scoring", DRAIN))
+    assert follow() == [(0, 2)]
+    alarmist = dataclasses.replace(RELEASE, release_id=2, forest=Forest([[leaf(0.9)]]))
+    scoring.start_scoring(spark, topic, alarmist, table, f"{checkpoint}/scoring", DRAIN).awaitTermination()
+    assert follow() == tuples(table.read(spark).groupBy("prediction").count(), "prediction", "count") == [(0, 2), (1, 1)]
+
+
 def test_totals_follow_the_scoring_streams_table_across_restarts(spark, topic, checkpoint, tmp_path):
     table = BatchTable(f"{tmp_path}/predictions", scoring.LIVE_PREDICTIONS)
     totals = SnapshotTable(f"{tmp_path}/totals", dashboard.DASHBOARD_TOTALS)
@@ -159,10 +211,34 @@ def test_rows_wait_for_their_partner_across_a_restart(spark, checkpoint, tmp_pat
         send(spark, scored, *predictions)
         send(spark, reported, *reports, *many_reports)
         streams = scored.stream(spark), reported.stream(spark)
-        outcomes.start_matching_outcomes(*streams, matches, checkpoint, DRAIN, busy=[1]).awaitTermination()
+        outcomes.start_matching_outcomes(*streams, matches, checkpoint, DRAIN).awaitTermination()
     assert tuples(matches.read(spark), "message_id", "verdict") == [(1, "fn"), *[(1, "tn")] * 20, (2, "tp")]
 
 
+def test_rows_that_are_read_months_late_are_matched_once_even_across_a_crash(spark, checkpoint, tmp_path):
+    scored = Feed(f"{tmp_path}/scored", PREDICTIONS, files_per_batch=1)
+    reported = Feed(f"{tmp_path}/reported", OUTCOME_REPORTS, files_per_batch=1)
+    matches = BatchTable(f"{tmp_path}/matches", outcomes.MATCHES)
+    for scored_id, reported_id, day in ((1, 2, 0), (3, 4, 90), (2, 1, 0)):
+        send(spark, scored, prediction(scored_id, scored_at=at(days=day)))
+        send(spark, reported, report(reported_id, 1, at(days=day + 1)))
+
+    def start(target):
+        return outcomes.start_matching_outcomes(scored.stream(spark), reported.stream(spark), target, checkpoint, DRAIN)
+
+    crashes(start(FailingTarget(matches, 2, n_stored=1)))
+    start(matches).awaitTermination()
+    assert tuples(matches.read(spark), "message_id", "verdict") == [(1, "fn"), (2, "fn")]
+
+
+def test_delivery_statistics_see_whole_lines_whatever_they_hold(spark, checkpoint, tmp_path):
+    statistics = SnapshotTable(f"{tmp_path}/statistics", deliveries.DELIVERY_STATISTICS)
+    odd = "a\uffff\0\tb"
+    write_delivery(tmp_path / "inbox" / "a.csv", line(1, age=10, gender=odd), line(2, remark=f"{odd},eleventh"))
+    deliveries.start_delivery_statistics(spark, f"{tmp_path}/inbox", statistics, checkpoint, DRAIN).awaitTermination()
+    assert tuples(statistics.read(spark), "feature", "n_values", "mean_value")[0] == ("age", 1, 10)
+
+
 def test_delivery_statistics_read_only_new_files_after_a_restart(spark, checkpoint, tmp_path):
     statistics = SnapshotTable(f"{tmp_path}/statistics", deliveries.DELIVERY_STATISTICS)
     inbox = tmp_path / "inbox"

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.sources.database import Database, DatabaseTable
-from riskloom.sources.tables import Batch, SnapshotTable
+from riskloom.sources.snapshots import ByBucket, SnapshotTable
+from riskloom.sources.tables import Batch, BatchTable
 from riskloom.sources.workspace import small_frame
 from tests.builders import at, column, files_below, rows_of
 from tests.faults import FAULT, losing_first_attempts
@@ -32,6 +33,17 @@ def test_a_repeated_batch_replaces_only_its_own_rows(spark, target):
     assert [row["note"] for row in rows_of(target.read(spark), "id")] == ["first", "again", "again", "other writer"]
 
 
+def test_a_repeated_batch_leaves_the_files_that_readers_may_have_seen(spark, tmp_path):
+    table = BatchTable(str(tmp_path), LAYOUT)
+    table.append(notes(spark, "same", 1, 2), Batch("a", 0))
+    seen = files_below(tmp_path)
+    assert table.append(notes(spark, "same", 1, 2, 2, None), Batch("a", 0)) == 4
+    complete = files_below(tmp_path)
+    assert table.append(notes(spark, "same", 1, 2, 2, None), Batch("a", 0)) == 4
+    assert seen < complete == files_below(tmp_path)
+    assert column(table.read(spark), "id") == [None, 1, 2, 2]
+
+
 def test_an_empty_batch_writes_nothing_and_the_table_still_reads(spark, target, tmp_path):
     assert target.append(notes(spark, "none"), Batch("a", 0)) == 0
     assert target.read(spark).columns == ["id", "note", "writer_id", "batch_id"]
@@ -86,3 +98,24 @@ def test_a_writer_removes_only_its_own_superseded_states(spark, tmp_path):
     for number in range(4):
         table.replace(notes(spark, "this run", number))
     assert sorted(int(state.name.split("-")[1]) for state in tmp_path.iterdir()) == [1, 4, 5]
+    [left_over] = table.superseded(spark)
+    assert column(spark.read.parquet(left_over), "note") == ["earlier run"]
+
+
+def test_an_upsert_rewrites_only_its_bucket_and_the_rest_outlives_many_states(spark, tmp_path):
+    table = SnapshotTable(str(tmp_path), LAYOUT, ByBucket("id"), states_kept=1)
+    table.replace(notes(spark, "old", *range(100)))
+    before = files_below(tmp_path)
+    for note in ("new", "newer"):
+        table.upsert(notes(spark, note, 7), ["id"])
+    assert len(before - files_below(tmp_path)) == len(files_below(tmp_path) - before) == 1 < len(before)
+    assert column(table.read(spark), "note") == ["newer"] + ["old"] * 99
+
+
+def test_buckets_that_outgrow_their_size_are_made_more(spark, tmp_path):
+    table = SnapshotTable(str(tmp_path), LAYOUT, ByBucket("id", max_bytes=3000))
+    table.replace(spark.range(1000).withColumn("note", F.md5(F.col("id").cast("string"))), ["tag"])
+    assert len(table.parts_of(table.read(spark))) > 8
+    assert table.tags(spark) == ["tag"]
+    table.upsert(notes(spark, "new", 7), ["id"])
+    assert column(table.read(spark), "id") == list(range(1000))

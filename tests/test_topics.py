@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans.inputs import archived_topic, topic_in_arrival_order
+from riskloom.plans.inputs import archived_topic, topic_in_arrival_order, topic_in_batches
 from riskloom.schemas import TOPIC_MESSAGES
+from riskloom.sources.feeds import in_batches
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from riskloom.sources.workspace import small_frame
@@ -38,11 +39,11 @@ def test_a_message_survives_the_connectors_record_layout(spark, key, clinic_id):
 
 
 @pytest.mark.parametrize("as_text", [json.dumps, str])
-def test_the_kafka_backlog_sums_over_shards(spark, as_text):
+def test_the_kafka_backlog_sums_over_shards(as_text):
     newest = {"live": {"0": 10, "1": 5, "2": 1}}
     reached = {"live": {"0": 4, "1": 5}}
     position = SimpleNamespace(latestOffset=as_text(newest), endOffset=as_text(reached))
-    assert KafkaTopic("a:1", "live").backlog(spark, position, 9) == 7
+    assert KafkaTopic("a:1", "live").backlog(position) == 7
 
 
 def test_messages_are_published_and_scored_through_the_connector(spark, checkpoint, tmp_path, monkeypatch):
@@ -64,7 +65,18 @@ def test_a_replay_delivers_every_row_in_several_batches_that_follow_each_other(s
         return sorted(messages.select(F.unix_micros("arrived_at"), "message_id").collect())
 
     batches = []
-    stream = topic_in_arrival_order(spark, awkward_dir).stream(spark)
-    start_stream("replay", stream, lambda rows, _: batches.append(places(rows)), checkpoint, DRAIN).awaitTermination()
+    for topic in topic_in_arrival_order(spark, awkward_dir):
+        query = start_stream("replay", topic.stream(spark), lambda rows, _: batches.append(places(rows)), checkpoint, DRAIN)
+        query.awaitTermination()
     assert len(batches) >= 3
     assert [place for batch in batches for place in batch] == places(archived_topic(awkward_dir).read(spark))
+
+
+def test_a_table_of_one_file_is_cut_into_batches_and_one_of_many_is_streamed_in_place(spark, small_dir, checkpoint):
+    sizes = []
+    topic = topic_in_batches(spark, small_dir)
+    query = start_stream("batches", topic.stream(spark), lambda rows, _: sizes.append(rows.count()), checkpoint, DRAIN)
+    query.awaitTermination()
+    assert len(sizes) >= 3
+    assert sum(sizes) == archived_topic(small_dir).read(spark).count()
+    assert in_batches(spark, FolderTopic(topic.path)) == topic
