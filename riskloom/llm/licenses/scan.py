@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.licenses.rules import RULES, Rule
-from riskloom.llm.rows import packed, unpacked
+from riskloom.llm.rows import own, restored, set_aside
 from riskloom.llm.texts import per_text
 
 # A to Z become small, digits and all beyond ASCII stay, and every other byte separates words.
@@ -83,9 +83,9 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     equal results and an empty table stays empty.
     """
     scan = per_text(Scanner(rules).scan, f"n_words bigint, detections array<struct<{_DETECTION}>>")
-    found = packed(docs).select("row", scan("row.text").alias("found")).select("row", "found.*")
+    found = set_aside(docs).withColumn("found", scan(own("text"))).select("*", "found.*")
     summaries = {
         "labels": F.array_sort(F.array_distinct("detections.label")),
         "score": F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)),
     }
-    return unpacked(found.withColumns(summaries), "n_words", "detections", *summaries)
+    return restored(found.withColumns(summaries), "n_words", "detections", *summaries)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
-from riskloom.llm.rows import computed_once, packed, unpacked
+from riskloom.llm.rows import computed_once, own, restored, set_aside
 from riskloom.llm.texts import WORD, each_utf8, with_edited_text, word_count
 from riskloom.operators.ordered import with_running_totals
 from riskloom.sources.workspace import materialize
@@ -22,7 +22,7 @@ from riskloom.sources.workspace import materialize
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the pattern, repeated over the sources in code point order with null last."""
-    sources = docs.select("source").distinct().withColumns({"key": _source_key("source"), "n": F.lit(1)})
+    sources = docs.select("source").distinct().withColumns({"key": _source_key(F.col("source")), "n": F.lit(1)})
     ranked = with_running_totals(sources, [], ["key"], ["n"])
     weights = F.lit([float(weight) for weight in pattern])
     return ranked.select("source", weights[(F.col("n_before") % len(pattern)).cast("int")].alias("weight"))
@@ -41,7 +41,7 @@ def with_mix_shares(
     0, and long ones count whole. Rows equal in ``doc_id``, ``source`` and ``text`` are treated alike: if the budget
     ends among them they share its rest equally, rounded down. An empty table gives an empty result.
     """
-    return unpacked(_with_shares(docs, weights, volume, max_epochs, seed), "size", "source_size", "target", "taken")
+    return restored(_with_shares(docs, weights, volume, max_epochs, seed), "size", "source_size", "target", "taken")
 
 
 def mix(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: float, seed: int = SEED) -> DataFrame:
@@ -57,18 +57,18 @@ def mix(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: float, s
         .withColumn("epoch", F.explode(epochs))
         .withColumn("words_left", taken - F.col("epoch") * size)
     )
-    text_to_cut = F.when(F.col("words_left") < size, F.col("row.text"))
-    return unpacked(with_edited_text(rows, F.arrow_udf(_first_words, "string")(text_to_cut, "words_left")))
+    text_to_cut = F.when(F.col("words_left") < size, own("text"))
+    return restored(with_edited_text(rows, F.arrow_udf(_first_words, "string")(text_to_cut, "words_left")))
 
 
 def _with_shares(docs: DataFrame, weights: DataFrame, volume: float, max_epochs: float, seed: int) -> DataFrame:
     if volume < 0 or max_epochs < 0:
         raise ValueError("volume and max_epochs must not be negative")
     rows = computed_once(
-        packed(docs),
-        key=_source_key("row.source"),
-        draw=F.xxhash64(F.lit(seed), "row.doc_id", "row.text"),
-        size=word_count("row.text"),
+        set_aside(docs),
+        key=_source_key(own("source")),
+        draw=F.xxhash64(F.lit(seed), own("doc_id"), own("text")),
+        size=word_count(own("text")),
     )
     entries = rows.groupBy("key", "draw", "size").agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
     entries = materialize(entries, "mix-entries")
@@ -83,7 +83,7 @@ def _with_shares(docs: DataFrame, weights: DataFrame, volume: float, max_epochs:
 
 def _budgets(entries: DataFrame, weights: DataFrame, volume: float, max_epochs: float) -> DataFrame:
     """Per source, its ``target`` and that as whole ``epochs`` and a ``rest`` of words."""
-    positive = weights.where(F.col("weight") > 0).groupBy(_source_key("source").alias("key"))
+    positive = weights.where(F.col("weight") > 0).groupBy(_source_key(F.col("source")).alias("key"))
     sources = materialize(
         entries.groupBy("key")
         .agg(F.sum("words").alias("source_size"))
@@ -118,9 +118,9 @@ def _cuts(entries: DataFrame, budgets: DataFrame) -> DataFrame:
     return at_cut.select("key", F.struct("draw", "size").alias("cut"), each.alias("words_at_cut"))
 
 
-def _source_key(source: str) -> Column:
+def _source_key(source: Column) -> Column:
     """A key that is never null and sorts like the source, with null last."""
-    return F.coalesce(F.concat(F.lit("+"), F.col(source).cast("string")), F.lit("null"))
+    return F.coalesce(F.concat(F.lit("+"), source.cast("string")), F.lit("null"))
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

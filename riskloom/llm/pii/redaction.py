@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.pii.detector import SPAN_FIELDS, Detector, Span
-from riskloom.llm.rows import packed, unpacked
+from riskloom.llm.rows import own, restored, set_aside
 from riskloom.llm.texts import per_text, with_edited_text
 
 
@@ -38,7 +38,7 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
         spans = detector.spans(text)
         return masked(text, spans) if spans else None
 
-    return unpacked(with_edited_text(packed(docs), per_text(redacted, "string")("row.text")))
+    return restored(with_edited_text(set_aside(docs), per_text(redacted, "string")(own("text"))))
 
 
 def masked(text: str, spans: Iterable[Span]) -> str:

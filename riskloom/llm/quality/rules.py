@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.quality import histograms
 from riskloom.llm.quality.references import PROSE, LanguageReference
-from riskloom.llm.rows import computed_once, packed, unpacked
+from riskloom.llm.rows import computed_once, own, restored, set_aside
 from riskloom.llm.texts import WORD, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
@@ -63,22 +63,22 @@ def with_quality_verdict(
     rules alone. Every row is judged by itself, so repeated rows get equal verdicts and an empty table stays empty.
     Texts of any length are measured whole, in time near proportional to their length.
     """
-    return unpacked(_judged(docs, references, rules), *RESULTS)
+    return restored(_judged(docs, references, rules), *RESULTS)
 
 
 def drop_low_quality(
     docs: DataFrame, references: Sequence[LanguageReference] = PROSE, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The documents that ``with_quality_verdict`` keeps, with their own columns only."""
-    return unpacked(_judged(docs, references, rules).where("kept"))
+    return restored(_judged(docs, references, rules).where("kept"))
 
 
 def _judged(docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
     if not references:
         raise ValueError("at least one language reference is needed")
-    text = or_empty("row.text")
-    lang = F.col("row.lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    rows = _with_distances(_with_counts(packed(docs), text), lang, references)
+    text = or_empty(own("text"))
+    lang = own("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    rows = _with_distances(_with_counts(set_aside(docs), text), lang, references)
 
     def too_far(distance: str, shares: str, n: str, shortest: int, limit: float) -> Column:
         chance_divergence = (F.size(shares) - 1) / (8 * math.log(2) * F.col(n))

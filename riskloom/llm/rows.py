@@ -5,18 +5,29 @@ from pyspark.sql import functions as F
 
 from riskloom.session import SHUFFLE_PARTITIONS
 
+_OWN_PREFIX = "own__"
 _SALTS_PER_PARTITION = 2
 
 
-def packed(rows: DataFrame) -> DataFrame:
-    """Each row as the single struct ``row``, so that working columns cannot clash with the caller's."""
-    return rows.select(F.struct("*").alias("row"))
+def set_aside(rows: DataFrame) -> DataFrame:
+    """The caller's columns under prefixed names, so that no working column can clash with them."""
+    return rows.toDF(*map(own_name, rows.columns))
 
 
-def unpacked(rows: DataFrame, *results: str) -> DataFrame:
-    """The fields of ``row`` and then the results, which replace fields of the same name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*[F.col("row").getField(name).alias(name) for name in kept], *results)
+def own_name(name: str) -> str:
+    """What a caller's column is called while it is set aside."""
+    return _OWN_PREFIX + name
+
+
+def own(name: str) -> Column:
+    """A caller's column while it is set aside."""
+    return F.col("`{}`".format(own_name(name).replace("`", "``")))
+
+
+def restored(rows: DataFrame, *results: str) -> DataFrame:
+    """The caller's columns under their names again, and then the results, which replace columns of the same name."""
+    names = [name.removeprefix(_OWN_PREFIX) for name in rows.columns if name.startswith(_OWN_PREFIX)]
+    return rows.select(*[own(name).alias(name) for name in names if name.lower() not in results], *results)
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

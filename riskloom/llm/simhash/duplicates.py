@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.rows import packed, salt, unpacked
+from riskloom.llm.rows import own, restored, salt, set_aside
 from riskloom.llm.simhash.components import connected_components
 from riskloom.llm.simhash.fingerprints import SHINGLE_WORDS, fingerprint
 from riskloom.llm.simhash.pivots import close_links
@@ -35,9 +35,10 @@ def drop_near_duplicates(
     Exactly one row stays even if ids are null or repeated, and reruns choose the same one.
     """
     staying = _grouped(docs, shingle_words, max_distance).where(F.col("identity") == F.col("first"))
-    rows = packed(docs).withColumn("identity", _identity(F.col("row.doc_id"), F.col("row.text")))
-    once_each = top_per_group(rows, "identity", [F.to_json(F.col("row").dropFields("text"))], 1)
-    return unpacked(once_each.join(staying.select("identity").distinct(), "identity", "left_semi"))
+    rows = set_aside(docs).withColumn("identity", _identity(own("doc_id"), own("text")))
+    other_columns = F.to_json(F.struct(*[own(name) for name in docs.columns if name != "text"]))
+    once_each = top_per_group(rows, "identity", [other_columns], 1)
+    return restored(once_each.join(staying.select("identity").distinct(), "identity", "left_semi"))
 
 
 def _identity(doc_id: Column, text: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from riskloom.llm.rows import own, own_name
+
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,13 +31,11 @@ def word_count(text: Column | str) -> Column:
 
 
 def with_edited_text(rows: DataFrame, edited: Column) -> DataFrame:
-    """Give each packed ``row`` the edited text, and its length as ``n_chars`` if it has that field. Null is no edit."""
-    changed = F.col("row").withField("text", F.col("edited"))
-    fields = rows.schema["row"].dataType
-    if "n_chars" in fields.names:
-        changed = changed.withField("n_chars", F.length("edited").cast(fields["n_chars"].dataType))
-    row = F.when(F.col("edited").isNull(), F.col("row")).otherwise(changed)
-    return rows.withColumn("edited", edited).withColumn("row", row).drop("edited")
+    """Replace the caller's ``text`` that is set aside, and its ``n_chars`` if there is one. Null is no edit."""
+    changes = {own_name("text"): F.coalesce("edited", own("text"))}
+    if kind := dict(rows.dtypes).get(own_name("n_chars")):
+        changes[own_name("n_chars")] = F.coalesce(F.length("edited").cast(kind), own("n_chars"))
+    return rows.withColumn("edited", edited).withColumns(changes).drop("edited")
 
 
 def each_utf8(texts: pa.Array) -> Iterator[bytes]:

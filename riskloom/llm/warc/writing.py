@@ -45,8 +45,8 @@ def write_archives(
     chunks = _with_originals(pages, min_revisit_bytes).mapInArrow(partial(_chunks, date=date, level=level), "it binary")
     chunks.select(F.col("it").cast("string")).write.option("maxRecordsPerFile", 0).text(folder, compression="none")
 
-    def name_as_archive(part: files.FileInfo) -> None:
-        files.rename(pages.sparkSession, part.path, part.path.removesuffix(".txt") + EXTENSION)
+    def name_as_archive(part: str) -> None:
+        files.rename(pages.sparkSession, part, part.removesuffix(".txt") + EXTENSION)
 
     with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
         list(pool.map(name_as_archive, files.matching(pages.sparkSession, f"{folder}/part-*.txt")))
