@@ -5,7 +5,7 @@ from importlib import resources
 from typing import NamedTuple
 
 _HEADING = re.compile(r"\[(?P<priority>\d+) (?P<confidence>[\d.]+)(?P<pinned> pinned)?\]")
-_ABBREVIATIONS = {"~": "(?: version | v | v| )", " ... ": "(?: [^ ]++){0,12}? ", "license": "licen[sc]e"}
+_ABBREVIATIONS = {"~": "(?: version | v | v| )", r" \.\.\. ": "(?: [^ ]++){0,12}? ", r"\blicense": "licen[sc]e"}
 
 
 class Rule(NamedTuple):
@@ -30,7 +30,7 @@ def parse_rules(listing: str) -> list[Rule]:
                 raise ValueError(f"no heading with a priority and a confidence stands above: {line}")
             label, keywords, pattern = line.split(maxsplit=2)
             for short, long in () if heading["pinned"] else _ABBREVIATIONS.items():
-                pattern = pattern.replace(short, long)
+                pattern = re.sub(short, long, pattern)
             ranking = int(heading["priority"]), float(heading["confidence"]), bool(heading["pinned"])
             rules.append(Rule(label, tuple(keywords.split(",")), pattern, *ranking))
     return rules
