@@ -22,7 +22,9 @@ N_SLOTS = 2**15
 DIMENSIONS = 48
 
 _ENTRIES = 4
+_LAGS = (1, 2, 4)
 _PAIRS_AT_ONCE = 2**20
+_TOKENS_AT_ONCE = 2**16
 
 # A run of letters and digits, or a run of other visible characters: symbols tell as much about quality as words do.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
@@ -35,22 +37,35 @@ def word_slots(text: bytes, n_slots: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector per slot."""
+    """A vector of unit length per slot."""
 
     table: np.ndarray
 
     @property
     def n_features(self) -> int:
         """The length of what ``pooled`` returns."""
-        return 2 * self.table.shape[1] + 1
+        return len(self.pooled(b""))
 
     def pooled(self, text: bytes) -> np.ndarray:
-        """Mean and standard deviation of the vectors of all the text's tokens, and the log of their number."""
-        slots, counts = np.unique(word_slots(text, len(self.table)), return_counts=True)
-        vectors, shares = self.table[slots].astype(float), counts / max(counts.sum(), 1)
+        """The vectors of all the text's tokens as one row of features.
+
+        These are their mean and standard deviation, the lengths of both, the log of their number, and the mean
+        likeness of tokens that stand a few places apart, which shows the repetition that a mean hides.
+        """
+        slots = word_slots(text, len(self.table))
+        distinct, counts = np.unique(slots, return_counts=True)
+        vectors, shares = self.table[distinct].astype(float), counts / max(len(slots), 1)
         mean = np.einsum("i,ij->j", shares, vectors)
-        variance = np.einsum("i,ij->j", shares, (vectors - mean) ** 2)
-        return np.concatenate([mean, np.sqrt(variance), [np.log1p(counts.sum())]])
+        deviation = np.sqrt(np.einsum("i,ij->j", shares, (vectors - mean) ** 2))
+        sizes = [np.hypot.reduce(mean), np.hypot.reduce(deviation), np.log1p(len(slots))]
+        return np.concatenate([mean, deviation, sizes, self._likeness_by_lag(slots)])
+
+    def _likeness_by_lag(self, slots: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(_LAGS))
+        for start in range(0, len(slots), _TOKENS_AT_ONCE):
+            vectors = self.table[slots[start : start + _TOKENS_AT_ONCE + max(_LAGS)]]
+            sums += [np.einsum("ij,ij->i", vectors[:-lag], vectors[lag:])[:_TOKENS_AT_ONCE].sum() for lag in _LAGS]
+        return sums / np.maximum(len(slots) - np.array(_LAGS), 1)
 
 
 def index_entries(n_slots: int, dimensions: int) -> np.ndarray:
@@ -87,17 +102,21 @@ def context_sums(docs: DataFrame, n_slots: int = N_SLOTS, dimensions: int = DIME
 
 
 def fit_word_vectors(docs: DataFrame, n_slots: int = N_SLOTS, dimensions: int = DIMENSIONS) -> WordVectors:
-    """Vectors from all documents: a word's context vector plus its own index vector, each of unit length.
+    """Vectors from all documents: a word's context vector and its own index vector in equal parts.
 
     The second part keeps frequent words apart, whose contexts are all much alike.
     """
     own = np.zeros((n_slots, dimensions), np.int64)
     _add_index_vectors(own, np.arange(n_slots), index_entries(n_slots, dimensions))
-    parts = (own, context_sums(docs, n_slots, dimensions))
-    table = sum(part / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), 1) for part in parts)
+    table = _unit_rows(_unit_rows(own) + _unit_rows(context_sums(docs, n_slots, dimensions)))
     return WordVectors(table.astype(np.float32))
 
 
+def _unit_rows(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
 def _neighbouring_slots(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[np.ndarray]:
     pairs, n_pairs = [], 0
     for batch in batches:
