@@ -70,7 +70,8 @@ def _matches(scorings: DataFrame, reports: DataFrame) -> DataFrame:
     right = reports.where("is_report").drop("is_report").toDF("message_id", "reported_at", LABEL)
     in_time = micros_between(F.col("scored_at"), F.col("reported_at")).between(0, micros(FOLLOW_UP))
     verdict = confusion_cell(F.col("prediction") == 1, F.col(LABEL) == 1)
-    return left.join(right, "message_id").where(in_time).withColumns({LABEL: F.col(LABEL).cast("int"), "verdict": verdict})
+    pairs = left.join(right, "message_id").where(in_time)
+    return pairs.withColumns({LABEL: F.col(LABEL).cast("int"), "verdict": verdict})
 
 
 def start_matching_outcomes(
@@ -101,7 +102,8 @@ def start_matching_outcomes(
             in_parallel(spark, lambda: store(new_matches, batch), lambda: seen.add(new, batch.batch_id))
 
     def as_events(rows: DataFrame, is_report: bool, instant: str, value: str) -> DataFrame:
-        return rows.select("message_id", F.lit(is_report), instant, F.col(value).cast("double")).toDF(*_EVENT).dropna()
+        timed = rows.where(F.col(instant).isNotNull())
+        return timed.select("message_id", F.lit(is_report), instant, F.col(value).cast("double")).toDF(*_EVENT)
 
     scorings = as_events(predictions, False, "scored_at", "prediction")
     events = scorings.unionByName(as_events(labelled(reports), True, "reported_at", LABEL))
