@@ -18,6 +18,8 @@ from riskloom.jobs import (
     scoring,
     training,
 )
+from riskloom.jobs.patient_history import PatientHistory
+from riskloom.jobs.similar_cases import similar_cases
 from riskloom.models.release import Registry
 from riskloom.models.training import ForestSettings
 from riskloom.operators.cohort import Split
@@ -150,6 +152,26 @@ def retrain(
     retraining.retrain(live, outcomes, Registry(spark, registry), output, settings=ForestSettings(trees, depth, seed))
 
 
+def refresh_risks(spark: SparkSession, screenings: str, registry: str) -> None:
+    """Release the newest forest again with its nodes' risks estimated on a table of labelled screenings."""
+    retraining.refresh_risks(read_parquet(spark, screenings, schemas.SCREENINGS), Registry(spark, registry))
+
+
+def track_patients(spark: SparkSession, archive: str, registry: str, output: str, start_from: str | None) -> None:
+    """Add archived deliveries to each patient's scored history, which shows whose risk class rose or fell."""
+    history = PatientHistory(output, Registry(spark, registry).latest())
+    if start_from:
+        history.add_screenings(read_parquet(spark, start_from, schemas.SCREENINGS))
+    history.add_deliveries(read_parquet(spark, archive, schemas.DELIVERY_LINES))
+
+
+def find_similar(spark: SparkSession, messages: str, screenings: str, registry: str, output: str) -> None:
+    """Store, for every message at risk, the five most similar labelled screenings and their outcomes."""
+    live = read_parquet(spark, messages, schemas.TOPIC_MESSAGES)
+    past = read_parquet(spark, screenings, schemas.SCREENINGS)
+    similar_cases(live, past, Registry(spark, registry).latest()).write.parquet(output)
+
+
 def run(spark: SparkSession, deliveries: str, work: str, trees: int, depth: int, seed: int) -> None:
     """Run every stage from CSV deliveries to the dashboard."""
     chain.run_chain(spark, deliveries, work, ForestSettings(trees, depth, seed)).show(truncate=False)

@@ -63,7 +63,7 @@ OPTIONS = {
     "folder": _required("folder in which CSV files with header land"),
     "archive": _required("archive of delivered lines, a Parquet folder whose name ends in .parquet"),
     "screenings": _required("Parquet table of typed screenings"),
-    "start_from": {"help": "start the cohort afresh from this Parquet table of typed screenings"},
+    "start_from": {"help": "start from this Parquet table of typed screenings"},
     "predictions": _required("Parquet table of predictions"),
     "reports": _required("Parquet table of outcome reports"),
     "messages": _required("Parquet table of topic messages"),

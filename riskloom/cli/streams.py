@@ -13,6 +13,7 @@ from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import Topic
 from riskloom.streaming import (
+    alerts,
     dashboard,
     deliveries,
     monitor,
@@ -117,6 +118,14 @@ def risk_windows(
     await_all(dashboard.start_risk_windows(spark, topic, release, windows, untimely, checkpoint, interval))
 
 
+def risk_alerts(
+    spark: SparkSession, topic: Topic, registry: str, output: str, checkpoint: str, interval: Interval
+) -> None:
+    """Open an alert when a clinic's recent screenings are often at risk, and close it when they no longer are."""
+    release = Registry(spark, registry).latest()
+    alerts.start_alerts(spark, topic, release, alerts.alerts_table(output), checkpoint, interval).awaitTermination()
+
+
 def totals(spark: SparkSession, predictions: str, output: str, checkpoint: str, interval: Interval) -> None:
     """Keep the dashboard's counts current as predictions are appended."""
     appended = Feed(predictions, PREDICTIONS).stream(spark)

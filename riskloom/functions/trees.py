@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Ship this module's code with the tasks, so that executors need not have the package installed.
@@ -74,6 +74,27 @@ def mean_leaf_values(trees: Sequence[Tree], node_values: Sequence[np.ndarray], f
     return forest_leaf_values(features)
 
 
+def leaf_counts(trees: Sequence[Tree], rows: DataFrame) -> DataFrame:
+    """From rows of ``features`` and ``positive``, the ``n_rows`` and ``n_positive`` at each ``tree_no`` and ``leaf``.
+
+    Every task counts all its rows before it sends any, so the shuffle does not grow with them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(trees), max(map(len, trees)), 2), np.int64)
+        for batch in batches:
+            positive = batch["positive"].to_numpy(zero_copy_only=False).astype(np.intp)
+            for own, leaves in zip(counts, _leaves(trees, batch["features"])):
+                own += np.bincount(2 * leaves.astype(np.intp) + positive, minlength=own.size).reshape(own.shape)
+        reached = np.nonzero(counts.any(axis=2))
+        columns = [*reached, counts[reached].sum(axis=1), counts[reached][:, 1]]
+        yield pa.record_batch(columns, ["tree_no", "leaf", "n_rows", "n_positive"])
+
+    partial_counts = rows.mapInArrow(count, "tree_no bigint, leaf bigint, n_rows bigint, n_positive bigint")
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_positive")]
+    return partial_counts.groupBy("tree_no", "leaf").agg(*sums)
+
+
 def _mean_risk(trees: Sequence[Tree], vectors: pa.Array) -> np.ndarray:
     return sum(_leaf_risks(trees, vectors)) / len(trees)
 

@@ -1,4 +1,4 @@
-"""Training a new release on live messages whose outcomes have come in."""
+"""New releases from newer data: by training on live messages, or by refreshing the deployed forest's risks."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from riskloom.functions.times import micros, micros_between
 from riskloom.jobs.reporting import Report
 from riskloom.models.challenger import Challenger, old_and_new_quality
+from riskloom.models.forest import Forest
 from riskloom.models.release import Registry
 from riskloom.models.training import ForestSettings
+from riskloom.operators.cohort import CLASSES, EmptyClassError, labelled, usable
 from riskloom.operators.evaluation import outcomes
 from riskloom.operators.messages import clean_messages
-from riskloom.schemas import MODEL_INPUTS
-from riskloom.sources.workspace import materialize, write_table
+from riskloom.schemas import LABEL, MODEL_INPUTS
+from riskloom.sources.workspace import materialize, small_frame, write_table
+
+NODE_RISKS = {
+    "tree_no": "int",
+    "node_pos": "int",
+    "n_rows": "bigint",
+    "n_strokes": "bigint",
+    "old_risk": "double",
+    "new_risk": "double",
+}
 
 
 def retrain(
@@ -43,3 +54,27 @@ def retrain(
     report.add("Releases", [{"old": deployed.release_id, "new": release.release_id}])
     report.save(output)
     return scores
+
+
+def refresh_risks(screenings: DataFrame, registry: Registry) -> DataFrame:
+    """Estimate every node's risk of the newest release again on all labelled screenings, and publish the result.
+
+    The splits and the preprocessing stay, so this costs one scan instead of a fit. Both classes weigh the same in
+    total, and a node that no screening reaches keeps its risk. Returns a row of ``NODE_RISKS`` per node.
+    """
+    deployed = registry.latest()
+    counts = deployed.forest.node_counts(deployed.preprocessing.transform(labelled(usable(screenings))))
+    n_all, n_all_strokes = counts[0][0].tolist()
+    for label, size in zip(CLASSES, (n_all - n_all_strokes, n_all_strokes)):
+        if not size:
+            raise EmptyClassError(f"class {LABEL} = {label} has no rows")
+
+    trees, rows = [[] for _ in counts], []
+    for tree_no, tree in enumerate(deployed.forest.trees):
+        for node_pos, (node, (n_rows, n_strokes)) in enumerate(zip(tree, counts[tree_no].tolist())):
+            strokes, others = n_strokes / n_all_strokes, (n_rows - n_strokes) / (n_all - n_all_strokes)
+            risk = strokes / (strokes + others) if n_rows else node.risk
+            trees[tree_no].append(node._replace(risk=risk))
+            rows.append(dict(zip(NODE_RISKS, (tree_no, node_pos, n_rows, n_strokes, node.risk, risk))))
+    registry.publish(deployed.preprocessing, Forest(trees), datetime.now(UTC))
+    return small_frame(screenings.sparkSession, rows, NODE_RISKS)

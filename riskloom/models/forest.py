@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import trees as tree_functions
-from riskloom.schemas import MODEL_INPUTS
+from riskloom.schemas import LABEL, MODEL_INPUTS
 
 
 class Node(NamedTuple):
@@ -79,6 +79,17 @@ class Forest:
             node_values.append(np.column_stack([[node.risk for node in tree], credits]))
         return tree_functions.mean_leaf_values(self.plain_trees, node_values, features)
 
+    def node_counts(self, labelled: DataFrame) -> list[np.ndarray]:
+        """Per tree and node, how many of the rows with ``features`` and a label reach it, and how many of class 1."""
+        counts = [np.zeros((len(tree), 2), np.int64) for tree in self.trees]
+        rows = labelled.select("features", (F.col(LABEL) == 1).alias("positive"))
+        for tree_no, leaf, *reached in tree_functions.leaf_counts(self.plain_trees, rows).collect():
+            counts[tree_no][leaf] = reached
+        for tree, own in zip(self.trees, counts):
+            for parent, child in reversed(list(_steps(tree))):
+                own[parent] += own[child]
+        return counts
+
 
 def _from_spark_ml(node: Mapping[str, Any]) -> Node:
     class_weights = node["impurityStats"]

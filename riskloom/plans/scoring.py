@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import scoring
+from riskloom.jobs.patient_history import PatientHistory
+from riskloom.jobs.similar_cases import similar_cases
 from riskloom.models import inspection
 from riskloom.operators import cohort
 from riskloom.plans import shared_sql as sql
@@ -182,3 +184,39 @@ SELECT message_id, coalesce(scored.release_id, latest.release_id) AS release_id,
     latest.prediction AS old_prediction, scored.row_no IS NOT NULL AS rescored
 FROM latest LEFT JOIN scored USING (message_id)
 """
+
+
+def patient_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each patient's record across the cohort and the deliveries, and how its risk class changed."""
+    history = PatientHistory(run_folder(spark, "patient-history"), deployed_release(spark, data_dir))
+    history.add_screenings(spread_table(spark, data_dir, "screenings"))
+    return history.add_deliveries(spread_table(spark, data_dir, "screening_lines"))
+
+
+PATIENT_RISK_HISTORY_SQL = f"""
+WITH {sql.CHECKED_LINES},
+inputs AS (
+    SELECT * REPLACE ({sql.decimal("bmi")} AS bmi), {sql.NEWEST_RELEASE} AS release_id
+    FROM (SELECT * FROM screenings UNION ALL BY NAME SELECT * FROM accepted)
+    WHERE patient_id IS NOT NULL AND {sql.IS_COMPLETE}
+),
+{sql.SCORED},
+openers AS (
+    SELECT *, row_number() OVER patient AS place, count(*) OVER (PARTITION BY patient_id) AS n_all
+    FROM scored WINDOW patient AS (PARTITION BY patient_id ORDER BY record_id NULLS LAST, line_id)
+    QUALIFY ({sql.SEVEN_FIELDS}) IS DISTINCT FROM lag(({sql.SEVEN_FIELDS})) OVER patient
+)
+SELECT patient_id, (row_number() OVER patient)::INT AS version_no,
+    if(record_id IS NULL, 'screening_lines', 'screenings') AS source_table, coalesce(record_id, line_id) AS source_id,
+    coalesce(lead(place) OVER patient, n_all + 1) - place AS n_records, probability, prediction,
+    CASE prediction - lag(prediction) OVER patient WHEN 1 THEN 'rose' WHEN -1 THEN 'fell' WHEN 0 THEN 'same'
+        ELSE 'first' END AS risk_change,
+    lead(place) OVER patient IS NULL AS is_current
+FROM openers WINDOW patient AS (PARTITION BY patient_id ORDER BY place)
+"""
+
+
+def similar_past_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every live message predicted at risk, the five most similar labelled screenings and their outcomes."""
+    messages = spread_table(spark, data_dir, "topic_messages")
+    return similar_cases(messages, _screenings(spark, data_dir), deployed_release(spark, data_dir))

@@ -29,7 +29,7 @@ from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
 from riskloom.sources.workspace import run_folder
-from riskloom.streaming import dashboard, monitor, outcomes, preprocessing, progress, resends, scoring, sessions
+from riskloom.streaming import alerts, dashboard, monitor, outcomes, preprocessing, progress, resends, scoring, sessions
 from riskloom.streaming.consumers import Consumers
 from riskloom.streaming.retraining import DECISIONS, Retrainer, backtest
 from riskloom.streaming.runner import DRAIN, await_all
@@ -243,6 +243,40 @@ FROM scored WHERE arrived_at BETWEEN sent_at AND sent_at + INTERVAL 10 MINUTES G
 """
 
 
+def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which half of a clinic's last twenty screenings were at risk, until at most a quarter were."""
+    folder = run_folder(spark, "alerts")
+    table, release = alerts.alerts_table(f"{folder}/alerts"), deployed_release(spark, data_dir)
+    with playback(spark):
+        for topic in topic_in_arrival_order(spark, data_dir):
+            alerts.start_alerts(spark, topic, release, table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    return table.read(spark)
+
+
+STREAM_RISK_ALERTS_SQL = f"""
+WITH {sql.SCORED_MESSAGES},
+levels AS (
+    SELECT clinic_id, message_id, arrived_at, row_number() OVER clinic AS place,
+        (sum(prediction) OVER (clinic ROWS 19 PRECEDING))::INT AS level
+    FROM scored WHERE clinic_id IS NOT NULL WINDOW clinic AS (PARTITION BY clinic_id ORDER BY arrived_at, message_id)
+    QUALIFY place >= 20
+),
+states AS (
+    SELECT *, coalesce(last_value(CASE WHEN level >= 10 THEN true WHEN level <= 5 THEN false END IGNORE NULLS)
+        OVER (PARTITION BY clinic_id ORDER BY place ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW), false) AS was_open
+    FROM levels
+),
+alerted AS (
+    SELECT *, (sum((NOT was_open)::INT) OVER (PARTITION BY clinic_id ORDER BY place))::INT AS alert_no
+    FROM states WHERE was_open OR level >= 10
+)
+SELECT clinic_id, alert_no, arg_min(message_id, place) AS opened_by, min(arrived_at) AS opened_at,
+    max(message_id) FILTER (level <= 5) AS closed_by, max(arrived_at) FILTER (level <= 5) AS closed_at,
+    count(*) AS n_messages, max(level) AS peak_level
+FROM alerted GROUP BY ALL
+"""
+
+
 def stream_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's counts as a stream over the prediction table keeps them."""
     folder = run_folder(spark, "totals")

@@ -103,7 +103,7 @@ class SnapshotTable:
         """Add rows without rewriting any."""
         self.replace(rows, parts=())
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], tags: Iterable[str] = ()) -> None:
         """Replace or add one row per key; a null key is a key like any other. A row's part must follow from its key.
 
         The changes are read more than once, so pass stored or cached rows.
@@ -111,7 +111,7 @@ class SnapshotTable:
         if parts := self.parts_of(changes):
             current = self.read(changes.sparkSession, parts)
             untouched = current.join(changes, [current[key].eqNullSafe(changes[key]) for key in keys], "left_anti")
-            self.replace(untouched.unionByName(changes.select(*self.layout)), parts=parts)
+            self.replace(untouched.unionByName(changes.select(*self.layout)), tags, parts)
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The pieces of finished writes that none of the latest few states needs, for an operator to clear."""

@@ -24,6 +24,11 @@ class Batch(NamedTuple):
     batch_id: int
     may_repeat: bool = True
 
+    @property
+    def name(self) -> str:
+        """The same text for every attempt at the batch."""
+        return f"{self.writer_id}/{self.batch_id}"
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """The rows with this batch's name as columns."""
         return rows.withColumns({"writer_id": F.lit(self.writer_id), "batch_id": F.lit(self.batch_id).cast("bigint")})

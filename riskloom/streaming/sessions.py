@@ -61,8 +61,8 @@ def start_sessions(
     """Keep every session, open or over, in a ``sessions_table``. It names its last batch, so a replay counts once."""
 
     def merge(single_messages: DataFrame, batch: Batch) -> None:
-        session, name = single_messages.sparkSession, f"{batch.writer_id}/{batch.batch_id}"
-        if name in table.tags(session):
+        session = single_messages.sparkSession
+        if batch.name in table.tags(session):
             return
         with scratch_scope():
             new = materialize(merged_sessions(single_messages), "new-sessions")
@@ -70,7 +70,7 @@ def start_sessions(
             first_part = new.agg(F.unix_seconds(floor_time(earliest_end, _PART_SPAN))).first()[0]
             if first_part is not None:
                 parts = range(first_part, 2**63 - 1)
-                table.replace(merged_sessions(table.read(session, parts).unionByName(new)), [name], parts)
+                table.replace(merged_sessions(table.read(session, parts).unionByName(new)), [batch.name], parts)
 
     single_messages = (
         topic.stream(spark)

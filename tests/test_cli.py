@@ -80,6 +80,7 @@ def test_the_stages_learn_and_serve_the_rule_in_the_data(spark, site):
         ("triage --topic {site}/topic " + DRAINING, "quarantine", 1),
         ("clinic-status --topic {site}/topic " + DRAINING, "", 1),
         ("risk-windows --topic {site}/topic --registry {site}/releases " + DRAINING, "untimely", N_SCORABLE),
+        ("track-patients --archive {site}/lines.parquet --registry {site}/releases", "versions", N_SCORABLE + 1),
         ("totals --predictions {site}/predictions " + DRAINING, "", 2),
         ("match-outcomes --predictions {site}/predictions --reports {site}/reports " + DRAINING, "", N_SCORABLE),
         ("watch --folder {site}/inbox " + DRAINING, "", 3),

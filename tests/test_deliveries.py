@@ -104,7 +104,13 @@ def test_merging_file_by_file_keeps_every_rejected_line_and_the_untouched_bucket
 
 @pytest.mark.parametrize(
     ("remark", "status"),
-    [('"a, {}"', "ok"), ('a "b {}', "ok"), ("\uffff{}", "ok"), ('"open, {}', "field_count"), ("\uffff,{}", "field_count")],
+    [
+        ('"a, {}"', "ok"),
+        ('a "b {}', "ok"),
+        ("\uffff{}", "ok"),
+        ('"open, {}', "field_count"),
+        ("\uffff,{}", "field_count"),
+    ],
 )
 def test_a_long_line_is_split_like_a_short_one(spark, remark, status):
     remarks = [remark.format("x" * length) for length in (1, 1200, 300_000)]

@@ -12,7 +12,17 @@ from riskloom.schemas import OUTCOME_REPORTS, PREDICTIONS, TOPIC_MESSAGES
 from riskloom.sources.feeds import Feed
 from riskloom.sources.snapshots import SnapshotTable
 from riskloom.sources.tables import BatchTable
-from riskloom.streaming import dashboard, deliveries, monitor, outcomes, preprocessing, resends, scoring, sessions
+from riskloom.streaming import (
+    alerts,
+    dashboard,
+    deliveries,
+    monitor,
+    outcomes,
+    preprocessing,
+    resends,
+    scoring,
+    sessions,
+)
 from riskloom.streaming.runner import DRAIN, await_all
 from tests.builders import (
     PREPROCESSING,
@@ -159,7 +169,7 @@ def test_an_open_window_grows_after_a_restart_and_untimely_messages_go_aside(spa
     assert column(untimely.read(spark), "message_id") == [2, 3, 5]
 
 
-def test_an_on_time_message_counts_however_late_it_is_read_and_rewrites_only_its_day(spark, topic, checkpoint, tmp_path):
+def test_an_on_time_message_that_is_read_late_counts_and_rewrites_only_its_day(spark, topic, checkpoint, tmp_path):
     windows = dashboard.windows_table(f"{tmp_path}/windows")
     untimely = BatchTable(f"{tmp_path}/untimely", dashboard.UNTIMELY_PREDICTIONS)
     stored = []
@@ -172,6 +182,19 @@ def test_an_on_time_message_counts_however_late_it_is_read_and_rewrites_only_its
     assert len(stored[0] & stored[1]) == 2
 
 
+def test_alerts_carry_over_blocks_batches_and_a_crash(spark, topic, checkpoint, tmp_path):
+    table = alerts.alerts_table(f"{tmp_path}/alerts")
+    rule = alerts.AlertRule(window=3, opens_from=2, closes_at=0, block_rows=2)
+    at_risk = "110100011101"
+    messages = [message(n, payload=payload(age=70 if flag == "1" else 20)) for n, flag in enumerate(at_risk)]
+    for batch in (messages[:2], messages[2:6], messages[6:]):
+        send(spark, topic, *batch)
+    crashes(alerts.start_alerts(spark, topic, RELEASE, FailingSnapshots(table), checkpoint, DRAIN, rule))
+    alerts.start_alerts(spark, topic, RELEASE, table, checkpoint, DRAIN, rule).awaitTermination()
+    found = tuples(table.read(spark), "alert_no", "opened_by", "closed_by", "n_messages", "peak_level")
+    assert found == [(1, 2, 6, 5, 2), (2, 8, None, 4, 3)]
+
+
 def test_totals_equal_the_table_after_a_scoring_batch_is_retried_with_a_new_release(spark, topic, checkpoint, tmp_path):
     table = BatchTable(f"{tmp_path}/predictions", scoring.LIVE_PREDICTIONS)
     totals = SnapshotTable(f"{tmp_path}/totals", dashboard.DASHBOARD_TOTALS)
@@ -186,7 +209,8 @@ def test_totals_equal_the_table_after_a_scoring_batch_is_retried_with_a_new_rele
     assert follow() == [(0, 2)]
     alarmist = dataclasses.replace(RELEASE, release_id=2, forest=Forest([[leaf(0.9)]]))
     scoring.start_scoring(spark, topic, alarmist, table, f"{checkpoint}/scoring", DRAIN).awaitTermination()
-    assert follow() == tuples(table.read(spark).groupBy("prediction").count(), "prediction", "count") == [(0, 2), (1, 1)]
+    stored = tuples(table.read(spark).groupBy("prediction").count(), "prediction", "count")
+    assert follow() == stored == [(0, 2), (1, 1)]
 
 
 def test_totals_follow_the_scoring_streams_table_across_restarts(spark, topic, checkpoint, tmp_path):

@@ -66,7 +66,8 @@ def test_a_replay_delivers_every_row_in_several_batches_that_follow_each_other(s
 
     batches = []
     for topic in topic_in_arrival_order(spark, awkward_dir):
-        query = start_stream("replay", topic.stream(spark), lambda rows, _: batches.append(places(rows)), checkpoint, DRAIN)
+        stream = topic.stream(spark)
+        query = start_stream("replay", stream, lambda rows, _: batches.append(places(rows)), checkpoint, DRAIN)
         query.awaitTermination()
     assert len(batches) >= 3
     assert [place for batch in batches for place in batch] == places(archived_topic(awkward_dir).read(spark))

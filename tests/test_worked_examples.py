@@ -17,7 +17,8 @@ def result(spark, tmp_path):
 
     def run(query, columns: str, **tables: list[dict]) -> list[tuple]:
         names = columns.split()
-        return [tuple(row.values()) for row in rows_of(query(spark, write_tables(tmp_path, tables)).select(names), *names)]
+        found = query(spark, write_tables(tmp_path, tables)).select(names)
+        return [tuple(row.values()) for row in rows_of(found, *names)]
 
     return run
 
@@ -90,7 +91,7 @@ def test_drift_is_zero_for_the_baseline_itself_and_large_for_a_day_in_one_bin(re
 
 def test_gaps_lie_between_neighbours_of_one_shard(result):
     places = [(0, 5), (0, 6), (0, 9), (0, 2**40), (1, 7)]
-    messages = [message(n, at(hours=n), shard_no=shard, shard_offset=offset) for n, (shard, offset) in enumerate(places)]
+    messages = [message(n, at(hours=n), shard_no=shard, shard_offset=place) for n, (shard, place) in enumerate(places)]
     columns = "shard_no first_missing last_missing n_missing before_at after_at"
     assert result(topic.topic_offset_gaps, columns, topic_messages=messages) == [
         (0, 7, 8, 2, at(hours=1), at(hours=2)),
