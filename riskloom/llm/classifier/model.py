@@ -27,7 +27,8 @@ class QualityClassifier:
     def with_score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the label is 1, from the whole ``text`` and nothing else.
 
-        A null text scores like an empty one. Equal texts get equal scores, and an empty table stays empty.
+        A null text scores like an empty one. Equal texts get equal scores, and an empty table stays empty. Other
+        columns stay, unless one is called ``score``.
         """
 
         def quality_score(text: bytes) -> float:

@@ -9,7 +9,7 @@ _ABBREVIATIONS = {"~": "(?: version | v | v| )", r" \.\.\. ": "(?: [^ ]++){0,12}
 
 
 class Rule(NamedTuple):
-    """A pattern over a text's words, tried only on texts that have one of its keywords. A ``pinned`` match always stays."""
+    """A pattern over words, tried only on texts that have one of its keywords. A ``pinned`` match always stays."""
 
     label: str
     keywords: tuple[str, ...]

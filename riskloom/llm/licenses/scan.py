@@ -80,7 +80,7 @@ def with_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     Words are runs of ASCII letters, digits and characters beyond ASCII. A null or empty text has no words, no
     detections and the score 0; a long one is scanned whole. Every row is treated by itself, so repeated rows get
-    equal results and an empty table stays empty.
+    equal results and an empty table stays empty. Other columns stay, unless a result has their name.
     """
     scan = per_text(Scanner(rules).scan, f"n_words bigint, detections array<struct<{_DETECTION}>>")
     found = set_aside(docs).withColumn("found", scan(own("text"))).select("*", "found.*")

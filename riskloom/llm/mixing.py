@@ -39,7 +39,8 @@ def with_mix_shares(
 
     Null is a source of its own, and a source without a positive weight gets nothing. Null and empty texts have size
     0, and long ones count whole. Rows equal in ``doc_id``, ``source`` and ``text`` are treated alike: if the budget
-    ends among them they share its rest equally, rounded down. An empty table gives an empty result.
+    ends among them they share its rest equally, rounded down. An empty table gives an empty result. Other columns
+    stay, unless a result has their name.
     """
     return restored(_with_shares(docs, weights, volume, max_epochs, seed), "size", "source_size", "target", "taken")
 
@@ -105,7 +106,11 @@ def _budgets(entries: DataFrame, weights: DataFrame, volume: float, max_epochs:
     target = F.least(weight * level, size * float(max_epochs))
     budget, divisor = F.round(target).cast("bigint"), F.greatest(size, F.lit(1))
     return sources.select(
-        "key", size, target.alias("target"), _quotient(budget, divisor).alias("epochs"), (budget % divisor).alias("rest")
+        "key",
+        size,
+        target.alias("target"),
+        _quotient(budget, divisor).alias("epochs"),
+        (budget % divisor).alias("rest"),
     )
 
 

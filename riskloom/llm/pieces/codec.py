@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.pieces.lattice import Segmenter
 from riskloom.llm.pieces.vocabulary import WORD_MARK, parse_model
+from riskloom.llm.texts import as_text
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -43,7 +44,7 @@ class PieceCodec:
         self._vocabulary = parse_model(bytes(content))
 
     def with_tokens(self, docs: DataFrame) -> DataFrame:
-        """Add the ``token_ids`` of each ``text`` and their number ``n_tokens``."""
+        """Add the ``token_ids`` of each ``text`` and their number ``n_tokens``, in place of columns so named."""
         encoded = docs.withColumn("token_ids", self.encode("text"))
         return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -57,7 +58,7 @@ class PieceCodec:
             for texts in batches:
                 yield encode_texts(texts, segmenter)
 
-        return encode_pieces(F.make_valid_utf8(text))
+        return encode_pieces(F.make_valid_utf8(as_text(text)))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of the ids: what was encoded, except that a word mark in it comes back as a space.
@@ -115,7 +116,8 @@ def _words(texts: pa.Array, add_dummy_prefix: bool) -> tuple[pa.DictionaryArray,
     np.greater(is_space[1:], is_space[:-1], out=starts_word[1:-1])
     starts_word[text_offsets] = True
     offsets = np.flatnonzero(starts_word)
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return words.dictionary_encode(), np.searchsorted(offsets, text_offsets)
 
 

@@ -85,7 +85,8 @@ def fit_detector(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Dete
     """
     described = per_text(_described, f"array<struct<{SPAN_FIELDS}, features: array<double>>>")
     fields = ("kind", "start", "end")
-    is_true = F.exists("spans", lambda span: F.struct(*[span[name].alias(name) for name in fields]) == F.struct(*fields))
+    candidate = F.struct(*fields)
+    is_true = F.exists("spans", lambda span: F.struct(*[span[name].alias(name) for name in fields]) == candidate)
     examples = (
         annotated.select("spans", F.xxhash64("text").alias("draw"), F.inline(described("text")))
         .select("draw", *fields, "features", F.coalesce(is_true, F.lit(False)).alias("label"))

@@ -68,13 +68,14 @@ _FAMILIES = (
     _Family("secret", f"{'&' * 40}|{'&' * 32}|{'&' * 64}|#{'*' * 23}|#{'*' * 39}|#{'*' * 42}=", 1.0),
     _Family(
         "secret",
-        f"AKIA#{'^' * 15}|ghp_#{'*' * 35}|sk-#{'*' * 39}|xoxb-{'#' * 11}-{'*' * 24}|eyJ#{'*' * 20}.{'*' * 40}.{'*' * 43}|"
+        f"AKIA#{'^' * 15}|ghp_#{'*' * 35}|sk-#{'*' * 39}|xoxb-{'#' * 11}-{'*' * 24}|"
+        f"eyJ#{'*' * 20}.{'*' * 40}.{'*' * 43}|"
         f"-----BEGIN PRIVATE KEY-----\n{'*' * 64}\n{'*' * 30}==\n-----END PRIVATE KEY-----",
     ),
     _Family(None, "20##-0%-1#|0%.0%.19##|1#/0%/20##|20##-0%-2# 1#:3#:4#|1#:2#:3#|19##-20##|19## 19## 20## 20##"),
     _Family(None, "%####|%######|%#######|%########|%#########|17########|16###########|%##-####|%####-####"),
     _Family(None, "%,###,###.##|%## ### ###|%#.######|%.##############|%## %# %### %#|%##.###.###|%###.##"),
-    _Family(None, "978-#-####-####-#|978##########|%.##.####|%.#.%###.%##|9##.###.9##.###|%#.7##.#.##|&&:&&:&&:&&:&&:&&"),
+    _Family(None, "978-#-####-####-#|978##########|%.##.####|%.#.%###.%#|9##.###.9##.##|%#.7##.#.#|&&:&&:&&:&&:&&:&&"),
     _Family(
         None,
         "%###############|4###############|%### #### #### ####|4###-####-####-####|%##############|%#################",

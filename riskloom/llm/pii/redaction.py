@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.llm.pii.detector import SPAN_FIELDS, Detector, Span
 from riskloom.llm.rows import own, restored, set_aside
@@ -16,7 +15,7 @@ def with_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     Well-formed email addresses, IPv4 addresses, card numbers of 16 to 19 digits and international phone numbers are
     certain. The model adds other formats and kinds. Spans are in code points, ordered by kind and start, and may
     overlap. A null or empty text has none, and a long one is searched whole. Every row is treated by itself, so
-    repeated rows get equal spans and an empty table stays empty.
+    repeated rows get equal spans and an empty table stays empty. Other columns stay, unless one is called ``spans``.
     """
 
     def personal_data(data: bytes) -> list[Span]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.quality import histograms
 from riskloom.llm.quality.references import PROSE, LanguageReference
 from riskloom.llm.rows import computed_once, own, restored, set_aside
-from riskloom.llm.texts import WORD, or_empty, words
+from riskloom.llm.texts import WORD, as_text, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -61,7 +61,7 @@ def with_quality_verdict(
 
     A null text is empty and fails for its length. A document whose ``lang`` has no reference is held to the base
     rules alone. Every row is judged by itself, so repeated rows get equal verdicts and an empty table stays empty.
-    Texts of any length are measured whole, in time near proportional to their length.
+    Texts of any length are measured whole. Other columns stay, unless a result has their name.
     """
     return restored(_judged(docs, references, rules), *RESULTS)
 
@@ -77,7 +77,7 @@ def _judged(docs: DataFrame, references: Sequence[LanguageReference], rules: Qua
     if not references:
         raise ValueError("at least one language reference is needed")
     text = or_empty(own("text"))
-    lang = own("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    lang = as_text(own("lang") if "lang" in docs.columns else F.lit(None))
     rows = _with_distances(_with_counts(set_aside(docs), text), lang, references)
 
     def too_far(distance: str, shares: str, n: str, shortest: int, limit: float) -> Column:

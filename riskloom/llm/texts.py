@@ -15,9 +15,14 @@ SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def as_text(column: Column | str) -> Column:
+    """The column as strings. One that holds nothing but nulls is often stored under another type."""
+    return (F.col(column) if isinstance(column, str) else column).cast("string")
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(as_text(text), F.lit(""))
 
 
 def words(text: Column | str) -> Column:
@@ -52,4 +57,4 @@ def per_text(function: Callable[[bytes], Any], result_type: str) -> Callable[[Co
         return pa.array([function(text) for text in each_utf8(texts)], arrow_type)
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, result_type)
+    return lambda text: F.arrow_udf(apply, result_type)(as_text(text))

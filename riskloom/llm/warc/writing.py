@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.rows import salt
-from riskloom.llm.texts import or_empty
+from riskloom.llm.texts import as_text, or_empty
 from riskloom.llm.warc.frames import compressed, skippable_frame
 from riskloom.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, base32, head, serialized
 from riskloom.sources import files
@@ -56,7 +56,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each ``page`` with its ``payload`` and, if it is a revisit, the ``original`` page. Equal payloads are salted."""
     payload = or_empty("html").cast("binary")
     rows = pages.select(
-        F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url").alias("page"),
+        F.struct(F.col("page_id").cast("bigint").alias("page_id"), as_text("url").alias("url")).alias("page"),
         payload.alias("payload"),
         F.unhex(F.sha2(payload, 256)).alias("digest"),
         salt(pages.sparkSession, "page_id", "url").alias("salt"),

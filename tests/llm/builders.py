@@ -22,7 +22,8 @@ def document(doc_id: int | None, text: str | None, **changes) -> dict:
 
 def documents(spark, *rows: dict | str | None) -> DataFrame:
     """A table of documents, given as rows or as texts that are numbered from 0."""
-    return small_frame(spark, [row if isinstance(row, dict) else document(n, row) for n, row in enumerate(rows)], DOCUMENTS)
+    whole_rows = [row if isinstance(row, dict) else document(n, row) for n, row in enumerate(rows)]
+    return small_frame(spark, whole_rows, DOCUMENTS)
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:

@@ -12,8 +12,9 @@ from riskloom.sources.workspace import small_frame
 from tests.builders import rows_of
 from tests.llm.builders import ODD_TEXTS, prose, with_clashing_columns
 
-TURNS = {"conv_id": "bigint", "turn": "int", "role": "string", "text": "string"}
-MESSAGES = {"tree_id": "bigint", "message_id": "int", "parent_id": "int", "score": "double", "role": "string", "text": "string"}
+SAID = {"role": "string", "text": "string"}
+TURNS = {"conv_id": "bigint", "turn": "int", **SAID}
+MESSAGES = {"tree_id": "bigint", "message_id": "int", "parent_id": "int", "score": "double", **SAID}
 
 
 def table(spark, layout: dict, *rows: tuple):
@@ -56,7 +57,8 @@ def test_orphans_are_roots_circles_are_left_out_and_a_repeated_id_counts_once(sp
 
 
 def test_every_row_becomes_a_turn_and_only_what_the_assistant_says_is_masked(spark):
-    rows = [(1, None, None, "last"), (1, 7, "assistant", "é😀</s>"), *[(1, 0, "user", "a")] * 2, (1, 8, "assistant", None)]
+    rows = [(1, None, None, "last"), (1, 7, "assistant", "é😀</s>"), (1, 8, "assistant", None)]
+    rows += [(1, 0, "user", "a")] * 2
     [row] = rows_of(format_conversations(chain_turns(table(spark, TURNS, *rows))))
     assert row["formatted"] == (
         "<s>[ROLE]user[/ROLE]a</s>" * 2

@@ -63,7 +63,7 @@ def test_the_model_does_not_depend_on_how_the_rows_are_dealt(training, classifie
 
 def test_every_text_gets_a_score_that_depends_on_all_of_it_and_on_nothing_else(spark, classifier):
     long = prose(1, 50_000)
-    rows = [*ODD_TEXTS, document(50, long), document(51, long, lang=None, source="x"), document(52, long + " $$$" * 900)]
+    rows = [*ODD_TEXTS, long, document(51, long, lang=None, source="x"), document(52, long + " $$$" * 900)]
     scored = rows_of(classifier.with_score(with_clashing_columns(documents(spark, *rows), "score")), "doc_id")
     scores = [row["score"] for row in scored]
     assert all(0 <= row["score"] <= 1 and keeps_clashing_columns(row) for row in scored)

@@ -70,7 +70,8 @@ def test_the_mix_holds_the_words_taken_whatever_the_order_of_rows(spark, rows):
 
 def test_repeated_rows_share_the_end_of_the_budget(spark):
     docs = documents(spark, *[document(None, prose(1, 10))] * 3)
-    assert [row["taken"] for row in rows_of(with_mix_shares(docs, weight_table(spark, {"web": 1.0}), 1.5, 2))] == [15] * 3
+    shares = with_mix_shares(docs, weight_table(spark, {"web": 1.0}), 1.5, 2)
+    assert [row["taken"] for row in rows_of(shares)] == [15] * 3
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):

@@ -56,7 +56,7 @@ def test_any_ids_decode_as_in_the_library(segmenter, library, id_lists):
 def test_the_suffix_array_finds_every_occurrence_of_every_piece(segmenter):
     text, vocabulary = "  the theatre's été, 漢 international".encode(), segmenter.vocabulary
     pieces = dict(zip(vocabulary.spellings.tolist(), vocabulary.matchable))
-    expected = [(at, number) for piece, number in pieces.items() for at in range(len(text)) if text.startswith(piece, at)]
+    expected = [(at, pieces[piece]) for piece in pieces for at in range(len(text)) if text.startswith(piece, at)]
     assert sorted(zip(*occurrences(np.frombuffer(text, np.uint8), vocabulary))) == sorted(expected)
 
 

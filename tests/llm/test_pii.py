@@ -111,12 +111,14 @@ def test_trees_learn_an_interaction_and_calibration_undoes_overconfidence():
     labels = (rows[:, 0] > 0.5) ^ (rows[:, 1] > 0.3)
     assert ((fit_trees(rows[:2000], labels[:2000]).margins(rows[2000:]) > 0) == labels[2000:]).mean() > 0.95
     margins = draw.normal(0, 6, 20_000)
-    assert fit_calibration(margins, draw.random(20_000) < sigmoid(margins / 3 + 1)) == pytest.approx((1 / 3, 1), rel=0.1)
+    outcomes = draw.random(20_000) < sigmoid(margins / 3 + 1)
+    assert fit_calibration(margins, outcomes) == pytest.approx((1 / 3, 1), rel=0.1)
 
 
 def test_a_detector_learns_from_annotated_texts_and_refuses_to_from_none(spark):
     layout = {"text": "string", "spans": f"array<struct<{SPAN_FIELDS}>>"}
-    marked = [{"text": f"page {n}", "spans": [{"kind": "phone", "start": 5, "end": 11}]} for n in range(10**5, 10**5 + 99)]
+    number = {"kind": "phone", "start": 5, "end": 11}
+    marked = [{"text": f"page {n}", "spans": [number]} for n in range(10**5, 10**5 + 99)]
     plain = [{"text": f"call {n}", "spans": None} for n in range(10**5, 10**5 + 99)]
     contrary = fit_detector(small_frame(spark, [*marked, *plain, {"text": None}], layout))
     assert [len(contrary.spans(text)) for text in ("page 765432", "call 765432")] == [1, 0]
@@ -126,7 +128,11 @@ def test_a_detector_learns_from_annotated_texts_and_refuses_to_from_none(spark):
 
 def test_redaction_changes_only_the_spans_even_at_the_end_of_a_long_text(spark, detector):
     long = prose(1, 60_000)
-    texts = {f"😀 é jo@example.com, {CARD}.": "😀 é [EMAIL], [CARD].", "x@10.0.0.1!": "[EMAIL]!", f"{long} 10.0.0.1": f"{long} [IP]"}
+    texts = {
+        f"😀 é jo@example.com, {CARD}.": "😀 é [EMAIL], [CARD].",
+        "x@10.0.0.1!": "[EMAIL]!",
+        f"{long} 10.0.0.1": f"{long} [IP]",
+    }
     docs = with_clashing_columns(documents(spark, *texts, *ODD_TEXTS, *ODD_TEXTS), "spans")
     rows = rows_of(redact(docs, detector), "doc_id")
     assert [(row["text"], row["n_chars"]) for row in rows[:3]] == [(text, len(text)) for text in texts.values()]

@@ -4,24 +4,24 @@ import pytest
 
 import corpus_pipeline
 from riskloom.llm.pieces import PieceCodec
-from riskloom.sources.workspace import write_table
 from tests.builders import column, rows_of
-from tests.llm.builders import DOCUMENTS, ODD_TEXTS, document, documents, junk, prose
+from tests.llm.builders import DOCUMENTS, ODD_TEXTS, document, documents, junk, prose, with_clashing_columns
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     clean = [document(n, prose(n), source=["a", "b", None][n % 3], lang=[None, "en"][n % 2]) for n in range(30)]
     private = document(30, f"{prose(30)} Write to jo@example.com today.", source="a")
     spoilt = [document(40 + n, text) for n, text in enumerate([*junk(1), *ODD_TEXTS])]
-    copies = [clean[0], document(31, prose(1).replace(" ", "\n"))]
-    docs, stored = documents(spark, *clean, private, *spoilt, *copies), []
+    copies = [clean[0], document(31, prose(1).replace(" ", "\n")), dict.fromkeys(DOCUMENTS) | {"text": prose(2)}]
+    stored = [with_clashing_columns(documents(spark, *clean, private, *spoilt, *copies), "kept", "spans", "size")]
     for name, stage in corpus_pipeline.STAGES:
-        docs = write_table(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
-        stored.append(docs)
-    filtered, distinct, redacted, mixed, encoded = stored
+        stage(spark, stored[-1], str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        stored.append(spark.read.parquet(f"{tmp_path}/{name}"))
+    filtered, distinct, redacted, mixed = (table.select(*DOCUMENTS) for table in stored[1:-1])
+    encoded = stored[-1]
 
-    assert all(dict(table.dtypes) == DOCUMENTS for table in stored[:-1])
-    assert column(filtered, "doc_id") == [0, *range(32)]
+    assert all(table.dtypes == stored[0].dtypes for table in stored[:-1])
+    assert column(filtered, "doc_id") == [None, 0, *range(32)]
     assert rows_of(distinct, "doc_id") == [*clean, private]
     assert rows_of(redacted, "doc_id") == [*clean, document(30, f"{prose(30)} Write to [EMAIL] today.", source="a")]
     n_before, n_after = (len(" ".join(column(table, "text")).split()) for table in (redacted, mixed))

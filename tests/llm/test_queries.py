@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from riskloom.llm.plans import documents, embeddings, pages
-from tests.builders import as_pandas, roc_area, rows_of
+from tests.builders import as_pandas, column, roc_area, rows_of
 from tests.comparison import assert_matches_sql, run_sql
 from tests.llm.test_neighbours import recall_against_brute_force
 from tests.llm.test_pii import certain_by_hand
@@ -32,6 +32,13 @@ def test_a_query_matches_its_sql_in_the_columns_that_sql_can_state(spark, small_
     assert_matches_sql(query(spark, small_dir).select(run_sql(statement, small_dir).column_names), statement, small_dir)
 
 
+def test_columns_that_are_stored_without_a_type_count_as_null(spark, tmp_path):
+    untyped = dict.fromkeys(["text", "lang", "source", "n_chars"], [None, None])
+    pd.DataFrame({"doc_id": [1, 2], **untyped}).to_parquet(tmp_path / "documents.parquet")
+    for query in (documents.quality_verdicts, documents.license_report):
+        assert column(query(spark, str(tmp_path)), "n_words") == [0, 0]
+
+
 def test_the_personal_data_report_digests_the_certain_spans_and_lists_them_among_all(spark, medium_dir):
     report = as_pandas(documents.personal_data_report(spark, medium_dir), "doc_id")
     for doc_id, text in texts_of(medium_dir).items():

@@ -58,17 +58,17 @@ def test_odd_and_huge_pages_come_back_whole_from_archives_that_any_decoder_reads
     assert decoder.decompress(data[records[-1]["offset"] :]).endswith(b"after\r\n\r\n")
 
 
-@pytest.mark.parametrize(("min_revisit_bytes", "refers_to"), [(0, [9, 9, 4, None, None, None]), (1, [9, 9, *[None] * 4])])
-def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, min_revisit_bytes, refers_to):
+@pytest.mark.parametrize(("min_revisit_bytes", "empty_refers_to"), [(0, 4), (1, None)])
+def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, min_revisit_bytes, empty_refers_to):
     rows = [(None, "a", "é"), (1, "b\r\nX: y", "é"), (3, None, None), (4, "", ""), *[(9, "c", "é")] * 2]
     write_archives(pages(spark, *rows), f"{tmp_path}/out", min_revisit_bytes)
     records = rows_of(read_archives(spark, f"{tmp_path}/out"), "page_id")
 
-    assert [record["refers_to"] for record in records] == refers_to
+    assert [record["refers_to"] for record in records] == [9, 9, empty_refers_to, None, None, None]
     assert [record["payload_bytes"] for record in records] == [2, 2, 0, 0, 2, 2]
     assert [record["url"] for record in records[1:4]] == ["b%0D%0AX:%20y", NO_URL, NO_URL]
     assert (records[0]["record_type"], records[0]["payload"]) == ("revisit", None)
-    assert records[0]["fields"] and dict(records[0]["fields"])["warc-refers-to"] == records[-1]["record_id"]
+    assert dict(records[0]["fields"])["warc-refers-to"] == records[-1]["record_id"]
 
 
 def test_tasks_that_die_leave_each_record_once(spark, tmp_path):
