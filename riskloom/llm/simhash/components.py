@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import random_order
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def draw(column: str):
+    def draw(column: str) -> Column:
         return random_order(F.col(column), "contraction", seed)
 
     first = F.when(draw("left") < draw("right"), F.col("left")).otherwise(F.col("right"))

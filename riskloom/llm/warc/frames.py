@@ -28,8 +28,11 @@ def skippable_frame(content: bytes, magic: int = _SKIPPABLE_MAGIC) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def compressed(records: Iterable[bytes], level: int) -> Iterator[bytes]:
-    """The frames of one archive. Its dictionary is trained on its first records; a handful of records get none."""
+def compressed(records: Iterable[bytes], level: int) -> tuple[bytes, Iterator[bytes]]:
+    """The frame of a dictionary that is trained on the first records, and then a frame per record.
+
+    A handful of records is too little to train on, and their dictionary frame is empty.
+    """
     records, first, n_bytes = iter(records), [], 0
     while n_bytes < _TRAINING_BYTES and (record := next(records, None)):
         first.append(record)
@@ -37,11 +40,11 @@ def compressed(records: Iterable[bytes], level: int) -> Iterator[bytes]:
     try:
         dictionary = zstandard.train_dictionary(min(_DICTIONARY_BYTES, n_bytes // 8), first, k=200, d=8, level=level)
     except zstandard.ZstdError:
-        dictionary = None
+        dictionary, leading = None, b""
     else:
-        yield skippable_frame(zstandard.compress(dictionary.as_bytes()), _DICTIONARY_MAGIC)
+        leading = skippable_frame(zstandard.compress(dictionary.as_bytes()), _DICTIONARY_MAGIC)
     compressor = zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_checksum=True)
-    yield from map(compressor.compress, chain(first, records))
+    return leading, map(compressor.compress, chain(first, records))
 
 
 class FrameReader:

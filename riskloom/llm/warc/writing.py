@@ -1,6 +1,7 @@
 """Writing a table of pages as archives, in which each distinct payload is stored once."""
 
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from riskloom.sources.workspace import materialize
 
 EXTENSION = ".warc.zst"
 NO_URL = "about:blank"
+ARCHIVE_BYTES = 2**25
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK_BYTES = 2**22
@@ -30,9 +32,14 @@ _RENAMING_THREADS = 16
 
 
 def write_archives(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    level: int = 3,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write a record per row (``page_id``, ``url``, ``html``) into a new folder, one archive per task.
+    """Write a record per row (``page_id``, ``url``, ``html``) into a new folder, in archives of ``archive_bytes``.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id, and then url, is
     a response and the others revisit it. Null html is an empty payload, long html is stored whole, a null url is
@@ -42,8 +49,11 @@ def write_archives(
     The files go through Spark's commit protocol, so a lost or repeated task leaves no partial or double archive.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    chunks = _with_originals(pages, min_revisit_bytes).mapInArrow(partial(_chunks, date=date, level=level), "it binary")
-    chunks.select(F.col("it").cast("string")).write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    per_archive = math.ceil(archive_bytes / _CHUNK_BYTES)
+    to_chunks = partial(_chunks, date=date, level=level, per_archive=per_archive)
+    chunks = _with_originals(pages, min_revisit_bytes).mapInArrow(to_chunks, "chunk binary")
+    writer = chunks.select(F.col("chunk").cast("string")).write.option("maxRecordsPerFile", per_archive)
+    writer.text(folder, compression="none")
 
     def name_as_archive(part: str) -> None:
         files.rename(pages.sparkSession, part, part.removesuffix(".txt") + EXTENSION)
@@ -75,8 +85,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.select("page", "payload", F.nullif("original", "page").alias("original"))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterator[pa.RecordBatch]:
-    """A partition's archive in pieces of some megabytes.
+def _chunks(batches: Iterator[pa.RecordBatch], date: str, level: int, per_archive: int) -> Iterator[pa.RecordBatch]:
+    """A partition's archives in pieces of some megabytes. The first piece of each starts with the dictionary.
 
     Spark's text sink writes a value's bytes as they are and then a line feed. So each piece ends with the start of a
     skippable frame whose content is that line feed, which the format lets every reader pass over.
@@ -87,17 +97,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], date: str, level: int) -> Iterato
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 yield from (_record(date, **row) for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist())
 
-    def as_line(content: bytearray) -> pa.RecordBatch:
-        return pa.record_batch({"it": [bytes(content) + skippable_frame(b"\n")[:-1]]})
-
-    chunk = bytearray()
-    for frame in compressed(records(), level):
-        chunk += frame
-        if len(chunk) >= _CHUNK_BYTES:
-            yield as_line(chunk)
-            chunk.clear()
-    if chunk:
-        yield as_line(chunk)
+    dictionary, frames = compressed(records(), level)
+    for number, first_frame in enumerate(frames):
+        chunk = bytearray(first_frame if number % per_archive else dictionary + first_frame)
+        while len(chunk) < _CHUNK_BYTES and (frame := next(frames, None)):
+            chunk += frame
+        yield pa.record_batch({"chunk": [bytes(chunk) + skippable_frame(b"\n")[:-1]]})
 
 
 def _record(date: str, page: dict, payload: bytes, original: dict | None) -> bytes:

@@ -71,6 +71,14 @@ def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, min_revisit_byte
     assert dict(records[0]["fields"])["warc-refers-to"] == records[-1]["record_id"]
 
 
+def test_every_archive_of_a_task_can_be_read_by_itself(spark, tmp_path):
+    noise = base64.b64encode(random.Random(1).randbytes(5_000_000)).decode()
+    rows = pages(spark, *[(n, None, body) for n, body in enumerate([*map(prose, range(300)), noise, "after"])])
+    write_archives(rows.coalesce(1), f"{tmp_path}/out", archive_bytes=1)
+    counts = [read_archives(spark, str(path)).count() for path in sorted(tmp_path.glob("out/*.warc.zst"))]
+    assert counts == [301, 1]
+
+
 def test_tasks_that_die_leave_each_record_once(spark, tmp_path):
     rows = losing_first_attempts(pages(spark, *[(n, None, str(n)) for n in range(40)]), tmp_path)
     write_archives(rows, f"{tmp_path}/out")
@@ -109,13 +117,13 @@ def test_frames_of_other_writers_are_read():
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_a_bad_record_is_named_and_spares_the_next(record, complaint):
-    before, damaged, after = outcomes(*compressed([RECORD, record, RECORD], level=3))
+    before, damaged, after = outcomes(*compressed([RECORD, record, RECORD], level=3)[1])
     assert complaint in damaged
     assert before == after == b"hello"
 
 
 def test_no_flipped_byte_or_cut_goes_unnoticed_or_raises():
-    [frame] = compressed([RECORD], level=3)
+    _, [frame] = compressed([RECORD], level=3)
     for at in range(len(frame)):
         flipped = frame[:at] + bytes([frame[at] ^ 0xFF]) + frame[at + 1 :]
         assert isinstance(outcomes(flipped)[0], str)
@@ -123,7 +131,7 @@ def test_no_flipped_byte_or_cut_goes_unnoticed_or_raises():
 
 
 def test_damage_fails_the_job_unless_it_may_be_kept(spark, tmp_path):
-    [frame] = compressed([RECORD], level=3)
+    _, [frame] = compressed([RECORD], level=3)
     (tmp_path / "cut.warc.zst").write_bytes(frame + frame[:-9])
     with pytest.raises(PythonException, match=f"cut.warc.zst at byte {len(frame)}"):
         read_archives(spark, str(tmp_path)).collect()
