@@ -1,40 +1,49 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever those are called. Each takes long texts whole, and gives an empty
+table for an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm import mixing, pii, quality, simhash
 from riskloom.llm.corpus import read_table
 from riskloom.llm.pieces import PieceCodec
 from riskloom.llm.plans.documents import MIX_MAX_EPOCHS, MIX_VOLUME, MIX_WEIGHTS
+from riskloom.session import build_session
 from riskloom.sources.workspace import materialize
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality rules keep."""
+    """The documents that the quality rules keep. Null and empty texts go; repeated rows stay or go together."""
     return quality.drop_low_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
+    """Of each group of near duplicates, the one row with the smallest id, even if ids are null or repeated."""
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with placeholders for its personal data."""
+    """Every document, with placeholders for its personal data. One that has none, or no text, stays as it is."""
     return pii.redact(docs, pii.default_detector(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix. A document that is taken in two epochs appears twice under its id."""
+    """The standard mix, with null as a source of its own and without documents that have no words.
+
+    A document that is taken in two epochs appears twice under its id. Repeated rows are taken equally often.
+    """
     return mixing.mix(docs, mixing.repeating_weights(docs, MIX_WEIGHTS), MIX_VOLUME, MIX_MAX_EPOCHS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids in place of its text."""
+    """Each document's SentencePiece ids in place of its text. A null or empty text has none."""
     return PieceCodec(spark).with_tokens(docs).drop("text")
 
 
@@ -53,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
