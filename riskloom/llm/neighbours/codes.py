@@ -28,7 +28,7 @@ class Encoder:
 
 def lengths_of(vectors: np.ndarray) -> np.ndarray:
     """Euclidean lengths, without overflow or underflow for extreme components."""
-    return np.hypot.reduce(vectors, axis=-1, initial=0)
+    return np.hypot.reduce(vectors, axis=-1, initial=0, dtype=float)
 
 
 def fit_encoder(sample: np.ndarray, n_substrings: int, substring_bits: int) -> Encoder:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import lot, random_order
@@ -19,8 +19,10 @@ from riskloom.operators.keyed import top_per_group
 from riskloom.sources.workspace import materialize
 
 MAX_SAMPLE_ROWS = 10_000
-SHARD_ROWS = 16_384
-BLOCK_ROWS = 1024
+
+# Components of the vectors in one shard, and in one block of queries: some 100 MB in a task.
+SHARD_COMPONENTS = 2**23
+BLOCK_COMPONENTS = 2**22
 
 _FEWEST_SHARDS = 4
 
@@ -39,16 +41,18 @@ class HashIndex:
         k: int,
         recall: float = 0.95,
         exclude_own_id: bool = True,
-        block_rows: int = BLOCK_ROWS,
+        block_components: int = BLOCK_COMPONENTS,
     ) -> DataFrame:
         """Per query (``vec_id``, ``embedding``), the ``k`` rows found with the largest inner product, or all if fewer.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the original vectors in
         double precision. Ties go to the smaller id. Queries are usable, and count once, just as in ``build_index``.
         """
-        usable = _one_per_id(_usable(queries), len(self.encoder.directions))
+        dimensions = len(self.encoder.directions)
+        usable = _one_per_id(_usable(queries), dimensions)
         coded = materialize(usable.withColumn("code", _code(self.encoder)), "queries")
-        n_blocks = max(math.ceil(coded.count() / block_rows), 1)
+        cores_per_shard = queries.sparkSession.sparkContext.defaultParallelism / self.n_shards
+        n_blocks = math.ceil(max(coded.count() * dimensions / block_components, cores_per_shard))
         coded = coded.withColumn("block", lot(F.col("id"), n_blocks, "query block"))
         substring_bits = self.encoder.substring_bits
 
@@ -61,7 +65,7 @@ class HashIndex:
                     found.append((np.full(len(ids), query_id), ids, scores))
             return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
-        def copied_to_each(rows: DataFrame, name: str, count: int):
+        def copied_to_each(rows: DataFrame, name: str, count: int) -> GroupedData:
             return rows.withColumn(name, F.explode(F.sequence(F.lit(1), F.lit(count)))).groupBy("shard", "block")
 
         per_shard = (
@@ -77,7 +81,7 @@ def build_index(
     vectors: DataFrame,
     n_substrings: int = 10,
     substring_bits: int = 12,
-    shard_rows: int = SHARD_ROWS,
+    shard_components: int = SHARD_COMPONENTS,
     max_sample_rows: int = MAX_SAMPLE_ROWS,
 ) -> HashIndex:
     """Index every row (``vec_id``, ``embedding``), with rotations learned from at most ``max_sample_rows`` of them.
@@ -98,7 +102,7 @@ def build_index(
     sample = rows.join(F.broadcast(drawn), "id").toArrow().sort_by("id")
     encoder = fit_encoder(_flat(sample["vector"]).reshape(-1, dimensions).astype(float), n_substrings, substring_bits)
 
-    n_shards = max(math.ceil(n_rows / shard_rows), _FEWEST_SHARDS)
+    n_shards = max(math.ceil(n_rows * dimensions / shard_components), _FEWEST_SHARDS)
     coded = rows.withColumns({"code": _code(encoder), "shard": lot(F.col("id"), n_shards, "shard")})
     return HashIndex(encoder, coded, n_shards)
 
@@ -131,4 +135,4 @@ def _flat(lists: pa.ChunkedArray) -> np.ndarray:
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors, codes = (_flat(rows[name]).reshape(len(rows), -1) for name in ("vector", "code"))
-    return rows["id"].to_numpy(), vectors.astype(float), codes
+    return rows["id"].to_numpy(), vectors, codes

@@ -1,7 +1,8 @@
 """Searching one shard by multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-Each of a code's m substrings has a hash table. Two codes that differ in fewer than m * (t + 1) bits must have a
-substring that differs in at most t. So probing every table with up to t flipped bits finds all codes within that radius.
+Each of a code's m substrings has a hash table. Probing step r looks into table r mod m with r div m bits flipped. A
+code that the steps up to r all miss differs in one bit more than was flipped in each table, which makes r + 1 bits at
+least. So those steps retrieve every code within the Hamming radius r.
 """
 
 import math
@@ -16,7 +17,7 @@ class SubstringTables:
     """The rows of a shard, bucketed by each substring of their codes."""
 
     def __init__(self, codes: np.ndarray, substring_bits: int) -> None:
-        self.n_rows, self.n_substrings = codes.shape
+        self.n_substrings = codes.shape[1]
         self._words = _as_words(codes).T.copy()
         self._first_buckets = np.arange(self.n_substrings) << substring_bits
         buckets = (codes + self._first_buckets).ravel()
@@ -26,21 +27,19 @@ class SubstringTables:
         flips = np.arange(2**substring_bits)
         self._flips = [flips[np.bitwise_count(flips) == n_flipped] for n_flipped in range(substring_bits + 1)]
 
-    def probe(self, code: np.ndarray, n_flipped: int) -> np.ndarray:
-        """The rows, some repeated, that have a substring exactly ``n_flipped`` bits from the code's."""
-        buckets = ((code[:, None] ^ self._flips[n_flipped]) + self._first_buckets[:, None]).ravel()
-        sizes = self._sizes[buckets]
+    def probe(self, code: np.ndarray, steps: range) -> np.ndarray:
+        """The rows, some repeated, that these probing steps retrieve."""
+        own_buckets = code + self._first_buckets
+        places = (divmod(step, self.n_substrings) for step in steps)
+        buckets = np.concatenate([own_buckets[table] ^ self._flips[n_flipped] for n_flipped, table in places])
+        sizes = self._sizes.take(buckets)
         ends = np.cumsum(sizes)
-        return self._rows[np.arange(ends[-1]) + np.repeat(self._ends[buckets] - ends, sizes)]
-
-    def complete_radius(self, n_flipped: int) -> int:
-        """The radius within which probes of up to so many flipped bits miss no code."""
-        return self.n_substrings * (n_flipped + 1) - 1
+        return self._rows.take(np.arange(ends[-1]) + np.repeat(self._ends.take(buckets) - ends, sizes))
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The Hamming distances between the whole code and those of some rows."""
-        own_words = _as_words(code[None])[0]
-        return sum(np.bitwise_count(words[rows] ^ own).astype(np.int32) for words, own in zip(self._words, own_words))
+        pairs = zip(self._words, _as_words(code[None])[0])
+        return sum(np.bitwise_count(words.take(rows) ^ own).astype(np.int16) for words, own in pairs)
 
 
 class Shard:
@@ -61,26 +60,23 @@ class Shard:
 
         The radius widens until it covers the angle at which a row could still beat the k-th best found so far.
         """
-        unseen = self._n_bits + 1
-        distances = np.full(len(self._ids), unseen)
+        vector = vector.astype(float)
+        unseen, length = self._n_bits + 1, lengths_of(vector)
+        distances = np.full(len(self._ids), unseen, np.int16)
         retrieved = np.zeros(len(self._ids), bool)
         ids, scores = self._ids[:0], np.empty(0)
         searched, needed = -1, self._n_bits
-        for n_flipped in range(self._substring_bits + 1):
-            retrieved[self._tables.probe(code, n_flipped)] = True
+        while searched < needed:
+            radius = min(searched + self._tables.n_substrings, needed)
+            retrieved[self._tables.probe(code, range(searched + 1, radius + 1))] = True
             new = np.flatnonzero(retrieved & (distances == unseen))
             distances[new] = self._tables.distances(code, new)
 
-            radius = min(self._tables.complete_radius(n_flipped), needed)
             rows = np.flatnonzero((distances > searched) & (distances <= radius))
             rows = rows if own_id is None else rows[self._ids[rows] != own_id]
-            products = np.einsum("ij,j->i", self._vectors[rows], vector)
+            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0).astype(float), vector)
             ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, products), k)
-            if len(ids) == k:
-                needed = self._radius_to_beat(scores[-1] / lengths_of(vector))
-            searched = radius
-            if searched >= needed:
-                break
+            searched, needed = radius, self._radius_to_beat(scores[-1] / length) if len(ids) == k else needed
         return ids, scores
 
     def _radius_to_beat(self, projection: float) -> int:
@@ -92,7 +88,9 @@ class Shard:
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:
-    return np.pad(codes.astype(np.uint16), ((0, 0), (0, -codes.shape[1] % 4))).view(np.uint64)
+    padded = np.zeros((len(codes), 4 * math.ceil(codes.shape[1] / 4)), np.uint16)
+    padded[:, : codes.shape[1]] = codes
+    return padded.view(np.uint64)
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

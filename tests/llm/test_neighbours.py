@@ -13,7 +13,8 @@ from tests.llm.builders import with_clashing_columns
 
 def vector_table(spark, pairs):
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in pairs]
-    return with_clashing_columns(small_frame(spark, rows, {"vec_id": "bigint", "embedding": "array<float>"}), "id", "code")
+    table = small_frame(spark, rows, {"vec_id": "bigint", "embedding": "array<float>"})
+    return with_clashing_columns(table, "id", "code")
 
 
 def recall_against_brute_force(found: list[dict], vectors: dict[int, np.ndarray], query_ids, k: int) -> float:
@@ -21,7 +22,8 @@ def recall_against_brute_force(found: list[dict], vectors: dict[int, np.ndarray]
     n_shared = 0
     for query_id in query_ids:
         scores = {other: float(vector @ vectors[query_id]) for other, vector in vectors.items() if other != query_id}
-        own = sorted((row for row in found if row["query_id"] == query_id), key=lambda row: (-row["score"], row["vec_id"]))
+        own = [row for row in found if row["query_id"] == query_id]
+        own.sort(key=lambda row: (-row["score"], row["vec_id"]))
         assert [row["rank"] for row in own] == list(range(1, k + 1))
         assert [row["score"] for row in own] == pytest.approx([scores[row["vec_id"]] for row in own], abs=1e-12)
         n_shared += len({row["vec_id"] for row in own} & set(sorted(scores, key=lambda n: (-scores[n], n))[:k]))
@@ -33,10 +35,10 @@ def test_probing_retrieves_every_code_within_the_radius():
     tables, retrieved = SubstringTables(codes, 6), set()
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
     assert (tables.distances(codes[0], np.arange(3000)) == distances).all()
-    assert len(set(tables.probe(codes[0], 0))) < 300
-    for n_flipped in range(7):
-        retrieved |= set(tables.probe(codes[0], n_flipped))
-        assert retrieved >= set(np.flatnonzero(distances <= tables.complete_radius(n_flipped)))
+    assert len(tables.probe(codes[0], range(5))) < 300
+    for radius in range(31):
+        retrieved |= set(tables.probe(codes[0], range(radius, radius + 1)))
+        assert retrieved >= set(np.flatnonzero(distances <= radius))
 
 
 def test_the_learned_rotation_keeps_angles_and_loses_less_to_signs_than_none():
@@ -58,7 +60,8 @@ def test_recall_against_brute_force(spark, shape):
         "a third equal": np.where(np.arange(2400)[:, None] % 3 == 0, noise[0], noise),
     }[shape].astype(np.float32)
     table = vector_table(spark, enumerate(matrix))
-    found = rows_of(build_index(table, shard_rows=500).search(table.where("vec_id % 50 = 0"), 10, block_rows=20))
+    index = build_index(table, shard_components=500 * 32)
+    found = rows_of(index.search(table.where("vec_id % 50 = 0"), 10, block_components=20 * 32))
     assert recall_against_brute_force(found, dict(enumerate(matrix.astype(float))), range(0, 2400, 50), 10) >= 0.95
 
 
