@@ -56,12 +56,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
 
     path = ["tree_id", "path_rank", "path_score", "position"]
     on_paths = _with_ancestors(ranked.withColumnRenamed("place", "path_rank").select(*path, "message_id"), jumps)
-    return (
-        on_paths.join(messages, _MESSAGE)
-        .groupBy(*path, "message_id")
-        .agg(F.max(F.struct("link", "role", "text")).alias("said"))
-        .select("tree_id.tree_id", *path[1:], "said.role", "said.text")
-    )
+    # Copies are combined before the one shuffle of texts, which also serves the join.
+    said = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("link", "role", "text")).alias("said"))
+    return on_paths.join(said, _MESSAGE).select("tree_id.tree_id", *path[1:], "said.role", "said.text")
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -70,12 +67,15 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     Table k names, for every message that has one, the message 2 ** k replies ``above`` it.
     """
     reached = links.select(
-        *_MESSAGE, F.col("link.parent_id").alias("above"), F.lit(1).alias("position"), F.col("link.score").alias("total")
+        *_MESSAGE,
+        F.col("link.parent_id").alias("above"),
+        F.lit(1).alias("position"),
+        F.col("link.score").alias("total"),
     )
     present = links.select("tree_id", F.col("message_id").alias("above"), F.col("message_id").alias("found"))
     reached = reached.join(present, ["tree_id", "above"], "left").withColumn("above", F.col("found")).drop("found")
 
-    rooted, jumps, n_climbing = [], [], None
+    rooted, jumps, landings, n_climbing = [], [], reached.limit(0), None
     while True:
         reached = materialize(reached, "reply-jumps")
         climbing = reached.where(F.col("above").isNotNull())
@@ -85,7 +85,10 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if n_climbing in (0, n_before):
             return reduce(DataFrame.unionByName, rooted), jumps
         jumps.append(climbing.select(*_MESSAGE, "above"))
-        upper = reduce(DataFrame.unionByName, rooted, climbing).select(
+        # Later jumps can only end where one of these ends, so other finished messages are not read again.
+        targets = climbing.select("tree_id", F.col("above").alias("message_id")).distinct()
+        landings = materialize(landings.unionByName(rooted[-1]).join(targets, _MESSAGE, "left_semi"), "landings")
+        upper = climbing.unionByName(landings).select(
             "tree_id", F.col("message_id").alias("above"), F.struct("above", "position", "total").alias("upper")
         )
         reached = climbing.join(upper, ["tree_id", "above"]).select(
