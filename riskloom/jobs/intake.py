@@ -31,7 +31,7 @@ def typed_deliveries(spark: SparkSession, deliveries: str, record_id: Column | N
     """
 
     def typed(lines: DataFrame) -> DataFrame:
-        own_id = (F.lit(None) if record_id is None else record_id).cast("bigint")
+        own_id = (F.lit(None) if record_id is None else record_id).try_cast("bigint")
         checked = csv_lines.check_records(lines).withColumn("own_id", own_id)
         return csv_lines.without_accepted_text(checked).drop("patient_id", "remark")
 

@@ -113,11 +113,13 @@ def test_quarantined_messages_can_be_repaired_and_scored(spark, run, topic, tmp_
     assert scored.collect() == [(0, 81, 27.4, 1)]
 
 
-def test_summaries_and_calibration_cover_every_prediction(spark, run, tmp_path):
+def test_summaries_and_calibration_cover_every_prediction(spark, run, tmp_path, capsys):
     run("summarise --predictions {site}/predictions --increment-id first --output {new}/summary")
     run("calibrate --predictions {site}/predictions --reports {site}/reports --output {new}/steps")
     assert sum(column(SnapshotTable(f"{tmp_path}/summary", DAILY_SUMMARY).read(spark), "n_rows")) == N_SCORABLE
     assert sum(column(spark.read.parquet(f"{tmp_path}/steps"), "n_cases")) == N_SCORABLE
+    run("superseded --snapshots {new}/summary")
+    assert "state-" not in capsys.readouterr().out
 
 
 def test_a_tuned_forest_can_be_released_and_then_challenged(spark, run, tmp_path):
@@ -143,6 +145,19 @@ def test_archived_tables_can_be_scored_retrained_on_and_cut_into_sessions(spark,
     assert count_rows(spark, tmp_path / "sessions") > 0
 
 
+def test_archived_tables_give_refreshed_risks_similar_cases_and_alerts(spark, run, site, small_dir, tmp_path):
+    inputs = f"--screenings {table_path(small_dir, 'screenings')} --registry {{new}}/releases"
+    messages = table_path(small_dir, "topic_messages")
+    shutil.copytree(site / "releases", tmp_path / "releases")
+    run(f"refresh-risks {inputs}")
+    run(f"find-similar {inputs} --messages {messages} --output {{new}}/similar")
+    run(f"risk-alerts --topic {messages} --registry {{new}}/releases --output {{new}}/alerts {DRAINING}")
+
+    assert Registry(spark, f"{tmp_path}/releases").latest().release_id == 2
+    assert count_rows(spark, tmp_path / "similar") > 0
+    assert count_rows(spark, tmp_path / "checkpoint" / "clinics") > 0
+
+
 def test_the_whole_chain_runs_once_per_folder(spark, run, tmp_path):
     command = "run --deliveries {site}/inbox --work {new}/work --trees 1"
     run(command)

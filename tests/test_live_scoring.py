@@ -69,6 +69,16 @@ def test_progress_goes_on_counting_after_a_restart(spark, topic, table, checkpoi
     assert figures == [(2, 1, 1, 1), (1, 1, 0, 0)] * 2
 
 
+def test_progress_that_spark_has_forgotten_is_an_error(spark, topic, table, checkpoint, tmp_path, configure):
+    configure("spark.sql.streaming.numRecentProgressUpdates", "2")
+    for message_id in range(3):
+        send(spark, topic, message(message_id))
+    query = start_scoring(spark, topic, RELEASE, table, checkpoint, DRAIN)
+    query.awaitTermination()
+    with pytest.raises(RuntimeError, match="batches 0 to"):
+        record_progress(spark, query, topic, BatchTable(f"{tmp_path}/progress", BATCH_PROGRESS))
+
+
 def test_progress_accounts_for_the_whole_archive(spark, awkward_dir):
     messages = read_table(spark, awkward_dir, "topic_messages")
     batches = rows_of(streams.stream_batch_progress(spark, awkward_dir), "batch_no")
