@@ -18,7 +18,7 @@ from riskloom.llm.texts import as_text
 MODEL_FILE = "piece_bpe_32k.model"
 
 # Bytes of text whose equal words are encoded once, bytes of such words under one suffix array, and ids decoded at once.
-_TEXT_BYTES = 16 * 2**20
+_TEXT_BYTES = 2**22
 _INDEX_BYTES = 2**18
 _DECODED_IDS = 2**20
 
@@ -56,7 +56,7 @@ class PieceCodec:
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             segmenter = Segmenter(vocabulary)
             for texts in batches:
-                yield encode_texts(texts, segmenter)
+                yield from encoded_runs(texts, segmenter)
 
         return encode_pieces(F.make_valid_utf8(as_text(text)))
 
@@ -75,10 +75,12 @@ class PieceCodec:
         return decode_pieces(token_ids)
 
 
-def encode_texts(texts: pa.Array, segmenter: Segmenter) -> pa.ListArray:
-    """The ids of each text of a batch."""
-    runs = _runs(texts, pc.binary_length(texts), _TEXT_BYTES)
-    return pa.chunked_array([_encode_run(run, segmenter) for run in runs], pa.list_(pa.int32())).combine_chunks()
+def encoded_runs(texts: pa.Array, segmenter: Segmenter) -> Iterator[pa.ListArray]:
+    """The ids of each text of a batch, a few megabytes at a time."""
+    for run in _runs(texts, pc.binary_length(texts), _TEXT_BYTES):
+        yield _encode_run(run, segmenter)
+        # A worker outlives its task, and would go on holding what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def decode_texts(id_lists: pa.ListArray, surfaces: list[bytes], has_dummy_prefix: bool) -> pa.Array:

@@ -40,10 +40,14 @@ def piece_codec(spark):
     return PieceCodec(spark)
 
 
+def ids_of(texts: list[str], segmenter: Segmenter) -> list[list[int]]:
+    return [ids for run in codec.encoded_runs(pa.array(texts, pa.string()), segmenter) for ids in run.to_pylist()]
+
+
 @repeatable
 @given(st.lists(st.text() | st.text("   aaeint=-.\n▁é漢\x00", max_size=80), max_size=30))
 def test_any_texts_get_the_ids_of_the_library(segmenter, library, texts):
-    assert codec.encode_texts(pa.array(texts, pa.string()), segmenter).to_pylist() == list(map(library.encode, texts))
+    assert ids_of(texts, segmenter) == list(map(library.encode, texts))
 
 
 @repeatable
@@ -64,7 +68,7 @@ def test_ids_do_not_depend_on_where_batches_are_cut(segmenter, library, monkeypa
     monkeypatch.setattr(codec, "_TEXT_BYTES", 2000)
     monkeypatch.setattr(codec, "_INDEX_BYTES", 700)
     texts = [*junk(1), "", *map(prose, range(5)), *(" " * n for n in range(40))]
-    assert codec.encode_texts(pa.array(texts), segmenter).to_pylist() == library.encode(texts)
+    assert ids_of(texts, segmenter) == library.encode(texts)
 
 
 def test_odd_and_very_long_documents_make_the_round_trip(spark, piece_codec, library):
