@@ -35,10 +35,11 @@ def drop_near_duplicates(
     Exactly one row stays even if ids are null or repeated, and reruns choose the same one.
     """
     staying = _grouped(docs, shingle_words, max_distance).where(F.col("identity") == F.col("first"))
-    rows = set_aside(docs).withColumn("identity", _identity(own("doc_id"), own("text")))
+    # The window and the join share one shuffle of the texts. Structs as keys would be cast, and so shuffled twice.
+    rows = set_aside(docs).withColumn("key", F.to_json(_identity(own("doc_id"), own("text"))))
     other_columns = F.to_json(F.struct(*[own(name) for name in docs.columns if name != "text"]))
-    once_each = top_per_group(rows, "identity", [other_columns], 1)
-    return restored(once_each.join(staying.select("identity").distinct(), "identity", "left_semi"))
+    once_each = top_per_group(rows, "key", [other_columns], 1)
+    return restored(once_each.join(staying.select(F.to_json("identity").alias("key")).distinct(), "key"))
 
 
 def _identity(doc_id: Column, text: Column) -> Column:

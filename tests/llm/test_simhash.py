@@ -105,5 +105,12 @@ def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     assert near_duplicate_groups(docs).count() == len(rows)
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_near_duplicates(documents(spark, "one", "two")).explain()
+    text_side = capsys.readouterr().out.partition("LocalTableScan")[0]
+    assert text_side.count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark)).isEmpty()
