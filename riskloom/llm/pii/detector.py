@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from riskloom.llm.pii.candidates import KINDS, Candidate, propose
 from riskloom.llm.pii.examples import labelled_sentence
 from riskloom.llm.pii.features import describe
 from riskloom.llm.texts import per_text
+from riskloom.sources.workspace import small_frame
 
 SPAN_FIELDS = "kind: string, start: bigint, end: bigint"
 MAX_EXAMPLES = 50_000
@@ -67,14 +67,8 @@ class Detector:
 
 def default_detector(spark: SparkSession, n_sentences: int = 6000) -> Detector:
     """A detector trained on made-up sentences. It is the same for every corpus."""
-
-    def sentences(seeds: pa.Array) -> pa.Array:
-        span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-        layout = pa.struct({"text": pa.string(), "spans": pa.list_(span)})
-        return pa.array(map(labelled_sentence, seeds.to_pylist()), layout)
-
-    made_up = F.arrow_udf(sentences, f"text string, spans array<struct<{SPAN_FIELDS}>>")
-    return fit_detector(spark.range(n_sentences, numPartitions=4).select(made_up("id").alias("it")).select("it.*"))
+    layout = {"text": "string", "spans": f"array<struct<{SPAN_FIELDS}>>"}
+    return fit_detector(small_frame(spark, list(map(labelled_sentence, range(n_sentences))), layout))
 
 
 def fit_detector(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Detector:
