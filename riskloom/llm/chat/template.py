@@ -72,18 +72,20 @@ def format_conversations(
     ``end``, in code points with the end exclusive). Null roles and texts are written as empty, and no text is
     shortened. The only rows that meet in one task are those that make up one row of the result.
     """
-    path = ["tree_id", "path_rank", "path_score"]
+    # With the score among the keys, Spark would shuffle the texts for the window and again for the grouping.
+    path = ["tree_id", "path_rank"]
     turns = best_paths(messages, paths_per_tree).withColumn("body", template.escape("text"))
     written = F.concat(
         F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end), "body", F.lit(template.turn_end)
     )
     trained_chars = F.when(F.col("role") == template.trained_role, F.length("body"))
-    turns = turns.select(*path, "position", written.alias("written"), trained_chars.alias("trained_chars"))
+    turns = turns.withColumns({"written": written, "trained_chars": trained_chars})
 
     so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("end", F.sum(F.length("written")).over(so_far) - len(template.turn_end))
     span = F.struct((F.col("end") - F.col("trained_chars")).alias("start"), "end")
     return turns.groupBy(*path).agg(
+        F.max("path_score").alias("path_score"),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written")))["written"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained_chars").isNotNull(), span))).alias("loss_spans"),
     )
