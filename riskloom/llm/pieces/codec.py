@@ -33,7 +33,7 @@ def default_model_path() -> str:
 
 
 class PieceCodec:
-    """A BPE model with byte fallback, read from any path that Spark can read. Its ids are those of SentencePiece.
+    """A model with byte fallback, read from any path that Spark can read. Its ids are those of SentencePiece.
 
     Every row is treated by itself, so repeated rows get equal results and an empty table stays empty.
     """

@@ -1,8 +1,9 @@
 """Cutting words into pieces: find every occurrence of every piece in a suffix array, then relax them in text order.
 
-A BPE model's scores are merge ranks, and the path with the best sum of them is not its encoding. Its encoding is the
-only path on which every two neighbouring pieces, merged from their characters, stay apart. So an edge is relaxed by
-that test against the piece that ends where the edge starts, which leaves exactly one piece ending at each place.
+Each occurrence is an edge, and relaxing it decides whether it is the piece that ends at its end. Under a unigram
+model that is the edge with the best sum of scores up to there. A BPE model's scores are merge ranks, whose sum means
+nothing. Its encoding is the only path on which every two neighbouring pieces, merged from their characters, stay
+apart. So there an edge wins by that test against the piece that ends where the edge starts.
 """
 
 from collections.abc import Iterator
@@ -36,9 +37,16 @@ class Segmenter:
 
         # Until an edge says otherwise, what ends at a place is the piece for the single byte before it.
         ending = self.vocabulary.byte_ids[np.insert(text, 0, ord(_WORD_END))]
+        best_sums = np.full(len(ending), -np.inf)
         for edges in _by_position(starts, is_cut):
-            accepted = edges[self._stay_apart(ending[starts[edges]], pieces[edges])]
-            ending[ends[accepted]] = pieces[accepted]
+            start, end, piece = starts[edges], ends[edges], pieces[edges]
+            if self.vocabulary.log_probabilities is None:
+                wins = self._stay_apart(ending[start], piece)
+            else:
+                sums = np.where(is_cut[start], 0, best_sums[start]) + self.vocabulary.log_probabilities[piece]
+                wins = sums > best_sums[end]
+                best_sums[end[wins]] = sums[wins]
+            ending[end[wins]] = piece[wins]
 
         ids = ending[_path_ends(self.vocabulary.lengths[ending], is_cut)]
         is_word_end = ids == self.vocabulary.byte_ids[ord(_WORD_END)]

@@ -19,7 +19,8 @@ class Vocabulary:
 
     - ``surfaces``: per id, the bytes that it decodes to. ``lengths``: per id, the bytes of text that it covers.
     - ``byte_ids``: per byte, the piece that spells it.
-    - ``matchable``, ``spellings``: the ids that merging can produce and their bytes, in order of the bytes.
+    - ``matchable``, ``spellings``: the ids that encoding can produce and their bytes, in order of the bytes.
+    - ``log_probabilities``: per id, its score in a unigram model. A BPE model has None, and goes by the fields below.
     - ``pair_keys``, ``pair_ranks``: the sorted keys of the pairs of ids that merge, and the rank of each merge.
     - ``next_rank``, ``first_symbol``, ``last_symbol``: per id and number of merges done within the piece, the rank
       of the next merge and the ids that stand at the two ends by then.
@@ -31,6 +32,7 @@ class Vocabulary:
     byte_ids: np.ndarray
     matchable: np.ndarray
     spellings: np.ndarray
+    log_probabilities: np.ndarray | None
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     next_rank: np.ndarray
@@ -69,8 +71,9 @@ def parse_model(content: bytes) -> Vocabulary:
     ids = {p.piece.replace(WORD_MARK, " "): number for number, p in enumerate(model.pieces) if p.type == _Piece.NORMAL}
     _check_supported(model, ids)
 
-    n_ids = len(model.pieces)
-    rank_of_id = np.unique([-piece.score for piece in model.pieces], return_inverse=True)[1].tolist()
+    n_ids, scores = len(model.pieces), np.array([piece.score for piece in model.pieces])
+    is_unigram = model.trainer_spec.model_type == model.trainer_spec.UNIGRAM
+    rank_of_id = np.unique(-scores, return_inverse=True)[1].tolist()
     ranks = {piece: rank_of_id[number] for piece, number in ids.items()}
     lengths = np.ones(n_ids, np.int32)
     next_rank = np.full((n_ids, max(map(len, ids))), NEVER, np.int32)
@@ -84,7 +87,7 @@ def parse_model(content: bytes) -> Vocabulary:
             if piece[:cut] in ids and piece[cut:] in ids:
                 pairs[ids[piece[:cut]] * n_ids + ids[piece[cut:]]] = ranks[piece]
         steps = _merge_steps(piece, ranks)
-        if len(steps) == len(piece) - 1:
+        if is_unigram or len(steps) == len(piece) - 1:
             matchable[piece.encode()] = number
             for done, (rank, first, last) in enumerate(steps):
                 next_rank[number, done] = rank
@@ -100,6 +103,7 @@ def parse_model(content: bytes) -> Vocabulary:
         byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32),
         matchable=np.array([matchable[spelling] for spelling in spellings], np.int32),
         spellings=np.array(spellings),
+        log_probabilities=scores if is_unigram else None,
         pair_keys=np.array(pair_keys, np.int64),
         pair_ranks=np.array([pairs[key] for key in pair_keys], np.int32),
         next_rank=next_rank,
@@ -111,7 +115,8 @@ def parse_model(content: bytes) -> Vocabulary:
 def _check_supported(model: model_format.ModelProto, ids: dict[str, int]) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     needs = {
-        "be of type BPE with byte fallback": trainer.model_type == trainer.BPE and trainer.byte_fallback,
+        "be of type BPE or unigram": trainer.model_type in (trainer.BPE, trainer.UNIGRAM),
+        "fall back on bytes": trainer.byte_fallback,
         "leave texts unnormalised": not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces),
         "have no user-defined or unused pieces": all(
             piece.type not in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces

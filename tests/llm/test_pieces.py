@@ -57,6 +57,18 @@ def test_any_ids_decode_as_in_the_library(segmenter, library, id_lists):
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in id_lists]
 
 
+def test_a_unigram_model_gets_the_likeliest_path_as_in_the_library(model):
+    # The same pieces with made-up scores, in eighths so that no sum is rounded.
+    unigram = sentencepiece_model_pb2.ModelProto.FromString(model)
+    unigram.trainer_spec.model_type = unigram.trainer_spec.UNIGRAM
+    for number, piece in enumerate(unigram.pieces):
+        piece.score = -(8 + number * 7 % 90) / 8
+    content = unigram.SerializeToString()
+    texts = [*ODD_TEXTS[1:], *junk(1), *map(prose, range(20)), "a" * 99 + " " * 40]
+    expected = sentencepiece.SentencePieceProcessor(model_proto=content).encode(texts)
+    assert ids_of(texts, Segmenter(parse_model(content))) == expected
+
+
 def test_the_suffix_array_finds_every_occurrence_of_every_piece(segmenter):
     text, vocabulary = "  the theatre's été, 漢 international".encode(), segmenter.vocabulary
     pieces = dict(zip(vocabulary.spellings.tolist(), vocabulary.matchable))
