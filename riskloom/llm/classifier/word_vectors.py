@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.draws import SEED
-from riskloom.llm.texts import each_utf8
+from riskloom.llm.texts import each_utf8, use_small_batches
 
 N_SLOTS = 2**15
 DIMENSIONS = 48
@@ -89,6 +89,7 @@ def context_sums(docs: DataFrame, n_slots: int = N_SLOTS, dimensions: int = DIME
         vectors = pa.ListArray.from_arrays(np.arange(len(used) + 1, dtype=np.int32) * dimensions, sums[used].ravel())
         yield pa.record_batch({"slot": used, "sums": vectors})
 
+    use_small_batches(docs.sparkSession)
     totals = (
         docs.select("text")
         .mapInArrow(partial_sums, "slot bigint, sums array<bigint>")

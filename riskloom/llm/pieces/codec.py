@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.pieces.lattice import Segmenter
 from riskloom.llm.pieces.vocabulary import WORD_MARK, parse_model
-from riskloom.llm.texts import as_text
+from riskloom.llm.texts import as_text, use_small_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 
@@ -42,6 +42,7 @@ class PieceCodec:
         content = spark.read.format("binaryFile").load(model_path or default_model_path()).first().content
         # It travels with the tasks: a few hundred bytes per piece, whatever the size of the corpus.
         self._vocabulary = parse_model(bytes(content))
+        use_small_batches(spark)
 
     def with_tokens(self, docs: DataFrame) -> DataFrame:
         """Add the ``token_ids`` of each ``text`` and their number ``n_tokens``, in place of columns so named."""

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -14,6 +14,9 @@ from riskloom.llm.rows import own, own_name
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
+
 
 def as_text(column: Column | str) -> Column:
     """The column as strings. One that holds nothing but nulls is often stored under another type."""
@@ -43,6 +46,16 @@ def with_edited_text(rows: DataFrame, edited: Column) -> DataFrame:
     return rows.withColumn("edited", edited).withColumns(changes).drop("edited")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python ``BATCH_BYTES`` at a time, each still whole, unless the session has chosen a size.
+
+    The executor and its worker hold a batch several times over, all outside the heap. Spark reads the size only when
+    a job runs, so it stays set for the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def each_utf8(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of a batch's texts, copied one at a time. Null is empty."""
     for text in texts.cast(pa.large_binary()):
@@ -57,4 +70,5 @@ def per_text(function: Callable[[bytes], Any], result_type: str) -> Callable[[Co
         return pa.array([function(text) for text in each_utf8(texts)], arrow_type)
 
     apply.__name__ = function.__name__
+    use_small_batches(SparkSession.active())
     return lambda text: F.arrow_udf(apply, result_type)(as_text(text))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.rows import salt
-from riskloom.llm.texts import as_text, or_empty
+from riskloom.llm.texts import as_text, or_empty, use_small_batches
 from riskloom.llm.warc.frames import compressed, skippable_frame
 from riskloom.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, base32, head, serialized
 from riskloom.sources import files
@@ -48,6 +48,7 @@ def write_archives(
 
     The files go through Spark's commit protocol, so a lost or repeated task leaves no partial or double archive.
     """
+    use_small_batches(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     per_archive = math.ceil(archive_bytes / _CHUNK_BYTES)
     to_chunks = partial(_chunks, date=date, level=level, per_archive=per_archive)
