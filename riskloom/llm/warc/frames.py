@@ -53,9 +53,10 @@ class FrameReader:
     A frame's end is found from its block headers without decoding it, so damage inside one frame spares the next.
     """
 
-    def __init__(self, stream: BinaryIO) -> None:
+    def __init__(self, stream: BinaryIO, max_content_bytes: int = MAX_FRAME_BYTES) -> None:
         self.offset = 0
         self._stream, self._position = stream, 0
+        self._max_content_bytes = max_content_bytes
         self._decompressor = zstandard.ZstdDecompressor()
 
     def __iter__(self) -> Iterator[bytes]:
@@ -74,13 +75,21 @@ class FrameReader:
                 raise DamagedArchive("no Zstandard frame starts here")
 
     def decode(self, frame: bytes) -> bytes:
-        """The content of a frame, checked against the frame's length and checksum."""
+        """The content of a frame, checked against the frame's length and checksum.
+
+        A frame need not state its length, and a small one can hold gigabytes, so the content is counted as it grows.
+        """
+        pieces, n_bytes = [], 0
         try:
-            if zstandard.frame_content_size(frame) > MAX_FRAME_BYTES:
-                raise DamagedArchive("the frame's content is too large")
-            return self._decompressor.decompressobj().decompress(frame)
+            stated_bytes = zstandard.frame_content_size(frame)
+            for piece in self._decompressor.read_to_iter(frame):
+                n_bytes += len(piece)
+                if max(n_bytes, stated_bytes) > self._max_content_bytes:
+                    raise DamagedArchive(f"the frame's content exceeds {self._max_content_bytes} bytes")
+                pieces.append(piece)
         except zstandard.ZstdError as error:
             raise DamagedArchive(str(error)) from error
+        return b"".join(pieces)
 
     def _load_dictionary(self, content: bytes) -> None:
         self._decompressor = zstandard.ZstdDecompressor()

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.llm.warc.frames import DamagedArchive, FrameReader
+from riskloom.llm.texts import use_small_batches
+from riskloom.llm.warc.frames import MAX_FRAME_BYTES, DamagedArchive, FrameReader
 from riskloom.llm.warc.records import PAGE_ID, REFERS_TO_PAGE_ID, Record, parsed
 from riskloom.llm.warc.writing import EXTENSION
 
@@ -29,7 +30,11 @@ _BYTES_PER_ROW = 2**10
 
 
 def read_archives(
-    spark: SparkSession, path: str, keep_damaged: bool = False, max_whole_bytes: int = MAX_WHOLE_BYTES
+    spark: SparkSession,
+    path: str,
+    keep_damaged: bool = False,
+    max_whole_bytes: int = MAX_WHOLE_BYTES,
+    max_record_bytes: int = MAX_FRAME_BYTES,
 ) -> DataFrame:
     """A row of ``RECORDS`` per record of the archives at a path. Archives are decoded in parallel, frame by frame.
 
@@ -38,24 +43,29 @@ def read_archives(
     empty file or folder has no records, and repeated records give repeated rows.
 
     Damage fails the job, unless ``keep_damaged`` asks for a row with just ``archive``, ``offset`` and ``error``.
-    Reading then goes on with the next frame, or ends for that archive if its start cannot be found.
+    Reading then goes on with the next frame, or ends for that archive if its start cannot be found. A record that
+    decodes to more than ``max_record_bytes``, by default the most that Spark can hold, counts as damaged.
 
     Spark fetches archives of up to ``max_whole_bytes`` in one piece. Larger ones are streamed through Arrow's file
     systems, so that a task's memory does not depend on their size.
     """
+    use_small_batches(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(path)
     fetched = archives.where(F.col("length") <= max_whole_bytes).select("path", "content")
     streamed = archives.where(F.col("length") > max_whole_bytes).select("path", F.lit(None).cast("binary"))
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
-    return fetched.union(streamed).mapInArrow(partial(_batches, schema=schema, keep_damaged=keep_damaged), RECORDS)
+    decode = partial(_batches, schema=schema, keep_damaged=keep_damaged, max_record_bytes=max_record_bytes)
+    return fetched.union(streamed).mapInArrow(decode, RECORDS)
 
 
-def _batches(archives: Iterator[pa.RecordBatch], schema: pa.Schema, keep_damaged: bool) -> Iterator[pa.RecordBatch]:
+def _batches(
+    archives: Iterator[pa.RecordBatch], schema: pa.Schema, keep_damaged: bool, max_record_bytes: int
+) -> Iterator[pa.RecordBatch]:
     rows, n_bytes = [], 0
     for batch in archives:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             with pa.BufferReader(content.as_buffer()) if content.is_valid else _opened(path) as stream:
-                for row in archive_rows(stream):
+                for row in archive_rows(stream, max_record_bytes):
                     if "error" in row and not keep_damaged:
                         raise DamagedArchive(f"{path} at byte {row['offset']}: {row['error']}")
                     rows.append({"archive": path, **row})
@@ -71,9 +81,9 @@ def _opened(uri: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_stream(path, compression=None), _BATCH_BYTES)
 
 
-def archive_rows(stream: BinaryIO) -> Iterator[dict]:
+def archive_rows(stream: BinaryIO, max_record_bytes: int = MAX_FRAME_BYTES) -> Iterator[dict]:
     """Per frame of one archive, its ``offset`` and either the columns of its record or an ``error``."""
-    frames = FrameReader(stream)
+    frames = FrameReader(stream, max_record_bytes)
     try:
         for frame in frames:
             try:

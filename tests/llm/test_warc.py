@@ -130,6 +130,17 @@ def test_no_flipped_byte_or_cut_goes_unnoticed_or_raises():
         assert outcomes(frame, frame[:at])[1:] == ["the archive ends within a frame; the rest cannot be read"][:at]
 
 
+@pytest.mark.parametrize("states_length", [True, False])
+def test_a_record_over_the_limit_is_named_and_spares_the_next(spark, tmp_path, states_length):
+    compress = zstandard.ZstdCompressor(write_content_size=states_length).compress
+    (tmp_path / "huge.warc.zst").write_bytes(compress(serialized(FIELDS, bytes(5_000_000))) + compress(RECORD))
+    rows = rows_of(read_archives(spark, str(tmp_path), keep_damaged=True, max_record_bytes=len(RECORD)), "offset")
+    assert [row["error"] or row["payload"] for row in rows] == [
+        f"the frame's content exceeds {len(RECORD)} bytes",
+        b"hello",
+    ]
+
+
 def test_damage_fails_the_job_unless_it_may_be_kept(spark, tmp_path):
     _, [frame] = compressed([RECORD], level=3)
     (tmp_path / "cut.warc.zst").write_bytes(frame + frame[:-9])
