@@ -2,6 +2,7 @@
 
 from riskloom.llm.warc.frames import DamagedArchive
 from riskloom.llm.warc.reading import read_archives
+from riskloom.llm.warc.revisits import with_revisited_payloads
 from riskloom.llm.warc.writing import write_archives
 
-__all__ = ["DamagedArchive", "read_archives", "write_archives"]
+__all__ = ["DamagedArchive", "read_archives", "with_revisited_payloads", "write_archives"]
