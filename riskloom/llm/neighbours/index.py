@@ -5,6 +5,7 @@ the shard, even a vector that makes up much of the table is spread evenly.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,7 +48,25 @@ class HashIndex:
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the original vectors in
         double precision. Ties go to the smaller id. Queries are usable, and count once, just as in ``build_index``.
+        A ``recall`` of 1 widens the radius over all codes, which makes the result exact.
         """
+        return self._ranked(Shard.nearest, queries, k, recall, exclude_own_id, block_components)
+
+    def measured_recall(
+        self, queries: DataFrame, k: int, recall: float = 0.95, exclude_own_id: bool = True
+    ) -> float | None:
+        """The share of the queries' ``k`` nearest rows by brute force that ``search`` finds. None if there are none."""
+        arguments = (queries, k, recall, exclude_own_id, BLOCK_COMPONENTS)
+        true = self._ranked(Shard.truly_nearest, *arguments).select("query_id", "vec_id")
+        compared = true.join(self.search(*arguments), ["query_id", "vec_id"], "left")
+        return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
+    def _ranked(
+        self, nearest: Callable, queries: DataFrame, k: int, recall: float, exclude_own_id: bool, block_components: int
+    ) -> DataFrame:
+        """The best ``k`` of the rows that a method of ``Shard`` finds for each query in each shard."""
+        if k < 1 or not 0 < recall <= 1:
+            raise ValueError("k must be positive, and recall above 0 and at most 1")
         dimensions = len(self.encoder.directions)
         usable = _one_per_id(_usable(queries), dimensions)
         coded = materialize(usable.withColumn("code", _code(self.encoder)), "queries")
@@ -61,7 +80,7 @@ class HashIndex:
             if len(block) and len(rows):
                 shard = Shard(*_arrays(rows), substring_bits, recall)
                 for query_id, vector, code in zip(*_arrays(block)):
-                    ids, scores = shard.nearest(vector, code, k, query_id if exclude_own_id else None)
+                    ids, scores = nearest(shard, vector, code, k, query_id if exclude_own_id else None)
                     found.append((np.full(len(ids), query_id), ids, scores))
             return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 

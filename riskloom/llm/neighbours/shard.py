@@ -53,7 +53,7 @@ class Shard:
         self._substring_bits, self._n_bits = substring_bits, substring_bits * codes.shape[1]
         lengths = lengths_of(vectors)
         self._shortest, self._longest = lengths.min(), lengths.max()
-        self._deviations = NormalDist().inv_cdf(recall)
+        self._deviations = NormalDist().inv_cdf(recall) if recall < 1 else None
 
     def nearest(self, vector: np.ndarray, code: np.ndarray, k: int, own_id: int | None) -> tuple[np.ndarray, ...]:
         """Ids and inner products of the ``k`` best rows among all whose codes lie within a sufficient radius.
@@ -79,8 +79,16 @@ class Shard:
             searched, needed = radius, self._radius_to_beat(scores[-1] / length) if len(ids) == k else needed
         return ids, scores
 
+    def truly_nearest(self, vector: np.ndarray, _: np.ndarray, k: int, own_id: int | None) -> tuple[np.ndarray, ...]:
+        """What ``nearest`` should find, by the inner product with every row and without any code."""
+        others = self._ids != own_id
+        products = np.einsum("ij,j->i", self._vectors, vector.astype(float), dtype=float)
+        return _best(self._ids[others], products[others], k)
+
     def _radius_to_beat(self, projection: float) -> int:
         """A bit differs with the probability angle / pi, so the distance at an angle is about binomial."""
+        if self._deviations is None:
+            return self._n_bits
         cosine = projection / (self._longest if projection > 0 else self._shortest)
         chance = math.acos(min(1.0, max(-1.0, cosine))) / math.pi
         deviation = math.sqrt(self._n_bits * chance * (1 - chance))

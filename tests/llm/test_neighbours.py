@@ -65,6 +65,17 @@ def test_recall_against_brute_force(spark, shape):
     assert recall_against_brute_force(found, dict(enumerate(matrix.astype(float))), range(0, 2400, 50), 10) >= 0.95
 
 
+@pytest.mark.parametrize("aim", [0.01, 1.0])
+def test_the_index_measures_its_own_recall_and_is_exact_if_asked(spark, aim):
+    matrix = np.random.default_rng(4).normal(size=(1200, 16)).astype(np.float32)
+    table = vector_table(spark, enumerate(matrix))
+    index, queries = build_index(table), table.where("vec_id % 50 = 0")
+    found = rows_of(index.search(queries, 10, recall=aim))
+    by_hand = recall_against_brute_force(found, dict(enumerate(matrix.astype(float))), range(0, 1200, 50), 10)
+    assert index.measured_recall(queries, 10, recall=aim) == pytest.approx(by_hand)
+    assert (by_hand == 1) == (aim == 1)
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-1, 0]), (3, [2, 5]), (4, [2, -5])]
     unusable = enumerate([None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 1, 1]], start=10)
@@ -74,4 +85,13 @@ def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert build_index(vector_table(spark, [])).search(vector_table(spark, [(1, [1.0])]), 3).collect() == []
+    index, queries = build_index(vector_table(spark, [])), vector_table(spark, [(1, [1.0])])
+    assert index.search(queries, 3).collect() == []
+    assert index.measured_recall(queries, 3) is None
+
+
+@pytest.mark.parametrize(("k", "recall"), [(0, 0.9), (3, 0.0), (3, 1.5)])
+def test_a_search_that_makes_no_sense_is_refused(spark, k, recall):
+    table = vector_table(spark, [(1, [1.0])])
+    with pytest.raises(ValueError, match="k must be positive"):
+        build_index(table).search(table, k, recall)
