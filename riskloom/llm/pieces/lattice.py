@@ -19,6 +19,9 @@ _AFTER_ALL = b"\xff"
 
 _REMEMBERED_PAIRS = 2_097_143
 
+# A suffix array and its edges take up to 500 bytes per byte of text, so a longer text is indexed a window at a time.
+_WINDOW_BYTES = 300_000
+
 
 class Segmenter:
     """Encodes words. It remembers the verdicts on recent pairs of pieces, in a table of fixed size."""
@@ -31,13 +34,26 @@ class Segmenter:
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of a batch of words, given as UTF-8 bytes."""
         text = np.frombuffer(_WORD_END.join([*words.to_pylist(), b""]), np.uint8)
-        starts, pieces = occurrences(text, self.vocabulary)
-        ends = starts + self.vocabulary.lengths[pieces]
-        is_cut = _uncrossed(len(text), starts, ends)
-
         # Until an edge says otherwise, what ends at a place is the piece for the single byte before it.
         ending = self.vocabulary.byte_ids[np.insert(text, 0, ord(_WORD_END))]
-        best_sums = np.full(len(ending), -np.inf)
+        best_sums, is_cut = np.full(len(ending), -np.inf), np.ones(len(ending), bool)
+        for first in range(0, len(text), _WINDOW_BYTES):
+            window = text[first : first + _WINDOW_BYTES + self.vocabulary.spellings.itemsize]
+            places = slice(first, first + len(window) + 1)
+            self._relax(window, ending[places], best_sums[places], is_cut[places])
+
+        ids = ending[_path_ends(self.vocabulary.lengths[ending], is_cut)]
+        is_word_end = ids == self.vocabulary.byte_ids[ord(_WORD_END)]
+        offsets = np.insert(np.flatnonzero(is_word_end) - np.arange(len(words)), 0, 0)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_word_end])
+
+    def _relax(self, window: np.ndarray, ending: np.ndarray, best_sums: np.ndarray, is_cut: np.ndarray) -> None:
+        """Update the arrays by the edges that start in a window. It reaches into the next by the longest piece."""
+        starts, pieces = occurrences(window, self.vocabulary)
+        is_own = starts < _WINDOW_BYTES
+        starts, pieces = starts[is_own], pieces[is_own]
+        ends = starts + self.vocabulary.lengths[pieces]
+        is_cut &= _uncrossed(len(window), starts, ends)
         for edges in _by_position(starts, is_cut):
             start, end, piece = starts[edges], ends[edges], pieces[edges]
             if self.vocabulary.log_probabilities is None:
@@ -48,11 +64,6 @@ class Segmenter:
                 best_sums[end[wins]] = sums[wins]
             ending[end[wins]] = piece[wins]
 
-        ids = ending[_path_ends(self.vocabulary.lengths[ending], is_cut)]
-        is_word_end = ids == self.vocabulary.byte_ids[ord(_WORD_END)]
-        offsets = np.insert(np.flatnonzero(is_word_end) - np.arange(len(words)), 0, 0)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_word_end])
-
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = self.vocabulary.pair_key(left, right)
         slots = keys % _REMEMBERED_PAIRS

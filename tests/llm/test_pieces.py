@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import sentencepiece_model_pb2
 
-from riskloom.llm.pieces import PieceCodec, codec, default_model_path
+from riskloom.llm.pieces import PieceCodec, codec, default_model_path, lattice
 from riskloom.llm.pieces.lattice import Segmenter, occurrences
 from riskloom.llm.pieces.vocabulary import parse_model
 from riskloom.sources.workspace import small_frame
@@ -57,7 +57,9 @@ def test_any_ids_decode_as_in_the_library(segmenter, library, id_lists):
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in id_lists]
 
 
-def test_a_unigram_model_gets_the_likeliest_path_as_in_the_library(model):
+@pytest.mark.parametrize("window_bytes", [211, 10**6])
+def test_a_unigram_model_gets_the_likeliest_path_as_in_the_library(model, monkeypatch, window_bytes):
+    monkeypatch.setattr(lattice, "_WINDOW_BYTES", window_bytes)
     # The same pieces with made-up scores, in eighths so that no sum is rounded.
     unigram = sentencepiece_model_pb2.ModelProto.FromString(model)
     unigram.trainer_spec.model_type = unigram.trainer_spec.UNIGRAM
@@ -83,6 +85,13 @@ def test_ids_do_not_depend_on_where_batches_are_cut(segmenter, library, monkeypa
     assert ids_of(texts, segmenter) == library.encode(texts)
 
 
+@pytest.mark.parametrize("window_bytes", [5, 37])
+def test_a_word_that_spans_many_windows_gets_the_ids_of_the_library(segmenter, library, monkeypatch, window_bytes):
+    monkeypatch.setattr(lattice, "_WINDOW_BYTES", window_bytes)
+    texts = ["a" * 301, " " * 203, "=" * 150, "漢字😀été" * 20, prose(1, 80).replace(" ", "")]
+    assert ids_of(texts, segmenter) == library.encode(texts)
+
+
 def test_odd_and_very_long_documents_make_the_round_trip(spark, piece_codec, library):
     texts = [*ODD_TEXTS, "<s> </s><unk>", "same", "same", "ab" * 3000, prose(1, 60_000)]
     encoded = piece_codec.with_tokens(with_clashing_columns(documents(spark, *texts), "token_ids"))
