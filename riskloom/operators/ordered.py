@@ -23,6 +23,22 @@ def range_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[str | Column], ties: Sequence[str | Column] = ()) -> DataFrame:
+    """Add ``row_no``, which counts all rows from 1 along ``order`` and then ``ties``. The rows are shuffled once.
+
+    Only ``order`` cuts the slices, so values too large to sample, such as whole texts, belong in ``ties``.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order, *ties)
+    marks = {SLICE: F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(marks), "numbered-slices")
+
+    per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("n_rows"), F.max("row_no").alias("last"))
+    shift = F.sum("n_rows").over(Window.orderBy(SLICE)) - F.col("last")
+    # One row per shuffle partition, however large the table is.
+    shifts = F.broadcast(per_slice.select(SLICE, shift.alias("shift")))
+    return sliced.join(shifts, SLICE).select(*rows.columns, (F.col("row_no") + F.col("shift")).alias("row_no"))
+
+
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.calibration import CALIBRATION_STEPS, apply_isotonic
 from riskloom.operators.cohort import EmptyClassError, Split, with_class_weights
 from riskloom.operators.keyed import latest_per_key, top_per_group
-from riskloom.operators.ordered import SLICE, carry_forward, range_slices, with_running_totals
+from riskloom.operators.ordered import SLICE, carry_forward, range_slices, with_row_numbers, with_running_totals
 from riskloom.operators.quality import patients_on_both_sides
 from riskloom.operators.reshape import with_bin
 from riskloom.plans.cohort import train_test_split
@@ -36,6 +36,13 @@ def test_a_large_group_is_cut_into_even_slices(spark, lopsided, many_slices):
     assert max(sizes.values()) < 150
 
 
+def test_row_numbers_run_on_across_slices_and_count_every_copy(spark, lopsided, many_slices):
+    rows = [*lopsided, *lopsided[:50]]
+    numbered = with_row_numbers(small_frame(spark, rows, LAYOUT), ["group", "amount"], [F.desc("position")])
+    in_order = sorted(rows, key=lambda row: (row["group"], row["amount"], -row["position"]))
+    assert rows_of(numbered, "row_no") == [row | {"row_no": n} for n, row in enumerate(in_order, start=1)]
+
+
 def test_running_totals_carry_across_slices(spark, lopsided, many_slices):
     result = with_running_totals(small_frame(spark, lopsided, LAYOUT), ["group"], ["position"], ["amount"])
     assert result.count() == len(lopsided)
