@@ -7,33 +7,43 @@ joins are keyed by message rather than by tree and carry no text, so no task eve
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.texts import as_text
 from riskloom.operators.keyed import top_per_group
+from riskloom.operators.ordered import with_row_numbers
 from riskloom.sources.workspace import materialize
 
 _MESSAGE = ["tree_id", "message_id"]
+_PATH = ["tree_id", "path_rank", "path_score", "path_length"]
 
 
 def chain_turns(conversations: DataFrame) -> DataFrame:
     """Rows (``conv_id``, ``turn``, ``role``, ``text``) as trees of one branch, each row replying to the one before.
 
     Every row stays a message. Rows without a turn come last, and those of one turn go by role and then text.
+    Messages are numbered through the whole table in range slices, so a long conversation is sorted by many tasks.
+    The parent of a conversation's first message is thus not in its tree, which makes that message the root.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    messages = conversations.select(
-        F.col("conv_id").alias("tree_id"), F.row_number().over(in_order).alias("message_id"), "role", "text"
-    ).withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-    return materialize(messages, "messages")
+    turns = conversations.select("conv_id", "turn", as_text("role").alias("role"), as_text("text").alias("text"))
+    *order, text = map(F.asc_nulls_last, turns.columns)
+    return with_row_numbers(turns, order, ties=[text]).select(
+        F.col("conv_id").alias("tree_id"),
+        F.col("row_no").alias("message_id"),
+        (F.col("row_no") - 1).alias("parent_id"),
+        F.lit(0.0).alias("score"),
+        "role",
+        "text",
+    )
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """The messages on each tree's ``paths_per_tree`` best paths from a root to a leaf.
 
-    Returns ``tree_id``, ``path_rank`` (from 1), ``path_score``, ``position`` (from 1), ``role`` and ``text``. A
-    path's score is the mean of its messages' scores, with null and NaN as 0; ties go to the longer path and then to
-    the smaller id of its leaf.
+    Returns ``tree_id``, ``path_rank`` (from 1), ``path_score``, ``path_length``, ``position`` (from 1), ``role`` and
+    ``text``. A path's score is the mean of its messages' scores, with null and NaN as 0; ties go to the longer path
+    and then to the smaller id of its leaf.
 
     A message whose parent is null or missing is a root. Messages that reply to each other in a circle, and replies to
     them, are on no path; nor is one without an id. Null is a tree like any other. Of rows that repeat an id, the one
@@ -54,11 +64,11 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     order = [F.desc("path_score"), F.desc("position"), F.asc("message_id")]
     ranked = top_per_group(leaves, "tree_id", order, paths_per_tree)
 
-    path = ["tree_id", "path_rank", "path_score", "position"]
-    on_paths = _with_ancestors(ranked.withColumnRenamed("place", "path_rank").select(*path, "message_id"), jumps)
+    chosen = ranked.withColumns({"path_rank": F.col("place"), "path_length": F.col("position")})
+    on_paths = _with_ancestors(chosen.select(*_PATH, "message_id", "position"), jumps)
     # Copies are combined before the one shuffle of texts, which also serves the join.
     said = messages.groupBy(*_MESSAGE).agg(F.max(F.struct("link", "role", "text")).alias("said"))
-    return on_paths.join(said, _MESSAGE).select("tree_id.tree_id", *path[1:], "said.role", "said.text")
+    return on_paths.join(said, _MESSAGE).select("tree_id.tree_id", *_PATH[1:], "position", "said.role", "said.text")
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -69,7 +79,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     reached = links.select(
         *_MESSAGE,
         F.col("link.parent_id").alias("above"),
-        F.lit(1).alias("position"),
+        F.lit(1).cast("bigint").alias("position"),
         F.col("link.score").alias("total"),
     )
     present = links.select("tree_id", F.col("message_id").alias("above"), F.col("message_id").alias("found"))
@@ -105,5 +115,5 @@ def _with_ancestors(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
         here = F.struct("message_id", "position")
         there = F.struct(F.col("above").alias("message_id"), (F.col("position") - 2**level).alias("position"))
         steps = F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, there))
-        found = found.join(jump, _MESSAGE, "left").select("tree_id", "path_rank", "path_score", F.inline(steps))
+        found = found.join(jump, _MESSAGE, "left").select(*_PATH, F.inline(steps))
     return found

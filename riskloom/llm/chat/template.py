@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from riskloom.llm.chat.reply_trees import best_paths
 from riskloom.llm.texts import or_empty
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -64,27 +66,42 @@ class ChatTemplate:
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), paths_per_tree: int = 1
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    paths_per_tree: int = 1,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """One conversation per path that ``best_paths`` chooses, which also says what becomes of odd messages.
 
     Returns ``tree_id``, ``path_rank``, ``path_score``, the ``formatted`` text and its ``loss_spans`` (``start``,
     ``end``, in code points with the end exclusive). Null roles and texts are written as empty, and no text is
-    shortened. The only rows that meet in one task are those that make up one row of the result.
+    shortened.
+
+    A conversation of more than ``turns_per_part`` turns goes on in further rows, so no task gathers more than that.
+    Each row is ``part`` (from 1) of ``n_parts`` and has spans within its own text. Joined in order, the parts' texts
+    are the whole conversation.
     """
+    if turns_per_part < 1:
+        raise ValueError("a part holds at least one turn")
+
+    def part_of(position: str) -> Column:
+        return F.ceil(F.col(position) / turns_per_part)
+
     # With the score among the keys, Spark would shuffle the texts for the window and again for the grouping.
-    path = ["tree_id", "path_rank"]
-    turns = best_paths(messages, paths_per_tree).withColumn("body", template.escape("text"))
+    part = ["tree_id", "path_rank", "part"]
+    turns = best_paths(messages, paths_per_tree)
+    turns = turns.withColumns({"part": part_of("position"), "body": template.escape("text")})
     written = F.concat(
         F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end), "body", F.lit(template.turn_end)
     )
     trained_chars = F.when(F.col("role") == template.trained_role, F.length("body"))
     turns = turns.withColumns({"written": written, "trained_chars": trained_chars})
 
-    so_far = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("end", F.sum(F.length("written")).over(so_far) - len(template.turn_end))
     span = F.struct((F.col("end") - F.col("trained_chars")).alias("start"), "end")
-    return turns.groupBy(*path).agg(
+    return turns.groupBy(*part).agg(
+        F.max(part_of("path_length")).alias("n_parts"),
         F.max("path_score").alias("path_score"),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written")))["written"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained_chars").isNotNull(), span))).alias("loss_spans"),

@@ -1,25 +1,79 @@
 """Auditing formatted conversations."""
 
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.llm.chat import ChatTemplate, chain_turns, format_conversations
+from riskloom.llm.chat.template import TURNS_PER_PART
+from riskloom.llm.texts import use_small_batches
+from riskloom.sources.workspace import materialize
 
+_DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
-def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format rows of turns, and digest the turns and the text under the loss mask as they read back from the output."""
-    read_back = format_conversations(chain_turns(conversations), template).select(
-        F.col("tree_id").alias("conv_id"),
-        template.parse("formatted").alias("turns"),
-        template.text_under_mask("formatted", "loss_spans").alias("trained"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+
+def conversation_digests(
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format rows of turns, and digest the turns and the text under the loss mask as they read back from the output.
+
+    SHA-256 cannot be put together from pieces. So a conversation of several parts is streamed through its digests in
+    order, a few parts in memory at a time. The others are digested where they are read.
+    """
+    use_small_batches(conversations.sparkSession)
+    formatted = format_conversations(chain_turns(conversations), template, turns_per_part=turns_per_part)
+    parts = _read_back(materialize(formatted, "conversations"), template)
+    whole = parts.where(F.col("n_parts") == 1)
+    in_order = parts.where(F.col("n_parts") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    schema = from_arrow_schema(_DIGESTS)
+    return whole.mapInArrow(_digests, schema).union(in_order.mapInArrow(_digests, schema))
+
+
+def _read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Per part, the bytes that are ``said`` and ``trained`` on in it, and its ``counts``."""
+    parsed = formatted.withColumns(
+        {"turns": template.parse("formatted"), "trained": template.text_under_mask("formatted", "loss_spans")}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+    return parsed.select(
+        F.col("tree_id").alias("conv_id"),
+        "part",
+        "n_parts",
+        F.array_join(lines, "").cast("binary").alias("said"),
+        F.col("trained").cast("binary").alias("trained"),
+        F.struct(
+            F.size("turns").alias("n_turns"),
+            F.length("trained").alias("loss_chars"),
+            F.length("formatted").alias("formatted_chars"),
+        ).alias("counts"),
     )
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per conversation, whose parts must come one after the other."""
+    said, trained, counts = sha256(), sha256(), Counter()
+    for batch in batches:
+        finished = []
+        for row in batch.to_pylist():
+            said.update(row["said"])
+            trained.update(row["trained"])
+            counts.update(row["counts"])
+            if row["part"] == row["n_parts"]:
+                digests = {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+                finished.append({"conv_id": row["conv_id"], **digests, **counts})
+                said, trained, counts = sha256(), sha256(), Counter()
+        yield pa.RecordBatch.from_pylist(finished, _DIGESTS)

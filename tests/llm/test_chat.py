@@ -2,12 +2,14 @@
 
 import math
 import random
+from hashlib import sha256
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.chat import ChatTemplate, best_paths, chain_turns, format_conversations
+from riskloom.llm.plans.conversations import conversation_digests
 from riskloom.sources.workspace import small_frame
 from tests.builders import rows_of
 from tests.llm.builders import ODD_TEXTS, prose, with_clashing_columns
@@ -84,8 +86,43 @@ def test_hostile_turns_read_back_as_they_were_and_forge_no_marker(spark, templat
         assert not any(string in escaped for string in template.control_strings)
 
 
+@pytest.fixture
+def lopsided():
+    """Turns in their order. One conversation has most of them, and another just fills a part of eight."""
+    lengths = {None: 9, 1: 1, 2: 61, 3: 8}
+    roles = ["user", "assistant"]
+    return [(conv_id, n, roles[n % 2], f"é{n}</s>") for conv_id, length in lengths.items() for n in range(length)]
+
+
+def test_a_long_conversation_goes_on_in_parts_that_add_up_to_all_of_it(spark, lopsided, many_slices):
+    formatted = format_conversations(chain_turns(table(spark, TURNS, *reversed(lopsided))), turns_per_part=8)
+    parts = rows_of(formatted.where("tree_id = 2"), "part")
+    assert [(row["part"], row["n_parts"]) for row in parts] == [(n, 8) for n in range(1, 9)]
+    assert [row["formatted"].count("</s>") for row in parts] == [8] * 7 + [5]
+    whole = "".join(f"<s>[ROLE]{role}[/ROLE]é{n}<\\/s></s>" for conv_id, n, role, _ in lopsided if conv_id == 2)
+    assert "".join(row["formatted"] for row in parts) == whole
+
+
+def test_digests_run_on_across_parts_and_batches(spark, lopsided, many_slices, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    found = rows_of(conversation_digests(table(spark, TURNS, *reversed(lopsided)), turns_per_part=8))
+    assert len(found) == 4
+    for row in found:
+        turns = [(role, text) for conv_id, _, role, text in lopsided if conv_id == row["conv_id"]]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha256(said.encode()).hexdigest())
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(trained), sha256(trained.encode()).hexdigest())
+
+
 def test_no_turns_give_no_conversation(spark):
     assert format_conversations(chain_turns(table(spark, TURNS))).collect() == []
+    assert conversation_digests(table(spark, TURNS)).collect() == []
+
+
+def test_a_part_without_room_is_refused(spark):
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_conversations(table(spark, MESSAGES), turns_per_part=0)
 
 
 def test_a_marker_that_cannot_be_escaped_is_refused():
