@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from riskloom.operators.ordered import with_running_totals
 from riskloom.schemas import DELIVERY_LINES
 from riskloom.sources.parquet import read_parquet, spread
 from riskloom.sources.workspace import materialize
@@ -64,7 +65,7 @@ def _blocks(landed: DataFrame) -> DataFrame:
     Stored, the table has a known size, so Spark broadcasts it when it may and leaves the lines where they are.
     """
     sizes = landed.groupBy(_BLOCK).agg(F.count("*").alias("n_lines"), F.min("position").alias("first_position"))
-    n_before = F.sum("n_lines").over(Window.orderBy(_BLOCK)) - F.col("n_lines")
-    n_before_in_file = F.col("n_before") - F.min("n_before").over(Window.partitionBy("file_name"))
-    counted = sizes.withColumn("n_before", n_before).withColumn("n_before_in_file", n_before_in_file)
-    return materialize(counted, "blocks")
+    counted = with_running_totals(sizes, [], _BLOCK, ["n_lines"]).withColumnRenamed("n_lines_before", "n_before")
+    in_file = F.col("n_before") - F.min("n_before").over(Window.partitionBy("file_name"))
+    blocks = counted.select(*_BLOCK, "first_position", "n_before", in_file.alias("n_before_in_file"))
+    return materialize(blocks, "blocks")
