@@ -60,7 +60,9 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     rooted, jumps = _climb(links)
 
     parents = links.select("tree_id", F.col("link.parent_id").alias("message_id")).distinct()
-    leaves = rooted.join(parents, _MESSAGE, "left_anti").withColumn("path_score", F.col("total") / F.col("position"))
+    # An anti join with the rooted messages would be pushed into each of their tables, and read all parents for each.
+    childless = links.select(*_MESSAGE).join(parents, _MESSAGE, "left_anti")
+    leaves = rooted.join(childless, _MESSAGE).withColumn("path_score", F.col("total") / F.col("position"))
     order = [F.desc("path_score"), F.desc("position"), F.asc("message_id")]
     ranked = top_per_group(leaves, "tree_id", order, paths_per_tree)
 
