@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.models.release import Release
@@ -17,9 +17,13 @@ from riskloom.sources.workspace import materialize, scratch_scope
 # A patient's records are ordered by the table that they come from, in this order, and then by their id in it.
 SOURCE_TABLES = ["screenings", "screening_lines"]
 
+# Only a stand-in id that many records share has more than this, which is too many to sort in one task.
+MAX_RECORDS_IN_TASK = 100_000
+
 _SOURCE = {"source_table": "string", "source_id": "bigint"}
 _SCORE = {"probability": "double", "prediction": "double"}
 _INPUTS = {name: DELIVERY_FIELDS[name] for name in MODEL_INPUTS} | {"bmi": "double"}
+_ORDER = ["source_no", "source_id"]
 
 SCORED_RECORDS = {"patient_id": "bigint", **_SOURCE, **_INPUTS, **_SCORE}
 VERSIONS = {
@@ -36,11 +40,44 @@ VERSIONS = {
 def versions(records: DataFrame) -> DataFrame:
     """One row of ``VERSIONS`` per run of a patient's records with equal inputs.
 
-    Records are numbered by a distributed count and meet their neighbours by number, so that even a stand-in id which
-    many records share is not sorted in one task.
+    Patients are counted first. Those of ordinary size take one shuffle; only crowded ones take the longer way.
     """
-    order = [F.array_position(F.lit(SOURCE_TABLES), F.col("source_table")), "source_id"]
-    numbered = with_running_totals(records.withColumn("records", F.lit(1)), ["patient_id"], order, ["records"])
+    records = records.withColumn("source_no", F.array_position(F.lit(SOURCE_TABLES), F.col("source_table")))
+    sizes = records.groupBy("patient_id").count()
+    crowded = materialize(sizes.where(F.col("count") > MAX_RECORDS_IN_TASK).select("patient_id"), "crowded-patients")
+    if crowded.isEmpty():
+        return _versions_within_tasks(records)
+    few, many = (records.join(F.broadcast(crowded), "patient_id", how) for how in ("left_anti", "left_semi"))
+    return _versions_within_tasks(few).unionByName(_versions_across_tasks(many))
+
+
+def _risk_change(last_prediction: Column) -> Column:
+    rise = F.col("prediction") - last_prediction
+    return F.when(rise > 0, "rose").when(rise < 0, "fell").when(rise == 0, "same").otherwise("first")
+
+
+def _versions_within_tasks(records: DataFrame) -> DataFrame:
+    """Each patient's records meet in one task, where both windows run."""
+    all_records = Window.partitionBy("patient_id").orderBy(*_ORDER)
+    whole_patient = all_records.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inputs = F.struct(*_INPUTS)
+    openers = records.withColumns(
+        {
+            "records_before": F.row_number().over(all_records) - 1,
+            "records_total": F.count("*").over(whole_patient),
+            "risk_change": _risk_change(F.lag("prediction").over(all_records)),
+            "opens": ~inputs.eqNullSafe(F.lag(inputs).over(all_records)),
+        }
+    ).where("opens")
+
+    all_openers = Window.partitionBy("patient_id").orderBy("records_before")
+    end = F.lead("records_before").over(all_openers)
+    return _as_versions(openers.withColumns({"version_no": F.row_number().over(all_openers), "end": end}))
+
+
+def _versions_across_tasks(records: DataFrame) -> DataFrame:
+    """Records are numbered by a distributed count and meet their neighbours by number, so no task sorts a patient."""
+    numbered = with_running_totals(records.withColumn("records", F.lit(1)), ["patient_id"], _ORDER, ["records"])
     numbered = materialize(numbered.withColumn("inputs", F.struct(*_INPUTS)), "numbered-records")
     previous = numbered.select(
         "patient_id",
@@ -50,15 +87,17 @@ def versions(records: DataFrame) -> DataFrame:
     openers = numbered.join(previous, ["patient_id", "records_before"], "left").where(
         ~F.col("inputs").eqNullSafe(F.col("last.inputs"))
     )
-    rise = F.col("prediction") - F.col("last.prediction")
-    change = F.when(rise > 0, "rose").when(rise < 0, "fell").when(rise == 0, "same").otherwise("first")
-    openers = openers.withColumn("risk_change", change).drop(*_INPUTS, "inputs", "last")
+    openers = openers.withColumn("risk_change", _risk_change(F.col("last.prediction"))).drop(*_INPUTS, "inputs", "last")
 
     counted = with_running_totals(openers.withColumn("runs", F.lit(1)), ["patient_id"], ["records_before"], ["runs"])
     ends = counted.select("patient_id", F.col("runs_before").alias("version_no"), F.col("records_before").alias("end"))
     counted = counted.withColumn("version_no", F.col("runs_before") + 1)
-    bounded = counted.join(ends, ["patient_id", "version_no"], "left")
-    return bounded.withColumns(
+    return _as_versions(counted.join(ends, ["patient_id", "version_no"], "left"))
+
+
+def _as_versions(openers: DataFrame) -> DataFrame:
+    """Versions from their first records, of which ``end`` is the next one's ``records_before``, or null."""
+    return openers.withColumns(
         {
             "version_no": F.col("version_no").cast("int"),
             "n_records": F.coalesce("end", "records_total") - F.col("records_before"),
